@@ -1,22 +1,14 @@
-"""The two ways to cut a line into fields: at every comma, or by the rules of CSV."""
+"""Cutting a line into fields by the rules of CSV."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import strip_padding
-
 # As in RFC 4180, a quote inside quotes is doubled and a backslash is an ordinary character.
 CSV_OPTIONS = {"escape": '"'}
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
-def plain_fields(line: Column, count: int) -> list[Column]:
-    """The first fields between commas, without padding. Quotes mean nothing; a missing field is null."""
-    pieces = F.split(line, ",", count + 1)
-    return [strip_padding(F.get(pieces, index)) for index in range(count)]
-
-
 def csv_fields(line: Column, count: int) -> Column:
     """The first fields as Spark's CSV reader sees them, as a struct of ``_1``, ``_2`` and so on."""
     schema = ", ".join(f"_{number} string" for number in range(1, count + 1))

@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import plain_fields
-from tallymill.functions.numbers import decimal_number
+from tallymill.functions.numbers import DECIMAL_NUMBER
+from tallymill.functions.text import strip_padding
 
 # Orders count as revenue above this amount, and are taxed by this factor.
 REVENUE_THRESHOLD = 50.0
 TAX_FACTOR = 1.1
 
+_TWO_FIELDS = r"\A[^,]*+,[^,]*+,"
+_ORDER_LINE = rf"{_TWO_FIELDS}[\x00-\x20]*+{DECIMAL_NUMBER}[\x00-\x20]*+(?:,|\z)"
+
 
 def counts_as_revenue(amount: Column) -> Column:
     """Whether an amount is strictly above the threshold. Spark puts NaN above every number."""
@@ -22,12 +25,21 @@ def with_tax(amount: Column) -> Column:
 
 
 def order_fields(line: Column) -> dict[str, Column]:
-    """The columns of an order line ``orderId,customerId,amount``; further fields are ignored.
+    """The columns of an order line ``orderId,customerId,amount``.
 
+    The line is cut at every comma: quotes mean nothing, padding is stripped and further fields are ignored.
     Ids stay text and are never checked. ``reason`` is null for a well-formed line, "short_line" for one
-    without a third field and "bad_amount" if that field is no decimal number; then ``amount`` is null.
+    without a third field and "bad_amount" if that field is no decimal number. A malformed line has no
+    ``amount``, and its ids mean nothing.
     """
-    order_id, customer_id, amount_text = plain_fields(line, 3)
-    amount = decimal_number(amount_text)
-    reason = F.when(amount_text.isNull(), "short_line").when(amount.isNull(), "bad_amount")
-    return {"order_id": order_id, "customer_id": customer_id, "amount": amount, "reason": reason}
+
+    def field(number: int) -> Column:
+        return F.substring_index(F.substring_index(line, ",", number), ",", -1)
+
+    well_formed = line.rlike(_ORDER_LINE)
+    return {
+        "order_id": strip_padding(field(1)),
+        "customer_id": strip_padding(field(2)),
+        "amount": F.when(well_formed, field(3).try_cast("double")),
+        "reason": F.when(well_formed, None).when(line.rlike(_TWO_FIELDS), "bad_amount").otherwise("short_line"),
+    }

@@ -8,15 +8,15 @@ from tallymill.functions.numbers import decimal_number, is_finite, narrowest_typ
 from tallymill.functions.orders import order_fields
 from tallymill.functions.text import has_content, strip_padding
 from tallymill.jobs.order_files import customer_totals
-from tallymill.operators.joins import look_up
+from tallymill.operators.headers import Headers
 from tallymill.operators.schemas import require_columns
 from tallymill.operators.sets import stack
 from tallymill.reporting import show_schema
 from tallymill.sources.columnar import publish, store
 from tallymill.sources.csv_files import read_csv_fields, read_csv_with_header, read_csv_with_schema
 from tallymill.sources.tables import read_table
-from tallymill.sources.text_files import first_lines, read_lines
-from tallymill.workspace import materialize, scratch_folder
+from tallymill.sources.text_files import read_lines
+from tallymill.workspace import scratch_folder
 
 PAYMENT = "id bigint, amount double, country string"
 
@@ -46,12 +46,13 @@ def customer_totals_reconciled(spark: SparkSession, folder: str, output: str | N
     They differ where a field is quoted, because only the CSV reading removes the quotes.
     """
     lines = read_lines(spark, folder)
-    headers = materialize(first_lines(lines), "headers")
+    headers = Headers.of(lines)
+    data_lines = headers.attach(lines.drop("place")).where(F.col("line") != F.col("header"))
     fields = order_fields(F.col("line"))
-    as_lines = _data_lines(lines, headers).select(
+    as_lines = data_lines.select(
         whole_number(fields["customer_id"]).alias("customer_id"), fields["amount"].alias("lines_total")
     )
-    as_csv = _csv_orders(spark, folder, lines, headers).withColumnRenamed("amount", "csv_total")
+    as_csv = _csv_orders(headers.attach(read_csv_fields(spark, folder, 3)), data_lines)
 
     both = as_lines.unionByName(as_csv, allowMissingColumns=True).groupBy("customer_id")
     totals = both.agg(F.sum("lines_total").alias("lines_total"), F.sum("csv_total").alias("csv_total"))
@@ -99,32 +100,25 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
 
     All files are examined in one grouping, where Spark's own inference would need a job per file.
     """
-    headers = materialize(first_lines(lines).withColumn("width", csv_field_count(F.col("header"))), "headers")
-    widest = headers.agg(F.max("width")).first()[0] or 1
-
-    def cells(rows: DataFrame, line: Column, name: str) -> DataFrame:
-        parsed = rows.select("file_name", "width", csv_fields(line, widest).alias("fields"))
-        values = F.slice(F.array("fields.*"), 1, F.col("width"))
-        return parsed.select("file_name", F.posexplode(values).alias("index", name))
-
-    values = cells(_data_lines(lines.where(has_content(F.col("line"))), headers), F.col("line"), "value")
-    types = values.withColumn("value", _unpadded(F.col("value"))).groupBy("file_name", "index")
-    types = types.agg(narrowest_type(F.col("value")).alias("inferred_type"))
-    return cells(headers, F.col("header"), "column_name").join(types, ["file_name", "index"], "left").select(
+    headers = Headers.of(lines)
+    widest = headers.most_commas() + 1
+    is_data = has_content(F.col("line")) & (F.col("line") != F.col("header"))
+    parsed = headers.attach(lines).withColumn("values", F.when(is_data, csv_fields(F.col("line"), widest)))
+    cells = parsed.select("file_name", "header", F.posexplode(F.array("values.*")).alias("index", "value"))
+    columns = cells.withColumn("value", _unpadded(F.col("value"))).groupBy("file_name", "header", "index")
+    types = columns.agg(narrowest_type(F.col("value")).alias("type"))
+
+    named = types.where(F.col("index") < csv_field_count(F.col("header")))
+    return named.withColumn("names", csv_fields(F.col("header"), widest)).select(
         "file_name",
         (F.col("index") + 1).alias("column_no"),
-        "column_name",
-        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+        F.get(F.array("names.*"), "index").alias("column_name"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    headed = look_up(lines.select("file_name", "line"), headers, ["file_name"])
-    return headed.where(F.col("line") != F.col("header"))
-
-
-def _csv_orders(spark: SparkSession, folder: str, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """``customer_id`` and ``amount`` of each line as the CSV reader sees it.
+def _csv_orders(records: DataFrame, data_lines: DataFrame) -> DataFrame:
+    """``customer_id`` and, as ``csv_total``, the amount of each record of the CSV reader.
 
     A header has no amount, so its copies add nothing. Where a file opens with an order instead, its copies
     can only be told by their text, and that file is parsed from its lines.
@@ -133,13 +127,11 @@ def _csv_orders(spark: SparkSession, folder: str, lines: DataFrame, headers: Dat
     def amount(fields: Column) -> Column:
         return decimal_number(strip_padding(fields["_3"]))
 
-    order_first = headers.where(amount(csv_fields(F.col("header"), 3)).isNotNull())
-    rows = read_csv_fields(spark, folder, 3)
-    if not order_first.isEmpty():
-        by_text = _data_lines(lines, order_first).select("file_name", csv_fields(F.col("line"), 3).alias("fields"))
-        rows = stack([look_up(rows, order_first, ["file_name"], "anti"), by_text])
+    opens_with_order = amount(csv_fields(F.col("header"), 3)).isNotNull()
+    by_text = data_lines.where(opens_with_order).select(csv_fields(F.col("line"), 3).alias("fields"))
+    rows = stack([records.where(~opens_with_order).select("fields"), by_text])
     customer_id = whole_number(strip_padding(F.col("fields._2")))
-    return rows.select(customer_id.alias("customer_id"), amount(F.col("fields")).alias("amount"))
+    return rows.select(customer_id.alias("customer_id"), amount(F.col("fields")).alias("csv_total"))
 
 
 def _agree(one: Column, other: Column) -> Column:

@@ -18,6 +18,7 @@ from tallymill.functions.numbers import is_finite
 from tallymill.jobs.reviews import GOOD_RATING
 from tallymill.operators import classifiers
 from tallymill.operators.joins import look_up
+from tallymill.operators.layout import use_all_cores
 from tallymill.sources.columnar import store
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table
@@ -39,13 +40,12 @@ def fit_rating_model(training: DataFrame) -> PipelineModel:
 
     Words are hashed into a fixed number of features, so the model does not grow with the vocabulary.
     """
-    stages = [
+    preparation = [
         SQLTransformer(statement="SELECT *, coalesce(review_body, '') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=2**16, binary=True),
-        LogisticRegression(regParam=0.01, standardization=False, maxIter=20),
     ]
-    return classifiers.fit(stages, training)
+    return classifiers.fit(preparation, LogisticRegression(regParam=0.01, standardization=False, maxIter=20), training)
 
 
 def fit_return_model(training: DataFrame, classifier: Estimator) -> PipelineModel:
@@ -60,7 +60,7 @@ def fit_return_model(training: DataFrame, classifier: Estimator) -> PipelineMode
     selected = ", ".join(f"{value} AS {name}" for name, value in features.items())
     preparation = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return classifiers.fit([preparation, assembler, classifier], training)
+    return classifiers.fit([preparation, assembler], classifier, training)
 
 
 def review_rating_classifier(
@@ -90,7 +90,8 @@ def order_return_forest(
 
 def return_model_comparison(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
     """Fit a logistic regression and a random forest on the same orders and compare them on later ones."""
-    orders = _labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull())
+    known = _labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull())
+    orders = materialize(known.drop("order_id", "returned"), "labelled-orders")
     training, test = orders.where("is_training"), orders.where(~F.col("is_training"))
     n_train = training.count()
     figures = []
@@ -133,14 +134,12 @@ def _forest() -> RandomForestClassifier:
 
 
 def _labelled_orders(spark: SparkSession, data_dir: str, cut_off: date) -> DataFrame:
-    """Stored, because fitting passes over its rows several times and should not repeat the join."""
     label = F.when(F.col("returned").isin(0, 1), F.col("returned"))
-    orders = read_table(spark, data_dir, "shop_orders").select(
-        "order_id", "product_id", "amount", "quantity", "returned",
-        label.alias("label"), _is_training(label, F.col("dt"), cut_off),
-    )
+    columns = ["order_id", "product_id", "amount", "quantity", "returned", "dt"]
+    orders = use_all_cores(read_table(spark, data_dir, "shop_orders", *columns))
+    labelled = orders.select("*", label.alias("label"), _is_training(label, F.col("dt"), cut_off))
     prices = read_table(spark, data_dir, "products", "product_id", "price")
-    return materialize(look_up(orders, prices, ["product_id"], "left").drop("product_id"), "labelled-orders")
+    return look_up(labelled, prices, ["product_id"], "left").drop("product_id", "dt")
 
 
 def _is_training(label: Column, day: Column, cut_off: date) -> Column:

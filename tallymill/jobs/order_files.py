@@ -12,12 +12,13 @@ from tallymill.functions.numbers import whole_number
 from tallymill.functions.orders import order_fields
 from tallymill.jobs.orders import ORDER_RECORD
 from tallymill.jobs.revenue import customer_listings, revenue_by_country
+from tallymill.operators.headers import Headers
 from tallymill.operators.joins import look_up
 from tallymill.reporting import show_rows, show_schema
 from tallymill.sources.columnar import publish, store
 from tallymill.sources.records import table_from_records
 from tallymill.sources.tables import read_table
-from tallymill.sources.text_files import first_lines, number_lines, read_lines
+from tallymill.sources.text_files import number_lines, read_lines
 from tallymill.workspace import materialize, scratch_folder
 
 
@@ -30,12 +31,18 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is set for malformed lines only, and ``amount`` for well-formed orders only.
     """
-    headed = look_up(lines, materialize(first_lines(lines), "headers"), ["file_name"])
+    headed = Headers.of(lines).attach(lines)
     is_header = F.col("line") == F.col("header")
     fields = {name: F.when(~is_header, field) for name, field in order_fields(F.col("line")).items()}
     return headed.withColumns({"is_header": is_header, **fields})
 
 
+def order_records(parsed: DataFrame) -> DataFrame:
+    """The well-formed orders among parsed lines, as typed records."""
+    well_formed = parsed.where(~F.col("is_header") & ~_is_malformed())
+    return table_from_records(parsed.sparkSession, well_formed, ORDER_RECORD)
+
+
 def customer_totals(records: DataFrame) -> DataFrame:
     """The ``total_amount`` of each customer's order records."""
     return records.groupBy("customer_id").agg(F.sum("amount").alias("total_amount"))
@@ -61,7 +68,7 @@ def order_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or scratch_folder(spark, "order-lines")
     parsed = parse_order_lines(read_table(spark, data_dir, "order_csv_lines"))
-    store(_records(parsed), f"{output}/orders")
+    store(order_records(parsed), f"{output}/orders")
     malformed = parsed.where(_is_malformed()).select("file_name", "line_no", "line", "reason")
     return store(malformed, f"{output}/quarantine")
 
@@ -117,12 +124,7 @@ def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None
     if strict and (fault := failed.orderBy("file_name").first()):
         raise MalformedLineError(f"{fault.file_name}, line {fault.line_no}: {fault.reason} in {fault.line!r}")
     show_rows("Files left out, with their first malformed line", publish(failed, output and f"{output}/failed_files"))
-    sound = look_up(parsed.drop("place").where(~F.col("is_header")), failed.select("file_name"), ["file_name"], "anti")
-    return table_from_records(spark, sound, ORDER_RECORD)
-
-
-def _records(parsed: DataFrame) -> DataFrame:
-    return table_from_records(parsed.sparkSession, parsed.where(F.col("amount").isNotNull()), ORDER_RECORD)
+    return order_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
 
 
 def _malformed_lines(parsed: DataFrame) -> DataFrame:

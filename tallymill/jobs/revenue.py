@@ -18,7 +18,7 @@ from tallymill.session import tuned
 from tallymill.sources.columnar import publish, store
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import checkpoint, scratch_folder
 
 
 def apply_tax(orders: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def taxed_revenue_by_country(
         orders = read_table(spark, data_dir, "shop_orders", "customer_id", "amount")
         log.info("The orders are read in %d partitions", planned_partitions(orders))
         totals = revenue_by_country(orders, customer_listings(spark, data_dir)).drop("n_orders")
-        report = publish(totals, output or scratch_folder(spark, "revenue"), [F.desc("total_amount")])
-        show_rows("Taxed revenue by country", report)
+        report = checkpoint(totals.orderBy(F.desc("total_amount")))
+    publish(report, output)
+    show_rows("Taxed revenue by country", report)
     return report
 
 

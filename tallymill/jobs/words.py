@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import has_content, split_at_spaces, split_normalized
 from tallymill.operators.groups import MAX_LIST_LENGTH, sorted_lists
-from tallymill.operators.layout import planned_partitions
+from tallymill.operators.layout import planned_partitions, use_all_cores
 from tallymill.operators.ordering import top
 from tallymill.reporting import log, show_rows
 from tallymill.sources.columnar import store
@@ -86,7 +86,7 @@ def normalized_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the normalised words of whole, multi-line documents."""
-    return count_words(words_of(read_table(spark, data_dir, "documents"), "text"))
+    return count_words(words_of(use_all_cores(read_table(spark, data_dir, "documents", "text")), "text"))
 
 
 def top_words(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:

@@ -11,8 +11,10 @@ from tallymill.operators.skew import salted_join
 from tallymill.session import SPLIT_SIZE, size_in_bytes
 from tallymill.sources.catalog import describe_table
 
-_MAX_SPLITS_PER_BUCKET = 8
-_MAX_TIMES_AVERAGE = 2
+# A bucket is too large above twice the average, within these bounds in input splits (16 MB and 1 GB by default).
+_TIMES_AVERAGE = 2
+_ALWAYS_FINE_SPLITS = 1 / 8
+_NEVER_FINE_SPLITS = 8
 
 
 def bucketed_join(spark: SparkSession, left: str, right: str) -> DataFrame:
@@ -45,11 +47,12 @@ def bucket_sizes(spark: SparkSession, table: str) -> DataFrame:
 
 
 def oversized_buckets(spark: SparkSession, table: str) -> set[int]:
-    """The buckets of more than eight input splits, or of more than one split and twice the average."""
+    """The buckets that are too large for one task, or so much larger than the rest that they would hold it up."""
     _, buckets = _bucket_layout(spark, table)
     sizes = {row.bucket_no: row.n_bytes for row in bucket_sizes(spark, table).collect()}
     split = size_in_bytes(spark.conf.get(SPLIT_SIZE))
-    limit = min(max(split, _MAX_TIMES_AVERAGE * sum(sizes.values()) / buckets), _MAX_SPLITS_PER_BUCKET * split)
+    average = sum(sizes.values()) / buckets
+    limit = min(max(_TIMES_AVERAGE * average, _ALWAYS_FINE_SPLITS * split), _NEVER_FINE_SPLITS * split)
     return {bucket for bucket, size in sizes.items() if size > limit}
 
 

@@ -6,7 +6,7 @@ be saved, loaded and applied to raw rows. Training rows carry their answer, 0 or
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def fit(stages: Sequence[Estimator | Transformer], training: DataFrame) -> PipelineModel:
-    """Fit the stages as one model.
+def fit(preparation: Sequence[Transformer], classifier: Estimator, training: DataFrame) -> PipelineModel:
+    """One model of the preparation, which makes ``features``, and the classifier fitted on them.
 
     Unless both answers occur there is nothing to learn, and the model gives every row the share of
     yeses that it has seen, or an even chance if it has seen no row.
     """
-    share = training.agg(F.avg("label")).first()[0]
-    if share is not None and 0 < share < 1:
-        return without_summaries(Pipeline(stages=list(stages)).fit(training))
+    # Fitting passes over its rows many times, so they are prepared only once.
+    prepared = PipelineModel(list(preparation)).transform(training).select("label", "features").persist()
+    try:
+        share = prepared.agg(F.avg("label")).first()[0]
+        if share is not None and 0 < share < 1:
+            return without_summaries(PipelineModel([*preparation, classifier.fit(prepared)]))
+    finally:
+        prepared.unpersist()
     chance = 0.5 if share is None else share
     constants = SQLTransformer(statement=f"SELECT *, {1 - chance}D AS _no, {chance}D AS _yes FROM __THIS__")
     return PipelineModel([constants, VectorAssembler(inputCols=["_no", "_yes"], outputCol="probability")])

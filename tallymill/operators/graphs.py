@@ -4,30 +4,33 @@ Edges have the columns ``left`` and ``right``, are distinct and hold no null. Th
 vertices independently, so a vertex is identified by ``is_left`` together with ``vertex``.
 """
 
-from itertools import count
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
-from tallymill.operators.skew import HotKeys
+from tallymill.operators.skew import HotKeys, salted_join
+from tallymill.plans.sizes import fits_broadcast
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
 
 _VERTEX = ["is_left", "vertex"]
 _ITERATIONS_BETWEEN_SAVES = 5
+_STEPS_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex with ``component_id``, the lowest left vertex it can reach, and ``component_size``."""
     # A right vertex merges into its lowest neighbour, which leaves a graph over left vertices only.
     anchors = materialize(edges.groupBy("right").agg(F.min("left").alias("anchor")), "anchors")
-    labels = _component_labels(_links(look_up(edges, anchors, ["right"]), "left", "anchor"))
+    labels = _merge_linked(_links(look_up(edges, anchors, ["right"]), "left", "anchor"))
 
     left = edges.select(F.lit(True), "left", "left").distinct()
     vertices = left.union(anchors.select(F.lit(False), "right", "anchor")).toDF(*_VERTEX, "label")
-    members = materialize(_relabel(vertices, "label", labels), "members")
+    members = materialize(labels.apply(vertices, "label"), "members")
     components = members.groupBy("label").agg(
         F.min(F.when(F.col("is_left"), F.col("vertex"))).alias("component_id"),
         F.count("*").alias("component_size"),
@@ -62,41 +65,54 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.drop("degree")
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
-    """Map each linked vertex (``old``) to one that stands for its whole component (``new``).
+@dataclass(frozen=True)
+class _Renaming:
+    """A table from ``old`` to ``new`` vertex names, and whether it has been measured to fit a broadcast."""
+
+    names: DataFrame
+    is_small: bool
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        names = self.names.select(F.col("old").alias(column), F.col("new").alias("_new"))
+        if self.is_small:
+            renamed = rows.join(F.broadcast(names), column, "left")
+        else:
+            renamed = salted_join(rows, names, [column], "left")
+        return renamed.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+
+    def then(self, later: "_Renaming") -> "_Renaming":
+        names = later.apply(self.names, "new")
+        return _Renaming(names if self.is_small else materialize(names, "renaming"), self.is_small)
+
+
+def _merge_linked(links: DataFrame) -> _Renaming:
+    """Give all linked vertices of a component the name of one of them.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex takes the name of
-    the first of itself and its neighbours in a freshly hashed order. On average that removes a fixed
-    share of the vertices whatever the graph's shape, so even long chains need logarithmically many steps.
+    the first of itself and its neighbours in a hashed order. On average a new order removes a fixed share
+    of the vertices whatever the graph's shape, so even long chains need logarithmically many steps.
+    Keeping an order for a few steps lets a large component swallow everything next to it at once.
     """
-    renamings = []
+    steps: list[_Renaming] = []
     links = materialize(links, "links")
-    for step in count():
-        renamings.append(materialize(_first_neighbours(links, step), "renaming"))
-        renamed = _relabel(_relabel(links, "low", renamings[-1]), "high", renamings[-1])
-        links = materialize(_links(renamed, "low", "high"), "links")
-        if links.isEmpty():
-            break
-    labels = renamings.pop()
-    while renamings:
-        labels = materialize(_relabel(renamings.pop(), "new", labels), "labels")
-    return labels
-
-
-def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
+    while not steps or not links.isEmpty():
+        names = materialize(_first_neighbours(links, len(steps) // _STEPS_PER_ORDER), "renaming")
+        # No step adds vertices, so after one small table all later ones are small.
+        step = _Renaming(names, any(earlier.is_small for earlier in steps) or fits_broadcast(names))
+        links = materialize(_links(step.apply(step.apply(links, "low"), "high"), "low", "high"), "links")
+        steps.append(step)
+    return reduce(lambda later, earlier: earlier.then(later), reversed(steps))
+
+
+def _first_neighbours(links: DataFrame, order: int) -> DataFrame:
     def rank(vertex: str) -> Column:
-        return F.xxhash64(F.lit(step), vertex)
+        return F.xxhash64(F.lit(order), vertex)
 
     first = F.when(rank("low") < rank("high"), F.col("low")).otherwise(F.col("high"))
     offers = links.select(F.explode(F.array("low", "high")).alias("old"), first.alias("new"))
     return offers.groupBy("old").agg(F.min_by("new", rank("new")).alias("new"))
 
 
-def _relabel(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    renamed = look_up(rows, renaming.select(F.col("old").alias(column), F.col("new").alias("_new")), [column], "left")
-    return renamed.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
     return ends.where(F.col("low") != F.col("high")).distinct()

@@ -31,6 +31,15 @@ def planned_partitions(rows: DataFrame) -> int:
         return rows.select("*").rdd.getNumPartitions()
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row: deal the rows out if their partitions leave half the cores idle.
+
+    Only a small input has so few partitions, so a large one is never shuffled by this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * planned_partitions(rows) <= cores else rows
+
+
 def partition_sizes(rows: DataFrame, partition: Column, partitions: int) -> DataFrame:
     """``partition_no`` and ``n_rows`` for each of the partitions, empty ones included."""
     every = rows.sparkSession.range(partitions).select(F.col("id").cast("int"), F.lit(0))

@@ -1,7 +1,7 @@
 """Folders of UTF-8 text files, read and written as one row per line.
 
-A very large file may be delivered in parts, as a sub-folder ``file_name=<name>``. Its parts, in the order
-of their paths, then count as one file.
+A very large file may be delivered in parts, as a sub-folder ``file_name=<name>``. Its numbered parts
+then count as one file.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -13,6 +13,9 @@ from tallymill.workspace import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Shorter paths come first, so that part 9 precedes part 10.
+_SPLIT_ORDER = ["path_length", "path", "split_start"]
+
 
 def load_files(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
     """What the reader finds in the folder, with the name of each row's file as ``file_name``."""
@@ -29,6 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = load_files(spark, spark.read.format("text"), folder)
     place = F.struct(
+        F.octet_length("_metadata.file_path").alias("path_length"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row"),
@@ -36,28 +40,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("file_name", place.alias("place"), F.col("value").alias("line"))
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, for lines that have a ``place`` or a ``line_no``."""
-    if "line_no" in lines.columns:
-        return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
-    opening = lines.where(F.col("place.split_start") == 0)
-    return opening.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
-
-
 def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
     """The wanted lines, with ``line_no`` (from 1 in each file) instead of ``place``.
 
     One scan keeps the wanted lines and only counts the others. The running sum per file is then taken
     over one row per split, so no task sees a whole file.
     """
-    split = ["file_name", "path", "split_start"]
+    split = ["file_name", *_SPLIT_ORDER]
     carried = [column for column in lines.columns if column not in ("file_name", "place")]
     kept = F.when(wanted, F.struct("place.row", *carried)).alias("kept")
     scanned = lines.select("file_name", "place.*", kept).groupBy(*split, "kept")
     scanned = materialize(scanned.agg(F.count("*").alias("n_lines"), F.min("row").alias("row")), "lines")
 
     splits = scanned.groupBy(*split).agg(F.sum("n_lines").alias("n_lines"), F.min("row").alias("first_row"))
-    up_to_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("path", "split_start"))
+    up_to_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER))
     shifts = splits.select(*split, (up_to_split - F.col("n_lines") - F.col("first_row") + 1).alias("shift"))
     return (
         scanned.where(F.col("kept").isNotNull())

@@ -9,8 +9,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallymill.operators.skew import MIN_SLICE_ROWS
+from tallymill.plans.sizes import BROADCAST_LIMIT, HASH_PARTITION_LIMIT
 from tallymill.sources.tables import SCHEMAS
 
+# Settings under which small inputs take the paths meant for huge ones.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    BROADCAST_LIMIT: 0,
+    HASH_PARTITION_LIMIT: 0,
+    MIN_SLICE_ROWS: 20,
+}
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples, in its order."""
@@ -54,6 +65,12 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]], ending: str =
     return str(folder)
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that lies in the fullest partition."""
+    sizes = rows.rdd.mapPartitions(lambda partition: [sum(1 for _ in partition)]).collect()
+    return max(sizes) / sum(sizes)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
