@@ -38,7 +38,8 @@ from tallymill.reporting import log, show_rows
 from tallymill.session import start_session
 from tallymill.sources.columnar import store
 from tallymill.streaming import jobs as streams
-from tallymill.workspace import qualified, remove_scratch
+from tallymill.streaming.sources import is_broker
+from tallymill.workspace import overlap, remove_scratch
 
 Job = Callable[..., DataFrame]
 
@@ -158,8 +159,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run_job(spark: SparkSession, job: Job, source: str, output: str, **options: object) -> None:
     """Run a job so that its result ends up under ``output``, as Parquet unless the job says otherwise."""
-    if not source.startswith("kafka://") and f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
-        raise ValueError(f"writing to {output} would replace the input {source}")
+    if not is_broker(source) and overlap(spark, source, output):
+        raise ValueError(f"the output {output} must lie apart from the input {source}")
     if "output" in inspect.signature(job).parameters:
         job(spark, source, output, **options)
     else:

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,12 +75,12 @@ def reduce_by_key(rows: DataFrame, key: str, value: str, combine: Combiner) -> D
 
 def _reduce_runs(pairs: pa.RecordBatch, combine: Combiner) -> pa.RecordBatch:
     """Halve every run of equal keys, by combining neighbours, until one value is left of each."""
-    runs = pc.run_end_encode(pairs.column(0))
-    lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+    keys = pairs.column(0).dictionary_encode(null_encoding="encode")
+    lengths = np.bincount(keys.indices)
     values = pairs.column(1).to_numpy(zero_copy_only=False, writable=True)
     while len(values) > len(lengths):
         place_in_run = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         second = np.flatnonzero(place_in_run % 2)
         values[second - 1] = combine(values[second - 1], values[second])
         values, lengths = np.delete(values, second), (lengths + 1) // 2
-    return pa.record_batch([runs.values, pa.array(values, pairs.column(1).type)], schema=pairs.schema)
+    return pa.record_batch([keys.dictionary, pa.array(values, pairs.column(1).type)], schema=pairs.schema)

@@ -33,9 +33,10 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def holding_file() -> Column:
     """For rows read from files: the name of the file that holds the row."""
-    return F.col("_metadata.file_name")
+    # Spark escapes the name as in a URI, where a plus sign stands for itself.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def written_partition() -> Column:
     """For rows that Spark wrote: the partition they were in, which Spark puts into the file name."""
-    return F.substring_index(F.substring_index(holding_file(), "-", 2), "-", -1).cast("int")
+    return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")

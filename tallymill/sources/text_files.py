@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.layout import row_in_partition
 from tallymill.session import settings
+from tallymill.sources.columnar import holding_file
 from tallymill.workspace import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -21,7 +22,7 @@ def load_files(spark: SparkSession, reader: DataFrameReader, folder: str) -> Dat
     """What the reader finds in the folder, with the name of each row's file as ``file_name``."""
     with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
         rows = reader.load(folder)
-    return rows if "file_name" in rows.columns else rows.withColumn("file_name", F.col("_metadata.file_name"))
+    return rows if "file_name" in rows.columns else rows.withColumn("file_name", holding_file())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,16 @@ def topic_stream(spark: SparkSession, source: str, batch_limit: int | None = Non
 
     A broker needs Spark's Kafka connector on the class path.
     """
-    if not source.startswith("kafka://"):
+    if not is_broker(source):
         return table_stream(spark, source, "order_topic", batch_limit)
     return as_messages(spark.readStream.format("kafka").options(**broker_options(source, batch_limit)).load())
 
 
+def is_broker(source: str) -> bool:
+    """Whether a source is a broker's topic rather than a folder."""
+    return source.startswith("kafka://")
+
+
 def broker_options(source: str, batch_limit: int | None = None) -> dict[str, str]:
     """The connector's options for subscribing to ``kafka://host:port,host:port/topic`` from its start."""
     address = urlsplit(source)

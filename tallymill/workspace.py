@@ -51,6 +51,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two locations are the same, or one lies inside the other."""
+    outer, inner = sorted((f"{qualified(spark, location).rstrip('/')}/" for location in (one, other)), key=len)
+    return inner.startswith(outer)
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch space that this run made. Results that still read from it become unusable."""
     file_system, path = _hadoop_path(spark, _run_folder(spark))

@@ -30,12 +30,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def ask(data_dir: str, statement: str) -> pa.Table:
-    """DuckDB's answer to a statement over the tables of a data folder."""
+    """DuckDB's answer to a statement over the tables of a data folder.
+
+    The tables are loaded first: on Parquet itself DuckDB skips files by their statistics, which ignore NaN.
+    """
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -23,9 +23,10 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
 
 def test_totals_keep_every_digit_of_an_id(spark, tmp_path, report):
     totals = csv_exports.customer_totals_from_csv(spark, write_files(tmp_path / "in", ORDER_FILES), f"{tmp_path}/out")
+    # Only spaces and tabs pad a CSV field, so the order of 100 whose id ends in a control character has none.
     expected = [
-        (None, 80.0 + 53 + 54),
-        (7, 60.5 + 60.5 + 100 + 70 + 99 + 75),
+        (None, 100.0 + 80 + 53 + 54),
+        (7, 60.5 + 60.5 + 70 + 99 + 75),
         (8, 65.5),
         (9, nan),
         (10, -inf),
