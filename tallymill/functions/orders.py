@@ -24,6 +24,11 @@ def with_tax(amount: Column) -> Column:
     return amount * TAX_FACTOR
 
 
+def is_order_line(line: Column) -> Column:
+    """Whether a line has a third field that, without its padding, is a decimal number."""
+    return line.rlike(_ORDER_LINE)
+
+
 def order_fields(line: Column) -> dict[str, Column]:
     """The columns of an order line ``orderId,customerId,amount``.
 
@@ -36,7 +41,7 @@ def order_fields(line: Column) -> dict[str, Column]:
     def field(number: int) -> Column:
         return F.substring_index(F.substring_index(line, ",", number), ",", -1)
 
-    well_formed = line.rlike(_ORDER_LINE)
+    well_formed = is_order_line(line)
     return {
         "order_id": strip_padding(field(1)),
         "customer_id": strip_padding(field(2)),

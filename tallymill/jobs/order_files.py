@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import whole_number
-from tallymill.functions.orders import order_fields
+from tallymill.functions.orders import is_order_line, order_fields
 from tallymill.jobs.orders import ORDER_RECORD
 from tallymill.jobs.revenue import customer_listings, revenue_by_country
 from tallymill.operators.headers import Headers
@@ -18,7 +18,7 @@ from tallymill.reporting import show_rows, show_schema
 from tallymill.sources.columnar import publish, store
 from tallymill.sources.records import table_from_records
 from tallymill.sources.tables import read_table
-from tallymill.sources.text_files import number_lines, read_lines
+from tallymill.sources.text_files import number_lines, read_lines, sift_lines
 from tallymill.workspace import materialize, scratch_folder
 
 
@@ -26,17 +26,29 @@ class MalformedLineError(ValueError):
     """A strict run met a line that is no order."""
 
 
-def parse_order_lines(lines: DataFrame) -> DataFrame:
+def parse_order_lines(lines: DataFrame, headers: Headers | None = None) -> DataFrame:
     """Add ``header``, ``is_header`` and the order's columns to lines from a folder or from a table.
 
-    ``reason`` is set for malformed lines only, and ``amount`` for well-formed orders only.
+    ``reason`` is set for malformed lines only, and ``amount`` for well-formed orders only. Unless the
+    headers are given, finding them takes a pass over the lines.
     """
-    headed = Headers.of(lines).attach(lines)
+    headed = (headers or Headers.of(lines)).attach(lines)
     is_header = F.col("line") == F.col("header")
     fields = {name: F.when(~is_header, field) for name, field in order_fields(F.col("line")).items()}
     return headed.withColumns({"is_header": is_header, **fields})
 
 
+def screen_order_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A folder's lines parsed, and its malformed lines as ``file_name``, ``line_no``, ``line`` and ``reason``.
+
+    One scan keeps whatever is no order. That is both the headers and the malformed lines, so neither
+    needs a scan of its own.
+    """
+    sifted = sift_lines(lines, ~is_order_line(F.col("line")))
+    headers = Headers.of(lines, sifted)
+    return parse_order_lines(lines, headers), _malformed_lines(parse_order_lines(number_lines(sifted), headers))
+
+
 def order_records(parsed: DataFrame) -> DataFrame:
     """The well-formed orders among parsed lines, as typed records."""
     well_formed = parsed.where(~F.col("is_header") & ~_is_malformed())
@@ -69,8 +81,7 @@ def order_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "order-lines")
     parsed = parse_order_lines(read_table(spark, data_dir, "order_csv_lines"))
     store(order_records(parsed), f"{output}/orders")
-    malformed = parsed.where(_is_malformed()).select("file_name", "line_no", "line", "reason")
-    return store(malformed, f"{output}/quarantine")
+    return store(_malformed_lines(parsed), f"{output}/quarantine")
 
 
 def order_records_from_lines(
@@ -109,17 +120,15 @@ def csv_orders_to_country_revenue(
     The customers come from ``data_dir``. Writes ``report`` and ``quarantine``.
     """
     output = output or scratch_folder(spark, "country-revenue")
-    parsed = parse_order_lines(read_lines(spark, folder))
-    store(_malformed_lines(parsed), f"{output}/quarantine")
+    parsed, malformed = screen_order_files(read_lines(spark, folder))
+    store(malformed, f"{output}/quarantine")
     orders = parsed.select(whole_number(F.col("customer_id")).alias("customer_id"), "amount")
     return store(revenue_by_country(orders, customer_listings(spark, data_dir)), f"{output}/report")
 
 
 def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
-    parsed = parse_order_lines(read_lines(spark, folder))
-    first_faults = _malformed_lines(parsed).groupBy("file_name").agg(
-        F.min(F.struct("line_no", "line", "reason")).alias("fault")
-    )
+    parsed, malformed = screen_order_files(read_lines(spark, folder))
+    first_faults = malformed.groupBy("file_name").agg(F.min(F.struct("line_no", "line", "reason")).alias("fault"))
     failed = materialize(first_faults.select("file_name", "fault.*"), "failed-files")
     if strict and (fault := failed.orderBy("file_name").first()):
         raise MalformedLineError(f"{fault.file_name}, line {fault.line_no}: {fault.reason} in {fault.line!r}")
@@ -128,7 +137,7 @@ def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None
 
 
 def _malformed_lines(parsed: DataFrame) -> DataFrame:
-    return number_lines(parsed.select("file_name", "place", "line", "reason"), _is_malformed())
+    return parsed.where(_is_malformed()).select("file_name", "line_no", "line", "reason")
 
 
 def _is_malformed() -> Column:

@@ -21,12 +21,18 @@ class Headers:
     exceptions: DataFrame | None
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "Headers":
-        """Find the headers of lines that have ``file_name``, ``line`` and a ``line_no`` or ``place``."""
-        headers = _first_lines(lines)
-        commonest = headers.groupBy("header").count().orderBy(F.desc("count"), "header").take(2)
-        usual = commonest[0].header if commonest else ""
-        if len(commonest) < 2:
+    def of(cls, lines: DataFrame, sifted: DataFrame | None = None) -> "Headers":
+        """Find the headers of lines that have ``file_name``, ``line`` and a ``line_no`` or ``place``.
+
+        If the lines have been ``sifted`` and every first line was kept, they are not scanned again.
+        """
+        headers = _first_lines(lines if sifted is None else sifted)
+        unknown_first = [F.col("header").isNotNull(), F.desc("count"), "header"]
+        commonest = [row.header for row in headers.groupBy("header").count().orderBy(*unknown_first).take(2)]
+        if None in commonest and sifted is not None:
+            return cls.of(lines)
+        usual, *others = commonest or [""]
+        if not others:
             return cls(usual, None)
         return cls(usual, materialize(headers.where(F.col("header") != usual), "unusual-headers"))
 

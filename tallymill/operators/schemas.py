@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class SchemaError(ValueError):
@@ -16,6 +16,11 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def text_columns(names: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the input") -> None:
     """Fail, naming them, if any of the columns is absent."""
     missing = [name for name in names if name not in rows.columns]

@@ -33,8 +33,9 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def holding_file() -> Column:
     """For rows read from files: the name of the file that holds the row."""
+    name = F.col("_metadata.file_name")
     # Spark escapes the name as in a URI, where a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
 def written_partition() -> Column:

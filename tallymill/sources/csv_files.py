@@ -6,11 +6,11 @@ fields are ignored. A record is one line, which lets Spark read large files in p
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from tallymill.functions.fields import CSV_OPTIONS
 from tallymill.functions.numbers import decimal_number, whole_number
-from tallymill.operators.schemas import as_struct
+from tallymill.operators.schemas import as_struct, text_columns
 from tallymill.sources.text_files import load_files
 
 
@@ -29,19 +29,15 @@ def read_csv_with_schema(
     """The declared columns, in one pass. A value that does not fit its type is null and harms no other."""
     declared = as_struct(schema)
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True)
-    fields = reader.csv(folder, _as_text(declared.names), header=header)
+    fields = reader.csv(folder, text_columns(declared.names), header=header)
     return fields.select(*(_converted(fields[field.name], field).alias(field.name) for field in declared))
 
 
 def read_csv_fields(spark: SparkSession, folder: str, count: int) -> DataFrame:
     """``file_name`` and the first ``fields`` of every line, headers included, shaped as by `csv_fields`."""
     names = [f"_{number}" for number in range(1, count + 1)]
-    reader = spark.read.format("csv").options(**CSV_OPTIONS).schema(_as_text(names))
-    return load_files(spark, reader, folder).select("file_name", F.struct(*names).alias("fields"))
-
-
-def _as_text(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.format("csv").options(**CSV_OPTIONS).schema(text_columns(names))
+    return load_files(reader, folder).select("file_name", F.struct(*names).alias("fields"))
 
 
 def _converted(text: Column, field: StructField) -> Column:

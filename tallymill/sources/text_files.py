@@ -8,30 +8,35 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import row_in_partition
-from tallymill.session import settings
+from tallymill.operators.schemas import text_columns
 from tallymill.sources.columnar import holding_file
 from tallymill.workspace import materialize
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 
 # Shorter paths come first, so that part 9 precedes part 10.
 _SPLIT_ORDER = ["path_length", "path", "split_start"]
+_SPLIT = ["file_name", *_SPLIT_ORDER]
 
 
-def load_files(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    """What the reader finds in the folder, with the name of each row's file as ``file_name``."""
-    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
-        rows = reader.load(folder)
-    return rows if "file_name" in rows.columns else rows.withColumn("file_name", holding_file())
+def load_files(reader: DataFrameReader, folder: str) -> DataFrame:
+    """The text columns that the reader finds in the folder, with each row's file as ``file_name``."""
+    rows = reader.load(folder)
+    if "file_name" not in rows.columns:
+        return rows.withColumn("file_name", holding_file())
+    if ("file_name", "string") in rows.dtypes:
+        return rows
+    # Spark has taken the names of the sub-folders for numbers or dates.
+    return reader.schema(text_columns(rows.columns)).load(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files as ``file_name``, ``place`` and ``line``. LF, CR and CR LF end a line.
 
     Large files are read in parallel splits, so a line's number is not known while it is read. ``place``
-    stands in for it: it sorts the lines of a file in their order, and `number_lines` turns it into a number.
+    stands in for it: it sorts the lines of a file in their order.
     """
-    raw = load_files(spark, spark.read.format("text"), folder)
+    raw = load_files(spark.read.format("text"), folder)
     place = F.struct(
         F.octet_length("_metadata.file_path").alias("path_length"),
         F.col("_metadata.file_path").alias("path"),
@@ -41,27 +46,30 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("file_name", place.alias("place"), F.col("value").alias("line"))
 
 
-def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted lines, with ``line_no`` (from 1 in each file) instead of ``place``.
+def sift_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """A scratch table of the wanted lines, from one scan, with just enough of the others to number them.
 
-    One scan keeps the wanted lines and only counts the others. The running sum per file is then taken
-    over one row per split, so no task sees a whole file.
+    The other lines of a split shrink to one row at the place of the first, with their count as ``n_lines``
+    and a null ``line``.
     """
-    split = ["file_name", *_SPLIT_ORDER]
-    carried = [column for column in lines.columns if column not in ("file_name", "place")]
-    kept = F.when(wanted, F.struct("place.row", *carried)).alias("kept")
-    scanned = lines.select("file_name", "place.*", kept).groupBy(*split, "kept")
-    scanned = materialize(scanned.agg(F.count("*").alias("n_lines"), F.min("row").alias("row")), "lines")
+    kept = F.when(wanted, F.struct("place.row", "line")).alias("kept")
+    groups = lines.select("file_name", "place.*", kept).groupBy(*_SPLIT, "kept")
+    counted = groups.agg(F.count("*").alias("n_lines"), F.min("row").alias("row"))
+    place = F.struct(*_SPLIT_ORDER, "row").alias("place")
+    return materialize(counted.select("file_name", place, "kept.line", "n_lines"), "sifted-lines")
 
-    splits = scanned.groupBy(*split).agg(F.sum("n_lines").alias("n_lines"), F.min("row").alias("first_row"))
+
+def number_lines(sifted: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1 in each file) and ``line`` of the lines that `sift_lines` kept.
+
+    The running sum per file is taken over one row per split, so no task sees a whole file.
+    """
+    rows = sifted.select("file_name", "place.*", "line", "n_lines")
+    splits = rows.groupBy(*_SPLIT).agg(F.sum("n_lines").alias("n_lines"), F.min("row").alias("first_row"))
     up_to_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER))
-    shifts = splits.select(*split, (up_to_split - F.col("n_lines") - F.col("first_row") + 1).alias("shift"))
-    return (
-        scanned.where(F.col("kept").isNotNull())
-        .join(shifts, split)
-        .select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "kept.*")
-        .drop("row")
-    )
+    shifts = splits.select(*_SPLIT, (up_to_split - F.col("n_lines") - F.col("first_row") + 1).alias("shift"))
+    shifted = rows.where(F.col("line").isNotNull()).join(shifts, _SPLIT)
+    return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
