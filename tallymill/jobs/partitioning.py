@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.orders import counts_as_revenue
+from tallymill.jobs.revenue import revenue_orders
 from tallymill.operators.layout import partition_sizes, planned_partitions
 from tallymill.reporting import log
 from tallymill.session import tuned
@@ -49,8 +49,7 @@ def filter_and_compact(
 
     Partitions are merged without a shuffle, so ``max_files`` is also the number of tasks that do the work.
     """
-    orders = read_table(spark, data_dir, "shop_orders", "order_id", "customer_id", "amount")
-    kept = orders.where(counts_as_revenue(F.col("amount")))
+    kept = revenue_orders(spark, data_dir, "order_id", "customer_id", "amount")
     merged = kept.coalesce(max_files)
     log.info("Partitions: %d before merging, %d after", planned_partitions(kept), planned_partitions(merged))
     return store(merged, output or scratch_folder(spark, "compacted")).withColumn("file_name", holding_file())

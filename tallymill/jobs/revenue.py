@@ -21,6 +21,12 @@ from tallymill.sources.tables import read_table
 from tallymill.workspace import checkpoint, scratch_folder
 
 
+def revenue_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the orders that count as revenue."""
+    orders = read_table(spark, data_dir, "shop_orders", keep_nan=True)
+    return orders.where(counts_as_revenue(F.col("amount"))).select(*columns)
+
+
 def apply_tax(orders: DataFrame) -> DataFrame:
     """The orders that count as revenue, with ``amount_with_tax``. Serves tables and streams alike."""
     return orders.where(counts_as_revenue(F.col("amount"))).withColumn("amount_with_tax", with_tax(F.col("amount")))
@@ -61,7 +67,7 @@ def taxed_revenue_by_country(
     are given; 4, "128MB" and "64MB" suit a laptop. They never change the result.
     """
     with tuned(spark, partitions, split_size, target_size):
-        orders = read_table(spark, data_dir, "shop_orders", "customer_id", "amount")
+        orders = revenue_orders(spark, data_dir, "customer_id", "amount")
         log.info("The orders are read in %d partitions", planned_partitions(orders))
         totals = revenue_by_country(orders, customer_listings(spark, data_dir)).drop("n_orders")
         report = checkpoint(totals.orderBy(F.desc("total_amount")))
@@ -75,11 +81,11 @@ def revenue_by_country_and_category(spark: SparkSession, data_dir: str) -> DataF
 
     Category names are attached last, when only the totals are left.
     """
-    orders = read_table(spark, data_dir, "shop_orders", "customer_id", "product_id", "amount")
+    orders = revenue_orders(spark, data_dir, "customer_id", "product_id", "amount")
     products = read_table(spark, data_dir, "products", "product_id", "category_id")
     names = read_table(spark, data_dir, "categories", "category_id", "category_name")
 
-    categorized = look_up(orders.where(counts_as_revenue(F.col("amount"))), products, ["product_id"])
+    categorized = look_up(orders, products, ["product_id"])
     totals = revenue_by_country(categorized, customer_listings(spark, data_dir), also_by=["category_id"])
     named = totals.join(names, "category_id", "left")
     return named.select("country", "category_id", "category_name", "n_orders", "total_amount")
@@ -94,7 +100,7 @@ def shared_base_two_outputs(
     counts the extract's rows. The joined rows are cached only while these three uses last.
     """
     output = output or scratch_folder(spark, "shared-base")
-    orders = apply_tax(read_table(spark, data_dir, "shop_orders", "order_id", "customer_id", "dt", "amount"))
+    orders = apply_tax(revenue_orders(spark, data_dir, "order_id", "customer_id", "dt", "amount"))
     in_extract = F.col("country") == country
 
     base = look_up(orders, read_table(spark, data_dir, "shop_customers"), ["customer_id"])
@@ -116,7 +122,7 @@ def shared_base_two_outputs(
 
 def taxed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders above 50 with their taxed amount."""
-    return apply_tax(read_table(spark, data_dir, "shop_orders", "order_id", "customer_id", "amount"))
+    return apply_tax(revenue_orders(spark, data_dir, "order_id", "customer_id", "amount"))
 
 
 def job_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,9 +20,10 @@ def well_rated_reviews_with_category(
     spark: SparkSession, data_dir: str, *, min_stars: float = GOOD_RATING, strategy: Strategy = Strategy.BROADCAST
 ) -> DataFrame:
     """List the reviews of four stars or more with the product's category; only those rows are joined."""
-    reviews = read_table(spark, data_dir, "product_reviews", "product_id", "product_title", "star_rating")
+    reviews = read_table(spark, data_dir, "product_reviews", keep_nan=True)
+    well_rated = reviews.where(F.col("star_rating") >= min_stars).select("product_id", "product_title", "star_rating")
     products = read_table(spark, data_dir, "products", "product_id", "category_id")
-    return join(reviews.where(F.col("star_rating") >= min_stars), products, ["product_id"], strategy=strategy)
+    return join(well_rated, products, ["product_id"], strategy=strategy)
 
 
 def review_order_join(spark: SparkSession, data_dir: str, *, strategy: Strategy = Strategy.MERGE) -> DataFrame:

@@ -67,7 +67,7 @@ def sql_output_partitions(spark: SparkSession, data_dir: str, *, request: str =
 
 
 def _views(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in tables}
+    return {table: read_table(spark, data_dir, table, keep_nan=True) for table in tables}
 
 
 CUSTOMER_TOTALS_SQL = "SELECT customer_id, sum(amount) AS total FROM shop_orders GROUP BY ALL"

@@ -30,15 +30,24 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# Many Parquet writers leave NaN out of the ranges that they record, while Spark sorts NaN above every number.
+# Going by those ranges, a filter like "amount > 50" skips rows that pass it. Under these options the filter
+# still reaches the scan, but skips data only by the files' dictionaries, which do list NaN.
+KEEP_NAN = {"parquet.filter.stats.enabled": "false", "parquet.filter.columnindex.enabled": "false"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """A table, or some of its columns, read with its declared schema so that nothing is inferred."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str, keep_nan: bool = False) -> DataFrame:
+    """A table, or some of its columns, read with its declared schema so that nothing is inferred.
+
+    Set ``keep_nan`` if the rows will be filtered by a lower limit on a double; see `KEEP_NAN`.
+    """
+    reader = spark.read.options(**KEEP_NAN) if keep_nan else spark.read
+    rows = reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return rows.select(*columns) if columns else rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.operators.schemas import conform
-from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.tables import KEEP_NAN, SCHEMAS
 
 _BROKER_COLUMNS = {
     "partition": "msg_partition",
@@ -22,8 +22,9 @@ _BROKER_COLUMNS = {
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, batch_limit: int | None = None) -> DataFrame:
     """The rows of a table, and those of every file that is added to it later."""
+    reader = _file_reader(spark, batch_limit).options(**KEEP_NAN).schema(SCHEMAS[name])
     # Streams refuse a path that is a single file, unless it is written as a pattern.
-    return _file_reader(spark, batch_limit).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def text_stream(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:

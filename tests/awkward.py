@@ -180,7 +180,8 @@ def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     """Write rows as one Parquet file with the named table's schema; missing trailing values are null."""
     schema = to_arrow_schema(as_struct(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, path, write_page_index=True)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

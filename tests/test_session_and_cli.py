@@ -72,7 +72,7 @@ def test_every_job_is_a_command():
             signature = inspect.signature(function)
             takes_location = list(signature.parameters)[1:2] in (["data_dir"], ["folder"], ["source"])
             if function.__module__ == module.__name__ and takes_location and not name.startswith("_"):
-                assert function in cli.JOBS or name in ("customer_listings", "deliver_ratings")
+                assert function in cli.JOBS or name in ("customer_listings", "deliver_ratings", "revenue_orders")
 
 
 @pytest.mark.parametrize(
