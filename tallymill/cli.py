@@ -116,6 +116,7 @@ JOBS: tuple[Job, ...] = (
     key_profiles.hot_keys,
     key_profiles.key_load_percentiles,
     key_profiles.join_key_cardinality_estimate,
+    key_profiles.shuffle_size_forecast,
     key_profiles.join_explosion_report,
     key_profiles.join_loss_audit,
     table_checks.required_fields_check,

@@ -1,38 +1,54 @@
 """Looking at the keys of the orders before choosing a join, a grouping or a layout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators import profiling
 from tallymill.operators.sets import stack
+from tallymill.session import shuffle_partitions, size_in_bytes
 from tallymill.sources.tables import read_table
 
 CUSTOMER = ("customer_id",)
 PRODUCT = ("product_id",)
 CUSTOMER_AND_PRODUCT = CUSTOMER + PRODUCT
+CANDIDATE_KEYS = (("order_id",), CUSTOMER, PRODUCT, ("dt",), CUSTOMER_AND_PRODUCT)
+
+_MIN_PARTITIONS_PER_CORE = 2
 
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare customer, product and their pair as keys, by number of values and by skew."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    return stack(profiling.key_skew(orders, key) for key in (CUSTOMER, PRODUCT, CUSTOMER_AND_PRODUCT))
+    return profiling.key_skew(read_table(spark, data_dir, "shop_orders"), [CUSTOMER, PRODUCT, CUSTOMER_AND_PRODUCT])
 
 
 def hot_keys(spark: SparkSession, data_dir: str, *, percent: float = 1.0) -> DataFrame:
     """List the customers and products that hold enough of the orders to slow a join down."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    return stack(profiling.frequent_values(orders, column, percent) for column in CUSTOMER_AND_PRODUCT)
+    return profiling.frequent_values(read_table(spark, data_dir, "shop_orders"), [*CUSTOMER, *PRODUCT], percent)
 
 
 def key_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the orders per customer and per product by minimum, quartiles and maximum."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    return stack(profiling.load_quartiles(orders, key) for key in (CUSTOMER, PRODUCT))
+    return profiling.load_quartiles(read_table(spark, data_dir, "shop_orders"), [CUSTOMER, PRODUCT])
 
 
 def join_key_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one scan how many distinct values each candidate key has, to rule out those with few."""
-    candidates = [("order_id",), CUSTOMER, PRODUCT, ("dt",), CUSTOMER_AND_PRODUCT]
-    return profiling.estimate_cardinalities(read_table(spark, data_dir, "shop_orders"), candidates)
+    return profiling.estimate_cardinalities(read_table(spark, data_dir, "shop_orders"), CANDIDATE_KEYS)
+
+
+def shuffle_size_forecast(
+    spark: SparkSession, data_dir: str, *, partitions: int | None = None, target_size: str = "128MB"
+) -> DataFrame:
+    """Tell how full the partitions of a shuffle by each candidate key would be, without running it.
+
+    ``imbalance`` is the fullest partition over the average one. ``advised_partitions`` brings the average
+    down to the target size and gives every core two tasks or more; it cannot help against a hot key.
+    """
+    orders = read_table(spark, data_dir, "shop_orders")
+    sizes = profiling.shuffle_sizes(orders, CANDIDATE_KEYS, partitions or shuffle_partitions(spark))
+    for_size = F.ceil(F.col("total_bytes") / size_in_bytes(target_size))
+    for_cores = F.lit(_MIN_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return sizes.withColumn("advised_partitions", F.greatest(for_size, for_cores))
 
 
 def join_explosion_report(spark: SparkSession, data_dir: str) -> DataFrame:

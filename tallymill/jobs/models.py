@@ -18,7 +18,7 @@ from tallymill.functions.numbers import is_finite
 from tallymill.jobs.reviews import GOOD_RATING
 from tallymill.operators import classifiers
 from tallymill.operators.joins import look_up
-from tallymill.operators.layout import use_all_cores
+from tallymill.session import side_by_side
 from tallymill.sources.columnar import store
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table
@@ -26,12 +26,12 @@ from tallymill.workspace import materialize
 
 CUT_OFF = date(2024, 10, 1)
 
-# What a return is predicted from. The last is the share of the list price that was paid.
+# What a return is predicted from, each with the step in which its logarithm is measured.
 _RETURN_FEATURES = {
-    "amount": "amount",
-    "quantity": "quantity",
-    "price": "price",
-    "paid_share": "try_divide(amount, quantity * price)",
+    "_amount": ("amount", 0.05),
+    "_quantity": ("double(quantity)", 0.05),
+    "_price": ("price", 0.05),
+    "_share_of_price_paid": ("try_divide(amount, quantity * price)", 0.02),
 }
 
 
@@ -48,19 +48,20 @@ def fit_rating_model(training: DataFrame) -> PipelineModel:
     return classifiers.fit(preparation, LogisticRegression(regParam=0.01, standardization=False, maxIter=20), training)
 
 
-def fit_return_model(training: DataFrame, classifier: Estimator) -> PipelineModel:
-    """The classifier on ``amount``, ``quantity`` and ``price``.
+def tally_orders(orders: DataFrame) -> DataFrame:
+    """One row per combination of return features, ``label`` and ``is_training``, with its orders as ``weight``.
 
-    Each feature is taken on a signed logarithmic scale, which tames bulk orders, and is 0 if it is unknown.
+    The features come in steps, so the tally stops growing while the orders do not. Models are fitted and
+    evaluated on it, which takes every order into account at the price of a single pass over them.
     """
-    features = {
-        f"_{name}": f"if(abs(double({value})) < double('inf'), sign({value}) * log1p(abs(double({value}))), 0)"
-        for name, value in _RETURN_FEATURES.items()
-    }
-    selected = ", ".join(f"{value} AS {name}" for name, value in features.items())
-    preparation = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return classifiers.fit([preparation, assembler], classifier, training)
+    alike = _return_features().transform(orders).groupBy(*_RETURN_FEATURES, "label", "is_training")
+    return materialize(alike.agg(F.count("*").alias("weight")), "order-tally")
+
+
+def fit_return_model(tally: DataFrame, classifier: Estimator) -> PipelineModel:
+    """The classifier on the training part of a tally, as a model for rows that have the return features."""
+    assembler = VectorAssembler(inputCols=list(_RETURN_FEATURES), outputCol="features")
+    return classifiers.fit([assembler], classifier, tally.where("is_training"))
 
 
 def review_rating_classifier(
@@ -84,20 +85,23 @@ def order_return_forest(
 ) -> DataFrame:
     """Learn with a random forest whether an order comes back, and score every order."""
     orders = _labelled_orders(spark, data_dir, cut_off)
-    model = fit_return_model(orders.where("is_training"), _forest())
+    forest = fit_return_model(tally_orders(orders.where("is_training")), _forest())
+    model = PipelineModel([_return_features(), *forest.stages])
     return _keep(model, classifiers.score(model, orders, ["order_id", "returned", "is_training"]), output)
 
 
 def return_model_comparison(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
     """Fit a logistic regression and a random forest on the same orders and compare them on later ones."""
-    known = _labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull())
-    orders = materialize(known.drop("order_id", "returned"), "labelled-orders")
-    training, test = orders.where("is_training"), orders.where(~F.col("is_training"))
-    n_train = training.count()
-    figures = []
-    for name, classifier in {"logistic_regression": LogisticRegression(), "random_forest": _forest()}.items():
-        scored = classifiers.score(fit_return_model(training, classifier), test, ["label"])
-        figures.append((name, n_train, *classifiers.evaluate(materialize(scored, "test-scores"))))
+    tally = tally_orders(_labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull()))
+    n_train = tally.where("is_training").agg(F.sum("weight")).first()[0] or 0
+    candidates = {"logistic_regression": LogisticRegression(), "random_forest": _forest()}
+
+    def try_out(name: str) -> tuple:
+        model = fit_return_model(tally, candidates[name])
+        scored = classifiers.score(model, tally.where(~F.col("is_training")), ["label", "weight"])
+        return name, n_train, *classifiers.evaluate(scored)
+
+    figures = side_by_side(spark, try_out, candidates)
     schema = "model string, n_train bigint, n_test bigint, n_returned bigint, accuracy double, auc double"
     return table_from_list(spark, figures, schema)
 
@@ -129,14 +133,23 @@ def embedding_classifier(
     return _keep(model, scores, output)
 
 
+def _return_features() -> SQLTransformer:
+    """Puts each feature on the steps of a signed logarithmic scale, which tames bulk orders; 0 if unknown."""
+    steps = (
+        f"if(abs({value}) < double('inf'), int(sign({value}) * rint(log1p(abs({value})) / {step})), 0) AS {name}"
+        for name, (value, step) in _RETURN_FEATURES.items()
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(steps)} FROM __THIS__")
+
+
 def _forest() -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, seed=0)
+    # Resampling a tally would leave out many orders at a stroke, so trees differ by their features only.
+    return RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0)
 
 
 def _labelled_orders(spark: SparkSession, data_dir: str, cut_off: date) -> DataFrame:
     label = F.when(F.col("returned").isin(0, 1), F.col("returned"))
-    columns = ["order_id", "product_id", "amount", "quantity", "returned", "dt"]
-    orders = use_all_cores(read_table(spark, data_dir, "shop_orders", *columns))
+    orders = read_table(spark, data_dir, "shop_orders").drop("customer_id", "ship_date")
     labelled = orders.select("*", label.alias("label"), _is_training(label, F.col("dt"), cut_off))
     prices = read_table(spark, data_dir, "products", "product_id", "price")
     return look_up(labelled, prices, ["product_id"], "left").drop("product_id", "dt")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.revenue import revenue_orders
-from tallymill.operators.layout import partition_sizes, planned_partitions
+from tallymill.operators.layout import merge_partitions, partition_sizes, planned_partitions
 from tallymill.reporting import log
-from tallymill.session import tuned
-from tallymill.sources.columnar import holding_file, store, written_partition
+from tallymill.session import shuffle_partitions, tuned
+from tallymill.sources.columnar import holding_file, store, store_by_key, written_partition
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import read_splits
 from tallymill.workspace import materialize, scratch_folder
@@ -27,13 +27,13 @@ def partition_by_customer(
 ) -> DataFrame:
     """Write the orders so that each customer's lie in one partition, and report which one that is.
 
-    Without a number of partitions, Spark chooses one by the size of the data. Keeping a customer
-    together is the point here, so the busiest one makes its partition large; see `hot_keys` first.
+    A partition is a sub-folder that many tasks write to, so the busiest customer holds none of them up.
+    Without a number of partitions, there are as many as the session has shuffle partitions.
     """
     orders = read_table(spark, data_dir, "shop_orders")
-    divided = orders.repartition(partitions, "customer_id") if partitions else orders.repartition("customer_id")
-    stored = store(divided, output or scratch_folder(spark, "orders-by-customer"))
-    return stored.groupBy("customer_id", written_partition().alias("partition_no")).agg(F.count("*").alias("n_rows"))
+    output = output or scratch_folder(spark, "orders-by-customer")
+    stored = store_by_key(orders, output, "customer_id", partitions or shuffle_partitions(spark))
+    return stored.groupBy("customer_id", "partition_no").agg(F.count("*").alias("n_rows"))
 
 
 def range_partition_by_amount(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
@@ -47,10 +47,10 @@ def filter_and_compact(
 ) -> DataFrame:
     """Write the orders above 50 to a few files instead of many thin ones, and return them with their file.
 
-    Partitions are merged without a shuffle, so ``max_files`` is also the number of tasks that do the work.
+    Each file is written by one task, so ``max_files`` should grow with the orders.
     """
     kept = revenue_orders(spark, data_dir, "order_id", "customer_id", "amount")
-    merged = kept.coalesce(max_files)
+    merged = merge_partitions(kept, max_files)
     log.info("Partitions: %d before merging, %d after", planned_partitions(kept), planned_partitions(merged))
     return store(merged, output or scratch_folder(spark, "compacted")).withColumn("file_name", holding_file())
 

@@ -1,6 +1,6 @@
 """One join, orders with their product, over three layouts: as is, co-partitioned and bucketed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,6 +12,7 @@ from tallymill.operators.joins import Strategy, copartitioned_join, join
 from tallymill.operators.layout import bucket_of
 from tallymill.plans.summary import summarize
 from tallymill.reporting import show_plan
+from tallymill.session import side_by_side
 from tallymill.sources.catalog import save_bucketed_table
 from tallymill.sources.columnar import publish
 from tallymill.sources.records import table_from_list
@@ -49,9 +50,8 @@ def order_product_join_bucketed(
 
     Replaces the catalog tables ``orders_by_product`` and ``products_by_product``, and writes ``joined``.
     """
-    warehouse = output or scratch_folder(spark, "bucketed")
-    _save(_orders(spark, data_dir), BUCKETED_ORDERS, warehouse, buckets)
-    _save(_products(spark, data_dir), BUCKETED_PRODUCTS, warehouse, buckets)
+    tables = {BUCKETED_ORDERS: _orders(spark, data_dir), BUCKETED_PRODUCTS: _products(spark, data_dir)}
+    _save(spark, tables, buckets, output)
     joined = bucketed_join(spark, BUCKETED_ORDERS, BUCKETED_PRODUCTS)
     show_plan("Join of the bucketed tables", joined)
     return publish(joined, output and f"{output}/joined")
@@ -64,16 +64,16 @@ def bucketed_product_totals(
 
     Replaces the catalog table ``orders_by_product``, and writes ``totals``.
     """
-    _save(_orders(spark, data_dir), BUCKETED_ORDERS, output or scratch_folder(spark, "bucketed"), buckets)
+    _save(spark, {BUCKETED_ORDERS: _orders(spark, data_dir)}, buckets, output)
     n_orders, units = F.count("*").alias("n_orders"), F.sum("quantity").alias("units")
     totals = bucketed_aggregate(spark, BUCKETED_ORDERS, n_orders, units)
-    placed = totals.select(_KEY, bucket_of(F.col(_KEY), buckets).alias("bucket_no"), "n_orders", "units")
+    placed = totals.select(_KEY, bucket_of([_KEY], buckets).alias("bucket_no"), "n_orders", "units")
     return publish(placed, output and f"{output}/totals")
 
 
 def bucket_size_report(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
     """Try a bucket count on the orders: files and bytes per bucket, and which ones are too large for a task."""
-    with _trial_table(_orders(spark, data_dir), buckets) as table:
+    with _trial_tables(spark, buckets, _orders(spark, data_dir)) as [table]:
         oversized = F.col("bucket_no").isin(oversized_buckets(spark, table))
         return bucket_sizes(spark, table).withColumn("oversized", oversized)
 
@@ -85,7 +85,7 @@ def join_execution_report(spark: SparkSession, data_dir: str, *, partitions: int
     outgrown a broadcast.
     """
     orders, products = _orders(spark, data_dir), _products(spark, data_dir)
-    with _trial_table(orders, partitions) as left, _trial_table(products, partitions) as right:
+    with _trial_tables(spark, partitions, orders, products) as [left, right]:
         plans = {
             "as_is": summarize(join(orders, products, [_KEY])),
             "as_is_large": summarize(join(orders, products, [_KEY], strategy=Strategy.MERGE)),
@@ -110,19 +110,21 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "products")
 
 
-def _save(rows: DataFrame, table: str, warehouse: str, buckets: int) -> None:
-    save_bucketed_table(rows, table, f"{warehouse}/{table}", _KEY, buckets)
+def _save(spark: SparkSession, tables: Mapping[str, DataFrame], buckets: int, output: str | None = None) -> None:
+    output = output or scratch_folder(spark, "bucketed")
+    side_by_side(spark, lambda name: save_bucketed_table(tables[name], name, f"{output}/{name}", _KEY, buckets), tables)
 
 
 @contextmanager
-def _trial_table(rows: DataFrame, buckets: int) -> Iterator[str]:
-    """A bucketed copy under a name of its own, so that a report leaves the long-lived tables alone."""
-    spark, table = rows.sparkSession, f"trial_{uuid4().hex}"
-    _save(rows, table, scratch_folder(spark, "trial"), buckets)
+def _trial_tables(spark: SparkSession, buckets: int, *contents: DataFrame) -> Iterator[list[str]]:
+    """Bucketed copies under names of their own, so that a report leaves the long-lived tables alone."""
+    tables = {f"trial_{uuid4().hex}": rows for rows in contents}
     try:
-        yield table
+        _save(spark, tables, buckets)
+        yield list(tables)
     finally:
-        spark.sql(f"DROP TABLE {table}")
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 ORDERS_WITH_PRODUCT_SQL = """

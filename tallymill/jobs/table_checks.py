@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.schemas import as_struct, null_counts, require_types
 from tallymill.operators.sets import stack
+from tallymill.session import side_by_side
 from tallymill.sources.catalog import analyze_columns, analyze_table, save_table
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table, read_table_as_stored
@@ -34,7 +35,11 @@ def catalog_table_statistics(spark: SparkSession, data_dir: str, output: str | N
     Each becomes the catalog table ``stored_<name>``.
     """
     warehouse = output or scratch_folder(spark, "warehouse")
-    figures = [(table, *analyze_table(spark, _store(spark, data_dir, table, warehouse))) for table in REQUIRED_FIELDS]
+
+    def analyzed(table: str) -> tuple[str, int, int]:
+        return table, *analyze_table(spark, _store(spark, data_dir, table, warehouse))
+
+    figures = side_by_side(spark, analyzed, REQUIRED_FIELDS)
     return table_from_list(spark, figures, "table_name string, n_rows bigint, size_bytes bigint")
 
 

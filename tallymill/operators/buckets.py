@@ -1,14 +1,14 @@
 """Joins and groupings over bucketed tables, which need no shuffle.
 
 Spark reads each bucket in a single task. A bucket that is too large for that, such as the one with a hot
-key, is read in ordinary splits and shuffled instead; the other buckets stay where they are.
+key, is read in ordinary splits and treated like any unbucketed table; the others stay where they are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import salted_join
-from tallymill.session import SPLIT_SIZE, size_in_bytes
+from tallymill.operators.joins import look_up
+from tallymill.session import SPLIT_SIZE, side_by_side, size_in_bytes
 from tallymill.sources.catalog import describe_table
 
 # A bucket is too large above twice the average, within these bounds in input splits (16 MB and 1 GB by default).
@@ -22,11 +22,11 @@ def bucketed_join(spark: SparkSession, left: str, right: str) -> DataFrame:
     keys, buckets = _bucket_layout(spark, left)
     if (keys, buckets) != _bucket_layout(spark, right):
         raise ValueError(f"{left} and {right} are not bucketed alike")
-    large = oversized_buckets(spark, left) | oversized_buckets(spark, right)
+    large = set().union(*side_by_side(spark, lambda table: oversized_buckets(spark, table), [left, right]))
     joined = _in_buckets(spark, left, large).join(_in_buckets(spark, right, large).hint("merge"), keys)
     if not large:
         return joined
-    return joined.union(salted_join(_in_splits(spark, left, large), _in_splits(spark, right, large), keys))
+    return joined.union(look_up(_in_splits(spark, left, large), _in_splits(spark, right, large), keys))
 
 
 def bucketed_aggregate(spark: SparkSession, table: str, *aggregates: Column) -> DataFrame:

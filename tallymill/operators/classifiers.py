@@ -1,7 +1,8 @@
 """Fitting, applying and evaluating yes-or-no classifiers with Spark ML.
 
 A model is one `PipelineModel` that holds both the preparation of its inputs and the classifier, so it can
-be saved, loaded and applied to raw rows. Training rows carry their answer, 0 or 1, in ``label``.
+be saved, loaded and applied to raw rows. Rows carry their answer, 0 or 1, in ``label``. One that stands
+for several equal rows has their number in ``weight``.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,11 +23,13 @@ def fit(preparation: Sequence[Transformer], classifier: Estimator, training: Dat
     yeses that it has seen, or an even chance if it has seen no row.
     """
     # Fitting passes over its rows many times, so they are prepared only once.
-    prepared = PipelineModel(list(preparation)).transform(training).select("label", "features").persist()
+    prepared = PipelineModel(list(preparation)).transform(_weighted(training)).select("label", "weight", "features")
+    prepared.persist()
     try:
         share = prepared.agg(F.avg("label")).first()[0]
         if share is not None and 0 < share < 1:
-            return without_summaries(PipelineModel([*preparation, classifier.fit(prepared)]))
+            fitted = classifier.fit(prepared, {classifier.getParam("weightCol"): "weight"})
+            return without_summaries(PipelineModel([*preparation, fitted]))
     finally:
         prepared.unpersist()
     chance = 0.5 if share is None else share
@@ -57,7 +60,17 @@ def evaluate(scored: DataFrame) -> tuple[int, int, float | None, float | None]:
 
     The rows are read twice. The area is None unless both answers occur.
     """
-    is_right = (F.col("prediction") == F.col("label")).cast("int")
-    n_rows, n_yes, accuracy = scored.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(is_right)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("weight"))), F.lit(0))
+
+    scored = _weighted(scored)
+    conditions = [F.lit(True), F.col("label") == 1, F.col("prediction") == F.col("label")]
+    n_rows, n_yes, n_right = scored.agg(*map(rows_where, conditions)).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight", numBins=0)
+    accuracy = n_right / n_rows if n_rows else None
     return n_rows, n_yes, accuracy, evaluator.evaluate(scored) if 0 < n_yes < n_rows else None
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows if "weight" in rows.columns else rows.withColumn("weight", F.lit(1))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import look_up
 from tallymill.operators.skew import HotKeys, salted_join
 from tallymill.plans.sizes import fits_broadcast
-from tallymill.session import shuffle_partitions
+from tallymill.session import shuffle_partitions, side_by_side
 from tallymill.workspace import materialize
 
 _VERTEX = ["is_left", "vertex"]
-_ITERATIONS_BETWEEN_SAVES = 5
+_SCORES = ["score", "next_score"]
+_PASSES_BETWEEN_SAVES = 5
 _STEPS_PER_ORDER = 3
 
 
@@ -41,28 +42,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each vertex with its ``score`` after that many iterations, starting from 1.
 
-    The edges are partitioned once, with those of hubs cut into slices, and stay where they are.
-    An iteration moves only scores, summed per task before they are shuffled.
+    The scores of one side depend only on those of the other, one iteration before. Passes over the edges
+    therefore go in one direction at a time and carry two iterations at once, ``score`` and ``next_score``,
+    which is about half the work of sending one score both ways.
     """
-    arcs = edges.select(F.inline(F.array(_arc(True, "left", "right"), _arc(False, "right", "left"))))
-    hubs = HotKeys.of(arcs, _VERTEX)
-    sliced = [*_VERTEX, "_salt"]
-    arcs = hubs.scatter(arcs, "_salt").repartition(shuffle_partitions(edges.sparkSession), *sliced)
-    arcs = arcs.sortWithinPartitions(*sliced).persist(StorageLevel.MEMORY_AND_DISK)
+    directions = [("left", "right"), ("right", "left")]
+    rightwards, leftwards = side_by_side(edges.sparkSession, lambda ends: _Arcs.of(edges, *ends), directions)
     try:
-        degree = F.count("*").alias("degree")
-        scores = materialize(arcs.groupBy(*_VERTEX).agg(F.lit(1.0).alias("score"), degree), "scores")
-        for done in range(1, iterations + 1):
-            shares = scores.select(*_VERTEX, (F.col("score") / F.col("degree")).alias("share"))
-            received = arcs.join(hubs.replicate(shares, "_salt"), sliced).groupBy(
-                (~F.col("is_left")).alias("is_left"), F.col("neighbour").alias("vertex")
-            )
-            scores = received.agg((1 - damping + damping * F.sum("share")).alias("score"), degree)
-            if done % _ITERATIONS_BETWEEN_SAVES == 0 or done == iterations:
-                scores = materialize(scores, "scores")
+        before = leftwards.starting_scores()
+        latest = leftwards.carry(before, damping).withColumn("score", F.lit(1.0))
+        for done in range(iterations):
+            if (iterations - done) % _PASSES_BETWEEN_SAVES == 1:
+                latest = materialize(latest, "scores")
+            before, latest = latest, (leftwards if done % 2 else rightwards).carry(latest, damping)
+        ends_left = F.lit(iterations % 2 == 0)
+        both = latest.select(ends_left, "vertex", "score").union(before.select(~ends_left, "vertex", "next_score"))
+        return materialize(both.toDF(*_VERTEX, "score"), "ranks")
     finally:
-        arcs.unpersist()
-    return scores.drop("degree")
+        rightwards.rows.unpersist()
+        leftwards.rows.unpersist()
+
+
+@dataclass(frozen=True)
+class _Arcs:
+    """The edges in one direction, from ``vertex`` to ``neighbour``.
+
+    They are partitioned once, with those of hubs cut into slices, and stay where they are. A pass moves
+    only scores, summed per task before they are shuffled.
+    """
+
+    rows: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame, start: str, end: str) -> "_Arcs":
+        arcs = edges.select(start, end).toDF("vertex", "neighbour")
+        hubs = HotKeys.of(arcs, ["vertex"])
+        sliced = hubs.scatter(arcs, "_salt")
+        keys = sliced.drop("neighbour").columns
+        placed = sliced.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys)
+        return cls(placed.persist(StorageLevel.MEMORY_AND_DISK), hubs)
+
+    def starting_scores(self) -> DataFrame:
+        degrees = self.rows.groupBy("vertex").agg(F.count("*").alias("degree"))
+        return degrees.withColumns(dict.fromkeys(_SCORES, F.lit(1.0)))
+
+    def carry(self, scores: DataFrame, damping: float) -> DataFrame:
+        shares = scores.select("vertex", *((F.col(score) / F.col("degree")).alias(score) for score in _SCORES))
+        sent = self.rows.join(self.hubs.replicate(shares, "_salt"), self.rows.drop("neighbour").columns)
+        received = [(1 - damping + damping * F.sum(score)).alias(score) for score in _SCORES]
+        return sent.groupBy(F.col("neighbour").alias("vertex")).agg(F.count("*").alias("degree"), *received)
 
 
 @dataclass(frozen=True)
@@ -116,7 +145,3 @@ def _first_neighbours(links: DataFrame, order: int) -> DataFrame:
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
     return ends.where(F.col("low") != F.col("high")).distinct()
-
-
-def _arc(is_left: bool, vertex: str, neighbour: str) -> Column:
-    return F.struct(F.lit(is_left).alias("is_left"), F.col(vertex).alias("vertex"), F.col(neighbour).alias("neighbour"))

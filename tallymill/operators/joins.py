@@ -18,7 +18,7 @@ class Strategy(StrEnum):
     - BROADCAST: the right side is copied to every executor. If it measures too large, SALTED is used.
     - MERGE: both sides are shuffled and sorted, which works at any size.
     - SHUFFLE_HASH: both sides are shuffled and the right one is hashed, which spares the sorts.
-      If its partitions measure too large, MERGE is used.
+      If any of its partitions measures too large, MERGE is used.
     - SALTED: both sides are shuffled, with hot keys cut into slices.
     """
 
@@ -46,7 +46,7 @@ def join(
             return salted_join(left, right, keys, how)
         case Strategy.SALTED:
             return salted_join(left, right, keys, how)
-        case Strategy.SHUFFLE_HASH if fits_hash_partitions(right):
+        case Strategy.SHUFFLE_HASH if fits_hash_partitions(right, keys):
             return left.join(right.hint("shuffle_hash"), keys, how)
         case Strategy.SHUFFLE_HASH | Strategy.MERGE:
             return left.join(right.hint("merge"), keys, how)

@@ -1,5 +1,7 @@
 """Where rows lie: in which partition or bucket, and how many in each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from tallymill.session import settings
 # monotonically_increasing_id keeps a row's index in this many low bits, and its partition above them.
 _ROW_BITS = 33
 
+_MAX_FILES_PER_TASK = 32
+_AMPLE_PARTITIONS_PER_CORE = 4
+
 
 def partition_of(row_id: Column) -> Column:
     """The partition in which a ``monotonically_increasing_id`` was drawn."""
@@ -19,9 +24,20 @@ def row_in_partition(row_id: Column) -> Column:
     return row_id.bitwiseAND(2**_ROW_BITS - 1)
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """The bucket of a bucketed table, or the hash partition, that Spark gives a key."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a bucketed table, or the hash partition, that Spark gives a row by its keys."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+def gather_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Prepare rows for being written to one set of files per bucket.
+
+    With few buckets every task can write to each of them, which needs no shuffle. With many, those files
+    would be tiny, so the rows are gathered by bucket, in such a way that several tasks share a large one.
+    """
+    if buckets <= _MAX_FILES_PER_TASK:
+        return rows
+    return rows.withColumn("_bucket", bucket_of([key], buckets)).hint("rebalance", "_bucket").drop("_bucket")
 
 
 def planned_partitions(rows: DataFrame) -> int:
@@ -32,12 +48,26 @@ def planned_partitions(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row: deal the rows out if their partitions leave half the cores idle.
+    """Before costly work on each row of a table: deal the rows out if they would leave half the cores idle.
 
-    Only a small input has so few partitions, so a large one is never shuffled by this.
+    Only a small table has so few partitions, so a large one is never shuffled by this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * planned_partitions(rows) <= cores else rows
+    filled = planned_partitions(rows)
+    if cores / 2 < filled < cores * _AMPLE_PARTITIONS_PER_CORE:
+        # A Parquet row group goes to one split as a whole, which may leave the others empty. No column is read.
+        filled = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if filled <= cores / 2 else rows
+
+
+def merge_partitions(rows: DataFrame, at_most: int) -> DataFrame:
+    """The rows in no more than that many partitions.
+
+    Merging needs no shuffle, but also narrows the reading and filtering before it to as few tasks. Where
+    that would idle more than half of the cores that they use now, the rows are shuffled instead.
+    """
+    busy_cores = min(planned_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(at_most) if busy_cores <= 2 * at_most else rows.repartition(at_most)
 
 
 def partition_sizes(rows: DataFrame, partition: Column, partitions: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from tallymill.session import shuffle_partitions
+from tallymill.session import shuffle_partitions, side_by_side
 
 MIN_SLICE_ROWS = "spark.tallymill.minSliceRows"
 
@@ -24,7 +24,8 @@ _PROBED_ROWS_PER_SLICE = 100
 class HotKeys:
     """The keys that would overload a task, each with the number of slices that it is cut into.
 
-    ``slices`` has the columns ``_hot_<key>`` and ``_slices``, and is None if no key is hot.
+    ``slices`` has the columns ``_hot_<key>`` and ``_slices``, and is None if no key is hot. Rows then
+    stay as they are, without a salt column.
     """
 
     keys: Sequence[str]
@@ -66,7 +67,7 @@ class HotKeys:
 
     def _salted(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
         if self.slices is None:
-            return rows.withColumn(salt, F.lit(0))
+            return rows
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         return rows.join(F.broadcast(self.slices), same_key, "left").select(*rows.columns, value.alias(salt))
 
@@ -83,15 +84,13 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         left = with_keys(left, keys)
     right = with_keys(right, keys)
 
-    hot_left = HotKeys.of(left, keys)
-    hot_right = HotKeys.of(right, keys) if how == "inner" else HotKeys(keys, None)
-    salts = []
-    if hot_left.slices is not None:
-        left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
-        salts.append("_left_salt")
-    if hot_right.slices is not None:
-        left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
-        salts.append("_right_salt")
+    if how == "inner":
+        hot_left, hot_right = side_by_side(left.sparkSession, lambda side: HotKeys.of(side, keys), [left, right])
+    else:
+        hot_left, hot_right = HotKeys.of(left, keys), HotKeys(keys, None)
+    left = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt")
+    right = hot_right.scatter(hot_left.replicate(right, "_left_salt"), "_right_salt")
+    salts = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 

@@ -3,10 +3,13 @@
 Sizes are measured rather than estimated: compressed files say little about the rows they unpack to.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, NullType, StringType, StructField, VariantType
 
+from tallymill.operators.layout import bucket_of
 from tallymill.session import shuffle_partitions, size_in_bytes
 
 BROADCAST_LIMIT = "spark.tallymill.broadcastLimit"
@@ -16,11 +19,15 @@ _DEFAULT_LIMITS = {BROADCAST_LIMIT: "32MB", HASH_PARTITION_LIMIT: "128MB"}
 _SLOT_BYTES = 8
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of the rows. One pass, which reads only the columns of varying width."""
+def row_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of each row. Only the columns of varying width have to be read for it."""
     widths = [_varying_width(rows, field) for field in rows.schema]
-    row_bytes = sum(widths, F.lit(_SLOT_BYTES * (len(widths) + 1)).cast("bigint"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return sum(widths, F.lit(_SLOT_BYTES * (len(widths) + 1)).cast("bigint"))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all rows, from one pass."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,9 +35,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= _limit(rows, BROADCAST_LIMIT)
 
 
-def fits_hash_partitions(rows: DataFrame) -> bool:
-    """Whether the average shuffle partition of the rows is small enough to become a hash table."""
-    return measured_bytes(rows) <= _limit(rows, HASH_PARTITION_LIMIT) * shuffle_partitions(rows.sparkSession)
+def fits_hash_partitions(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether even the fullest partition of a shuffle by the keys is small enough to become a hash table."""
+    partitions = rows.groupBy(bucket_of(keys, shuffle_partitions(rows.sparkSession)))
+    fullest = partitions.agg(F.sum(row_bytes(rows)).alias("n_bytes")).agg(F.max("n_bytes")).first()[0]
+    return (fullest or 0) <= _limit(rows, HASH_PARTITION_LIMIT)
 
 
 def _limit(rows: DataFrame, setting: str) -> int:

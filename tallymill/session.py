@@ -1,10 +1,12 @@
-"""Starting a session, and reading and changing the settings that shape a job's partitions."""
+"""Starting a session, running its actions side by side, and the settings that shape a job's partitions."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -13,6 +15,7 @@ TARGET_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +25,9 @@ DEFAULTS = {
 
 _SIZE = re.compile(r"(\d+)\s*([kmgt]?)b?")
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def start_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The master and the resources are left to the launcher."""
@@ -29,6 +35,16 @@ def start_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The action's result for each item. All run at once, so that one takes the cores that another leaves idle.
+
+    The actions must not depend on each other or change the session's settings.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [each.result() for each in running]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for a block and restore the earlier ones after it. None changes nothing.

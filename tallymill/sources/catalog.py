@@ -7,17 +7,14 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.operators.layout import bucket_of
+from tallymill.operators.layout import gather_buckets
 from tallymill.sources.records import table_from_list
 
 COLUMN_STATISTICS = (
     "column_name string, min_value string, max_value string, n_nulls bigint, distinct_estimate bigint"
 )
 
-_MAX_FILES_PER_TASK = 32
-
 
 def save_table(rows: DataFrame, name: str, folder: str) -> None:
     """Create or replace a Parquet table.
@@ -29,14 +26,9 @@ def save_table(rows: DataFrame, name: str, folder: str) -> None:
 
 
 def save_bucketed_table(rows: DataFrame, name: str, folder: str, key: str, buckets: int) -> None:
-    """Like `save_table`, with the rows in hash buckets of the key and sorted by it within each file.
-
-    Every task writes one file per bucket, which needs no shuffle. With many buckets those files would be
-    tiny, so the rows are first gathered by bucket, in such a way that several tasks share a large one.
-    """
-    if buckets > _MAX_FILES_PER_TASK:
-        rows = rows.withColumn("_bucket", bucket_of(F.col(key), buckets)).hint("rebalance", "_bucket").drop("_bucket")
-    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+    """Like `save_table`, with the rows in hash buckets of the key and sorted by it within each file."""
+    writer = gather_buckets(rows, key, buckets).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
 
 
 def describe_table(spark: SparkSession, name: str) -> dict:

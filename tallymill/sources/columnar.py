@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.layout import bucket_of, gather_buckets
 from tallymill.workspace import exists
 
 
@@ -15,6 +16,17 @@ def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFra
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(folder)
 
 
+def store_by_key(rows: DataFrame, folder: str, key: str, partitions: int) -> DataFrame:
+    """Like `store`, with all rows of a key in the same sub-folder; ``partition_no`` tells which one.
+
+    Many tasks write into each sub-folder, so a hot key lies together without passing through one task.
+    """
+    numbered = gather_buckets(rows, key, partitions).withColumn("partition_no", bucket_of([key], partitions))
+    writer = numbered.write.partitionBy("partition_no").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+
+
 def publish(rows: DataFrame, folder: str | None, order: Sequence[Column | str] = ()) -> DataFrame:
     """A job's result in the given order. With a folder it is stored in that order first."""
 

@@ -47,7 +47,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Add the rows with new keys and replace those with known ones; null is a key like any other."""
-        changes = changes.withColumn("bucket", bucket_of(F.col(self.key), self.buckets)).persist()
+        changes = changes.withColumn("bucket", bucket_of([self.key], self.buckets)).persist()
         try:
             touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
             rows = changes

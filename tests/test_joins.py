@@ -55,7 +55,11 @@ def test_every_strategy_gives_the_rows_of_a_nested_loop(sides, huge, strategy, h
 
 @pytest.mark.parametrize(
     ("strategy", "operator", "shuffles", "sorts"),
-    [("broadcast", "BroadcastHashJoin", 0, 0), ("merge", "SortMergeJoin", 2, 2), ("shuffle_hash", "ShuffledHashJoin", 2, 0)],
+    [
+        ("broadcast", "BroadcastHashJoin", 0, 0),
+        ("merge", "SortMergeJoin", 2, 2),
+        ("shuffle_hash", "ShuffledHashJoin", 2, 0),
+    ],
 )
 def test_each_strategy_has_its_plan(spark, sides, strategy, operator, shuffles, sorts):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -65,12 +69,21 @@ def test_each_strategy_has_its_plan(spark, sides, strategy, operator, shuffles,
         assert_rows(joined, nested_loop_join("inner"))
 
 
-@pytest.mark.parametrize(("strategy", "limit"), [("broadcast", BROADCAST_LIMIT), ("shuffle_hash", HASH_PARTITION_LIMIT)])
+@pytest.mark.parametrize(
+    ("strategy", "limit"), [("broadcast", BROADCAST_LIMIT), ("shuffle_hash", HASH_PARTITION_LIMIT)]
+)
 def test_a_side_that_measures_too_large_is_not_held_in_memory(spark, sides, strategy, limit):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, limit: "100b"}):
         assert summarize(join(*sides, ["key"], strategy=strategy)).joins == ["SortMergeJoin"]
 
 
+def test_a_side_with_one_overfull_partition_is_not_hashed(spark):
+    even, uneven = skewed(spark, "'key', id, 'value', id"), skewed(spark, "'key', 1L, 'value', id")
+    with settings(spark, {HASH_PARTITION_LIMIT: measured_bytes(even) // 4}):
+        plans = [summarize(join(even, side, ["key"], strategy="shuffle_hash")).joins for side in (even, uneven)]
+    assert plans == [["ShuffledHashJoin"], ["SortMergeJoin"]]
+
+
 def test_size_is_measured_uncompressed(spark, tmp_path):
     spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text")).write.parquet(str(tmp_path / "wide"))
     assert not fits_broadcast(spark.read.parquet(str(tmp_path / "wide")))

@@ -74,7 +74,7 @@ def test_returns_are_predicted_for_later_orders(spark, shop_dir, tmp_path):
     assert_matches_sql(scores.drop("probability", "prediction"), shop_dir, ORDER_LABELS)
     assert area_under_roc(rows_of(scores.where("NOT is_training").select("returned", "probability"))) >= 0.82
 
-    new_orders = table_from_list(spark, [(90.0, 3, 50.0), (None, None, None)], "amount double, quantity int, price double")
+    new_orders = table_from_list(spark, [(90.0, 3, 50.0), (None,) * 3], "amount double, quantity int, price double")
     assert_sound_probabilities(classifiers.score(PipelineModel.load(str(tmp_path / "model")), new_orders, []))
 
 
@@ -105,6 +105,14 @@ def test_the_forest_beats_the_regression_on_later_orders(spark, shop_dir):
     assert forest.accuracy > 1 - forest.n_returned / forest.n_test
 
 
+def test_repeated_orders_count_each_time_although_they_are_tallied(spark, tmp_path):
+    answers = [1] * 90 + [0] * 10
+    orders = [(1, 1, 1, 1, 9.0, day, None, answer) for day in (date(2024, 1, 1), None) for answer in answers]
+    data_dir = write_tables(tmp_path, shop_orders=orders, products=[])
+    assert_rows(models.return_model_comparison(spark, data_dir).drop("model"), [(100, 100, 90, 0.9, 0.5)] * 2)
+    assert_rows(models.order_return_forest(spark, data_dir).select("probability").distinct(), [(0.9,)])
+
+
 def test_comparison_without_orders(spark, empty_dir):
     assert_rows(models.return_model_comparison(spark, empty_dir).drop("model"), [(0, 0, 0, None, None)] * 2)
 
@@ -116,6 +124,8 @@ def test_evaluation_is_exact_with_tied_scores(spark):
     right = np.mean([label == (chance > 0.5) for label, chance in pairs])
     expected = (3000, sum(label for label, _ in pairs), right, area_under_roc(pairs))
     assert classifiers.evaluate(scored) == pytest.approx(expected)
+    tallied = scored.groupBy(*scored.columns).count().withColumnRenamed("count", "weight")
+    assert classifiers.evaluate(tallied) == pytest.approx(expected)
     assert classifiers.evaluate(scored.where("label = 1"))[3] is None
 
 

@@ -1,16 +1,22 @@
 """The layouts that jobs give the orders, and what they report about keys."""
 
 from itertools import pairwise
+from math import ceil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import key_profiles, partitioning
-from tallymill.operators.layout import bucket_of, planned_partitions, use_all_cores
+from tallymill.operators.layout import bucket_of, merge_partitions, planned_partitions, use_all_cores
+from tallymill.plans.sizes import row_bytes
+from tallymill.plans.summary import summarize
 from tallymill.session import tuned
+from tallymill.sources.columnar import store_by_key
 from tallymill.sources.tables import read_table
 from tests.awkward import write_tables
-from tests.support import ask, assert_matches_sql, assert_rows, rows_of
+from tests.support import ask, assert_matches_sql, assert_rows, largest_share, rows_of
 
 
 def test_even_redistribution(spark, data_dir, tmp_path):
@@ -24,12 +30,26 @@ def test_even_redistribution(spark, data_dir, tmp_path):
 
 def test_a_customer_lies_in_the_partition_of_its_id(spark, shop_dir, tmp_path):
     placed = partitioning.partition_by_customer(spark, shop_dir, str(tmp_path))
-    pairs = placed.select("partition_no", bucket_of(F.col("customer_id"), 4)).distinct()
+    pairs = placed.select("partition_no", bucket_of(["customer_id"], 4)).distinct()
     assert_rows(pairs, [(number, number) for number in range(4)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), shop_dir, "FROM shop_orders")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/partition_no=*/*"), shop_dir, "FROM shop_orders")
 
 
-def test_no_customer_is_split_when_spark_chooses_the_partitions(spark, shop_dir):
+def test_a_hot_key_is_stored_in_one_partition_by_many_tasks(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=10).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    stored = store_by_key(rows, str(tmp_path), "key", 4)
+    files = stored.where("key = -1").groupBy("partition_no", "_metadata.file_path").count().collect()
+    assert len({file.partition_no for file in files}) == 1
+    assert [file["count"] for file in files] == [100] * 10
+
+
+def test_many_partitions_do_not_multiply_the_files_and_fewer_replace_them_all(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=10)
+    assert len(store_by_key(rows, str(tmp_path), "id", 40).inputFiles()) == 40
+    assert_rows(store_by_key(rows, str(tmp_path), "id", 2).select("id"), rows_of(rows))
+
+
+def test_no_customer_is_split_when_the_session_sets_the_partitions(spark, shop_dir):
     placed = partitioning.partition_by_customer(spark, shop_dir, partitions=None)
     assert_matches_sql(placed.drop("partition_no"), shop_dir, partitioning.ORDERS_PER_CUSTOMER_SQL)
 
@@ -73,6 +93,36 @@ def test_only_inputs_of_few_partitions_are_dealt_out(spark):
     assert planned_partitions(use_all_cores(spark.range(100, numPartitions=1))) == cores
 
 
+def test_one_large_row_group_is_dealt_out_although_it_has_many_splits(spark, tmp_path):
+    path = tmp_path / "one-group.parquet"
+    pq.write_table(pa.table({"id": range(50_000)}), path)
+    cores = spark.sparkContext.defaultParallelism
+    with tuned(spark, split_size=str(path.stat().st_size // cores)):
+        rows = spark.read.parquet(str(path))
+        assert planned_partitions(rows) >= cores and largest_share(rows) == 1
+        assert largest_share(use_all_cores(rows)) == pytest.approx(1 / cores, abs=0.001)
+
+
+@pytest.mark.parametrize(("cores", "shuffles"), [(8, 0), (1000, 1)])
+def test_merging_shuffles_only_to_keep_a_large_cluster_busy(spark, monkeypatch, cores, shuffles):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    merged = merge_partitions(spark.range(100, numPartitions=50), 4)
+    assert (planned_partitions(merged), summarize(merged).shuffles) == (4, shuffles)
+
+
+def test_the_forecast_is_what_a_shuffle_then_gives(spark, data_dir):
+    forecast = key_profiles.shuffle_size_forecast(spark, data_dir, partitions=20, target_size="1kb").collect()
+    assert len(forecast) == len(key_profiles.CANDIDATE_KEYS)
+    for name, *figures in forecast:
+        shuffled = read_table(spark, data_dir, "shop_orders").repartition(20, *name.split("+"))
+        loads = shuffled.withColumn("at", F.spark_partition_id()).groupBy("at")
+        loads = rows_of(loads.agg(F.count("*"), F.sum(row_bytes(shuffled))))
+        _, rows, sizes = zip(*loads or [(None, 0, 0)])
+        imbalance = max(sizes) / sum(sizes) * 20 if loads else None
+        advised = max(ceil(sum(sizes) / 1024), 2 * spark.sparkContext.defaultParallelism)
+        assert_rows([figures], [(20, 20 - len(loads), max(rows), max(sizes), sum(sizes), imbalance, advised)])
+
+
 def test_cardinality_estimates_are_close(spark, data_dir):
     estimates = rows_of(key_profiles.join_key_cardinality_estimate(spark, data_dir))
     assert [row[0] for row in estimates] == ["order_id", "customer_id", "product_id", "dt", "customer_id+product_id"]

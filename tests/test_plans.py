@@ -15,6 +15,9 @@ SHUFFLES = {
     customers.ordered_and_reviewed_pairs: 1,
     customers.top_customers: 1,
     key_profiles.join_key_cardinality_estimate: 2,
+    key_profiles.key_load_percentiles: 2,
+    key_profiles.key_skew_report: 2,
+    key_profiles.shuffle_size_forecast: 2,
     orders.distinct_orders: 1,
     orders.earliest_order: 0,
     orders.payment_due_dates: 0,
@@ -51,6 +54,11 @@ def test_filter_and_columns_reach_the_scans_below_a_join(spark, shop_dir):
     ]
 
 
+def test_all_keys_are_profiled_from_one_scan(spark, shop_dir):
+    plan = summarize(key_profiles.key_skew_report(spark, shop_dir))
+    assert plan.read_columns == ["customer_id:bigint,product_id:bigint"]
+
+
 def test_the_region_filter_reaches_the_scan(spark, shop_dir):
     plan = summarize(store_sales.us_sales_by_category(spark, shop_dir, region="EU"))
     assert "EqualTo(region,EU)" in plan.pushed_filters[0]

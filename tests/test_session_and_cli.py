@@ -8,6 +8,7 @@ import sys
 from datetime import date
 from importlib import import_module
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -15,7 +16,7 @@ import pytest
 import tallymill.jobs
 from tallymill import cli, workspace
 from tallymill.jobs import revenue, words
-from tallymill.session import SHUFFLE_PARTITIONS, SPLIT_SIZE, size_in_bytes, tuned
+from tallymill.session import SHUFFLE_PARTITIONS, SPLIT_SIZE, side_by_side, size_in_bytes, tuned
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -40,6 +41,22 @@ def test_settings_are_restored_after_a_failure(spark):
     assert (spark.conf.get(SHUFFLE_PARTITIONS), spark.conf.get(SPLIT_SIZE, None)) == ("8", None)
 
 
+def test_actions_side_by_side_overlap_and_keep_the_callers_job_description(spark):
+    all_started = Barrier(3, timeout=60)
+
+    def action(number):
+        all_started.wait()
+        return spark.range(number).count(), spark.sparkContext.getLocalProperty("spark.job.description")
+
+    spark.sparkContext.setJobDescription("nightly")
+    try:
+        assert side_by_side(spark, action, [3, 1, 2]) == [(3, "nightly"), (1, "nightly"), (2, "nightly")]
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda number: 1 / number, [1, 0])
+
+
 def test_sizes():
     assert [size_in_bytes(size) for size in ("12", "12b", "2k", "64MB", "1 GB")] == [12, 12, 2048, 2**26, 2**30]
     with pytest.raises(ValueError, match="not a size"):
