@@ -6,10 +6,9 @@ more than any other. A key of several columns is named by joining them with "+".
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import bucket_of
@@ -23,28 +22,17 @@ _SKETCH_BITS = 12
 _SKETCH_MERGERS = 64
 
 
-def rows_per_value(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """``key_name`` and ``n_rows`` for every value of each key, null included. All keys share one scan.
-
-    The value stands in the key's own columns, and ``is_complete`` tells whether none of these is null.
-    """
-    columns = list(dict.fromkeys(chain(*keys)))
-
-    def grouped_by(key: Key) -> Column:
-        return reduce(and_, (F.grouping(column) == int(column not in key) for column in columns))
-
-    return rows.groupingSets([list(key) for key in keys], *columns).agg(
-        F.coalesce(*(F.when(grouped_by(key), _key_name(key)) for key in keys)).alias("key_name"),
-        F.coalesce(*(F.when(grouped_by(key), _is_complete(key)) for key in keys)).alias("is_complete"),
-        F.count("*").alias("n_rows"),
-    )
+def rows_per_key(rows: DataFrame, key: Key, name: str = "n_rows") -> DataFrame:
+    """Each value of the key, null included, with its number of rows."""
+    return rows.groupBy(*key).agg(F.count("*").alias(name))
 
 
-def key_skew(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """One row per key: how many values it has, and how far the most frequent one lies above the average."""
-    n_rows = F.when(F.col("is_complete"), F.col("n_rows"))
-    return _by_key(rows_per_value(rows, keys), keys).agg(
-        _total(F.when(~F.col("is_complete"), F.col("n_rows"))).alias("null_rows"),
+def key_skew(rows: DataFrame, key: Key) -> DataFrame:
+    """One row: how many values the key has, and how far the most frequent one lies above the average."""
+    n_rows = F.when(_is_complete(key), F.col("n_rows"))
+    return rows_per_key(rows, key).agg(
+        _key_name(key),
+        _total(F.when(~_is_complete(key), F.col("n_rows"))).alias("null_rows"),
         _total(n_rows).alias("n_rows"),
         F.count(n_rows).alias("n_keys"),
         F.coalesce(F.max(n_rows), F.lit(0)).alias("max_rows"),
@@ -52,19 +40,23 @@ def key_skew(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], percent: float) -> DataFrame:
-    """Each column's values, null included, that hold at least that percentage of the rows, with exact counts."""
-    counts = rows_per_value(rows, [[column] for column in columns]).withColumn("_all", rows.agg(F.count("*")).scalar())
+def frequent_values(rows: DataFrame, column: str, percent: float) -> DataFrame:
+    """The values, null included, that hold at least that percentage of the rows, with exact counts."""
+    counts = rows_per_key(rows, [column]).withColumn("_all", rows.agg(F.count("*")).scalar())
     return counts.where(F.col("n_rows") * 100 >= F.col("_all") * percent).select(
-        "key_name", F.coalesce(*columns).alias("key_value"), "n_rows", (F.col("n_rows") / F.col("_all")).alias("share")
+        _key_name([column]),
+        F.col(column).alias("key_value"),
+        "n_rows",
+        (F.col("n_rows") / F.col("_all")).alias("share"),
     )
 
 
-def load_quartiles(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """One row per key: exact extremes and approximate quartiles of the number of rows per value."""
+def load_quartiles(rows: DataFrame, key: Key) -> DataFrame:
+    """One row: exact extremes and approximate quartiles of the number of rows per value of the key."""
     quartiles = F.percentile_approx("n_rows", [0.25, 0.5, 0.75], accuracy=1000)
-    return _by_key(rows_per_value(rows, keys).where("is_complete"), keys).agg(
-        F.count("n_rows").alias("n_keys"),
+    return rows_per_key(with_keys(rows, key), key).agg(
+        _key_name(key),
+        F.count("*").alias("n_keys"),
         F.min("n_rows").alias("min_rows"),
         quartiles[0].alias("p25_rows"),
         quartiles[1].alias("p50_rows"),
@@ -81,7 +73,9 @@ def shuffle_sizes(rows: DataFrame, keys: Sequence[Key], partitions: int) -> Data
     targets = [F.struct(_key_name(key), bucket_of(key, partitions).alias("partition_no")) for key in keys]
     placed = rows.select(row_bytes(rows).alias("n_bytes"), F.inline(F.array(*targets)))
     loads = placed.groupBy("key_name", "partition_no").agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("size"))
-    return _by_key(loads, keys).agg(
+    names = F.explode(F.array(*map(_key_name, keys))).alias("key_name")
+    every_key = rows.sparkSession.range(1, numPartitions=1).select(names)
+    return loads.unionByName(every_key, allowMissingColumns=True).groupBy("key_name").agg(
         F.lit(partitions).alias("n_partitions"),
         (partitions - F.count("n_rows")).cast("int").alias("n_empty"),
         F.coalesce(F.max("n_rows"), F.lit(0)).alias("max_rows"),
@@ -135,13 +129,6 @@ def _side_counts(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     )
 
 
-def _by_key(figures: DataFrame, keys: Sequence[Key]) -> GroupedData:
-    """The figures grouped by ``key_name``. Each group gets a row of nulls, so that it exists without figures."""
-    names = F.explode(F.array(*map(_key_name, keys))).alias("key_name")
-    every_key = figures.sparkSession.range(1, numPartitions=1).select(names)
-    return figures.unionByName(every_key, allowMissingColumns=True).groupBy("key_name")
-
-
 def _key_name(key: Key) -> Column:
     return F.lit("+".join(key)).alias("key_name")
 
