@@ -41,8 +41,11 @@ def review_customer_join(
     return join(reviews, read_table(spark, data_dir, "shop_customers"), ["customer_id"], strategy=strategy)
 
 
-def composite_key_join(spark: SparkSession, data_dir: str, *, strategy: Strategy = Strategy.AUTO) -> DataFrame:
-    """Match orders and reviews on customer and product together, which spreads far better than either."""
+def composite_key_join(spark: SparkSession, data_dir: str, *, strategy: Strategy = Strategy.SALTED) -> DataFrame:
+    """Match orders and reviews on customer and product together, which spreads far better than either.
+
+    A pair's orders and reviews multiply, so the join is salted: Spark alone only sees the size of the input.
+    """
     keys = ["customer_id", "product_id"]
     orders = read_table(spark, data_dir, "shop_orders", *keys, "order_id", "amount")
     reviews = read_table(spark, data_dir, "product_reviews", *keys, "review_id", "star_rating")

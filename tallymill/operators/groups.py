@@ -19,9 +19,12 @@ def sorted_lists(rows: DataFrame, key: str, value: str, name: str, max_length: i
     The input is read twice.
     """
     pieces = rows.groupBy(key).agg(F.ceil(F.count("*") / max_length).alias("_pieces"))
-    crowded = materialize(pieces.where(F.col("_pieces") > 1), "crowded-keys")
-    piece = F.pmod(F.xxhash64(value), F.col("_pieces"))
-    grouped = look_up(rows, crowded, [key], "left").groupBy(key, piece)
+    crowded = pieces.where(F.col("_pieces") > 1)
+    if crowded.isEmpty():
+        grouped = rows.groupBy(key)
+    else:
+        marked = look_up(rows, materialize(crowded, "crowded-keys"), [key], "left")
+        grouped = marked.groupBy(key, F.pmod(F.xxhash64(value), F.col("_pieces")))
     return grouped.agg(F.sort_array(F.collect_list(value)).alias(name)).select(key, name)
 
 

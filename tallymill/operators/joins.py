@@ -14,12 +14,14 @@ from tallymill.reporting import log
 class Strategy(StrEnum):
     """How a join is executed.
 
-    - AUTO: Spark chooses by size, and splits overloaded partitions while the join runs.
+    - AUTO: Spark chooses by size.
     - BROADCAST: the right side is copied to every executor. If it measures too large, SALTED is used.
     - MERGE: both sides are shuffled and sorted, which works at any size.
     - SHUFFLE_HASH: both sides are shuffled and the right one is hashed, which spares the sorts.
       If any of its partitions measures too large, MERGE is used.
-    - SALTED: both sides are shuffled, with hot keys cut into slices.
+    - SALTED: hot keys are found first and cut into slices, also those that are only hot in the output.
+
+    Without salting, it is left to Spark to split the partitions that have too much input while the join runs.
     """
 
     AUTO = "auto"

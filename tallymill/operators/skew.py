@@ -7,17 +7,20 @@ spread too, and a task that is tried again gives every row the same salt, in wha
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from tallymill.session import shuffle_partitions, side_by_side
+from tallymill.operators.sets import stack
+from tallymill.session import shuffle_partitions
 
 MIN_SLICE_ROWS = "spark.tallymill.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = "10000"
 _SLICES_PER_PARTITION = 8
 _PROBED_ROWS_PER_SLICE = 100
+_SIDES = ["_left", "_right"]
 
 
 @dataclass(frozen=True)
@@ -33,23 +36,28 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys in one pass over the key columns.
+        """Find the hot keys of one table."""
+        return cls.of_join(rows, rows.limit(0), keys)[0]
 
-        Key frequencies are estimated. That only steers where rows go, never which rows come out.
-        A key is hot above an eighth of the average shuffle partition, so there are fewer than eight hot
-        keys per shuffle partition however large the input is, and the list is safe to broadcast.
+    @classmethod
+    def of_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list["HotKeys"]:
+        """Find the hot keys of both sides of a join, in one pass over the key columns.
+
+        A key's load is its rows on both sides and those that they join into. It is hot above an eighth of
+        the average shuffle partition's load, and then the side with more of its rows is cut. So there are
+        fewer than eight hot keys per partition however large the input is, and their list is safe to broadcast.
+
+        Loads are estimated. That only steers where rows go, never which rows come out.
         """
-        spark = rows.sparkSession
+        spark = left.sparkSession
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
-        fraction = min(1.0, _PROBED_ROWS_PER_SLICE / min_rows)
-        probed = rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys)).sample(fraction, seed=0)
-        counts = probed.groupBy(*probed.columns).count()
-
-        fair_share = counts.agg(F.sum("count")).scalar() / (shuffle_partitions(spark) * _SLICES_PER_PARTITION)
-        slices = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(min_rows * fraction))).cast("int")
-        hot = counts.select(*probed.columns, slices.alias("_slices")).where(F.col("_slices") > 1)
-        found = hot.toArrow()
-        return cls(keys, spark.createDataFrame(found, hot.schema) if found.num_rows else None)
+        loads = _estimated_loads(left, right, keys, min(1.0, _PROBED_ROWS_PER_SLICE / min_rows))
+        fair_share = loads.agg(F.sum("_load")).scalar() / (shuffle_partitions(spark) * _SLICES_PER_PARTITION)
+        slices = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(min_rows))).cast("int")
+        hot = loads.withColumn("_slices", slices).where(F.col("_slices") > 1).drop("_load")
+        found, schema = hot.toArrow(), hot.drop("_cut_left").schema
+        sides = (found.filter(pc.field("_cut_left") == is_left).select(schema.names) for is_left in (True, False))
+        return [cls(keys, spark.createDataFrame(side, schema) if side.num_rows else None) for side in sides]
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add a salt column that puts each row into one of the slices of its key."""
@@ -84,10 +92,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         left = with_keys(left, keys)
     right = with_keys(right, keys)
 
-    if how == "inner":
-        hot_left, hot_right = side_by_side(left.sparkSession, lambda side: HotKeys.of(side, keys), [left, right])
-    else:
-        hot_left, hot_right = HotKeys.of(left, keys), HotKeys(keys, None)
+    hot_left, hot_right = HotKeys.of_join(left, right if how == "inner" else right.limit(0), keys)
     left = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt")
     right = hot_right.scatter(hot_left.replicate(right, "_left_salt"), "_right_salt")
     salts = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
@@ -110,3 +115,21 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     return rows
+
+
+def _estimated_loads(left: DataFrame, right: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """The keys in a sample of both sides, each with its ``_load`` in rows and whether to ``_cut_left``."""
+    names = [f"_hot_{key}" for key in keys]
+    # A task adds its partition to the seed, so the two seeds lie far apart.
+    probed = stack(
+        rows.select(*keys, F.lit(is_left)).toDF(*names, "_is_left").sample(fraction, seed)
+        for rows, is_left, seed in [(left, True, 0), (right, False, 2**32)]
+    )
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+
+    def cautious(seen: Column) -> Column:
+        """A key that was seen once may well have that one row only."""
+        return F.greatest((seen - 1) / fraction + 1, F.lit(0))
+
+    load = (on_left + on_right) / fraction + cautious(on_left) * cautious(on_right)
+    return probed.groupBy(*names).agg(load.alias("_load"), (on_left >= on_right).alias("_cut_left"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.layout import gather_buckets
 from tallymill.sources.records import table_from_list
+from tallymill.workspace import require_replaceable
 
 COLUMN_STATISTICS = (
     "column_name string, min_value string, max_value string, n_nulls bigint, distinct_estimate bigint"
@@ -22,11 +23,13 @@ def save_table(rows: DataFrame, name: str, folder: str) -> None:
     The table names its folder, so files left there by an interrupted run are replaced too, even when
     the catalog has never heard of them.
     """
+    require_replaceable(rows.sparkSession, folder)
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
 
 
 def save_bucketed_table(rows: DataFrame, name: str, folder: str, key: str, buckets: int) -> None:
     """Like `save_table`, with the rows in hash buckets of the key and sorted by it within each file."""
+    require_replaceable(rows.sparkSession, folder)
     writer = gather_buckets(rows, key, buckets).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
 

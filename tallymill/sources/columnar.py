@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.layout import bucket_of, gather_buckets
-from tallymill.workspace import exists
+from tallymill.workspace import exists, require_replaceable
 
 
 def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the folder's content with the rows, and return them as read back from there."""
+    require_replaceable(rows.sparkSession, folder)
     rows.write.format(file_format).mode("overwrite").save(folder)
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(folder)
 
@@ -21,6 +22,7 @@ def store_by_key(rows: DataFrame, folder: str, key: str, partitions: int) -> Dat
 
     Many tasks write into each sub-folder, so a hot key lies together without passing through one task.
     """
+    require_replaceable(rows.sparkSession, folder)
     numbered = gather_buckets(rows, key, partitions).withColumn("partition_no", bucket_of([key], partitions))
     writer = numbered.write.partitionBy("partition_no").option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.layout import row_in_partition
 from tallymill.operators.schemas import text_columns
 from tallymill.sources.columnar import holding_file
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, require_replaceable
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -85,6 +85,7 @@ def read_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     """Replace the folder's content with text files that hold one line per row."""
+    require_replaceable(rows.sparkSession, folder)
     lines = rows.select(line.alias("line"), row_in_partition(F.monotonically_increasing_id()).alias("row"))
     # Readers swallow a byte order mark that opens a file, so a line that owns one gets a second in front.
     endangered = (F.col("row") == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)

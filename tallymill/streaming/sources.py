@@ -1,6 +1,7 @@
 """Streams of table rows, text lines and broker messages, each with a declared schema.
 
 ``batch_limit`` is the most files, or messages of a broker, that one batch takes; the rest wait their turn.
+Without it, a backlog of files is worked off a terabyte at a time, so that a stop never undoes more.
 """
 
 from urllib.parse import urlsplit
@@ -65,4 +66,5 @@ def as_messages(records: DataFrame) -> DataFrame:
 def _file_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
     # Left alone, Spark silently skips a file that is dated a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
+    limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {"maxBytesPerTrigger": 2**40}
+    return reader.options(**limit)

@@ -1,5 +1,11 @@
-"""Scratch space on storage that all executors share, so that intermediate results outlive any of them."""
+"""Where jobs write: checks on output locations, and scratch space on storage that all executors share.
 
+Intermediate results lie in that space, so they outlive any executor.
+"""
+
+import atexit
+import re
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -9,6 +15,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tallymill-{uuid4().hex}"
 
+# What Spark and its committers leave in an output folder, finished or interrupted.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started|_committed|__magic|spark-staging|\w+=)")
+_NAMES_CHECKED = 50
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -17,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallymill-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -57,12 +67,32 @@ def overlap(spark: SparkSession, one: str, other: str) -> bool:
     return inner.startswith(outer)
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if a location seems to hold anything but earlier output, so that a mistyped one costs no data."""
+    file_system, path = _hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return
+    entries = file_system.listStatusIterator(path)
+    for _ in range(_NAMES_CHECKED):
+        if not entries.hasNext():
+            return
+        name = entries.next().getPath().getName()
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{folder} is not replaced, because {name} in it is no output of a job")
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch space that this run made. Results that still read from it become unusable."""
     file_system, path = _hadoop_path(spark, _run_folder(spark))
     file_system.delete(path, True)
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tallymill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
 

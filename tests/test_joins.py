@@ -107,6 +107,16 @@ def test_salting_spreads_a_hot_key_on_the_right(spark, huge):
     assert largest_share(salted_join(lookup, skewed(spark, "'key', 1L, 'value', id"), ["key"])) < 0.22
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(400, 300), (300, 400)])
+def test_salting_spreads_a_key_that_is_only_hot_in_the_output(spark, huge, n_left, n_right):
+    left = spark.range(30_000).selectExpr(f"if(id < {n_left}, -1, id) AS key", "id AS a")
+    right = spark.range(30_000).selectExpr(f"if(id < {n_right}, -1, id) AS key", "id AS b")
+    plain, salted = left.join(right, "key"), salted_join(left, right, ["key"])
+    assert HotKeys.of(left, ["key"]).slices is None and HotKeys.of(right, ["key"]).slices is None
+    assert largest_share(plain) > 0.8 and largest_share(salted) < 0.25
+    assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
+
+
 def test_only_partners_of_hot_keys_are_repeated(spark, huge):
     hot = HotKeys.of(skewed(spark, "'key', 1L, 'value', id"), ["key"])
     copies = hot.replicate(spark.range(3).select(F.col("id").alias("key")), "salt").groupBy("key").count()

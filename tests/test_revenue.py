@@ -38,7 +38,8 @@ def test_a_task_that_is_tried_again_is_counted_and_written_once(spark, shop_dir,
             raise RuntimeError("made-up task failure")
 
     orders = read_table(spark, shop_dir, "shop_orders")
-    monkeypatch.setattr(revenue, "read_table", lambda *_: orders.mapInArrow(fail_at_the_end_of_the_first_try, orders.schema))
+    failing = orders.mapInArrow(fail_at_the_end_of_the_first_try, orders.schema)
+    monkeypatch.setattr(revenue, "read_table", lambda *_: failing)
     counters = revenue.job_counters(spark, shop_dir, str(tmp_path / "out"))
 
     assert failed_once.exists()

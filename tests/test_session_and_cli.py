@@ -15,7 +15,7 @@ import pytest
 
 import tallymill.jobs
 from tallymill import cli, workspace
-from tallymill.jobs import revenue, words
+from tallymill.jobs import partitioning, revenue, words
 from tallymill.session import SHUFFLE_PARTITIONS, SPLIT_SIZE, side_by_side, size_in_bytes, tuned
 from tests.support import assert_matches_sql, assert_rows
 
@@ -122,6 +122,16 @@ def test_output_never_replaces_the_input(spark, tmp_path):
             cli.run_job(spark, revenue.taxed_orders, str(tmp_path / "data"), f"file://{output}/")
 
 
+@pytest.mark.parametrize("job", [revenue.taxed_orders, partitioning.partition_by_customer, words.word_count])
+def test_output_never_replaces_files_of_another_kind(spark, awkward_dir, tmp_path, job):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for output in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            cli.run_job(spark, job, awkward_dir, str(output))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_whole_run_writes_its_output_and_removes_only_its_own_scratch_space(spark, awkward_dir, tmp_path):
     shared = tmp_path / "shared"
     (shared / "tallymill-of-another-run").mkdir(parents=True)
