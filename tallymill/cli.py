@@ -35,11 +35,11 @@ from tallymill.jobs import (
     words,
 )
 from tallymill.reporting import log, show_rows
-from tallymill.session import start_session
+from tallymill.session import size_shuffles, start_session
 from tallymill.sources.columnar import store
 from tallymill.streaming import jobs as streams
 from tallymill.streaming.sources import is_broker
-from tallymill.workspace import overlap, remove_scratch
+from tallymill.workspace import overlap, remove_scratch, stored_bytes
 
 Job = Callable[..., DataFrame]
 
@@ -148,12 +148,13 @@ _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own, and remove the run's scratch space afterwards."""
     options = vars(build_parser().parse_args(argv))
-    job, overrides = options.pop("job"), dict(options.pop("conf"))
+    job, source, overrides = options.pop("job"), options.pop("source"), dict(options.pop("conf"))
     log.addHandler(logging.StreamHandler(sys.stdout))
     log.setLevel(logging.INFO)
     with start_session(f"tallymill {job.__name__}", overrides) as spark:
+        size_shuffles(spark, lambda: 0 if is_broker(source) else stored_bytes(spark, source))
         try:
-            run_job(spark, job, **options)
+            run_job(spark, job, source, **options)
         finally:
             remove_scratch(spark)
 

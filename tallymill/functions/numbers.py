@@ -2,6 +2,7 @@
 
 A cast alone is too lenient for money and ids: it takes "1.5d", "0x1p3" and "inf" for numbers. These
 functions check the spelling first and give null for anything else, whether or not ANSI mode is on.
+``padding`` names the spaces and control characters that may surround the number.
 """
 
 from pyspark.sql import Column
@@ -14,14 +15,14 @@ DECIMAL_NUMBER = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|
 TYPE_LADDER = ("int", "bigint", "double", "string")
 
 
-def whole_number(text: Column, data_type: str = "bigint") -> Column:
+def whole_number(text: Column, data_type: str = "bigint", padding: str = "") -> Column:
     """Optionally signed digits as an integer with every digit kept; null if they do not fit the type."""
-    return F.when(_spelled_as(text, WHOLE_NUMBER), text.try_cast(data_type))
+    return F.when(_spelled_as(text, WHOLE_NUMBER, padding), text.try_cast(data_type))
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: Column, padding: str = "") -> Column:
     """A decimal number with optional sign and exponent, NaN or Infinity as a double."""
-    return F.when(_spelled_as(text, DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(_spelled_as(text, DECIMAL_NUMBER, padding), text.try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:
@@ -41,5 +42,6 @@ def narrowest_type(text: Column) -> Column:
     return F.get(F.lit(list(TYPE_LADDER)), F.max(step))
 
 
-def _spelled_as(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _spelled_as(text: Column, pattern: str, padding: str = "") -> Column:
+    margin = f"[{padding}]*+" if padding else ""
+    return text.rlike(rf"\A{margin}{pattern}{margin}\z")

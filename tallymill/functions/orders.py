@@ -29,22 +29,28 @@ def is_order_line(line: Column) -> Column:
     return line.rlike(_ORDER_LINE)
 
 
-def order_fields(line: Column) -> dict[str, Column]:
-    """The columns of an order line ``orderId,customerId,amount``.
+def order_record(line: Column) -> dict[str, Column]:
+    """The columns of a line ``orderId,customerId,amount`` that is known to be an order line.
 
     The line is cut at every comma: quotes mean nothing, padding is stripped and further fields are ignored.
-    Ids stay text and are never checked. ``reason`` is null for a well-formed line, "short_line" for one
-    without a third field and "bad_amount" if that field is no decimal number. A malformed line has no
-    ``amount``, and its ids mean nothing.
+    Ids stay text and are never checked.
     """
+    fields = F.split(line, ",", 4)
+    return {
+        "order_id": strip_padding(F.get(fields, 0)),
+        "customer_id": strip_padding(F.get(fields, 1)),
+        "amount": F.get(fields, 2).try_cast("double"),
+    }
 
-    def field(number: int) -> Column:
-        return F.substring_index(F.substring_index(line, ",", number), ",", -1)
 
-    well_formed = is_order_line(line)
-    return {
-        "order_id": strip_padding(field(1)),
-        "customer_id": strip_padding(field(2)),
-        "amount": F.when(well_formed, field(3).try_cast("double")),
+def order_fields(line: Column) -> dict[str, Column]:
+    """Like `order_record` for any line, with the ``reason`` why it is malformed, if it is.
+
+    That is "short_line" without a third field and "bad_amount" if the field is no decimal number.
+    A malformed line has no ``amount``, and its ids mean nothing.
+    """
+    record, well_formed = order_record(line), is_order_line(line)
+    return record | {
+        "amount": F.when(well_formed, record["amount"]),
         "reason": F.when(well_formed, None).when(line.rlike(_TWO_FIELDS), "bad_amount").otherwise("short_line"),
     }

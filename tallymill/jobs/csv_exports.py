@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.fields import csv_field_count, csv_fields
 from tallymill.functions.numbers import decimal_number, is_finite, narrowest_type, whole_number
 from tallymill.functions.orders import order_fields
-from tallymill.functions.text import has_content, strip_padding
+from tallymill.functions.text import PADDING, has_content
 from tallymill.jobs.order_files import customer_totals
 from tallymill.operators.headers import Headers
 from tallymill.operators.schemas import require_columns
@@ -23,6 +23,8 @@ PAYMENT = "id bigint, amount double, country string"
 # Two totals agree if they differ by at most this share of the larger one.
 AGREEMENT = 1e-9
 
+_BLANKS = " \t"
+
 
 def customer_totals_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report the inferred schema of order CSV files, and total their amounts per numeric customer id.
@@ -34,8 +36,8 @@ def customer_totals_from_csv(spark: SparkSession, folder: str, output: str | Non
     require_columns(orders, ["orderId", "customerId", "amount"], folder)
     show_schema("Inferred schema of the orders", read_csv_with_header(spark, folder, infer_types=True))
     records = orders.select(
-        whole_number(_unpadded(F.col("customerId"))).alias("customer_id"),
-        decimal_number(_unpadded(F.col("amount"))).alias("amount"),
+        whole_number(F.col("customerId"), padding=_BLANKS).alias("customer_id"),
+        decimal_number(F.col("amount"), padding=_BLANKS).alias("amount"),
     )
     return publish(customer_totals(records), output, ["customer_id"])
 
@@ -74,7 +76,7 @@ def dept_salary_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Give head count and total, mean, lowest and highest salary per department of staff CSV files."""
     staff = read_csv_with_header(spark, folder)
     require_columns(staff, ["dept", "salary"], folder)
-    number = decimal_number(F.trim("salary"))
+    number = decimal_number(F.col("salary"), padding=" ")
     salaries = staff.select("dept", F.when(is_finite(number), number).alias("salary"))
     return salaries.groupBy("dept").agg(
         F.count("*").alias("n_employees"),
@@ -105,7 +107,7 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
     is_data = has_content(F.col("line")) & (F.col("line") != F.col("header"))
     parsed = headers.attach(lines).withColumn("values", F.when(is_data, csv_fields(F.col("line"), widest)))
     cells = parsed.select("file_name", "header", F.posexplode(F.array("values.*")).alias("index", "value"))
-    columns = cells.withColumn("value", _unpadded(F.col("value"))).groupBy("file_name", "header", "index")
+    columns = cells.withColumn("value", F.btrim("value", F.lit(_BLANKS))).groupBy("file_name", "header", "index")
     types = columns.agg(narrowest_type(F.col("value")).alias("type"))
 
     named = types.where(F.col("index") < csv_field_count(F.col("header")))
@@ -125,12 +127,12 @@ def _csv_orders(records: DataFrame, data_lines: DataFrame) -> DataFrame:
     """
 
     def amount(fields: Column) -> Column:
-        return decimal_number(strip_padding(fields["_3"]))
+        return decimal_number(fields["_3"], padding=PADDING)
 
     opens_with_order = amount(csv_fields(F.col("header"), 3)).isNotNull()
     by_text = data_lines.where(opens_with_order).select(csv_fields(F.col("line"), 3).alias("fields"))
     rows = stack([records.where(~opens_with_order).select("fields"), by_text])
-    customer_id = whole_number(strip_padding(F.col("fields._2")))
+    customer_id = whole_number(F.col("fields._2"), padding=PADDING)
     return rows.select(customer_id.alias("customer_id"), amount(F.col("fields")).alias("csv_total"))
 
 
@@ -139,10 +141,6 @@ def _agree(one: Column, other: Column) -> Column:
     return F.coalesce(is_finite(one) & is_finite(other) & close, F.lit(False))
 
 
-def _unpadded(field: Column) -> Column:
-    return F.btrim(field, F.lit(" \t"))
-
-
 # The fields of a CSV line as a list, without their quotes and with null for an empty one.
 CSV_FIELDS_SQL = '''
 list_transform(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import profiling
 from tallymill.operators.sets import stack
-from tallymill.session import shuffle_partitions, size_in_bytes
+from tallymill.session import PARTITIONS_PER_CORE, shuffle_partitions, size_in_bytes
 from tallymill.sources.tables import read_table
 
 CUSTOMER = ("customer_id",)
@@ -13,8 +13,6 @@ PRODUCT = ("product_id",)
 CUSTOMER_AND_PRODUCT = CUSTOMER + PRODUCT
 CANDIDATE_KEYS = (("order_id",), CUSTOMER, PRODUCT, ("dt",), CUSTOMER_AND_PRODUCT)
 
-_MIN_PARTITIONS_PER_CORE = 2
-
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare customer, product and their pair as keys, by number of values and by skew."""
@@ -50,7 +48,7 @@ def shuffle_size_forecast(
     orders = read_table(spark, data_dir, "shop_orders")
     sizes = profiling.shuffle_sizes(orders, CANDIDATE_KEYS, partitions or shuffle_partitions(spark))
     for_size = F.ceil(F.col("total_bytes") / size_in_bytes(target_size))
-    for_cores = F.lit(_MIN_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for_cores = F.lit(PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
     return sizes.withColumn("advised_partitions", F.greatest(for_size, for_cores))
 
 

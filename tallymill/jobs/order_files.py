@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import whole_number
-from tallymill.functions.orders import is_order_line, order_fields
+from tallymill.functions.orders import is_order_line, order_fields, order_record
 from tallymill.jobs.orders import ORDER_RECORD
 from tallymill.jobs.revenue import customer_listings, revenue_by_country
 from tallymill.operators.headers import Headers
@@ -51,8 +51,7 @@ def screen_order_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def order_records(parsed: DataFrame) -> DataFrame:
     """The well-formed orders among parsed lines, as typed records."""
-    well_formed = parsed.where(~F.col("is_header") & ~_is_malformed())
-    return table_from_records(parsed.sparkSession, well_formed, ORDER_RECORD)
+    return _as_records(parsed.where(is_order_line(F.col("line"))))
 
 
 def customer_totals(records: DataFrame) -> DataFrame:
@@ -133,7 +132,13 @@ def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None
     if strict and (fault := failed.orderBy("file_name").first()):
         raise MalformedLineError(f"{fault.file_name}, line {fault.line_no}: {fault.reason} in {fault.line!r}")
     show_rows("Files left out, with their first malformed line", publish(failed, output and f"{output}/failed_files"))
-    return order_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
+    return _as_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
+
+
+def _as_records(sound: DataFrame) -> DataFrame:
+    """The orders among parsed lines of which none is malformed, so that they need not be checked again."""
+    orders = sound.where(~F.col("is_header")).withColumns(order_record(F.col("line")))
+    return table_from_records(sound.sparkSession, orders, ORDER_RECORD)
 
 
 def _malformed_lines(parsed: DataFrame) -> DataFrame:

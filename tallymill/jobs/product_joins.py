@@ -4,12 +4,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.buckets import bucket_sizes, bucketed_aggregate, bucketed_join, oversized_buckets
 from tallymill.operators.joins import Strategy, copartitioned_join, join
 from tallymill.operators.layout import bucket_of
+from tallymill.operators.skew import with_keys
+from tallymill.plans.sizes import measured_bytes
 from tallymill.plans.summary import summarize
 from tallymill.reporting import show_plan
 from tallymill.session import side_by_side
@@ -81,18 +83,19 @@ def bucket_size_report(spark: SparkSession, data_dir: str, *, buckets: int = 8)
 def join_execution_report(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
     """Compare the shuffles, broadcasts and sorts that the join needs under each layout, without running it.
 
-    "as_is" is Spark's choice for today's sizes, and "as_is_large" the plan once the products have
-    outgrown a broadcast.
+    "as_is" is Spark's choice for today's sizes, and "as_is_large" the plan once the products have outgrown
+    a broadcast. "bucketed" is planned on empty tables, so it assumes that no bucket is oversized; see
+    `bucket_size_report`. The bytes that each kind of step would handle are measured, uncompressed.
     """
-    orders, products = _orders(spark, data_dir), _products(spark, data_dir)
-    with _trial_tables(spark, partitions, orders, products) as [left, right]:
+    sides = orders, products = _orders(spark, data_dir), _products(spark, data_dir)
+    with _trial_tables(spark, partitions, orders.limit(0), products.limit(0)) as tables:
         plans = {
-            "as_is": summarize(join(orders, products, [_KEY])),
-            "as_is_large": summarize(join(orders, products, [_KEY], strategy=Strategy.MERGE)),
-            "copartitioned": summarize(copartitioned_join(orders, products, [_KEY], partitions)),
-            "bucketed": summarize(bucketed_join(spark, left, right)),
+            "as_is": summarize(join(*sides, [_KEY])),
+            "as_is_large": summarize(join(*sides, [_KEY], strategy=Strategy.MERGE)),
+            "copartitioned": summarize(copartitioned_join(*sides, [_KEY], partitions)),
+            "bucketed": summarize(bucketed_join(spark, *tables)),
         }
-    return table_from_list(
+    steps = table_from_list(
         spark,
         [
             (layout, ", ".join(plan.joins), plan.shuffles, plan.broadcasts, plan.sorts, plan.bucketed_scans)
@@ -100,6 +103,17 @@ def join_execution_report(spark: SparkSession, data_dir: str, *, partitions: int
         ],
         "layout string, joins string, n_shuffles int, n_broadcasts int, n_sorts int, n_bucketed_scans int",
     )
+    sizes = side_by_side(spark, lambda side: measured_bytes(with_keys(side, [_KEY])), sides)
+
+    def if_any(count: str, n_bytes: int) -> Column:
+        return F.when(F.col(count) > 0, n_bytes).otherwise(0).cast("bigint")
+
+    return steps.select(
+        "*",
+        if_any("n_shuffles", sum(sizes)).alias("shuffled_bytes"),
+        if_any("n_broadcasts", min(sizes)).alias("broadcast_bytes"),
+        if_any("n_sorts", sum(sizes)).alias("sorted_bytes"),
+    )
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

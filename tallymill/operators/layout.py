@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.session import settings
+from tallymill.session import ADAPTIVE, settings
 
 # monotonically_increasing_id keeps a row's index in this many low bits, and its partition above them.
 _ROW_BITS = 33
@@ -43,7 +43,7 @@ def gather_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 def planned_partitions(rows: DataFrame) -> int:
     """The number of partitions that the rows are planned to have, before small ones are merged."""
     # Adaptive execution would run every shuffle of the query just to answer this.
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+    with settings(rows.sparkSession, {ADAPTIVE: False}):
         return rows.select("*").rdd.getNumPartitions()
 
 

@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 TARGET_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -23,6 +25,10 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+PARTITIONS_PER_CORE = 2
+
+# Beyond this, the many small shuffle blocks cost more than larger partitions would.
+_MAX_SHUFFLE_PARTITIONS = 2**15
 _SIZE = re.compile(r"(\d+)\s*([kmgt]?)b?")
 
 Item = TypeVar("Item")
@@ -79,10 +85,17 @@ def tuned(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Give shuffles one partition per input split and at least two per core, unless a count has been set."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        splits = min(input_bytes() // size_in_bytes(spark.conf.get(SPLIT_SIZE)), _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(splits, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def size_in_bytes(size: str) -> int:
     """The bytes in a size such as ``"64MB"``, ``"1g"`` or ``"4096"``."""
     match = _SIZE.fullmatch(size.strip().lower())

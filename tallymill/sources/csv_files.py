@@ -44,5 +44,5 @@ def _converted(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return whole_number(text, field.dataType.simpleString())
     if isinstance(field.dataType, DoubleType):
-        return decimal_number(F.trim(text))
+        return decimal_number(text, padding=" ")
     return text.try_cast(field.dataType)

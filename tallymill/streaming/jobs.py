@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.orders import order_fields
+from tallymill.functions.orders import is_order_line, order_fields, order_record
 from tallymill.jobs.order_files import ORDER_FIELDS_SQL
 from tallymill.jobs.revenue import apply_tax, customer_listings, revenue_by_country
 from tallymill.jobs.words import count_words, words_of
@@ -52,9 +52,10 @@ def stream_topic_orders(
     """Parse a topic's messages as order lines into ``orders``, setting bad ones aside in ``quarantine``."""
     output = output or scratch_folder(spark, "topic-orders")
     messages = topic_stream(spark, source, batch_limit)
-    parsed = messages.withColumns(order_fields(F.make_valid_utf8(F.col("msg_value").cast("string"))))
-    orders = parsed.where(F.col("amount").isNotNull()).select(*_MESSAGE_ID, "order_id", "customer_id", "amount")
-    bad = parsed.where(F.col("amount").isNull()).select(*messages.columns, "reason")
+    line = F.make_valid_utf8(F.col("msg_value").cast("string"))
+    record = order_record(line)
+    orders = messages.where(is_order_line(line)).withColumns(record).select(*_MESSAGE_ID, *record)
+    bad = messages.withColumn("reason", order_fields(line)["reason"]).where(F.col("reason").isNotNull())
     outputs = {"orders": orders, "quarantine": bad}
     run(spark, {name: append_to_folder(rows, f"{output}/{name}") for name, rows in outputs.items()}, output, follow)
     return read_or_empty(spark, f"{output}/orders", orders.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.operators.layout import bucket_of
+from tallymill.session import ADAPTIVE, settings
 from tallymill.sources.columnar import read_or_empty, store
 from tallymill.workspace import exists
 
@@ -39,7 +40,13 @@ class KeyedTable:
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """Apply the aggregate's new and changed rows after each batch."""
-        return aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
+
+        def apply(changes: DataFrame, batch_id: int) -> None:
+            # A stateful query turns adaptive execution off, and Spark then ignores a request to rebalance.
+            with settings(changes.sparkSession, {ADAPTIVE: True}):
+                self.upsert(changes, batch_id)
+
+        return aggregate.writeStream.outputMode("update").foreachBatch(apply)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""

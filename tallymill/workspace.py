@@ -55,6 +55,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location, which may be a pattern."""
+    file_system, path = _hadoop_path(spark, location)
+    matches = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark understands it, spelled out with its file system and absolute path."""
     file_system, path = _hadoop_path(spark, location)

@@ -71,11 +71,13 @@ def test_tables_must_be_bucketed_alike(spark, tmp_path):
 
 def test_execution_report_compares_the_layouts_and_leaves_no_table(spark, shop_dir):
     tables = rows_of(spark.sql("SHOW TABLES"))
+    sizes = "SELECT 32 * count(*) AS own, own + (SELECT 32 * count(product_id) FROM shop_orders) FROM products"
+    [(products, both)] = rows_of(ask(shop_dir, sizes))
     expected = [
-        ("as_is", "BroadcastHashJoin", 0, 1, 0, 0),
-        ("as_is_large", "SortMergeJoin", 2, 0, 2, 0),
-        ("copartitioned", "SortMergeJoin", 2, 0, 2, 0),
-        ("bucketed", "SortMergeJoin", 0, 0, 2, 2),
+        ("as_is", "BroadcastHashJoin", 0, 1, 0, 0, 0, products, 0),
+        ("as_is_large", "SortMergeJoin", 2, 0, 2, 0, both, 0, both),
+        ("copartitioned", "SortMergeJoin", 2, 0, 2, 0, both, 0, both),
+        ("bucketed", "SortMergeJoin", 0, 0, 2, 2, 0, 0, both),
     ]
     assert_rows(product_joins.join_execution_report(spark, shop_dir), expected)
     assert_rows(spark.sql("SHOW TABLES"), tables)
@@ -83,7 +85,7 @@ def test_execution_report_compares_the_layouts_and_leaves_no_table(spark, shop_d
 
 def test_bucket_size_report(spark, shop_dir):
     sizes = product_joins.bucket_size_report(spark, shop_dir, buckets=4).collect()
-    assert sorted((size.bucket_no, size.n_files, size.oversized) for size in sizes) == [(no, 1, False) for no in range(4)]
+    assert_rows([(size.bucket_no, size.n_files, size.oversized) for size in sizes], [(no, 1, False) for no in range(4)])
     with tuned(spark, split_size=str(min(size.n_bytes for size in sizes) // 10)):
         assert all(size.oversized for size in product_joins.bucket_size_report(spark, shop_dir, buckets=4).collect())
 

@@ -13,7 +13,7 @@ from tallymill.functions.dates import typed_day, utc_day
 from tallymill.functions.fields import csv_field_count, csv_fields
 from tallymill.functions.numbers import decimal_number, narrowest_type, whole_number
 from tallymill.functions.orders import counts_as_revenue, order_fields
-from tallymill.functions.text import PADDING, has_content, split_at_spaces, split_normalized
+from tallymill.functions.text import PADDING, PADDING, has_content, split_at_spaces, split_normalized
 from tallymill.session import settings
 from tallymill.sources.records import table_from_list
 from tests.support import assert_rows
@@ -73,6 +73,14 @@ def test_whole_number(spark, any_mode):
     check(spark, whole_number, cases | dict.fromkeys(rejected))
 
 
+def test_numbers_may_have_the_named_padding_only(spark, any_mode):
+    rejected = dict.fromkeys(["7 7", "- 7", "\xa07", "7\x7f", " "])
+    check(spark, lambda text: whole_number(text, padding=PADDING), {f"{PADDING}-7{PADDING}": -7} | rejected)
+    decimals = {f"{PADDING}7.5{PADDING}": 7.5, "\x00-Infinity\x1f": float("-inf")}
+    check(spark, lambda text: decimal_number(text, padding=PADDING), decimals | rejected)
+    check(spark, lambda text: decimal_number(text, padding=" "), {" 7 ": 7.0, "\t7": None})
+
+
 def test_decimal_number(spark, any_mode):
     cases = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1E-2": 0.01, "1e999": inf, "NaN": nan, "-Infinity": -inf}
     rejected = ["1.5d", "1f", "0x1p3", "inf", "nan", "1,204.50", "1_0", ".", "e5", "1e", " 1", "", None]

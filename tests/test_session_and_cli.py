@@ -16,8 +16,8 @@ import pytest
 import tallymill.jobs
 from tallymill import cli, workspace
 from tallymill.jobs import partitioning, revenue, words
-from tallymill.session import SHUFFLE_PARTITIONS, SPLIT_SIZE, side_by_side, size_in_bytes, tuned
-from tests.support import assert_matches_sql, assert_rows
+from tallymill.session import SHUFFLE_PARTITIONS, SPLIT_SIZE, side_by_side, size_in_bytes, size_shuffles, tuned
+from tests.support import assert_matches_sql, assert_rows, write_files
 
 
 def parse(*arguments):
@@ -57,6 +57,21 @@ def test_actions_side_by_side_overlap_and_keep_the_callers_job_description(spark
         side_by_side(spark, lambda number: 1 / number, [1, 0])
 
 
+def test_shuffles_follow_the_input_unless_their_count_is_set(spark):
+    for input_bytes, expected in {0: 2 * spark.sparkContext.defaultParallelism, 2**40: 8192, 2**50: 32768}.items():
+        with tuned(spark, partitions=1):
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+            size_shuffles(spark, Mock(return_value=input_bytes))
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == str(expected)
+    size_shuffles(spark, Mock(side_effect=AssertionError))
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+
+
+def test_stored_bytes(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.txt": ["123"], "b.csv": ["1"], "deeper/c.txt": ["12345"]})
+    assert [workspace.stored_bytes(spark, f"{folder}/{name}") for name in ("", "*.txt", "absent")] == [12, 4, 0]
+
+
 def test_sizes():
     assert [size_in_bytes(size) for size in ("12", "12b", "2k", "64MB", "1 GB")] == [12, 12, 2048, 2**26, 2**30]
     with pytest.raises(ValueError, match="not a size"):

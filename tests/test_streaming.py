@@ -151,6 +151,10 @@ def test_an_upsert_rewrites_only_its_buckets_and_restores_one_lost_in_the_swap(s
     assert_rows(table.read(spark), [(None, 1), *everyone[1:]])
 
 
+def test_a_batch_writes_one_file_per_bucket_not_one_per_task_and_bucket(spark, shop_dir, output):
+    assert len(jobs.stream_customer_totals(spark, shop_dir, str(output), buckets=5).inputFiles()) == 5
+
+
 def test_running_totals_are_published_highest_first_after_each_batch(spark, output):
     totals = RunningTotals(str(output), "key", "total", lambda batch: batch)
     batches = [[("a", 1), ("b", 2)], [("a", 5)], [], [(None, 3)]]
