@@ -10,7 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from enum import Enum
-from types import NoneType, UnionType
+from types import UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,7 +203,7 @@ def _option(parameter: inspect.Parameter) -> dict | None:
         return option | {"choices": get_args(kind)}
     if inspect.isclass(kind) and issubclass(kind, Enum):
         return option | {"choices": [member.value for member in kind]}
-    if get_origin(kind) is UnionType and NoneType in get_args(kind):
+    if get_origin(kind) is UnionType and get_args(kind)[0] in _PARSERS:
         return option | {"type": _or_none(_PARSERS[get_args(kind)[0]])}
     return option | {"type": _PARSERS[kind]} if kind in _PARSERS else None
 

@@ -5,7 +5,7 @@ A file's first line is its header, and every line equal to it is skipped. The ot
 """
 
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import whole_number
@@ -14,12 +14,14 @@ from tallymill.jobs.orders import ORDER_RECORD
 from tallymill.jobs.revenue import customer_listings, revenue_by_country
 from tallymill.operators.headers import Headers
 from tallymill.operators.joins import look_up
-from tallymill.reporting import show_rows, show_schema
+from tallymill.reporting import log, show_schema
 from tallymill.sources.columnar import publish, store
 from tallymill.sources.records import table_from_records
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import number_lines, read_lines, sift_lines
-from tallymill.workspace import materialize, scratch_folder
+from tallymill.workspace import scratch_folder
+
+_FAULTS_LOGGED = 20
 
 
 class MalformedLineError(ValueError):
@@ -128,13 +130,23 @@ def csv_orders_to_country_revenue(
 def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
     parsed, malformed = screen_order_files(read_lines(spark, folder))
     first_faults = malformed.groupBy("file_name").agg(F.min(F.struct("line_no", "line", "reason")).alias("fault"))
-    failed = materialize(first_faults.select("file_name", "fault.*"), "failed-files")
+    failed = first_faults.select("file_name", "fault.*")
     if strict and (fault := failed.orderBy("file_name").first()):
-        raise MalformedLineError(f"{fault.file_name}, line {fault.line_no}: {fault.reason} in {fault.line!r}")
-    show_rows("Files left out, with their first malformed line", publish(failed, output and f"{output}/failed_files"))
+        raise MalformedLineError(_described(fault))
+
+    listing = f"{output or scratch_folder(spark, 'order-files')}/failed_files"
+    failed = store(failed, listing)
+    faults = failed.orderBy("file_name").take(_FAULTS_LOGGED)
+    if not faults:
+        return _as_records(parsed)
+    log.warning("Files are left out; %s lists them all:\n%s", listing, "\n".join(map(_described, faults)))
     return _as_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
 
 
+def _described(fault: Row) -> str:
+    return f"{fault.file_name}, line {fault.line_no}: {fault.reason} in {fault.line!r}"
+
+
 def _as_records(sound: DataFrame) -> DataFrame:
     """The orders among parsed lines of which none is malformed, so that they need not be checked again."""
     orders = sound.where(~F.col("is_header")).withColumns(order_record(F.col("line")))

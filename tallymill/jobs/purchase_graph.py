@@ -36,19 +36,19 @@ def purchase_graph_build(spark: SparkSession, data_dir: str, output: str | None
 
 def purchase_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of customers and products that purchases link, named by their lowest customer id."""
-    return _with_kinds(connected_components(_bare_edges(spark, data_dir)))
+    return _with_kinds(connected_components(_purchases(spark, data_dir)))
 
 
 def purchase_graph_rank(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Score customers and products by PageRank; the scores add up to the number of vertices."""
-    return _with_kinds(page_rank(_bare_edges(spark, data_dir), iterations, damping))
+    edges = materialize(_purchases(spark, data_dir).distinct(), "edges")
+    return _with_kinds(page_rank(edges, iterations, damping))
 
 
-def _bare_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = purchase_edges(read_table(spark, data_dir, "shop_orders"))
-    return materialize(edges.select(*_ENDS).toDF("left", "right"), "edges")
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_keys(read_table(spark, data_dir, "shop_orders", *_ENDS), _ENDS).toDF("left", "right")
 
 
 def _with_kinds(vertices: DataFrame) -> DataFrame:

@@ -70,8 +70,10 @@ def taxed_revenue_by_country(
         orders = revenue_orders(spark, data_dir, "customer_id", "amount")
         log.info("The orders are read in %d partitions", planned_partitions(orders))
         totals = revenue_by_country(orders, customer_listings(spark, data_dir)).drop("n_orders")
-        report = checkpoint(totals.orderBy(F.desc("total_amount")))
-    publish(report, output)
+        report = publish(totals, output, [F.desc("total_amount")])
+        if output is None and (partitions or split_size or target_size):
+            # The settings end with this block, so the report has to be computed inside it.
+            report = checkpoint(report)
     show_rows("Taxed revenue by country", report)
     return report
 

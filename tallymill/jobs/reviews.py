@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import Strategy, join
 from tallymill.operators.schemas import as_struct, conform
 from tallymill.sources.columnar import store
-from tallymill.sources.delivery import FolderReceiver, Receiver, deliver
+from tallymill.sources.delivery import FolderReceiver, Receiver, RecordingReceiver, deliver
 from tallymill.sources.tables import read_table
 from tallymill.workspace import qualified, scratch_folder
 
@@ -62,10 +62,16 @@ def deliver_ratings(spark: SparkSession, data_dir: str, receiver: Receiver) -> N
     deliver(conform(read_table(spark, data_dir, "product_reviews"), RATING), receiver)
 
 
-def row_delivery_to_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand every rating, row by row, to a receiver that records it in a folder, and return what that holds."""
-    folder = qualified(spark, output or scratch_folder(spark, "ratings"))
-    receiver = FolderReceiver(folder, as_struct(RATING), keys=["review_id"])
+def row_delivery_to_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, receiver: RecordingReceiver | None = None
+) -> DataFrame:
+    """Hand every rating, row by row, to a receiver, and return what that holds at the end.
+
+    Unless another is given, the receiver records the ratings in the output folder.
+    """
+    if receiver is None:
+        folder = qualified(spark, output or scratch_folder(spark, "ratings"))
+        receiver = FolderReceiver(folder, as_struct(RATING), keys=["review_id"])
     deliver_ratings(spark, data_dir, receiver)
     return receiver.held_rows(spark)
 

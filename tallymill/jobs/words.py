@@ -11,7 +11,7 @@ from tallymill.reporting import log, show_rows
 from tallymill.sources.columnar import store
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import read_lines, write_lines
-from tallymill.workspace import materialize, scratch_folder
+from tallymill.workspace import scratch_folder
 
 
 def words_of(rows: DataFrame, text: str) -> DataFrame:
@@ -25,11 +25,15 @@ def count_words(words: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Count the space-separated words of text files exactly as written, and write "word => n" lines."""
+    """Count the space-separated words of text files exactly as written, and write "word => n" lines.
+
+    Returns the counts as read back from these lines.
+    """
+    output = output or scratch_folder(spark, "word-count")
     words = read_lines(spark, folder).select(F.explode(split_at_spaces(F.col("line"))).alias("word"))
-    counts = materialize(count_words(words), "word-counts")
-    write_lines(counts, F.concat_ws(" => ", "word", "n"), output or scratch_folder(spark, "word-count"))
-    return counts
+    write_lines(count_words(words), F.concat_ws(" => ", "word", "n"), output)
+    word, n = F.substring_index("line", " ", 1), F.substring_index("line", " ", -1)
+    return read_lines(spark, output).select(word.alias("word"), n.cast("bigint").alias("n"))
 
 
 def words_by_frequency(

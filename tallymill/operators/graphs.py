@@ -1,7 +1,7 @@
 """Connected components and PageRank for bipartite graphs, as joins and groupings over an edge table.
 
-Edges have the columns ``left`` and ``right``, are distinct and hold no null. The two sides number their
-vertices independently, so a vertex is identified by ``is_left`` together with ``vertex``.
+Edges have the columns ``left`` and ``right`` and hold no null. They are read several times. The two sides
+number their vertices independently, so a vertex is identified by ``is_left`` together with ``vertex``.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,10 @@ _STEPS_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with ``component_id``, the lowest left vertex it can reach, and ``component_size``."""
+    """Each vertex with ``component_id``, the lowest left vertex it can reach, and ``component_size``.
+
+    Repeated edges do no harm.
+    """
     # A right vertex merges into its lowest neighbour, which leaves a graph over left vertices only.
     anchors = materialize(edges.groupBy("right").agg(F.min("left").alias("anchor")), "anchors")
     labels = _merge_linked(_links(look_up(edges, anchors, ["right"]), "left", "anchor"))
@@ -40,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each vertex with its ``score`` after that many iterations, starting from 1.
+    """Each vertex with its ``score`` after that many iterations, starting from 1. No edge may be repeated.
 
     The scores of one side depend only on those of the other, one iteration before. Passes over the edges
     therefore go in one direction at a time and carry two iterations at once, ``score`` and ``next_score``,

@@ -1,6 +1,7 @@
 """Size checks that stand before every join which holds one side in memory.
 
 Sizes are measured rather than estimated: compressed files say little about the rows they unpack to.
+Spark's estimate only serves to turn down, without reading it, a table that is far too large.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ HASH_PARTITION_LIMIT = "spark.tallymill.hashPartitionLimit"
 
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: "32MB", HASH_PARTITION_LIMIT: "128MB"}
 _SLOT_BYTES = 8
+_FAR_TOO_LARGE = 100
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -32,7 +34,8 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few enough to copy to every executor."""
-    return measured_bytes(rows) <= _limit(rows, BROADCAST_LIMIT)
+    limit = _limit(rows, BROADCAST_LIMIT)
+    return _estimated_bytes(rows) <= _FAR_TOO_LARGE * limit and measured_bytes(rows) <= limit
 
 
 def fits_hash_partitions(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -42,6 +45,10 @@ def fits_hash_partitions(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (fullest or 0) <= _limit(rows, HASH_PARTITION_LIMIT)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _limit(rows: DataFrame, setting: str) -> int:
     return size_in_bytes(rows.sparkSession.conf.get(setting, _DEFAULT_LIMITS[setting]))
 

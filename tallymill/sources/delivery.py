@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,6 +23,14 @@ Receiver = Callable[[], AbstractContextManager[Send]]
 _ROWS_PER_WRITE = 50_000
 
 
+class RecordingReceiver(Protocol):
+    """A receiver that can tell afterwards what it holds."""
+
+    def __call__(self) -> AbstractContextManager[Send]: ...
+
+    def held_rows(self, spark: SparkSession) -> DataFrame: ...
+
+
 def deliver(rows: DataFrame, receiver: Receiver) -> None:
     """Send every row to the receiver, from the executors.
 

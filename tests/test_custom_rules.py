@@ -134,3 +134,9 @@ def test_a_long_partition_is_recorded_in_pieces(spark, tmp_path):
     recorder = FolderReceiver(str(tmp_path), as_struct("id bigint"), ["id"])
     deliver(spark.range(120_000, numPartitions=1), recorder)
     assert_rows(recorder.held_rows(spark).agg(F.count("*"), F.max("id")), [(120_000, 119_999)])
+
+
+def test_the_delivery_job_uses_the_callers_receiver(spark, awkward_dir, tmp_path):
+    recorder = FolderReceiver(str(tmp_path), as_struct(reviews.RATING), ["review_id"])
+    reviews.row_delivery_to_sink(spark, awkward_dir, receiver=recorder)
+    assert_matches_sql(recorder.held_rows(spark), awkward_dir, reviews.RATINGS_SQL)

@@ -84,6 +84,10 @@ def test_a_side_with_one_overfull_partition_is_not_hashed(spark):
     assert plans == [["ShuffledHashJoin"], ["SortMergeJoin"]]
 
 
+def test_a_table_that_is_far_too_large_is_not_read_to_find_out(spark):
+    assert not fits_broadcast(spark.range(10**12).select(F.raise_error("read").cast("string").alias("text")))
+
+
 def test_size_is_measured_uncompressed(spark, tmp_path):
     spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text")).write.parquet(str(tmp_path / "wide"))
     assert not fits_broadcast(spark.read.parquet(str(tmp_path / "wide")))
