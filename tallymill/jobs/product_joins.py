@@ -74,7 +74,7 @@ def bucketed_product_totals(
 
 
 def bucket_size_report(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
-    """Try a bucket count on the orders: files and bytes per bucket, and which ones are too large for a task."""
+    """Try a bucket count on the orders: files, bytes and rows per bucket, and which are too large for a task."""
     with _trial_tables(spark, buckets, _orders(spark, data_dir)) as [table]:
         oversized = F.col("bucket_no").isin(oversized_buckets(spark, table))
         return bucket_sizes(spark, table).withColumn("oversized", oversized)
@@ -91,7 +91,7 @@ def join_execution_report(spark: SparkSession, data_dir: str, *, partitions: int
     with _trial_tables(spark, partitions, orders.limit(0), products.limit(0)) as tables:
         plans = {
             "as_is": summarize(join(*sides, [_KEY])),
-            "as_is_large": summarize(join(*sides, [_KEY], strategy=Strategy.MERGE)),
+            "as_is_large": summarize(orders.join(products.hint("merge"), _KEY)),
             "copartitioned": summarize(copartitioned_join(*sides, [_KEY], partitions)),
             "bucketed": summarize(bucketed_join(spark, *tables)),
         }

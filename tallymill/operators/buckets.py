@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
+from tallymill.operators.skew import min_slice_rows
 from tallymill.session import SPLIT_SIZE, side_by_side, size_in_bytes
 from tallymill.sources.catalog import describe_table
 
-# A bucket is too large above twice the average, within these bounds in input splits (16 MB and 1 GB by default).
+# A bucket is too large above 8 input splits (1 GB by default). So is one with twice the average number of
+# rows, unless they are too few to matter (half a million by default).
+_MAX_SPLITS = 8
 _TIMES_AVERAGE = 2
-_ALWAYS_FINE_SPLITS = 1 / 8
-_NEVER_FINE_SPLITS = 8
+_HARMLESS_SLICES = 50
 
 
 def bucketed_join(spark: SparkSession, left: str, right: str) -> DataFrame:
@@ -40,20 +42,24 @@ def bucketed_aggregate(spark: SparkSession, table: str, *aggregates: Column) ->
 
 
 def bucket_sizes(spark: SparkSession, table: str) -> DataFrame:
-    """``bucket_no``, ``n_files`` and ``n_bytes`` of each stored bucket. Files are listed, not read."""
-    files = spark.read.format("binaryFile").load(describe_table(spark, table)["location"])
-    sizes = files.groupBy(_stored_bucket().alias("bucket_no"))
-    return sizes.agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")).dropna()
+    """``bucket_no``, ``n_files``, ``n_bytes`` and ``n_rows`` of each bucket that has rows. No column is read."""
+    files = _as_plain_files(spark, table).groupBy("_metadata.file_name", "_metadata.file_size").count()
+    return files.groupBy(_stored_bucket("file_name").alias("bucket_no")).agg(
+        F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"), F.sum("count").alias("n_rows")
+    )
 
 
 def oversized_buckets(spark: SparkSession, table: str) -> set[int]:
-    """The buckets that are too large for one task, or so much larger than the rest that they would hold it up."""
+    """The buckets that are too large for one task, or so much larger than the rest that they would hold it up.
+
+    Buckets are compared by rows, because a flood of equal ones takes up hardly any bytes.
+    """
     _, buckets = _bucket_layout(spark, table)
-    sizes = {row.bucket_no: row.n_bytes for row in bucket_sizes(spark, table).collect()}
-    split = size_in_bytes(spark.conf.get(SPLIT_SIZE))
-    average = sum(sizes.values()) / buckets
-    limit = min(max(_TIMES_AVERAGE * average, _ALWAYS_FINE_SPLITS * split), _NEVER_FINE_SPLITS * split)
-    return {bucket for bucket, size in sizes.items() if size > limit}
+    sizes = bucket_sizes(spark, table).collect()
+    average_rows = sum(size.n_rows for size in sizes) / buckets
+    max_rows = max(_TIMES_AVERAGE * average_rows, _HARMLESS_SLICES * min_slice_rows(spark))
+    max_bytes = _MAX_SPLITS * size_in_bytes(spark.conf.get(SPLIT_SIZE))
+    return {size.bucket_no for size in sizes if size.n_rows > max_rows or size.n_bytes > max_bytes}
 
 
 def _bucket_layout(spark: SparkSession, table: str) -> tuple[list[str], int]:
@@ -63,9 +69,9 @@ def _bucket_layout(spark: SparkSession, table: str) -> tuple[list[str], int]:
     return described["bucket_columns"], described["num_buckets"]
 
 
-def _stored_bucket() -> Column:
+def _stored_bucket(file_name: str = "_metadata.file_name") -> Column:
     """Spark puts the bucket into the file name; a filter on this skips whole files."""
-    return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1).try_cast("int")
+    return F.regexp_extract(file_name, r"_([0-9]+)\.", 1).try_cast("int")
 
 
 def _in_buckets(spark: SparkSession, table: str, without: set[int]) -> DataFrame:
@@ -74,5 +80,8 @@ def _in_buckets(spark: SparkSession, table: str, without: set[int]) -> DataFrame
 
 
 def _in_splits(spark: SparkSession, table: str, only: set[int]) -> DataFrame:
-    files = spark.read.schema(spark.table(table).schema).parquet(describe_table(spark, table)["location"])
-    return files.where(_stored_bucket().isin(only))
+    return _as_plain_files(spark, table).where(_stored_bucket().isin(only))
+
+
+def _as_plain_files(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(spark.table(table).schema).parquet(describe_table(spark, table)["location"])

@@ -16,12 +16,13 @@ class Strategy(StrEnum):
 
     - AUTO: Spark chooses by size.
     - BROADCAST: the right side is copied to every executor. If it measures too large, SALTED is used.
-    - MERGE: both sides are shuffled and sorted, which works at any size.
+    - MERGE: salted, and both sides are shuffled and sorted, which works at any size.
     - SHUFFLE_HASH: both sides are shuffled and the right one is hashed, which spares the sorts.
       If any of its partitions measures too large, MERGE is used.
-    - SALTED: hot keys are found first and cut into slices, also those that are only hot in the output.
+    - SALTED: hot keys are found first and cut into slices; then Spark chooses by size.
 
-    Without salting, it is left to Spark to split the partitions that have too much input while the join runs.
+    Without salting, Spark splits overloaded partitions by their compressed input. That overlooks keys whose
+    rows multiply, and floods of equal rows, which compress to almost nothing.
     """
 
     AUTO = "auto"
@@ -38,7 +39,10 @@ def join(
     how: str = "inner",
     strategy: Strategy | str = Strategy.AUTO,
 ) -> DataFrame:
-    """Join on equally named keys, which come once and first in the result. A null key matches nothing."""
+    """Join on equally named keys, which come once and first in the result. A null key matches nothing.
+
+    ``how`` is "inner", "left", "semi" or "anti".
+    """
     keys = list(keys)
     match Strategy(strategy):
         case Strategy.BROADCAST if fits_broadcast(right):
@@ -51,7 +55,7 @@ def join(
         case Strategy.SHUFFLE_HASH if fits_hash_partitions(right, keys):
             return left.join(right.hint("shuffle_hash"), keys, how)
         case Strategy.SHUFFLE_HASH | Strategy.MERGE:
-            return left.join(right.hint("merge"), keys, how)
+            return salted_join(left, right, keys, how, hint="merge")
         case _:
             return left.join(right, keys, how)
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -20,7 +20,6 @@ MIN_SLICE_ROWS = "spark.tallymill.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "10000"
 _SLICES_PER_PARTITION = 8
 _PROBED_ROWS_PER_SLICE = 100
-_SIDES = ["_left", "_right"]
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class HotKeys:
         Loads are estimated. That only steers where rows go, never which rows come out.
         """
         spark = left.sparkSession
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+        min_rows = min_slice_rows(spark)
         loads = _estimated_loads(left, right, keys, min(1.0, _PROBED_ROWS_PER_SLICE / min_rows))
         fair_share = loads.agg(F.sum("_load")).scalar() / (shuffle_partitions(spark) * _SLICES_PER_PARTITION)
         slices = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(min_rows))).cast("int")
@@ -80,8 +79,10 @@ class HotKeys:
         return rows.join(F.broadcast(self.slices), same_key, "left").select(*rows.columns, value.alias(salt))
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """The rows of ``left.join(right, keys, how)``, with hot keys cut into slices.
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
+) -> DataFrame:
+    """The rows of ``left.join(right, keys, how)``, with hot keys cut into slices and an optional join hint.
 
     Only the partners of hot keys are repeated. An inner join cuts the hot keys of both sides; the other
     kinds ("left", "semi" and "anti") cut those of the left side, whose rows must each be seen once.
@@ -96,7 +97,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     left = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt")
     right = hot_right.scatter(hot_left.replicate(right, "_left_salt"), "_right_salt")
     salts = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    return left.join(right.hint(hint) if hint else right, [*keys, *salts], how).drop(*salts)
 
 
 def salted_sums(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], salts: int = 32) -> DataFrame:
@@ -110,6 +111,11 @@ def salted_sums(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Colum
     return subtotals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a slice of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that can find a partner in a join: those without a null in any key."""
     for key in keys:

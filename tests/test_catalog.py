@@ -54,6 +54,15 @@ def test_a_hot_bucket_is_split_while_the_others_stay_in_place(spark, tmp_path):
         assert_rows(bucketed_aggregate(spark, "hot_facts", F.max("v")), rows_of(facts.groupBy("key").max("v")))
 
 
+def test_a_bucket_of_copies_is_oversized_although_its_files_are_not(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 1, xxhash64(id)) AS key")
+    save_bucketed_table(rows, "copies", str(tmp_path), "key", 8)
+    n_bytes = [size.n_bytes for size in bucket_sizes(spark, "copies").collect()]
+    assert max(n_bytes) < 1.5 * min(n_bytes)
+    with settings(spark, AS_IF_HUGE):
+        assert len(oversized_buckets(spark, "copies")) == 1
+
+
 def test_many_buckets_do_not_multiply_the_files(spark, tmp_path):
     save_bucketed_table(spark.range(5000, numPartitions=6), "many_buckets", str(tmp_path), "id", 40)
     assert_rows(bucket_sizes(spark, "many_buckets").select("bucket_no", "n_files"), [(no, 1) for no in range(40)])

@@ -70,7 +70,8 @@ def test_a_history_comes_as_one_total_per_day_in_calendar_order(spark):
     def spell_out(daily):
         return (" ".join(f"{day.day}:{total}" for day, total in daily.items()),)
 
-    assert_rows(map_daily_series(rows, "shop", "day", F.sum("n"), spell_out, as_struct("days string")), [(None, "2:2 9:5")])
+    spelled = map_daily_series(rows, "shop", "day", F.sum("n"), spell_out, as_struct("days string"))
+    assert_rows(spelled, [(None, "2:2 9:5")])
 
 
 def test_views_belong_to_the_session(spark, awkward_dir):

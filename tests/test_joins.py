@@ -106,6 +106,11 @@ def test_salting_spreads_a_third_of_the_rows(spark, huge, hot_row, how):
     assert largest_share(salted_join(rows, lookup, ["key"], how)) < 0.22
 
 
+def test_a_merge_join_spreads_copies_of_one_row(spark, huge):
+    lookup = spark.range(30_000).select(F.col("id").alias("key"))
+    assert largest_share(join(lookup, skewed(spark, "'key', 1L, 'value', 0L"), ["key"], strategy="merge")) < 0.22
+
+
 def test_salting_spreads_a_hot_key_on_the_right(spark, huge):
     lookup = spark.range(30_000).select(F.col("id").alias("key"))
     assert largest_share(salted_join(lookup, skewed(spark, "'key', 1L, 'value', id"), ["key"])) < 0.22

@@ -23,6 +23,11 @@ def test_positions_run_on_across_ranges_and_copies_span_several(spark):
     assert_rows(numbered.where("value = 0").coalesce(1), [row for row in enumerate(values, 1) if row[1] == 0])
 
 
+def test_ranges_of_copies_are_not_merged_for_their_few_bytes(spark):
+    rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, xxhash64(id)) AS value")
+    assert largest_share(sort_with_position(rows, ["value"])) < 0.2
+
+
 @pytest.mark.parametrize(("count", "expected"), [(2, [9, 8]), (20, list(range(9, -1, -1))), (0, [])])
 def test_top(spark, count, expected):
     assert_rows(top(spark.range(10, numPartitions=4), [F.desc("id")], count), enumerate(expected, 1), ordered=True)
