@@ -53,6 +53,7 @@ JOBS: tuple[Job, ...] = (
     words.word_count,
     words.words_by_frequency,
     words.text_files_copy,
+    words.text_files_archive,
     words.non_blank_lines,
     words.spaced_words,
     words.normalized_words,

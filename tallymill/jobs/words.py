@@ -10,7 +10,7 @@ from tallymill.operators.ordering import top
 from tallymill.reporting import log, show_rows
 from tallymill.sources.columnar import store
 from tallymill.sources.tables import read_table
-from tallymill.sources.text_files import read_lines, write_lines
+from tallymill.sources.text_files import archive_lines, read_lines, write_lines
 from tallymill.workspace import scratch_folder
 
 
@@ -73,6 +73,11 @@ def text_files_copy(spark: SparkSession, folder: str, output: str | None = None)
     return read_lines(spark, output).select("line")
 
 
+def text_files_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store text or CSV files as a table of numbered lines, as the jobs over archived files read them."""
+    return archive_lines(spark, folder, output or scratch_folder(spark, "archive"))
+
+
 def non_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that hold only spaces and control characters; keep the others untrimmed."""
     return read_table(spark, data_dir, "text_lines").where(has_content(F.col("line")))

@@ -7,15 +7,18 @@ then count as one file.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import look_up
 from tallymill.operators.layout import row_in_partition
 from tallymill.operators.schemas import text_columns
-from tallymill.sources.columnar import holding_file
+from tallymill.session import settings
+from tallymill.sources.columnar import holding_file, store
 from tallymill.workspace import materialize, require_replaceable
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+_SPLIT_KEY = ["path", "split_start"]
 # Shorter paths come first, so that part 9 precedes part 10.
-_SPLIT_ORDER = ["path_length", "path", "split_start"]
+_SPLIT_ORDER = ["path_length", *_SPLIT_KEY]
 _SPLIT = ["file_name", *_SPLIT_ORDER]
 
 
@@ -60,16 +63,21 @@ def sift_lines(lines: DataFrame, wanted: Column) -> DataFrame:
 
 
 def number_lines(sifted: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1 in each file) and ``line`` of the lines that `sift_lines` kept.
+    """``file_name``, ``line_no`` (from 1 in each file) and ``line`` of the lines that `sift_lines` kept."""
+    kept = sifted.where(F.col("line").isNotNull()).select("file_name", "place.*", "line")
+    return _numbered(kept.join(_shifts(sifted), _SPLIT_KEY))
 
-    The running sum per file is taken over one row per split, so no task sees a whole file.
+
+def archive_lines(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store all lines of a folder as a table of ``file_name``, ``line_no`` and ``line``, and return that.
+
+    One scan counts the lines of each split, and a second one numbers them where they are read.
     """
-    rows = sifted.select("file_name", "place.*", "line", "n_lines")
-    splits = rows.groupBy(*_SPLIT).agg(F.sum("n_lines").alias("n_lines"), F.min("row").alias("first_row"))
-    up_to_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER))
-    shifts = splits.select(*_SPLIT, (up_to_split - F.col("n_lines") - F.col("first_row") + 1).alias("shift"))
-    shifted = rows.where(F.col("line").isNotNull()).join(shifts, _SPLIT)
-    return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+    # Both scans must cut the files alike, also if executors come or go between them.
+    with settings(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}):
+        lines = read_lines(spark, folder)
+        shifts = materialize(_shifts(sift_lines(lines, F.lit(False))), "line-shifts")
+        return store(_numbered(look_up(lines.select("file_name", "place.*", "line"), shifts, _SPLIT_KEY)), output)
 
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +99,18 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     endangered = (F.col("row") == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
     guarded = F.when(endangered, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     lines.select(guarded.alias("value")).write.mode("overwrite").text(folder)
+
+
+def _shifts(sifted: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` from its rows to their line numbers.
+
+    The running sum per file is taken over one row per split, so no task sees a whole file.
+    """
+    splits = sifted.select("file_name", "place.*", "n_lines").groupBy(*_SPLIT)
+    sized = splits.agg(F.sum("n_lines").alias("n_lines"), F.min("row").alias("first_row"))
+    up_to_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER))
+    return sized.select(*_SPLIT_KEY, (up_to_split - F.col("n_lines") - F.col("first_row") + 1).alias("shift"))
+
+
+def _numbered(shifted: DataFrame) -> DataFrame:
+    return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
