@@ -15,13 +15,15 @@ from tallymill.jobs.revenue import customer_listings, revenue_by_country
 from tallymill.operators.headers import Headers
 from tallymill.operators.joins import look_up
 from tallymill.reporting import log, show_schema
-from tallymill.sources.columnar import publish, store
+from tallymill.sources.columnar import publish, store, store_all
 from tallymill.sources.records import table_from_records
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import number_lines, read_lines, sift_lines
 from tallymill.workspace import scratch_folder
 
 _FAULTS_LOGGED = 20
+# Fewer failed files than this are filtered out by name, and more by a join.
+_MANY_FAULTS = 1000
 
 
 class MalformedLineError(ValueError):
@@ -81,8 +83,8 @@ def order_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or scratch_folder(spark, "order-lines")
     parsed = parse_order_lines(read_table(spark, data_dir, "order_csv_lines"))
-    store(order_records(parsed), f"{output}/orders")
-    return store(_malformed_lines(parsed), f"{output}/quarantine")
+    outputs = {"orders": order_records(parsed), "quarantine": _malformed_lines(parsed)}
+    return store_all(spark, outputs, output)["quarantine"]
 
 
 def order_records_from_lines(
@@ -122,9 +124,9 @@ def csv_orders_to_country_revenue(
     """
     output = output or scratch_folder(spark, "country-revenue")
     parsed, malformed = screen_order_files(read_lines(spark, folder))
-    store(malformed, f"{output}/quarantine")
     orders = parsed.select(whole_number(F.col("customer_id")).alias("customer_id"), "amount")
-    return store(revenue_by_country(orders, customer_listings(spark, data_dir)), f"{output}/report")
+    outputs = {"report": revenue_by_country(orders, customer_listings(spark, data_dir)), "quarantine": malformed}
+    return store_all(spark, outputs, output)["report"]
 
 
 def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
@@ -136,10 +138,12 @@ def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None
 
     listing = f"{output or scratch_folder(spark, 'order-files')}/failed_files"
     failed = store(failed, listing)
-    faults = failed.orderBy("file_name").take(_FAULTS_LOGGED)
-    if not faults:
-        return _as_records(parsed)
-    log.warning("Files are left out; %s lists them all:\n%s", listing, "\n".join(map(_described, faults)))
+    faults = failed.orderBy("file_name").take(_MANY_FAULTS)
+    if faults:
+        leading = "\n".join(map(_described, faults[:_FAULTS_LOGGED]))
+        log.warning("Files are left out; %s lists them all:\n%s", listing, leading)
+    if len(faults) < _MANY_FAULTS:
+        return _as_records(parsed.where(~F.col("file_name").isin([fault.file_name for fault in faults])))
     return _as_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
 
 

@@ -15,7 +15,7 @@ from tallymill.operators.joins import look_up
 from tallymill.operators.layout import planned_partitions
 from tallymill.reporting import log, show_rows
 from tallymill.session import tuned
-from tallymill.sources.columnar import publish, store
+from tallymill.sources.columnar import publish, store, store_all
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table
 from tallymill.workspace import checkpoint, scratch_folder
@@ -110,14 +110,13 @@ def shared_base_two_outputs(
     try:
         base_rows = base.count()
         log.info("The base holds %d rows", base_rows)
-        store(base.where(in_extract), f"{output}/extract")
         daily = base.groupBy("dt").agg(
             F.count("*").alias("n_orders"),
             F.sum("amount_with_tax").alias("total_amount"),
             F.count_if(in_extract).alias("us_orders"),
             F.lit(base_rows).cast("bigint").alias("base_rows"),
         )
-        return store(daily, f"{output}/daily")
+        return store_all(spark, {"extract": base.where(in_extract), "daily": daily}, output)["daily"]
     finally:
         base.unpersist()
 

@@ -1,12 +1,13 @@
 """Parquet and ORC folders as the outputs of jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.layout import bucket_of, gather_buckets
+from tallymill.session import side_by_side
 from tallymill.workspace import exists, require_replaceable
 
 
@@ -17,6 +18,11 @@ def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFra
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(folder)
 
 
+def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`store` the tables side by side, each in the sub-folder of its name."""
+    return dict(zip(tables, side_by_side(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)))
+
+
 def store_by_key(rows: DataFrame, folder: str, key: str, partitions: int) -> DataFrame:
     """Like `store`, with all rows of a key in the same sub-folder; ``partition_no`` tells which one.
 

@@ -60,6 +60,14 @@ def test_a_fault_at_the_end_of_a_file_of_many_splits_fails_all_of_it(spark, tmp_
     assert_rows(spark.read.parquet(str(output / "failed_files")), [("hot.csv", 402, "2,7,x", "bad_amount")])
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_more_failed_files_than_a_filter_takes_are_all_left_out(spark, tmp_path, monkeypatch, limits):
+    monkeypatch.setattr(order_files, "_MANY_FAULTS", 2)
+    files = {name: [ORDER_HEADER, *["1,7,1"] * 50, "2,7"] for name in "abc"} | {"d": [ORDER_HEADER, "1,8,1"]}
+    with settings(spark, limits):
+        assert_rows(order_files.customer_totals_from_lines(spark, write_files(tmp_path, files)), [("8", 1.0)])
+
+
 def test_each_file_has_its_own_header(spark, tmp_path):
     files = {"a": ["1,7,5", "1,7,5", "2,7,6"], "b": ["id,who,paid", "1,7,5"], "c": [ORDER_HEADER, "id,who,paid"]}
     assert_rows(order_files.customer_totals_from_lines(spark, write_files(tmp_path, files)), [("7", 11.0)])
