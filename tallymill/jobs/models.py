@@ -33,6 +33,7 @@ _RETURN_FEATURES = {
     "_price": ("price", 0.05),
     "_share_of_price_paid": ("try_divide(amount, quantity * price)", 0.02),
 }
+_MIN_ORDERS_PER_LEAF = 5
 
 
 def fit_rating_model(training: DataFrame) -> PipelineModel:
@@ -85,7 +86,8 @@ def order_return_forest(
 ) -> DataFrame:
     """Learn with a random forest whether an order comes back, and score every order."""
     orders = _labelled_orders(spark, data_dir, cut_off)
-    forest = fit_return_model(tally_orders(orders.where("is_training")), _forest())
+    tally = tally_orders(orders.where("is_training"))
+    forest = fit_return_model(tally, _forest(_training_orders(tally)))
     model = PipelineModel([_return_features(), *forest.stages])
     return _keep(model, classifiers.score(model, orders, ["order_id", "returned", "is_training"]), output)
 
@@ -93,8 +95,8 @@ def order_return_forest(
 def return_model_comparison(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
     """Fit a logistic regression and a random forest on the same orders and compare them on later ones."""
     tally = tally_orders(_labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull()))
-    n_train = tally.where("is_training").agg(F.sum("weight")).first()[0] or 0
-    candidates = {"logistic_regression": LogisticRegression(), "random_forest": _forest()}
+    n_train = _training_orders(tally)
+    candidates = {"logistic_regression": LogisticRegression(), "random_forest": _forest(n_train)}
 
     def try_out(name: str) -> tuple:
         model = fit_return_model(tally, candidates[name])
@@ -142,9 +144,15 @@ def _return_features() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(steps)} FROM __THIS__")
 
 
-def _forest() -> RandomForestClassifier:
-    # Resampling a tally would leave out many orders at a stroke, so trees differ by their features only.
-    return RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0)
+def _training_orders(tally: DataFrame) -> int:
+    return tally.where("is_training").agg(F.sum("weight")).first()[0] or 0
+
+
+def _forest(n_train: int) -> RandomForestClassifier:
+    """Resampling a tally would leave out many orders at a stroke, so the trees differ by their features only."""
+    # Spark wants this share below a half, however few the orders are.
+    leaf_share = _MIN_ORDERS_PER_LEAF / max(n_train, 2 * _MIN_ORDERS_PER_LEAF + 1)
+    return RandomForestClassifier(numTrees=16, maxDepth=6, minWeightFractionPerNode=leaf_share, bootstrap=False, seed=0)
 
 
 def _labelled_orders(spark: SparkSession, data_dir: str, cut_off: date) -> DataFrame:

@@ -67,7 +67,7 @@ def row_delivery_to_sink(
 ) -> DataFrame:
     """Hand every rating, row by row, to a receiver, and return what that holds at the end.
 
-    Unless another is given, the receiver records the ratings in the output folder.
+    Unless another is given, the receiver records the ratings in the output folder, on top of earlier ones.
     """
     if receiver is None:
         folder = qualified(spark, output or scratch_folder(spark, "ratings"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
+from tallymill.operators.layout import fitting_partitions
 from tallymill.operators.skew import HotKeys, salted_join
 from tallymill.plans.sizes import fits_broadcast
-from tallymill.session import shuffle_partitions, side_by_side
+from tallymill.session import side_by_side
 from tallymill.workspace import materialize
 
 _VERTEX = ["is_left", "vertex"]
@@ -49,9 +50,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     therefore go in one direction at a time and carry two iterations at once, ``score`` and ``next_score``,
     which is about half the work of sending one score both ways.
     """
-    directions = [("left", "right"), ("right", "left")]
-    rightwards, leftwards = side_by_side(edges.sparkSession, lambda ends: _Arcs.of(edges, *ends), directions)
+    directions = [edges.select("left", "right"), edges.select("right", "left")]
+    partitions = fitting_partitions(edges)
+    rightwards, leftwards = side_by_side(edges.sparkSession, lambda pairs: _Arcs.of(pairs, partitions), directions)
     try:
+        # The left side opens with iterations 0 and 1, and each pass adds one to both.
         before = leftwards.starting_scores()
         latest = leftwards.carry(before, damping).withColumn("score", F.lit(1.0))
         for done in range(iterations):
@@ -78,12 +81,12 @@ class _Arcs:
     hubs: HotKeys
 
     @classmethod
-    def of(cls, edges: DataFrame, start: str, end: str) -> "_Arcs":
-        arcs = edges.select(start, end).toDF("vertex", "neighbour")
+    def of(cls, pairs: DataFrame, partitions: int) -> "_Arcs":
+        arcs = pairs.toDF("vertex", "neighbour")
         hubs = HotKeys.of(arcs, ["vertex"])
         sliced = hubs.scatter(arcs, "_salt")
         keys = sliced.drop("neighbour").columns
-        placed = sliced.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys)
+        placed = sliced.repartition(partitions, *keys).sortWithinPartitions(*keys)
         return cls(placed.persist(StorageLevel.MEMORY_AND_DISK), hubs)
 
     def starting_scores(self) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.session import ADAPTIVE, settings
+from tallymill.session import ADAPTIVE, settings, shuffle_partitions
 
 # monotonically_increasing_id keeps a row's index in this many low bits, and its partition above them.
 _ROW_BITS = 33
 
 _MAX_FILES_PER_TASK = 32
+_MAX_FAN_OUT = 4
 _AMPLE_PARTITIONS_PER_CORE = 4
 
 
@@ -47,6 +48,11 @@ def planned_partitions(rows: DataFrame) -> int:
         return rows.select("*").rdd.getNumPartitions()
 
 
+def fitting_partitions(rows: DataFrame) -> int:
+    """A count for a shuffle whose partitions Spark must not merge: the session's, or fewer for a small input."""
+    return max(1, min(shuffle_partitions(rows.sparkSession), _MAX_FAN_OUT * planned_partitions(rows)))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work on each row of a table: deal the rows out if they would leave half the cores idle.
 

@@ -7,12 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import partition_of, planned_partitions, row_in_partition
-from tallymill.session import shuffle_partitions
+from tallymill.operators.layout import fitting_partitions, partition_of, row_in_partition
 from tallymill.workspace import checkpoint
 
-_MAX_RANGES_PER_PARTITION = 4
-
 
 def sort_with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """All rows in the given order, led by their ``position`` from 1, without gaps or repeats.
@@ -24,7 +21,7 @@ def sort_with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     # Equal rows are told apart by where they come from, so that a flood of them spans several ranges.
     # The number of ranges is fixed, or Spark would merge these again because they compress so well.
     keys = [*order, "_origin"]
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(_range_count(rows), *keys)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(fitting_partitions(rows), *keys)
     ranged = ranged.sortWithinPartitions(*keys)
     numbered = checkpoint(ranged.select(F.monotonically_increasing_id().alias("_row"), *rows.columns))
 
@@ -42,7 +39,3 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame
     """
     leaders = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
     return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
-
-
-def _range_count(rows: DataFrame) -> int:
-    return max(1, min(shuffle_partitions(rows.sparkSession), _MAX_RANGES_PER_PARTITION * planned_partitions(rows)))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,8 +82,13 @@ class FolderReceiver:
         file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
 
     def held_rows(self, spark: SparkSession) -> DataFrame:
-        """What has been received so far, each key once however often it was sent."""
-        return read_or_empty(spark, self.folder, self.schema).dropDuplicates(list(self.keys))
+        """What has been received so far: each key once, with the values of its latest delivery."""
+        received = read_or_empty(spark, self.folder, self.schema)
+        if not received.inputFiles():
+            return received
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = [F.max_by(name, "_metadata.file_modification_time").alias(name) for name in values]
+        return received.groupBy(*self.keys).agg(*latest).select(*self.schema.names) if latest else received.distinct()
 
 
 def _arrow_uri(location: str) -> str:

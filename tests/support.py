@@ -37,7 +37,7 @@ def ask(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if name in statement:
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
         return connection.sql(statement).to_arrow_table()
 

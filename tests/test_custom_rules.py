@@ -123,6 +123,13 @@ def test_rows_sent_again_after_a_failure_are_held_once(spark, awkward_dir, tmp_p
     assert_matches_sql(recorder.held_rows(spark), awkward_dir, reviews.RATINGS_SQL)
 
 
+def test_a_later_delivery_replaces_the_values_of_its_keys(spark, tmp_path):
+    recorder = FolderReceiver(str(tmp_path), as_struct("stars int, id bigint"), ["id"])
+    for n_rows, stars in [(3, "5"), (2, "1"), (1, "null")]:
+        deliver(spark.range(n_rows, numPartitions=1).selectExpr(f"int({stars})", "id"), recorder)
+    assert_rows(recorder.held_rows(spark), [(None, 0), (1, 1), (5, 2)])
+
+
 def test_a_connection_that_breaks_records_nothing(spark, tmp_path):
     recorder = FolderReceiver(str(tmp_path), as_struct("id bigint"), ["id"])
     with pytest.raises(ConnectionError), recorder() as send:

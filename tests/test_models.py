@@ -113,6 +113,12 @@ def test_repeated_orders_count_each_time_although_they_are_tallied(spark, tmp_pa
     assert_rows(models.order_return_forest(spark, data_dir).select("probability").distinct(), [(0.9,)])
 
 
+def test_the_forest_tells_apart_two_kinds_of_order_that_each_tally_to_one_row(spark, tmp_path):
+    kinds = [(1, 1, 1, quantity, 9.0 * quantity, date(2024, 1, 1), None, int(quantity > 1)) for quantity in (1, 5)]
+    scores = models.order_return_forest(spark, write_tables(tmp_path, shop_orders=kinds * 20, products=[]))
+    assert_rows(scores.select("returned", "prediction").distinct(), [(0, 0), (1, 1)])
+
+
 def test_comparison_without_orders(spark, empty_dir):
     assert_rows(models.return_model_comparison(spark, empty_dir).drop("model"), [(0, 0, 0, None, None)] * 2)
 
