@@ -40,6 +40,9 @@ class KeyedTable:
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """Apply the aggregate's new and changed rows after each batch."""
+        stored = self._read(aggregate.sparkSession, self.folder)
+        if not stored.where(F.col("bucket") != bucket_of([self.key], self.buckets)).isEmpty():
+            raise ValueError(f"{self.folder} was not written with {self.buckets} buckets")
 
         def apply(changes: DataFrame, batch_id: int) -> None:
             # A stateful query turns adaptive execution off, and Spark then ignores a request to rebalance.

@@ -155,6 +155,12 @@ def test_a_batch_writes_one_file_per_bucket_not_one_per_task_and_bucket(spark, s
     assert len(jobs.stream_customer_totals(spark, shop_dir, str(output), buckets=5).inputFiles()) == 5
 
 
+def test_a_table_is_not_resumed_with_another_number_of_buckets(spark, awkward_dir, output):
+    jobs.stream_customer_totals(spark, awkward_dir, str(output), buckets=2)
+    with pytest.raises(ValueError, match="not written with 7 buckets"):
+        jobs.stream_customer_totals(spark, awkward_dir, str(output), buckets=7)
+
+
 def test_running_totals_are_published_highest_first_after_each_batch(spark, output):
     totals = RunningTotals(str(output), "key", "total", lambda batch: batch)
     batches = [[("a", 1), ("b", 2)], [("a", 5)], [], [(None, 3)]]
