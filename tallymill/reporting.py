@@ -1,6 +1,6 @@
 """What jobs tell the person who runs them: leading rows, schemas, plans and counts.
 
-Everything goes to the ``tallymill`` logger at level INFO, which the command line prints.
+All of this goes to the ``tallymill`` logger at level INFO, which the command line prints.
 """
 
 import io
