@@ -43,6 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return look_up(members, materialize(components, "components"), ["label"]).drop("label")
 
 
+def component_labels(links: DataFrame, one: str, other: str) -> DataFrame:
+    """For any graph, given as links between two columns: each linked ``vertex`` with the ``label`` of its component.
+
+    The label is one of the component's vertices. Repeated links and links of a vertex to itself do no harm.
+    """
+    return _merge_linked(_links(links, one, other)).names.toDF("vertex", "label")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each vertex with its ``score`` after that many iterations, starting from 1. No edge may be repeated.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.schemas import SchemaError
+
 # Raw files are archived as one row per line.
 _LINES = "file_name string, line_no bigint, line string"
 
@@ -42,13 +44,44 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str, keep_nan: bool = False) -> DataFrame:
-    """A table, or some of its columns, read with its declared schema so that nothing is inferred.
+    """One of the shop's tables, or some of its columns; see `read_declared`."""
+    return read_declared(spark, table_path(data_dir, name), SCHEMAS[name], *columns, keep_nan=keep_nan)
+
+
+def read_declared(spark: SparkSession, path: str, schema: str, *columns: str, keep_nan: bool = False) -> DataFrame:
+    """A Parquet table, or some of its columns, with their declared types. One that is not stored fails by name.
 
     Set ``keep_nan`` if the rows will be filtered by a lower limit on a double; see `KEEP_NAN`.
     """
     reader = spark.read.options(**KEEP_NAN) if keep_nan else spark.read
-    rows = reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return rows.select(*columns) if columns else rows
+    rows = reader.schema(schema).parquet(path)
+    rows = rows.select(*columns) if columns else rows
+    require_stored(spark, path, rows)
+    return rows
+
+
+def require_stored(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Fail if a table lacks a column of the rows read from it, which Spark would fill with nulls.
+
+    Like Spark's own inference, this goes by one file's footer; it starts no job.
+    """
+    files = rows._jdf.inputFiles()
+    if len(files):
+        stored = {name.lower() for name in stored_columns(spark, files[0])}
+        if missing := [name for name in rows.columns if name.lower() not in stored]:
+            raise SchemaError(f"{path} has no column {', '.join(missing)}")
+
+
+def stored_columns(spark: SparkSession, file_uri: str) -> list[str]:
+    """The names of the columns in one Parquet file."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
+    skip_rows = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsparkSession.sessionState().newHadoopConf(), path, skip_rows
+    )
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
