@@ -113,7 +113,8 @@ class JaccardJoin:
         sets = (
             self._sets.join(forests.groupBy("set").agg(F.sum("n_links").alias("n_links")), "set", "left")
             .join(component_labels(forests, "set", "root").toDF("set", "label"), "set", "left")
-            .withColumns({"label": F.coalesce("label", "set"), "n_links": F.zeroifnull("n_links") + F.col("copies") - 1})
+            .withColumn("label", F.coalesce("label", "set"))
+            .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
         )
         linked = materialize(sets.where(F.col("n_links") > 0).select("set", "label", "first", "n_links"), "linked")
         keepers = linked.groupBy("label").agg(F.min("first").alias("keeper"))

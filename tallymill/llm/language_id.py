@@ -91,7 +91,8 @@ class LanguageModel:
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         words = _words(texts)
         lengths, names = np.diff(words.bounds), pa.array([*self.languages, UNDETERMINED])
-        chances, rows = Chains(_Features(words).scores(self.weights), lengths, self.transitions).marginals(), owners(lengths)
+        chances = Chains(_Features(words).scores(self.weights), lengths, self.transitions).marginals()
+        rows = owners(lengths)
         shares = np.round([np.bincount(rows, each, len(texts)) / np.maximum(lengths, 1) for each in chances], 6)
 
         labels = chances.argmax(axis=0)
@@ -112,7 +113,8 @@ class LanguageModel:
             chosen = random.integers(len(excerpts), size=_EXCERPTS_PER_STEP)
             available = np.diff(words.bounds)[excerpts[chosen]]
             runs = random.integers(1, available + 1)
-            features = _Features(words, ranges(words.bounds[excerpts[chosen]] + random.integers(available - runs + 1), runs))
+            starts = words.bounds[excerpts[chosen]] + random.integers(available - runs + 1)
+            features = _Features(words, ranges(starts, runs))
             lengths = runs.reshape(-1, _EXCERPTS_PER_CHAIN).sum(axis=1)
             truth = np.eye(len(self.languages))[:, labels[chosen].repeat(runs)]
 
@@ -129,7 +131,7 @@ class LanguageModel:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row for each row of the documents: ``doc_id``, ``lang_pred``, ``score`` and ``spans``, from its text alone."""
+    """For each row of the documents, from its text alone: ``doc_id``, ``lang_pred``, ``score`` and ``spans``."""
     identified = documents.select("doc_id", model.identify("text").alias("verdict"))
     return identified.select("doc_id", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.spans")
 
@@ -150,7 +152,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     identified = identify_languages(documents, LanguageModel.fit(documents.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
 
 class _Features:

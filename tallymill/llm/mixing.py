@@ -22,6 +22,7 @@ from tallymill.llm.corpus import draw, read_corpus
 from tallymill.llm.words import NON_SPACE, Words
 from tallymill.operators.joins import look_up
 from tallymill.reporting import log
+from tallymill.sources.records import table_from_list
 from tallymill.workspace import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -86,8 +87,8 @@ class Mixer:
         for facet, own in targets.items():
             sizes = self.group_sizes(facet)
             reachable = {group: min(own[group], self._max_copies * sizes[group]) for group in sizes if group in own}
-            numbers = pa.array(range(len(wanted), len(wanted) + len(reachable)), pa.int32())
-            numbered = self._table(group=pa.array(reachable.keys(), pa.string()), number=numbers)
+            numbers = list(enumerate(reachable, len(wanted)))
+            numbered = F.broadcast(table_from_list(cells.sparkSession, numbers, "number int, group string"))
             cells = cells.join(numbered, self._group(facet).eqNullSafe(F.col("group")), "left").select(
                 "cell", "tokens", F.array_compact(F.array_append("constraints", F.col("number"))).alias("constraints")
             )
@@ -110,9 +111,6 @@ class Mixer:
     def _group(self, facet: str) -> Column:
         return F.col(f"cell.group_{self._facets.index(facet)}")
 
-    def _table(self, **columns: pa.Array) -> DataFrame:
-        return F.broadcast(self._cells.sparkSession.createDataFrame(pa.table(columns)))
-
     def _with_cutoffs(self, rates: DataFrame) -> DataFrame:
         """Add the lot below which a cell's documents get one copy more than the whole part of their rate.
 
@@ -144,8 +142,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixer = Mixer(read_corpus(spark, data_dir, "documents", "doc_id", "text", "source"))
     sizes = mixer.group_sizes("source")
     targets = source_targets(sizes)
-    schema = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})
-    sources = spark.createDataFrame(pa.table([list(sizes), list(sizes.values()), list(targets.values())], schema=schema))
+    figures = [(source, sizes[source], targets[source]) for source in sizes]
+    sources = table_from_list(spark, figures, "source string, source_size long, target double")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return (
         mixer.copies(mixer.plan({"source": targets}))

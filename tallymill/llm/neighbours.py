@@ -191,8 +191,10 @@ class NeighbourIndex:
             .repartition(shuffle_partitions(rows.sparkSession), "cell", "slice")
             .sortWithinPartitions("cell", "slice", "is_query")
         )
-        found = met.mapInArrow(partial(_reranked, count, with_vectors), _FOUND + ", vector array<double>" * with_vectors)
-        nearest = found.groupBy("query_id", "vec_id").agg(*(F.min_by(name, "score").alias(name) for name in found.columns[2:]))
+        schema = _FOUND + ", vector array<double>" * with_vectors
+        found = met.mapInArrow(partial(_reranked, count, with_vectors), schema)
+        of_nearest = [F.min_by(name, "score").alias(name) for name in found.columns[2:]]
+        nearest = found.groupBy("query_id", "vec_id").agg(*of_nearest)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return nearest.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= count)
 
@@ -229,11 +231,14 @@ def _depths(hashes: CrossPolytopes, queries: np.ndarray, neighbours: np.ndarray,
         buckets = hashes.buckets(neighbours, table)
         for start, stop in pairwise(run_bounds(*queries.T)):
             met = buckets[start:stop, None] == hashes.probes(queries[start : start + 1], table, limit)
-            depths[start:stop] = np.minimum(depths[start:stop], np.where(met.any(axis=1), met.argmax(axis=1) + 1, math.inf))
+            in_table = np.where(met.any(axis=1), met.argmax(axis=1) + 1, math.inf)
+            depths[start:stop] = np.minimum(depths[start:stop], in_table)
     return depths
 
 
-def _probing(hashes: CrossPolytopes, n_cells: int, probes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probing(
+    hashes: CrossPolytopes, n_cells: int, probes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each vector once for every cell that it probes, with its buckets there. One probe finds its own bucket."""
     step = max(_PROBES_AT_ONCE // max(probes, 4 * hashes.signs.shape[-1]), 1)
     for part in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):

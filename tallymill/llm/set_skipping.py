@@ -70,7 +70,8 @@ class _BlockIndex:
 
     def __init__(self, sets: _Sets, sizes: np.ndarray, prefix_lengths: np.ndarray, percent: int):
         self.sizes, self.percent, self.bounds = sizes, percent, bounds_of(prefix_lengths)
-        entries, rows, passed = ranges(sets.bounds[:-1], prefix_lengths), owners(prefix_lengths), bounds_of(sets.weights)
+        entries, rows = ranges(sets.bounds[:-1], prefix_lengths), owners(prefix_lengths)
+        passed = bounds_of(sets.weights)
         self.tokens, self.remaining = sets.tokens[entries], passed[sets.bounds[rows + 1]] - passed[entries]
 
         self.block_keys, blocks = np.unique(self.tokens * _SPAN + sizes[rows], return_inverse=True)

@@ -211,7 +211,8 @@ def _packed(
     encoded: Iterable[tuple[pa.Array, pa.ListArray]], id_type: np.dtype, end_id: int, length: int, rows_per_batch: int
 ) -> Iterator[pa.RecordBatch]:
     """Lay the documents end to end, and cut them into batches of sequences."""
-    ids, ends, doc_ids, full = np.empty(0, id_type), np.empty(0, np.int64), pa.array([], pa.int64()), length * rows_per_batch
+    ids, ends, doc_ids = np.empty(0, id_type), np.empty(0, np.int64), pa.array([], pa.int64())
+    full = length * rows_per_batch
     for more_doc_ids, lists in encoded:
         stops = np.cumsum(lengths_of(lists))
         ends = np.append(ends, len(ids) + stops + np.arange(1, len(stops) + 1))
@@ -244,6 +245,6 @@ def _read_shards(folder: str, with_ids: bool, batches: Iterable[pa.RecordBatch])
         for doc_ids, lists in TokenShard(f"{folder}/{shard['file']}").documents():
             ids, bounds = flat(lists).astype("<u4"), bounds_of(lengths_of(lists))
             checksums = np.array([zlib.crc32(ids[first:end]) for first, end in pairwise(bounds)])
-            columns = {"doc_id": doc_ids, "start": start + bounds[:-1], "n_tokens": np.diff(bounds), "ids_crc32": checksums}
+            columns = dict(doc_id=doc_ids, start=start + bounds[:-1], n_tokens=np.diff(bounds), ids_crc32=checksums)
             yield pa.record_batch(columns | {"ids": lists} if with_ids else columns)
             start += len(ids)

@@ -72,11 +72,12 @@ def transcripts(exchanges: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     has no place, and makes a row of its own.
     """
     alone = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.struct("turn", F.md5("json"))).alias("alone")
+    unwrapped = F.struct("turn", F.btrim("json", F.lit("[]")).alias("json"), "problems")
     parts = exchanges.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), alone).agg(
         F.sum(F.col("n_results") + 1).alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.sum("n_results").alias("n_results"),
-        F.sort_array(F.collect_list(F.struct("turn", F.btrim("json", F.lit("[]")).alias("json"), "problems"))).alias("all"),
+        F.sort_array(F.collect_list(unwrapped)).alias("all"),
     )
     written = F.concat(F.lit('{"messages":['), F.array_join("all.json", ","), F.lit("]}"))
     return parts.withColumns({"problems": F.flatten("all.problems"), "json": written}).drop("alone", "all")
@@ -108,7 +109,8 @@ def _numbered(calls: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFram
     events = events.withColumn("salt", F.when(unlinkable, F.col("message")).otherwise(""))
     is_call = F.col("position").isNotNull()
     in_order = Window.partitionBy("conv_id", "id", "salt").orderBy("turn", ~is_call, "message", "position")
-    events = events.withColumns({"use": F.count_if(is_call).over(in_order), "follows_call": F.lag(is_call).over(in_order)})
+    events = events.withColumn("use", F.count_if(is_call).over(in_order))
+    events = events.withColumn("follows_call", F.lag(is_call).over(in_order))
     answers = events.where(~is_call & F.col("follows_call")).withColumnRenamed("message", "answer")
     return events.where(is_call).drop("result"), answers.select("conv_id", "id", "use", "salt", "answer", "result")
 

@@ -117,7 +117,8 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
             file.seek(0)
             try:
-                yield from record_batches(_parsed(gzip.GzipFile(fileobj=file) if compressed else io.BufferedReader(file)))
+                stream = gzip.GzipFile(fileobj=file) if compressed else io.BufferedReader(file)
+                yield from record_batches(_parsed(stream))
             except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
                 raise ValueError(f"{location} is no sound WARC file: {error}") from error
 

@@ -128,7 +128,7 @@ def _verified(declared: str | None, *readings: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = (hashlib.new(algorithm, data).digest() for data in readings)
-    return any(value == raw.hex() or value.rstrip("=") == base64.b32encode(raw).decode().lower().rstrip("=") for raw in actual)
+    return any(value.rstrip("=") in (raw.hex(), base64.b32encode(raw).decode().lower().rstrip("=")) for raw in actual)
 
 
 def _unchunked(payload: bytes) -> bytes:

@@ -16,7 +16,8 @@ ODD = [None, "", " \t\n", "one", "ONE\n", "É", "é", "a b c d", "a b c d e", "a
 
 def corpus():
     """Families of edited copies, a chain, boilerplate, two pairs at the very threshold, odd and long texts."""
-    texts = [edited(made_up_words(family, 30 + 25 * family), seed, seed % 4) for family in range(4) for seed in range(25)]
+    originals = [made_up_words(family, 30 + 25 * family) for family in range(4)]
+    texts = [edited(original, seed, seed % 4) for original in originals for seed in range(25)]
     texts += [made_up_words(9, 400)[start : start + 60] for start in range(0, 200, 7)]
     texts += [made_up_words(10, 40) + made_up_words(100 + own, own) for own in range(20)]
     texts += [made_up_words(11, 44), made_up_words(11, 34), made_up_words(12, 45), made_up_words(12, 34)]

@@ -30,7 +30,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, sentence(lang, seed), lang) for seed, lang in enumerate([*SYLLABLES] * 30)]
-    return LanguageModel.fit(labelled(spark, [*rows, rows[0], (None, None, "ka"), (98, "123", "none"), (99, "ka", None)]))
+    odd = [rows[0], (None, None, "ka"), (98, "123", "none"), (99, "ka", None)]
+    return LanguageModel.fit(labelled(spark, rows + odd))
 
 
 def test_marginals_and_transitions_are_those_of_all_paths():
@@ -39,7 +40,8 @@ def test_marginals_and_transitions_are_those_of_all_paths():
     marginals, expected = np.zeros_like(scores), np.zeros_like(transitions)
     for start, stop in pairwise([0, *np.cumsum(lengths)]):
         paths = [list(path) for path in product(range(3), repeat=stop - start)]
-        weights = np.exp([scores[path, range(start, stop)].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        totals = [scores[path, range(start, stop)].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        weights = np.exp(totals)
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[path, range(start, stop)] += weight
             np.add.at(expected, (path[:-1], path[1:]), weight)

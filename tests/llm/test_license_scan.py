@@ -52,7 +52,8 @@ def test_each_notice_wins_over_its_look_alikes(spark):
 
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     words = made_up_words(1, 40)
-    rows = [("own", " ".join(words), False)] * 2 + [("short", "w1 w2", False), ("void", None, True), (None, "a b c", True)]
+    rows = [("own", " ".join(words), False)] * 2
+    rows += [("short", "w1 w2", False), ("void", None, True), (None, "a b c", True)]
     texts = [
         words[:10] + ["three", "more", "words"] + words[10:25] + words[27:],
         words[:10] + ["other", words[11], "other"] + words[13:],

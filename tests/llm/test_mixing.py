@@ -60,9 +60,8 @@ def test_crossed_targets_give_the_rates_of_iterative_scaling(mixer, share_of_y):
     sizes = mixer.group_sizes("source")
     sources = {source: size * (1.5 if source == "a" else 0.9) for source, size in sizes.items() if size}
     langs = {"x": (1 - share_of_y) * sum(sources.values()), "y": share_of_y * sum(sources.values())}
-    tokens = np.array(
-        [[sum(size_of(row[1]) for row in corpus() if row[2:] == (source, lang)) for lang in langs] for source in sources]
-    )
+    words = Counter(row[2:] for row in corpus() for _ in range(size_of(row[1])))
+    tokens = np.array([[words[source, lang] for lang in langs] for source in sources])
     tilts = np.ones(tokens.shape)
     for _ in range(3000):
         tilts *= (list(sources.values()) / (tokens * np.minimum(tilts, 2)).sum(axis=1))[:, None]

@@ -46,7 +46,8 @@ def test_probes_start_at_the_own_bucket_and_in_the_end_reach_all():
     hashes, vectors = CrossPolytopes.drawn(np.zeros(6), 3000, 1, 0), np.random.default_rng(0).normal(size=(20, 6))
     every = hashes.probes(vectors, 0, 10**6)
     assert hashes.axes == (8, 8, 2) and (np.sort(every) == np.arange(1024)).all()
-    assert (every[:, 0] == hashes.buckets(5 * vectors, 0)).all() and (every[:, :37] == hashes.probes(vectors, 0, 37)).all()
+    assert (every[:, 0] == hashes.buckets(5 * vectors, 0)).all()
+    assert (every[:, :37] == hashes.probes(vectors, 0, 37)).all()
 
 
 def test_the_generated_embeddings(spark, shop_dir):

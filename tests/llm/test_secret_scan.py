@@ -65,7 +65,8 @@ def test_unseen_random_strings_are_found(spark, model, alphabet):
 
 
 def test_unseen_identifiers_and_numbers_are_left_alone(spark, model):
-    names = {name for holder in (F, spark, spark.range(0), pytest, re, hashlib) for name in dir(holder) if len(name) >= 16}
+    holders = F, spark, spark.range(0), pytest, re, hashlib
+    names = {name for holder in holders for name in dir(holder) if len(name) >= 16}
     assert len(names) > 100
     assert flagged_share(spark, model, [*names, "4000123412341234", "-" * 40, "internationalisation"]) < 0.03
 

@@ -13,7 +13,8 @@ from tests.support import assert_rows, rows_of
 
 MESSAGES = """
     conv_id long, turn long, role string, text string,
-    tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>, tool_call_id string
+    tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>,
+    tool_call_id string
 """
 WEATHER = {
     "type": "object",
@@ -99,7 +100,8 @@ def test_a_result_belongs_to_the_latest_call_of_its_id(chats):
         ("null ids", ["missing_result null", "malformed_arguments null", "missing_result null", "orphan_result null"]),
         (
             "arguments",
-            ['malformed_arguments "a"', 'unknown_tool "b"', 'broken_schema "c"', 'invalid_arguments "d" $.city: required'],
+            ['malformed_arguments "a"', 'unknown_tool "b"', 'broken_schema "c"']
+            + ['invalid_arguments "d" $.city: required'],
         ),
     ],
 )
@@ -136,7 +138,8 @@ def test_the_order_always_takes_the_first_ready_call(needs):
     [
         ('{"city": "Oslo", "days": 7.0, "units": ["C", null, 1]}', []),
         ('{"city": "", "days": true}', ["$.city: minLength", "$.city: pattern", "$.days: type"]),
-        ('{"days": 8, "units": [true], "z": 1}', ["$.city: required", "$.days: maximum", "$.units[0]: anyOf", "$.z: not allowed"]),
+        ('{"days": 8, "units": [true]}', ["$.city: required", "$.days: maximum", "$.units[0]: anyOf"]),
+        ('{"city": "Oslo", "z": 1}', ["$.z: not allowed"]),
         ("[]", ["$: type"]),
     ],
 )
