@@ -77,7 +77,8 @@ def main() -> None:
     spark = start_session("corpus_pipeline")
     size_shuffles(spark, lambda: stored_bytes(spark, table_path(arguments.data_dir, "documents")))
     try:
-        run(spark, arguments.data_dir, f"{arguments.output_dir}/tokens").write.parquet(f"{arguments.output_dir}/documents")
+        stored = run(spark, arguments.data_dir, f"{arguments.output_dir}/tokens")
+        stored.write.parquet(f"{arguments.output_dir}/documents")
     finally:
         remove_scratch(spark)
 
