@@ -16,7 +16,7 @@ from tallymill.operators.layout import fitting_partitions
 from tallymill.operators.skew import HotKeys, salted_join
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.session import side_by_side
-from tallymill.workspace import materialize
+from tallymill.workspace import discard, materialize
 
 _VERTEX = ["is_left", "vertex"]
 _SCORES = ["score", "next_score"]
@@ -142,7 +142,9 @@ def _merge_linked(links: DataFrame) -> _Renaming:
         names = materialize(_first_neighbours(links, len(steps) // _STEPS_PER_ORDER), "renaming")
         # No step adds vertices, so after one small table all later ones are small.
         step = _Renaming(names, any(earlier.is_small for earlier in steps) or fits_broadcast(names))
-        links = materialize(_links(step.apply(step.apply(links, "low"), "high"), "low", "high"), "links")
+        contracted = materialize(_links(step.apply(step.apply(links, "low"), "high"), "low", "high"), "links")
+        discard(links)
+        links = contracted
         steps.append(step)
     return reduce(lambda later, earlier: earlier.then(later), reversed(steps))
 

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.schemas import SchemaError
@@ -28,6 +30,9 @@ SCHEMAS = {
     "order_csv_lines": _LINES,
     "payment_csv_lines": _LINES,
     "employee_csv_lines": _LINES,
+    "lineitem": "l_orderkey bigint, l_linenumber int, l_extendedprice double, l_suppkey bigint",
+    "supplier": "s_suppkey bigint, s_name string, s_nationkey int",
+    "nation": "n_nationkey int, n_name string",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
@@ -66,14 +71,12 @@ def require_stored(spark: SparkSession, path: str, rows: DataFrame) -> None:
     Like Spark's own inference, this goes by one file's footer; it starts no job.
     """
     files = rows._jdf.inputFiles()
-    if len(files):
-        stored = {name.lower() for name in stored_columns(spark, files[0])}
-        if missing := [name for name in rows.columns if name.lower() not in stored]:
-            raise SchemaError(f"{path} has no column {', '.join(missing)}")
+    if len(files) and (missing := missing_columns(spark, files[0], rows.columns)):
+        raise SchemaError(f"{path} has no column {', '.join(missing)}")
 
 
-def stored_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The names of the columns in one Parquet file."""
+def missing_columns(spark: SparkSession, file_uri: str, names: Sequence[str]) -> list[str]:
+    """Those of the names that are no column of a Parquet file, in any case."""
     jvm = spark._jvm
     path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
     skip_rows = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
@@ -81,7 +84,8 @@ def stored_columns(spark: SparkSession, file_uri: str) -> list[str]:
         spark._jsparkSession.sessionState().newHadoopConf(), path, skip_rows
     )
     schema = footer.getFileMetaData().getSchema()
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    stored = {schema.getFieldName(index).lower() for index in range(schema.getFieldCount())}
+    return [name for name in names if name.lower() not in stored]
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,17 +7,24 @@ import atexit
 import re
 import shutil
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tallymill-{uuid4().hex}"
 
-# What Spark and its committers leave in an output folder, finished or interrupted.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started|_committed|__magic|spark-staging|\w+=)")
-_NAMES_CHECKED = 50
+# What Spark, its committers and this library leave in an output folder, finished or interrupted.
+_WRITTEN_BY_A_JOB = re.compile(
+    r"\.?(part-|_SUCCESS|_temporary|_started|_committed|__magic|spark-staging|_buckets\.json|\w+=)"
+)
+_PATTERN_CHARACTER = re.compile(r"[*?\[{]")
+
+# The folders of the checkpoints that this run has made. Spark chooses them, outside the run's own folder.
+_checkpoints: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,28 +53,63 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but the partitions and the order of the rows are kept."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _checkpoints.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that `materialize` has made in this run, once nothing will read it again."""
+    spark = table.sparkSession
+    for file in table._jdf.inputFiles():
+        run, name = file.split("/")[-3:-1]
+        if run != _RUN_FOLDER:
+            raise ValueError(f"{file} is no scratch table of this run")
+        return _remove(spark, f"{_run_folder(spark)}/{name}")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write or replace a small text file, on any file system that Spark can write to."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there, on any file system that Spark can read."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of all files under a location, which may be a pattern."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     matches = file_system.globStatus(path) or []
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark understands it, spelled out with its file system and absolute path."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
+def escaped_root(spark: SparkSession, location: str) -> str:
+    """How Spark's paths begin for all files that a folder, a single file or a pattern stands for."""
+    root = qualified(spark, location)
+    file_system, path = hadoop_path(spark, root)
+    if _PATTERN_CHARACTER.search(root) or file_system.isFile(path):
+        _, path = hadoop_path(spark, _PATTERN_CHARACTER.split(root)[0].rpartition("/")[0] + "/")
+    return path.toUri().toString().rstrip("/") + "/"
+
+
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two locations are the same, or one lies inside the other."""
     outer, inner = sorted((f"{qualified(spark, location).rstrip('/')}/" for location in (one, other)), key=len)
@@ -75,22 +117,34 @@ def overlap(spark: SparkSession, one: str, other: str) -> bool:
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Fail if a location seems to hold anything but earlier output, so that a mistyped one costs no data."""
-    file_system, path = _hadoop_path(spark, folder)
+    """Fail if a location holds anything but earlier output, so that a mistyped one costs no data."""
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return
-    entries = file_system.listStatusIterator(path)
-    for _ in range(_NAMES_CHECKED):
-        if not entries.hasNext():
-            return
-        name = entries.next().getPath().getName()
-        if not _WRITTEN_BY_SPARK.match(name):
+    if file_system.isFile(path):
+        raise FileExistsError(f"{folder} is not replaced, because it is a file")
+    # The listing comes over as one text, since a call per name would take minutes for a large folder.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    for entry in filter(None, getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")):
+        if not _WRITTEN_BY_A_JOB.match(name := entry.rpartition("/")[2]):
             raise FileExistsError(f"{folder} is not replaced, because {name} in it is no output of a job")
 
 
 def remove_scratch(spark: SparkSession) -> None:
-    """Remove the scratch space that this run made. Results that still read from it become unusable."""
-    file_system, path = _hadoop_path(spark, _run_folder(spark))
+    """Remove the scratch space and the checkpoints that this run made. Results that read them become unusable."""
+    _remove(spark, _run_folder(spark))
+    while _checkpoints:
+        _remove(spark, _checkpoints.pop())
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
     file_system.delete(path, True)
 
 
@@ -102,8 +156,3 @@ def _temporary_folder() -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
