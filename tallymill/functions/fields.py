@@ -1,18 +1,26 @@
 """Cutting a line into fields by the rules of CSV."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# As in RFC 4180, a quote inside quotes is doubled and a backslash is an ordinary character.
-CSV_OPTIONS = {"escape": '"'}
+MAX_CSV_FIELDS = "spark.tallymill.maxCsvFields"
 
+_DEFAULT_MAX_CSV_FIELDS = "500000"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
+def csv_options(spark: SparkSession) -> dict[str, str]:
+    """As in RFC 4180, a quote inside quotes is doubled and a backslash is an ordinary character.
+
+    Spark's parser sets room aside for a line's fields beforehand, and fails on a line that has more.
+    """
+    return {"escape": '"', "maxColumns": spark.conf.get(MAX_CSV_FIELDS, _DEFAULT_MAX_CSV_FIELDS)}
+
+
 def csv_fields(line: Column, count: int) -> Column:
     """The first fields as Spark's CSV reader sees them, as a struct of ``_1``, ``_2`` and so on."""
     schema = ", ".join(f"_{number} string" for number in range(1, count + 1))
-    return F.from_csv(line, schema, CSV_OPTIONS)
+    return F.from_csv(line, schema, csv_options(SparkSession.active()))
 
 
 def csv_field_count(line: Column) -> Column:

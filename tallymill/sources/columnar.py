@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from tallymill.operators.layout import bucket_of, gather_buckets
 from tallymill.session import side_by_side
-from tallymill.workspace import exists, require_replaceable
+from tallymill.workspace import escaped_root, exists, require_replaceable
 
 
-def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+def store(rows: DataFrame, folder: str, file_format: str = "parquet", **options: object) -> DataFrame:
     """Replace the folder's content with the rows, and return them as read back from there."""
     require_replaceable(rows.sparkSession, folder)
-    rows.write.format(file_format).mode("overwrite").save(folder)
-    return rows.sparkSession.read.format(file_format).schema(rows.schema).load(folder)
+    rows.write.save(folder, file_format, "overwrite", **options)
+    return rows.sparkSession.read.load(folder, file_format, rows.schema, **options)
 
 
 def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -53,9 +53,18 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def holding_file() -> Column:
     """For rows read from files: the name of the file that holds the row."""
-    name = F.col("_metadata.file_name")
-    # Spark escapes the name as in a URI, where a plus sign stands for itself.
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    return unescaped(F.col("_metadata.file_name"))
+
+
+def path_within(spark: SparkSession, folder: str) -> Column:
+    """For rows read from a folder: the path from there to the file that holds the row, escaped as in a URI."""
+    return F.substr("_metadata.file_path", F.lit(len(escaped_root(spark, folder)) + 1))
+
+
+def unescaped(name: Column) -> Column:
+    """A name without its percent escapes, if it has only valid ones. A plus sign stands for itself."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)
 
 
 def written_partition() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
-from tallymill.functions.fields import CSV_OPTIONS
+from tallymill.functions.fields import csv_options
 from tallymill.functions.numbers import decimal_number, whole_number
 from tallymill.operators.schemas import as_struct, text_columns
 from tallymill.sources.text_files import load_files
@@ -19,7 +19,7 @@ def read_csv_with_header(spark: SparkSession, folder: str, infer_types: bool = F
 
     Reading fails on a file whose header differs from the others, instead of mixing up its columns.
     """
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True)
+    reader = spark.read.options(**csv_options(spark), recursiveFileLookup=True)
     return reader.csv(folder, header=True, inferSchema=infer_types, enforceSchema=False)
 
 
@@ -28,7 +28,7 @@ def read_csv_with_schema(
 ) -> DataFrame:
     """The declared columns, in one pass. A value that does not fit its type is null and harms no other."""
     declared = as_struct(schema)
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True)
+    reader = spark.read.options(**csv_options(spark), recursiveFileLookup=True)
     fields = reader.csv(folder, text_columns(declared.names), header=header)
     return fields.select(*(_converted(fields[field.name], field).alias(field.name) for field in declared))
 
@@ -36,7 +36,7 @@ def read_csv_with_schema(
 def read_csv_fields(spark: SparkSession, folder: str, count: int) -> DataFrame:
     """``file_name`` and the first ``fields`` of every line, headers included, shaped as by `csv_fields`."""
     names = [f"_{number}" for number in range(1, count + 1)]
-    reader = spark.read.format("csv").options(**CSV_OPTIONS).schema(text_columns(names))
+    reader = spark.read.format("csv").options(**csv_options(spark)).schema(text_columns(names))
     return load_files(reader, folder).select("file_name", F.struct(*names).alias("fields"))
 
 

@@ -1,7 +1,7 @@
 """Folders of UTF-8 text files, read and written as one row per line.
 
-A very large file may be delivered in parts, as a sub-folder ``file_name=<name>``. Its numbered parts
-then count as one file.
+A folder is read with all its sub-folders, and a file is named by its path from there. A very large file may
+be delivered in parts, as a sub-folder ``file_name=<name>``. Its numbered parts then count as that one file.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
 from tallymill.operators.layout import row_in_partition
-from tallymill.operators.schemas import text_columns
 from tallymill.session import settings
-from tallymill.sources.columnar import holding_file, store
+from tallymill.sources.columnar import path_within, store, unescaped
 from tallymill.workspace import materialize, require_replaceable
 
 _BYTE_ORDER_MARK = "\ufeff"
+_PARTS_OF = "file_name="
+# How Spark spells an empty value in the name of a folder.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _SPLIT_KEY = ["path", "split_start"]
 # Shorter paths come first, so that part 9 precedes part 10.
@@ -23,14 +25,10 @@ _SPLIT = ["file_name", *_SPLIT_ORDER]
 
 
 def load_files(reader: DataFrameReader, folder: str) -> DataFrame:
-    """The text columns that the reader finds in the folder, with each row's file as ``file_name``."""
-    rows = reader.load(folder)
-    if "file_name" not in rows.columns:
-        return rows.withColumn("file_name", holding_file())
-    if ("file_name", "string") in rows.dtypes:
-        return rows
-    # Spark has taken the names of the sub-folders for numbers or dates.
-    return reader.schema(text_columns(rows.columns)).load(folder)
+    """The columns that the reader finds in all files under the folder, with each row's file as ``file_name``."""
+    rows = reader.load(folder, recursiveFileLookup=True)
+    path = path_within(rows.sparkSession, folder)
+    return rows.withColumn("file_name", _logical_name(path))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +80,7 @@ def archive_lines(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     """One row per piece into which Spark cuts the files, with the read partition that takes it."""
-    pieces = spark.read.text(folder).select(
+    pieces = spark.read.text(folder, recursiveFileLookup=True).select(
         F.spark_partition_id().alias("partition_no"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -101,6 +99,19 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     lines.select(guarded.alias("value")).write.mode("overwrite").text(folder)
 
 
+def _logical_name(path: Column) -> Column:
+    """The file that an escaped path stands for. The name of a folder of parts is escaped a second time."""
+    last_two = F.substring_index(path, "/", -2)
+    above = F.left(path, F.length(path) - F.length(last_two))
+    name = F.substr(F.substring_index(last_two, "/", 1), F.lit(len(_PARTS_OF) + 1))
+    name = F.replace(name, F.lit(_EMPTY_NAME), F.lit(""))
+    return (
+        F.when(~(last_two.startswith(_PARTS_OF) & path.contains("/")), unescaped(path))
+        .when(~path.contains("%"), F.concat(above, name))
+        .otherwise(F.concat(unescaped(above), unescaped(unescaped(name))))
+    )
+
+
 def _shifts(sifted: DataFrame) -> DataFrame:
     """For each split, the ``shift`` from its rows to their line numbers.
 

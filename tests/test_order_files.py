@@ -68,6 +68,17 @@ def test_more_failed_files_than_a_filter_takes_are_all_left_out(spark, tmp_path,
         assert_rows(order_files.customer_totals_from_lines(spark, write_files(tmp_path, files)), [("8", 1.0)])
 
 
+def test_a_sound_file_does_not_fail_with_its_namesake(spark, tmp_path, output):
+    files = {
+        "day=1/orders.csv": [ORDER_HEADER, "1,7,5"],
+        "day=2/orders.csv": [ORDER_HEADER, "2,7,6", "3,7"],
+        "file_name=__HIVE_DEFAULT_PARTITION__/part-0": [ORDER_HEADER, "4,8,1"],
+    }
+    totals = order_files.customer_totals_from_lines(spark, write_files(tmp_path / "in", files), str(output))
+    assert_rows(totals, [("7", 5.0), ("8", 1.0)])
+    assert_rows(spark.read.parquet(str(output / "failed_files")), [("day=2/orders.csv", 3, "3,7", "short_line")])
+
+
 def test_each_file_has_its_own_header(spark, tmp_path):
     files = {"a": ["1,7,5", "1,7,5", "2,7,6"], "b": ["id,who,paid", "1,7,5"], "c": [ORDER_HEADER, "id,who,paid"]}
     assert_rows(order_files.customer_totals_from_lines(spark, write_files(tmp_path, files)), [("7", 11.0)])
