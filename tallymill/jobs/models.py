@@ -49,14 +49,16 @@ def fit_rating_model(training: DataFrame) -> PipelineModel:
     return classifiers.fit(preparation, LogisticRegression(regParam=0.01, standardization=False, maxIter=20), training)
 
 
-def tally_orders(orders: DataFrame) -> DataFrame:
+def tally_orders(orders: DataFrame, exact: bool = False) -> DataFrame:
     """One row per combination of return features, ``label`` and ``is_training``, with its orders as ``weight``.
 
     The features come in steps, so the tally stops growing while the orders do not. Models are fitted and
     evaluated on it, which takes every order into account at the price of a single pass over them.
+    With ``exact`` the features are not rounded, and every order stays a row of its own.
     """
-    alike = _return_features().transform(orders).groupBy(*_RETURN_FEATURES, "label", "is_training")
-    return materialize(alike.agg(F.count("*").alias("weight")), "order-tally")
+    rows = _return_features(exact).transform(orders).select(*_RETURN_FEATURES, "label", "is_training")
+    tally = rows.withColumn("count", F.lit(1)) if exact else rows.groupBy(rows.columns).count()
+    return materialize(tally.withColumnRenamed("count", "weight"), "order-tally")
 
 
 def fit_return_model(tally: DataFrame, classifier: Estimator) -> PipelineModel:
@@ -82,21 +84,30 @@ def review_rating_classifier(
 
 
 def order_return_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, cut_off: date = CUT_OFF
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cut_off: date = CUT_OFF, exact: bool = False
 ) -> DataFrame:
-    """Learn with a random forest whether an order comes back, and score every order."""
+    """Learn with a random forest whether an order comes back, and score every order.
+
+    For speed, features are rounded to steps of 2 to 5% and equal orders are tallied, which rules out bagging.
+    With ``exact`` nothing is rounded, and each tree learns from its own resample of the orders.
+    """
     orders = _labelled_orders(spark, data_dir, cut_off)
-    tally = tally_orders(orders.where("is_training"))
-    forest = fit_return_model(tally, _forest(_training_orders(tally)))
-    model = PipelineModel([_return_features(), *forest.stages])
+    tally = tally_orders(orders.where("is_training"), exact)
+    forest = fit_return_model(tally, _forest(_training_orders(tally), bagging=exact))
+    model = PipelineModel([_return_features(exact), *forest.stages])
     return _keep(model, classifiers.score(model, orders, ["order_id", "returned", "is_training"]), output)
 
 
-def return_model_comparison(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
-    """Fit a logistic regression and a random forest on the same orders and compare them on later ones."""
-    tally = tally_orders(_labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull()))
+def return_model_comparison(
+    spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF, exact: bool = False
+) -> DataFrame:
+    """Fit a logistic regression and a random forest on the same orders and compare them on later ones.
+
+    ``exact`` turns the rounding of features off and bagging on, as for `order_return_forest`.
+    """
+    tally = tally_orders(_labelled_orders(spark, data_dir, cut_off).where(F.col("label").isNotNull()), exact)
     n_train = _training_orders(tally)
-    candidates = {"logistic_regression": LogisticRegression(), "random_forest": _forest(n_train)}
+    candidates = {"logistic_regression": LogisticRegression(), "random_forest": _forest(n_train, bagging=exact)}
 
     def try_out(name: str) -> tuple:
         model = fit_return_model(tally, candidates[name])
@@ -135,10 +146,11 @@ def embedding_classifier(
     return _keep(model, scores, output)
 
 
-def _return_features() -> SQLTransformer:
-    """Puts each feature on the steps of a signed logarithmic scale, which tames bulk orders; 0 if unknown."""
+def _return_features(exact: bool) -> SQLTransformer:
+    """Puts each feature on a signed logarithmic scale, which tames bulk orders; 0 if unknown."""
+    rounded = "double" if exact else "rint"
     steps = (
-        f"if(abs({value}) < double('inf'), int(sign({value}) * rint(log1p(abs({value})) / {step})), 0) AS {name}"
+        f"if(abs({value}) < double('inf'), sign({value}) * {rounded}(log1p(abs({value})) / {step}), 0) AS {name}"
         for name, (value, step) in _RETURN_FEATURES.items()
     )
     return SQLTransformer(statement=f"SELECT *, {', '.join(steps)} FROM __THIS__")
@@ -148,11 +160,13 @@ def _training_orders(tally: DataFrame) -> int:
     return tally.where("is_training").agg(F.sum("weight")).first()[0] or 0
 
 
-def _forest(n_train: int) -> RandomForestClassifier:
-    """Resampling a tally would leave out many orders at a stroke, so the trees differ by their features only."""
+def _forest(n_train: int, bagging: bool) -> RandomForestClassifier:
+    """Resampling a tally would leave out many orders at a stroke. Without it, the trees differ by their features."""
     # Spark wants this share below a half, however few the orders are.
     leaf_share = _MIN_ORDERS_PER_LEAF / max(n_train, 2 * _MIN_ORDERS_PER_LEAF + 1)
-    return RandomForestClassifier(numTrees=16, maxDepth=6, minWeightFractionPerNode=leaf_share, bootstrap=False, seed=0)
+    return RandomForestClassifier(
+        numTrees=16, maxDepth=6, minWeightFractionPerNode=leaf_share, bootstrap=bagging, seed=0
+    )
 
 
 def _labelled_orders(spark: SparkSession, data_dir: str, cut_off: date) -> DataFrame:

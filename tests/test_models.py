@@ -78,6 +78,15 @@ def test_returns_are_predicted_for_later_orders(spark, shop_dir, tmp_path):
     assert_sound_probabilities(classifiers.score(PipelineModel.load(str(tmp_path / "model")), new_orders, []))
 
 
+def test_an_exact_forest_is_bagged_and_sees_differences_that_rounding_hides(spark, tmp_path):
+    kinds = [(1, 1, 1, 1, amount, date(2024, 1, 1), None, int(amount > 100)) for amount in (100.0, 100.001)]
+    data_dir = write_tables(tmp_path / "data", shop_orders=kinds * 50, products=[(1, 1, 90.0)])
+    scores = models.order_return_forest(spark, data_dir, str(tmp_path / "out"), exact=True)
+    assert_rows(scores.select("returned", "prediction").distinct(), [(0, 0), (1, 1)])
+    assert PipelineModel.load(str(tmp_path / "out/model")).stages[-1].getBootstrap()
+    assert_rows(models.order_return_forest(spark, data_dir).select("probability").distinct(), [(0.5,)])
+
+
 def test_odd_orders_are_all_scored(spark, awkward_dir):
     scores = models.order_return_forest(spark, awkward_dir)
     assert_matches_sql(scores.drop("probability", "prediction"), awkward_dir, ORDER_LABELS)
