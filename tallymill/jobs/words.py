@@ -1,17 +1,18 @@
 """Counting and listing the words of text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import has_content, split_at_spaces, split_normalized
-from tallymill.operators.groups import MAX_LIST_LENGTH, sorted_lists
+from tallymill.operators.groups import listed_bytes, require_lists_fit, sorted_lists, sorted_parts
 from tallymill.operators.layout import planned_partitions, use_all_cores
 from tallymill.operators.ordering import top
 from tallymill.reporting import log, show_rows
+from tallymill.session import size_in_bytes
 from tallymill.sources.columnar import store
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import archive_lines, read_lines, write_lines
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import materialize, scratch_folder
 
 
 def words_of(rows: DataFrame, text: str) -> DataFrame:
@@ -43,18 +44,21 @@ def words_by_frequency(
     *,
     spread_to: int = 4,
     reduce_to: int = 2,
-    max_words_per_row: int = MAX_LIST_LENGTH,
+    max_row_size: str = "1GB",
 ) -> DataFrame:
-    """Count the normalised words of text files and list the words that share each count.
+    """Count the normalised words of text files and list the words that share each count, in one row per count.
 
-    Writes ``counts`` and ``by_frequency``. The words seen once grow with the corpus, so a list too long
-    for one row continues in further rows with the same frequency. Also reports the partitions that the
-    words would have when spread by a shuffle and then merged without one; neither step is run.
+    Writes ``counts`` and ``by_frequency``. The words seen once grow with the corpus. If they outgrow
+    ``max_row_size`` the job fails, and `word_frequency_parts` is the one to run. Also reports the partitions that
+    the words would have when spread by a shuffle and then merged without one; neither step is run.
     """
     output = output or scratch_folder(spark, "words-by-frequency")
-    words = words_of(read_lines(spark, folder), "line")
-    counts = store(count_words(words), f"{output}/counts")
-    lists = sorted_lists(counts.withColumnRenamed("n", "frequency"), "frequency", "word", "words", max_words_per_row)
+    words, vocabulary = words_of(read_lines(spark, folder), "line"), Observation()
+    counts = store(count_words(words).observe(vocabulary, listed_bytes("word").alias("bytes")), f"{output}/counts")
+    frequencies = counts.withColumnRenamed("n", "frequency")
+    if (vocabulary.get.get("bytes") or 0) > size_in_bytes(max_row_size):
+        require_lists_fit(frequencies, "frequency", "word", size_in_bytes(max_row_size))
+    lists = sorted_lists(frequencies, ["frequency"], "word", "words")
     groups = store(lists.withColumn("n_words", F.size("words").cast("bigint")), f"{output}/by_frequency")
 
     show_rows("Some words", words, 10)
@@ -66,6 +70,12 @@ def words_by_frequency(
     return groups
 
 
+def word_frequency_parts(spark: SparkSession, folder: str, *, words_per_part: int = 1000) -> DataFrame:
+    """List the normalised words of text files by frequency, in byte order and in numbered parts of bounded length."""
+    counts = materialize(count_words(words_of(read_lines(spark, folder), "line")), "counts")
+    return sorted_parts(counts.withColumnRenamed("n", "frequency"), "frequency", "word", "words", words_per_part)
+
+
 def text_files_copy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Copy the lines of text files to another folder without loss, and return them as read back."""
     output = output or scratch_folder(spark, "text-copy")

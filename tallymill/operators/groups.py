@@ -1,31 +1,51 @@
-"""Turning rows into lists and one row into many, in pieces of bounded size."""
+"""Turning rows into lists, whole or in parts of bounded length, and one row into many."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
+from tallymill.operators.ordering import sort_with_position
 from tallymill.session import shuffle_partitions
-from tallymill.workspace import materialize
 
-MAX_LIST_LENGTH = 5_000_000
 COPIES_PER_BLOCK = 10_000
 
+# Spark keeps a text in a list behind a slot of this many bytes, and pads it to a multiple of them.
+_SLOT_BYTES = 8
 
-def sorted_lists(rows: DataFrame, key: str, value: str, name: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
-    """Each key with the ascending list of its values, which must be distinct within the key.
 
-    A row has to fit into a task. A key with more than ``max_length`` values therefore gets several
-    rows, each a sorted list of about that length at most, which together hold every value once.
-    The input is read twice.
+class ListTooLongError(ValueError):
+    """The values of a key do not fit into one row."""
+
+
+def listed_bytes(text: str) -> Column:
+    """At most how many bytes the values of a text column take up together in a list."""
+    return F.sum(F.octet_length(text) + 2 * _SLOT_BYTES)
+
+
+def require_lists_fit(rows: DataFrame, key: str, text: str, max_bytes: int) -> None:
+    """Fail, before any task runs out of memory over it, if the texts of a key are too many for one list."""
+    sizes = rows.groupBy(key).agg(listed_bytes(text).alias("_bytes"))
+    if largest := sizes.where(F.col("_bytes") > max_bytes).orderBy(F.desc("_bytes")).first():
+        raise ListTooLongError(f"the list of {key} {largest[0]} needs {largest[1]} bytes; ask for it in parts instead")
+
+
+def sorted_lists(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Each key with the ascending list of its values, which one task builds."""
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias(name))
+
+
+def sorted_parts(rows: DataFrame, key: str, value: str, name: str, length: int) -> DataFrame:
+    """The ascending values of each key, cut into lists of that length; ``part_no`` counts them from 1.
+
+    Only a key's last part may be shorter. The rows are sorted in ranges, so no task sees all values of a key,
+    however many it has. Keys must not be null.
     """
-    pieces = rows.groupBy(key).agg(F.ceil(F.count("*") / max_length).alias("_pieces"))
-    crowded = pieces.where(F.col("_pieces") > 1)
-    if crowded.isEmpty():
-        grouped = rows.groupBy(key)
-    else:
-        marked = look_up(rows, materialize(crowded, "crowded-keys"), [key], "left")
-        grouped = marked.groupBy(key, F.pmod(F.xxhash64(value), F.col("_pieces")))
-    return grouped.agg(F.sort_array(F.collect_list(value)).alias(name)).select(key, name)
+    if length < 1:
+        raise ValueError("a part must hold at least one value")
+    numbered = sort_with_position(rows.select(key, value), [key, value])
+    firsts = numbered.groupBy(key).agg(F.min("position").alias("_first"))
+    parted = look_up(numbered, firsts, [key]).withColumn("part_no", F.expr(f"(position - _first) div {length} + 1"))
+    return sorted_lists(parted, [key, "part_no"], value, name)
 
 
 def repeat_rows(rows: DataFrame, count: str, name: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
