@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.sql import answer, register_rule
-from tallymill.sources.tables import read_table
 
 CUSTOMER_TOTALS_REQUEST = "SELECT customer_id, sum(amount) AS total FROM shop_orders GROUP BY customer_id"
 
@@ -33,14 +32,14 @@ def title_key(title: str | None) -> str | None:
 
 def sql_customer_totals(spark: SparkSession, data_dir: str, *, request: str = CUSTOMER_TOTALS_REQUEST) -> DataFrame:
     """Answer a request over the view ``shop_orders``; usually the total amount per customer."""
-    return answer(spark, request, _views(spark, data_dir, "shop_orders"))
+    return answer(spark, request, data_dir, ["shop_orders"])
 
 
 def sql_category_lookup_join(
     spark: SparkSession, data_dir: str, *, request: str = CATEGORY_LOOKUP_REQUEST
 ) -> DataFrame:
     """Answer a request that joins the view ``regional_sales`` to ``categories``, which it marks as small."""
-    return answer(spark, request, _views(spark, data_dir, "regional_sales", "categories"), small=["categories"])
+    return answer(spark, request, data_dir, ["regional_sales", "categories"])
 
 
 def sql_custom_scalar(
@@ -54,7 +53,7 @@ def sql_custom_scalar(
 ) -> DataFrame:
     """Answer a request over ``product_reviews`` that calls a Python rule by name; usually for title keys."""
     register_rule(spark, name, rule, result_type)
-    return answer(spark, request, _views(spark, data_dir, "product_reviews"))
+    return answer(spark, request, data_dir, ["product_reviews"])
 
 
 def sql_output_partitions(spark: SparkSession, data_dir: str, *, request: str = DAILY_TOTALS_REQUEST) -> DataFrame:
@@ -62,14 +61,10 @@ def sql_output_partitions(spark: SparkSession, data_dir: str, *, request: str =
 
     A REPARTITION hint moves the finished rows. COALESCE spares that shuffle, but narrows the step before it.
     """
-    result = answer(spark, request, _views(spark, data_dir, "shop_orders"))
+    result = answer(spark, request, data_dir, ["shop_orders"])
     return result.withColumn("partition_no", F.spark_partition_id())
 
 
-def _views(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table, keep_nan=True) for table in tables}
-
-
 CUSTOMER_TOTALS_SQL = "SELECT customer_id, sum(amount) AS total FROM shop_orders GROUP BY ALL"
 
 SALES_WITH_DIVISION_SQL = """

@@ -1,30 +1,47 @@
 """Answering requests that are written in SQL."""
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tallymill.plans.requests import PlannedRequest
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.reporting import log
-from tallymill.session import settings
+from tallymill.sources.tables import read_table
 
+# Quoted text and comments are matched too, so that nothing in them is taken for a hint.
+_HINTS = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*(\+?).*?\*/""", re.DOTALL)
+_BROADCAST_HINT = re.compile(r"\b(?:BROADCAST|BROADCASTJOIN|MAPJOIN)\b(?:\s*\(([^)]*)\))?", re.IGNORECASE)
+# Spark passes over a hint that it does not know.
+_WITHDRAWN = "WITHDRAWN_BROADCAST"
 
-def answer(spark: SparkSession, request: str, views: Mapping[str, DataFrame], small: Iterable[str] = ()) -> DataFrame:
-    """Expose the tables under their view names, for this session only, and run the request over them.
 
-    ``small`` names the views that the request asks to broadcast. If one of them measures too large, the
-    request runs without its hints instead of exhausting the executors' memory.
+def answer(spark: SparkSession, request: str, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    """Expose tables of a data folder as views of the same names, for this session only, and run the request.
+
+    Whatever the request asks to broadcast is measured first. If it is too large, that one hint is withdrawn.
+    Files are skipped by their recorded ranges, except in a table whose floating-point column is filtered,
+    because the ranges may leave NaN out.
     """
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    too_large = [name for name in small if not fits_broadcast(views[name])]
-    if not too_large:
-        return spark.sql(request)
-    log.warning("Ignoring the hints of the request: %s is too large to broadcast", ", ".join(too_large))
-    with settings(spark, {"spark.sql.optimizer.disableHints": True}):
-        return spark.sql(request)
+    views = {table: read_table(spark, data_dir, table) for table in tables}
+    for table, rows in views.items():
+        rows.createOrReplaceTempView(table)
+    filtered = PlannedRequest(spark, request).filtered_columns()
+    for table, rows in views.items():
+        if any(name in filtered and kind in ("float", "double") for name, kind in rows.dtypes):
+            read_table(spark, data_dir, table, keep_nan=True).createOrReplaceTempView(table)
+
+    hints = " ".join(comment[0] for comment in _HINTS.finditer(request) if comment[1])
+    fitting = []
+    for name in {name for hint in _BROADCAST_HINT.finditer(hints) for name in _hinted_names(hint)}:
+        if all(map(fits_broadcast, PlannedRequest(spark, _broadcasting_only(request, [name])).broadcast_sides())):
+            fitting.append(name)
+        else:
+            log.warning("Ignoring a hint of the request: %s is too large to broadcast", name or "its subquery")
+    return spark.sql(_broadcasting_only(request, fitting))
 
 
 def register_rule(spark: SparkSession, name: str, rule: Callable, result_type: DataType | str) -> None:
@@ -33,3 +50,16 @@ def register_rule(spark: SparkSession, name: str, rule: Callable, result_type: D
     Values travel in Arrow batches, but the optimizer cannot see into the rule: prefer a built-in function.
     """
     spark.udf.register(name, F.udf(rule, result_type, useArrow=True))
+
+
+def _hinted_names(hint: re.Match) -> list[str]:
+    """The tables that a broadcast hint names; the empty name stands for the hint's own query."""
+    return [name.strip() for name in (hint[1] or "").split(",")]
+
+
+def _broadcasting_only(request: str, names: Collection[str]) -> str:
+    def narrowed(hint: re.Match) -> str:
+        kept = [name for name in _hinted_names(hint) if name in names]
+        return hint[0] if kept == _hinted_names(hint) else f"BROADCAST({', '.join(kept)})" if kept else _WITHDRAWN
+
+    return _HINTS.sub(lambda found: _BROADCAST_HINT.sub(narrowed, found[0]) if found[1] else found[0], request)

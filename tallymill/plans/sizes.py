@@ -35,7 +35,7 @@ def measured_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few enough to copy to every executor."""
     limit = _limit(rows, BROADCAST_LIMIT)
-    return _estimated_bytes(rows) <= _FAR_TOO_LARGE * limit and measured_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _FAR_TOO_LARGE * limit and measured_bytes(rows) <= limit
 
 
 def fits_hash_partitions(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -45,7 +45,8 @@ def fits_hash_partitions(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (fullest or 0) <= _limit(rows, HASH_PARTITION_LIMIT)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own guess at the size, which for a stored table is that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
