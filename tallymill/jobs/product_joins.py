@@ -1,34 +1,49 @@
 """One join, orders with their product, over three layouts: as is, co-partitioned and bucketed."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from uuid import uuid4
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.buckets import bucket_sizes, bucketed_aggregate, bucketed_join, oversized_buckets
-from tallymill.operators.joins import Strategy, copartitioned_join, join
+from tallymill.operators.buckets import (
+    adopt_bucketed_table,
+    bucket_sizes,
+    bucketed_aggregate,
+    bucketed_join,
+    oversized_buckets,
+    save_bucketed_table,
+    temporary_buckets,
+)
+from tallymill.operators.joins import Strategy, copartitioned_join, join, look_up
 from tallymill.operators.layout import bucket_of
-from tallymill.operators.skew import with_keys
+from tallymill.operators.sets import stack
+from tallymill.operators.skew import HotKeys, with_keys
 from tallymill.plans.sizes import measured_bytes
 from tallymill.plans.summary import summarize
 from tallymill.reporting import show_plan
 from tallymill.session import side_by_side
-from tallymill.sources.catalog import save_bucketed_table
+from tallymill.sources.catalog import forget_table
 from tallymill.sources.columnar import publish
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table
 from tallymill.workspace import scratch_folder
 
 BUCKETED_ORDERS = "orders_by_product"
+BUCKETED_WHOLE_ORDERS = "whole_orders_by_product"
 BUCKETED_PRODUCTS = "products_by_product"
+STORED_ORDERS = "stored_order_buckets"
+STORED_PRODUCTS = "stored_product_buckets"
+
+# Each request's name, with the SQL condition on the orders that it uses.
+REQUESTS = {"all": "true", "returned": "returned = 1"}
 
 _KEY = "product_id"
+# A product is listed once, so the products need not be searched for hot keys.
+_NONE_HOT = HotKeys([_KEY], None)
 
 
 def order_product_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, strategy: Strategy = Strategy.AUTO
+    spark: SparkSession, data_dir: str, output: str | None = None, *, strategy: Strategy = Strategy.BROADCAST
 ) -> DataFrame:
     """Attach category and price to every order of a known product, with no preparation of either table."""
     joined = join(_orders(spark, data_dir), _products(spark, data_dir), [_KEY], strategy=strategy)
@@ -48,7 +63,7 @@ def order_product_join_copartitioned(
 def order_product_join_bucketed(
     spark: SparkSession, data_dir: str, output: str | None = None, *, buckets: int = 8
 ) -> DataFrame:
-    """Store orders and products bucketed and sorted by product, then join them without a shuffle.
+    """Store orders and products bucketed and sorted by product, then join them without a shuffle or a sort.
 
     Replaces the catalog tables ``orders_by_product`` and ``products_by_product``, and writes ``joined``.
     """
@@ -64,18 +79,52 @@ def bucketed_product_totals(
 ) -> DataFrame:
     """Store the orders bucketed by product and total them per product from there, without a shuffle.
 
-    Replaces the catalog table ``orders_by_product``, and writes ``totals``.
+    Replaces the catalog table ``whole_orders_by_product``, and writes ``totals``.
     """
-    _save(spark, {BUCKETED_ORDERS: _orders(spark, data_dir)}, buckets, output)
+    _save(spark, {BUCKETED_WHOLE_ORDERS: read_table(spark, data_dir, "shop_orders")}, buckets, output)
     n_orders, units = F.count("*").alias("n_orders"), F.sum("quantity").alias("units")
-    totals = bucketed_aggregate(spark, BUCKETED_ORDERS, n_orders, units)
+    totals = bucketed_aggregate(spark, BUCKETED_WHOLE_ORDERS, n_orders, units)
     placed = totals.select(_KEY, bucket_of([_KEY], buckets).alias("bucket_no"), "n_orders", "units")
     return publish(placed, output and f"{output}/totals")
 
 
+def store_product_buckets(spark: SparkSession, data_dir: str, output: str, *, buckets: int = 8) -> None:
+    """Store whole orders and products bucketed and sorted by product, for any number of `stored_buckets_joins`."""
+    tables = {STORED_ORDERS: read_table(spark, data_dir, "shop_orders"), STORED_PRODUCTS: _products(spark, data_dir)}
+    _save(spark, tables, buckets, output)
+
+
+def stored_buckets_joins(spark: SparkSession, source: str, *, requests: Mapping[str, str] = REQUESTS) -> DataFrame:
+    """Take up the output of `store_product_buckets`, and give orders and list value per category for each request.
+
+    The catalog need not know the tables. They are neither rewritten, regrouped nor sorted again.
+    """
+    for table in (STORED_ORDERS, STORED_PRODUCTS):
+        adopt_bucketed_table(spark, table, f"{source}/{table}")
+    joined = bucketed_join(spark, STORED_ORDERS, STORED_PRODUCTS)
+
+    def answered(name: str) -> DataFrame:
+        pairs = joined.where(requests[name])
+        show_plan(f"Join for the request {name}", pairs, "formatted")
+        return pairs.groupBy(F.lit(name).alias("request"), "category_id").agg(
+            F.count("*").alias("n_orders"), F.sum(F.col("quantity") * F.col("price")).alias("list_value")
+        )
+
+    return stack(map(answered, requests))
+
+
+def stored_buckets_repeated_joins(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
+    """Run `store_product_buckets` into scratch space, then `stored_buckets_joins` on the folders alone."""
+    folder = scratch_folder(spark, "stored-buckets")
+    store_product_buckets(spark, data_dir, folder, buckets=buckets)
+    for table in (STORED_ORDERS, STORED_PRODUCTS):
+        forget_table(spark, table)
+    return stored_buckets_joins(spark, folder)
+
+
 def bucket_size_report(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
     """Try a bucket count on the orders: files, bytes and rows per bucket, and which are too large for a task."""
-    with _trial_tables(spark, buckets, _orders(spark, data_dir)) as [table]:
+    with temporary_buckets(read_table(spark, data_dir, "shop_orders"), _KEY, buckets) as table:
         oversized = F.col("bucket_no").isin(oversized_buckets(spark, table))
         return bucket_sizes(spark, table).withColumn("oversized", oversized)
 
@@ -83,37 +132,38 @@ def bucket_size_report(spark: SparkSession, data_dir: str, *, buckets: int = 8)
 def join_execution_report(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
     """Compare the shuffles, broadcasts and sorts that the join needs under each layout, without running it.
 
-    "as_is" is Spark's choice for today's sizes, and "as_is_large" the plan once the products have outgrown
-    a broadcast. "bucketed" is planned on empty tables, so it assumes that no bucket is oversized; see
-    `bucket_size_report`. The bytes that each kind of step would handle are measured, uncompressed.
+    "as_is" is the plan for today's sizes, and "as_is_large" the plan once the products have outgrown a broadcast.
+    "bucketed" is planned on tables with all orders of hot products, which alone can move there, and one order of
+    every other. The bytes that each kind of step would handle are measured, uncompressed.
     """
     sides = orders, products = _orders(spark, data_dir), _products(spark, data_dir)
-    with _trial_tables(spark, partitions, orders.limit(0), products.limit(0)) as tables:
-        plans = {
-            "as_is": summarize(join(*sides, [_KEY])),
-            "as_is_large": summarize(orders.join(products.hint("merge"), _KEY)),
-            "copartitioned": summarize(copartitioned_join(*sides, [_KEY], partitions)),
-            "bucketed": summarize(bucketed_join(spark, *tables)),
-        }
-    steps = table_from_list(
-        spark,
-        [
-            (layout, ", ".join(plan.joins), plan.shuffles, plan.broadcasts, plan.sorts, plan.bucketed_scans)
-            for layout, plan in plans.items()
-        ],
-        "layout string, joins string, n_shuffles int, n_broadcasts int, n_sorts int, n_bucketed_scans int",
-    )
-    sizes = side_by_side(spark, lambda side: measured_bytes(with_keys(side, [_KEY])), sides)
-
-    def if_any(count: str, n_bytes: int) -> Column:
-        return F.when(F.col(count) > 0, n_bytes).otherwise(0).cast("bigint")
-
-    return steps.select(
-        "*",
-        if_any("n_shuffles", sum(sizes)).alias("shuffled_bytes"),
-        if_any("n_broadcasts", min(sizes)).alias("broadcast_bytes"),
-        if_any("n_sorts", sum(sizes)).alias("sorted_bytes"),
-    )
+    hot = HotKeys.of(orders, [_KEY], partitions)
+    movable = [with_keys(rows, [_KEY]) for rows in (*sides, *map(hot.rows_of, sides))]
+    sizes = side_by_side(spark, measured_bytes, movable)
+    with (
+        temporary_buckets(hot.rows_of(orders).union(orders.dropDuplicates([_KEY])), _KEY, partitions, hot) as left,
+        temporary_buckets(products, _KEY, partitions, _NONE_HOT) as right,
+    ):
+        costs = [
+            ("as_is", *_costs(look_up(*sides, [_KEY]), sizes[:2])),
+            ("as_is_large", *_costs(join(*sides, [_KEY], strategy=Strategy.MERGE), sizes[:2])),
+            ("copartitioned", *_costs(copartitioned_join(*sides, [_KEY], partitions), sizes[:2])),
+            ("bucketed", *_costs(bucketed_join(spark, left, right), sizes[2:])),
+        ]
+    schema = """
+        layout string, joins string, n_shuffles int, n_broadcasts int, n_sorts int, n_bucketed_scans int,
+        shuffled_bytes bigint, broadcast_bytes bigint, sorted_bytes bigint
+    """
+    return table_from_list(spark, costs, schema)
+
+
+def _costs(joined: DataFrame, movable: Sequence[int]) -> tuple:
+    """A join's steps, and how many of the movable bytes of orders and products each kind handles."""
+    plan = summarize(joined)
+    # Where rows are shuffled, all that is broadcast is the short list of hot keys.
+    broadcast = movable[1] if plan.broadcasts and not plan.shuffles else 0
+    steps = ", ".join(plan.joins), plan.shuffles, plan.broadcasts, plan.sorts, plan.bucketed_scans
+    return *steps, sum(movable) if plan.shuffles else 0, broadcast, sum(movable) if plan.sorts else 0
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +176,12 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save(spark: SparkSession, tables: Mapping[str, DataFrame], buckets: int, output: str | None = None) -> None:
     output = output or scratch_folder(spark, "bucketed")
-    side_by_side(spark, lambda name: save_bucketed_table(tables[name], name, f"{output}/{name}", _KEY, buckets), tables)
 
+    def save(name: str) -> None:
+        hot = _NONE_HOT if name in (BUCKETED_PRODUCTS, STORED_PRODUCTS) else None
+        save_bucketed_table(tables[name], name, f"{output}/{name}", _KEY, buckets, hot)
 
-@contextmanager
-def _trial_tables(spark: SparkSession, buckets: int, *contents: DataFrame) -> Iterator[list[str]]:
-    """Bucketed copies under names of their own, so that a report leaves the long-lived tables alone."""
-    tables = {f"trial_{uuid4().hex}": rows for rows in contents}
-    try:
-        _save(spark, tables, buckets)
-        yield list(tables)
-    finally:
-        for name in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    side_by_side(spark, save, tables)
 
 
 ORDERS_WITH_PRODUCT_SQL = """
@@ -148,3 +191,9 @@ SELECT product_id, order_id, quantity, category_id, price FROM shop_orders JOIN
 PRODUCT_TOTALS_SQL = """
 SELECT product_id, count(*) AS n_orders, sum(quantity)::BIGINT AS units FROM shop_orders GROUP BY product_id
 """
+
+LIST_VALUE_PER_REQUEST_SQL = """
+SELECT request, category_id, count(*) AS n_orders, sum(quantity * price) AS list_value
+FROM (SELECT 'all' AS request, * FROM shop_orders UNION ALL SELECT 'returned', * FROM shop_orders WHERE returned = 1)
+JOIN products USING (product_id) GROUP BY ALL
+"""

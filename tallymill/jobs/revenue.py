@@ -4,8 +4,6 @@ Nothing is deduplicated here. A repeated order counts each time, and a customer
 their orders twice; `key_profiles.join_loss_audit` shows how often that happens.
 """
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ from tallymill.workspace import checkpoint, scratch_folder
 
 def revenue_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the orders that count as revenue."""
-    orders = read_table(spark, data_dir, "shop_orders", keep_nan=True)
+    orders = read_table(spark, data_dir, "shop_orders", *dict.fromkeys([*columns, "amount"]), keep_nan=True)
     return orders.where(counts_as_revenue(F.col("amount"))).select(*columns)
 
 
@@ -38,15 +36,15 @@ def customer_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.groupBy("customer_id", "country").agg(F.count("*").alias("listings"))
 
 
-def revenue_by_country(orders: DataFrame, listings: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """``n_orders`` and taxed ``total_amount`` per country, and per any further columns of the orders.
+def revenue_by_country(orders: DataFrame, listings: DataFrame) -> DataFrame:
+    """``n_orders`` and taxed ``total_amount`` per country.
 
     Orders are totalled per customer before the join, so the busiest customer joins as a single row.
     """
-    subtotals = apply_tax(orders).groupBy("customer_id", *also_by).agg(
+    subtotals = apply_tax(orders).groupBy("customer_id").agg(
         F.count("*").alias("n_orders"), F.sum("amount_with_tax").alias("subtotal")
     )
-    return subtotals.join(listings, "customer_id").groupBy("country", *also_by).agg(
+    return subtotals.join(listings, "customer_id").groupBy("country").agg(
         F.sum(F.col("n_orders") * F.col("listings")).alias("n_orders"),
         F.sum(F.col("subtotal") * F.col("listings")).alias("total_amount"),
     )
@@ -81,14 +79,19 @@ def taxed_revenue_by_country(
 def revenue_by_country_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break taxed revenue down by customer country and product category.
 
-    Category names are attached last, when only the totals are left.
+    Single orders meet only their customers. Products and category names are attached to totals.
     """
     orders = revenue_orders(spark, data_dir, "customer_id", "product_id", "amount")
     products = read_table(spark, data_dir, "products", "product_id", "category_id")
     names = read_table(spark, data_dir, "categories", "category_id", "category_name")
 
-    categorized = look_up(orders, products, ["product_id"])
-    totals = revenue_by_country(categorized, customer_listings(spark, data_dir), also_by=["category_id"])
+    placed = look_up(orders, read_table(spark, data_dir, "shop_customers"), ["customer_id"])
+    subtotals = placed.groupBy("product_id", "country").agg(
+        F.count("*").alias("n_orders"), F.sum(with_tax(F.col("amount"))).alias("subtotal")
+    )
+    totals = subtotals.join(products, "product_id").groupBy("country", "category_id").agg(
+        F.sum("n_orders").alias("n_orders"), F.sum("subtotal").alias("total_amount")
+    )
     named = totals.join(names, "category_id", "left")
     return named.select("country", "category_id", "category_name", "n_orders", "total_amount")
 

@@ -1,12 +1,15 @@
-"""Checking the shop tables against their declared schemas, and recording statistics for the planner."""
+"""Checking the shop tables against their declared schemas, and statistics for the planner: recorded and put to use."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.schemas import as_struct, null_counts, require_types
 from tallymill.operators.sets import stack
-from tallymill.session import side_by_side
+from tallymill.plans.requests import PlannedRequest
+from tallymill.reporting import show_plan
+from tallymill.session import settings, side_by_side
 from tallymill.sources.catalog import analyze_columns, analyze_table, save_table
+from tallymill.sources.columnar import store
 from tallymill.sources.records import table_from_list
 from tallymill.sources.tables import read_table, read_table_as_stored
 from tallymill.workspace import scratch_folder
@@ -18,6 +21,24 @@ REQUIRED_FIELDS = {
     "products": "product_id bigint, category_id bigint, price double",
 }
 
+# The columns by which the tables are joined and filtered.
+PLANNING_COLUMNS = {
+    "shop_orders": ["customer_id", "product_id", "dt"],
+    "shop_customers": ["customer_id", "country"],
+    "products": ["product_id", "category_id"],
+}
+
+LATE_US_ORDERS_REQUEST = """
+SELECT p.category_id, count(*) AS n_orders, count(DISTINCT c.customer_id) AS n_customers, sum(o.amount) AS total_amount
+FROM stored_shop_orders o
+JOIN stored_products p ON p.product_id = o.product_id
+JOIN stored_shop_customers c ON c.customer_id = o.customer_id
+WHERE o.dt >= DATE '2024-10-01' AND c.country = 'US'
+GROUP BY p.category_id
+"""
+
+_PLAN_BY_COST = {"spark.sql.cbo.enabled": True, "spark.sql.cbo.joinReorder.enabled": True}
+
 
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each required field. A field that is absent or of another type fails the job."""
@@ -49,6 +70,26 @@ def catalog_column_statistics(spark: SparkSession, data_dir: str, output: str |
     return analyze_columns(spark, stored, ["customer_id", "product_id", "dt"])
 
 
+def statistics_planned_join(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, request: str = LATE_US_ORDERS_REQUEST
+) -> DataFrame:
+    """Store orders, customers and products with statistics, and let these decide how a SQL join of them runs.
+
+    The request names the tables ``stored_<name>``; usually it totals the last quarter's US orders per category.
+    Its plan is reported without and with the statistics. Writes ``answer``, in which ``estimated_rows`` is
+    the size that they predicted for the whole join, or 0 if they allow no prediction.
+    """
+    output = output or scratch_folder(spark, "warehouse")
+    names = side_by_side(spark, lambda table: _store(spark, data_dir, table, output), PLANNING_COLUMNS)
+    show_plan("Without statistics", spark.sql(request), "simple")
+    side_by_side(spark, lambda table: analyze_columns(spark, *table), zip(names, PLANNING_COLUMNS.values()))
+    with settings(spark, _PLAN_BY_COST):
+        estimate = min(PlannedRequest(spark, request).estimated_join_rows() or 0, 2**63 - 1)
+        answer = spark.sql(request).withColumn("estimated_rows", F.lit(estimate).cast("bigint"))
+        show_plan("With statistics", answer, "simple")
+        return store(answer, f"{output}/answer")
+
+
 def _store(spark: SparkSession, data_dir: str, table: str, warehouse: str) -> str:
     name = f"stored_{table}"
     save_table(read_table(spark, data_dir, table), name, f"{warehouse}/{name}")
@@ -83,3 +124,9 @@ COLUMN_RANGES_SQL = " UNION ALL ".join(
     """
     for column in ["customer_id", "product_id", "dt"]
 )
+
+LATE_US_ORDERS_SQL = """
+SELECT category_id, count(*) AS n_orders, count(DISTINCT customer_id) AS n_customers, sum(amount) AS total_amount
+FROM shop_orders JOIN shop_customers USING (customer_id) JOIN products USING (product_id)
+WHERE dt >= DATE '2024-10-01' AND country = 'US' GROUP BY ALL
+"""

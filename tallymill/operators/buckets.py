@@ -1,16 +1,33 @@
-"""Joins and groupings over bucketed tables, which need no shuffle.
+"""Bucketed tables, and the joins and groupings over them that need neither a shuffle nor a sort.
 
-Spark reads each bucket in a single task. A bucket that is too large for that, such as the one with a hot
-key, is read in ordinary splits and treated like any unbucketed table; the others stay where they are.
+Spark reads each bucket in a single task, and trusts its order only if it is a single file. So a bucket is
+written as one file, except that the rows of hot keys are set apart in files of their own, which many tasks
+write and read. Spark names a file after its task and its bucket, so the names tell which files those are.
 """
 
+import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
-from tallymill.operators.skew import min_slice_rows
-from tallymill.session import SPLIT_SIZE, side_by_side, size_in_bytes
-from tallymill.sources.catalog import describe_table
+from tallymill.operators.layout import bucket_of
+from tallymill.operators.skew import HotKeys, min_slice_rows
+from tallymill.plans.sizes import estimated_bytes
+from tallymill.reporting import log
+from tallymill.session import SPLIT_SIZE, shuffle_partitions, size_in_bytes
+from tallymill.sources.catalog import describe_table, forget_table
+from tallymill.sources.columnar import written_partition
+from tallymill.workspace import materialize, qualified, read_note, require_replaceable, scratch_folder, write_note
+
+TRUST_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+_LAYOUT_NOTE = "_buckets.json"
+_TASK_AND_BUCKET = re.compile(r"/part-(\d+)-[^/]*_(\d+)\.[^/]*$")
 
 # A bucket is too large above 8 input splits (1 GB by default). So is one with twice the average number of
 # rows, unless they are too few to matter (half a million by default).
@@ -19,32 +36,90 @@ _TIMES_AVERAGE = 2
 _HARMLESS_SLICES = 50
 
 
+def save_bucketed_table(
+    rows: DataFrame, name: str, folder: str, key: str, buckets: int, hot: HotKeys | None = None
+) -> None:
+    """Create or replace a Parquet table with the rows in hash buckets of the key, sorted by it within each file.
+
+    The ``hot`` keys are looked for unless they are given. Too few buckets are used all the same, with a warning.
+    """
+    spark = rows.sparkSession
+    require_replaceable(spark, folder)
+    hot = hot or HotKeys.of(rows, [key], buckets)
+    sliced, task, tasks = hot.scatter(rows, "_slice", others=None), bucket_of([key], buckets), buckets
+    if hot.slices is not None:
+        tasks += shuffle_partitions(spark)
+        task = F.when(F.col("_slice").isNull(), task).otherwise(buckets + bucket_of([key, "_slice"], tasks - buckets))
+    writer = sliced.repartitionById(tasks, task).drop("_slice").write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", mode="overwrite", path=qualified(spark, folder), maxRecordsPerFile=0)
+    write_note(spark, f"{folder}/{_LAYOUT_NOTE}", json.dumps({"key": key, "buckets": buckets}))
+
+    if (fitting := -(-estimated_bytes(spark.table(name)) // _max_bucket_bytes(spark))) > buckets:
+        log.warning("%d buckets are too few for %s, as one task reads each; %d would fit", buckets, name, fitting)
+
+
+def adopt_bucketed_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Make a folder that `save_bucketed_table` has finished known to this catalog. No file is changed."""
+    layout = json.loads(read_note(spark, f"{folder}/{_LAYOUT_NOTE}"))
+    key = "`" + layout["key"].replace("`", "``") + "`"
+    forget_table(spark, name)
+    spark.sql(
+        f"""
+        CREATE TABLE IDENTIFIER(:name) ({spark.read.parquet(folder).schema.toDDL()}) USING parquet
+        CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(layout["buckets"])} BUCKETS LOCATION :folder
+        """,
+        {"name": name, "folder": qualified(spark, folder)},
+    )
+
+
+@contextmanager
+def temporary_buckets(rows: DataFrame, key: str, buckets: int, hot: HotKeys | None = None) -> Iterator[str]:
+    """The name of a bucketed copy in scratch space, which the catalog knows while the block lasts."""
+    name = f"buckets_{uuid4().hex}"
+    try:
+        save_bucketed_table(rows, name, scratch_folder(rows.sparkSession, "bucketed"), key, buckets, hot)
+        yield name
+    finally:
+        forget_table(rows.sparkSession, name)
+
+
 def bucketed_join(spark: SparkSession, left: str, right: str) -> DataFrame:
-    """Inner join of two tables on the column by which both are bucketed."""
+    """Inner join of two tables on the column by which both are bucketed, at any size bucket by bucket.
+
+    Rows that were set apart are joined where they lie, to a copy of just their partners. Unless the session
+    has a setting for it, it is told to rely on the order within buckets from now on.
+    """
     keys, buckets = _bucket_layout(spark, left)
     if (keys, buckets) != _bucket_layout(spark, right):
         raise ValueError(f"{left} and {right} are not bucketed alike")
-    large = set().union(*side_by_side(spark, lambda table: oversized_buckets(spark, table), [left, right]))
-    joined = _in_buckets(spark, left, large).join(_in_buckets(spark, right, large).hint("merge"), keys)
-    if not large:
-        return joined
-    return joined.union(look_up(_in_splits(spark, left, large), _in_splits(spark, right, large), keys))
+    spark.conf.set(TRUST_BUCKET_ORDER, spark.conf.get(TRUST_BUCKET_ORDER, "true"))
+
+    def with_partners(apart: DataFrame, others: DataFrame) -> DataFrame:
+        hot_keys = materialize(apart.select(keys).distinct(), "hot-keys")
+        return look_up(apart, materialize(look_up(others, hot_keys, keys, "semi"), "partners"), keys)
+
+    (left_rest, left_apart), (right_rest, right_apart) = (_divided(spark, table, buckets) for table in (left, right))
+    joined = left_rest.join(right_rest.hint("merge"), keys)
+    if left_apart is not None:
+        joined = joined.union(with_partners(left_apart, spark.table(right)))
+    if right_apart is not None:
+        joined = joined.unionByName(with_partners(right_apart, left_rest))
+    return joined
 
 
 def bucketed_aggregate(spark: SparkSession, table: str, *aggregates: Column) -> DataFrame:
-    """The aggregates per value of the column by which the table is bucketed."""
-    keys, _ = _bucket_layout(spark, table)
-    large = oversized_buckets(spark, table)
-    result = _in_buckets(spark, table, large).groupBy(*keys).agg(*aggregates)
-    if not large:
-        return result
-    return result.union(_in_splits(spark, table, large).groupBy(*keys).agg(*aggregates))
+    """The aggregates per value of the column by which the table is bucketed. Only hot keys' subtotals move."""
+    keys, buckets = _bucket_layout(spark, table)
+    rest, apart = _divided(spark, table, buckets)
+    result = rest.groupBy(*keys).agg(*aggregates)
+    return result if apart is None else result.union(apart.groupBy(*keys).agg(*aggregates))
 
 
 def bucket_sizes(spark: SparkSession, table: str) -> DataFrame:
     """``bucket_no``, ``n_files``, ``n_bytes`` and ``n_rows`` of each bucket that has rows. No column is read."""
     files = _as_plain_files(spark, table).groupBy("_metadata.file_name", "_metadata.file_size").count()
-    return files.groupBy(_stored_bucket("file_name").alias("bucket_no")).agg(
+    bucket_no = F.regexp_extract("file_name", r"_([0-9]+)\.", 1).cast("int")
+    return files.groupBy(bucket_no.alias("bucket_no")).agg(
         F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"), F.sum("count").alias("n_rows")
     )
 
@@ -58,10 +133,14 @@ def oversized_buckets(spark: SparkSession, table: str) -> set[int]:
     sizes = bucket_sizes(spark, table).collect()
     average_rows = sum(size.n_rows for size in sizes) / buckets
     max_rows = max(_TIMES_AVERAGE * average_rows, _HARMLESS_SLICES * min_slice_rows(spark))
-    max_bytes = _MAX_SPLITS * size_in_bytes(spark.conf.get(SPLIT_SIZE))
+    max_bytes = _max_bucket_bytes(spark)
     return {size.bucket_no for size in sizes if size.n_rows > max_rows or size.n_bytes > max_bytes}
 
 
+def _max_bucket_bytes(spark: SparkSession) -> int:
+    return _MAX_SPLITS * size_in_bytes(spark.conf.get(SPLIT_SIZE))
+
+
 def _bucket_layout(spark: SparkSession, table: str) -> tuple[list[str], int]:
     described = describe_table(spark, table)
     if "num_buckets" not in described:
@@ -69,18 +148,17 @@ def _bucket_layout(spark: SparkSession, table: str) -> tuple[list[str], int]:
     return described["bucket_columns"], described["num_buckets"]
 
 
-def _stored_bucket(file_name: str = "_metadata.file_name") -> Column:
-    """Spark puts the bucket into the file name; a filter on this skips whole files."""
-    return F.regexp_extract(file_name, r"_([0-9]+)\.", 1).try_cast("int")
-
+def _divided(spark: SparkSession, table: str, buckets: int) -> tuple[DataFrame, DataFrame | None]:
+    """The table without the rows that were set apart, and these rows in ordinary splits, if there are any.
 
-def _in_buckets(spark: SparkSession, table: str, without: set[int]) -> DataFrame:
+    In a table that another program has written, tasks and buckets are unrelated, and nothing is apart.
+    """
     rows = spark.table(table)
-    return rows.where(~_stored_bucket().isin(without)) if without else rows
-
-
-def _in_splits(spark: SparkSession, table: str, only: set[int]) -> DataFrame:
-    return _as_plain_files(spark, table).where(_stored_bucket().isin(only))
+    files = [tuple(map(int, named.groups())) for file in rows.inputFiles() if (named := _TASK_AND_BUCKET.search(file))]
+    if all(task < buckets for task, _ in files) or any(bucket != task < buckets for task, bucket in files):
+        return rows, None
+    is_apart = written_partition() >= buckets
+    return rows.where(~is_apart), _as_plain_files(spark, table).where(is_apart)
 
 
 def _as_plain_files(spark: SparkSession, table: str) -> DataFrame:

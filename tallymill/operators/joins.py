@@ -1,15 +1,18 @@
 """Equi-joins with a choice of how they are executed. The choice never changes the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.schemas import require_columns
 from tallymill.operators.skew import salted_join, with_keys
 from tallymill.plans.sizes import fits_broadcast, fits_hash_partitions
 from tallymill.reporting import log
 
+Keys = Sequence[str] | Mapping[str, str]
+
 
 class Strategy(StrEnum):
     """How a join is executed.
@@ -17,7 +20,7 @@ class Strategy(StrEnum):
     - AUTO: Spark chooses by size.
     - BROADCAST: the right side is copied to every executor. If it measures too large, SALTED is used.
     - MERGE: salted, and both sides are shuffled and sorted, which works at any size.
-    - SHUFFLE_HASH: both sides are shuffled and the right one is hashed, which spares the sorts.
+    - SHUFFLE_HASH: salted, and both sides are shuffled and the right one is hashed, which spares the sorts.
       If any of its partitions measures too large, MERGE is used.
     - SALTED: hot keys are found first and cut into slices; then Spark chooses by size.
 
@@ -35,14 +38,22 @@ class Strategy(StrEnum):
 def join(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
+    keys: Keys,
     how: str = "inner",
     strategy: Strategy | str = Strategy.AUTO,
 ) -> DataFrame:
     """Join on equally named keys, which come once and first in the result. A null key matches nothing.
 
+    ``keys`` may also map left columns to right ones of other names. Then all columns stay, in their order.
     ``how`` is "inner", "left", "semi" or "anti".
     """
+    if isinstance(keys, Mapping):
+        require_columns(left, keys.keys(), "the left side")
+        require_columns(right, keys.values(), "the right side")
+        shared = [f"_key_{number}" for number in range(len(keys))]
+        left = left.withColumns({name: left[key] for name, key in zip(shared, keys.keys())})
+        right = right.withColumns({name: right[key] for name, key in zip(shared, keys.values())})
+        return join(left, right, shared, how, strategy).drop(*shared)
     keys = list(keys)
     match Strategy(strategy):
         case Strategy.BROADCAST if fits_broadcast(right):
@@ -53,14 +64,14 @@ def join(
         case Strategy.SALTED:
             return salted_join(left, right, keys, how)
         case Strategy.SHUFFLE_HASH if fits_hash_partitions(right, keys):
-            return left.join(right.hint("shuffle_hash"), keys, how)
+            return salted_join(left, right, keys, how, hint="shuffle_hash")
         case Strategy.SHUFFLE_HASH | Strategy.MERGE:
             return salted_join(left, right, keys, how, hint="merge")
         case _:
             return left.join(right, keys, how)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join many rows to a table that is usually small, but is not known to be.
 
     The lookup is read once more to measure it, so it should be a stored table rather than a costly query.

@@ -34,12 +34,14 @@ class HotKeys:
     slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys of one table."""
-        return cls.of_join(rows, rows.limit(0), keys)[0]
+    def of(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "HotKeys":
+        """Find the hot keys of one table, if it is divided into that many partitions, or the session's number."""
+        return cls.of_join(rows, rows.limit(0), keys, partitions)[0]
 
     @classmethod
-    def of_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list["HotKeys"]:
+    def of_join(
+        cls, left: DataFrame, right: DataFrame, keys: Sequence[str], partitions: int | None = None
+    ) -> list["HotKeys"]:
         """Find the hot keys of both sides of a join, in one pass over the key columns.
 
         A key's load is its rows on both sides and those that they join into. It is hot above an eighth of
@@ -51,27 +53,34 @@ class HotKeys:
         spark = left.sparkSession
         min_rows = min_slice_rows(spark)
         loads = _estimated_loads(left, right, keys, min(1.0, _PROBED_ROWS_PER_SLICE / min_rows))
-        fair_share = loads.agg(F.sum("_load")).scalar() / (shuffle_partitions(spark) * _SLICES_PER_PARTITION)
+        all_slices = (partitions or shuffle_partitions(spark)) * _SLICES_PER_PARTITION
+        fair_share = loads.agg(F.sum("_load")).scalar() / all_slices
         slices = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(min_rows))).cast("int")
         hot = loads.withColumn("_slices", slices).where(F.col("_slices") > 1).drop("_load")
         found, schema = hot.toArrow(), hot.drop("_cut_left").schema
         sides = (found.filter(pc.field("_cut_left") == is_left).select(schema.names) for is_left in (True, False))
         return [cls(keys, spark.createDataFrame(side, schema) if side.num_rows else None) for side in sides]
 
-    def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Add a salt column that puts each row into one of the slices of its key."""
+    def scatter(self, rows: DataFrame, salt: str, others: int | None = 0) -> DataFrame:
+        """Add a salt column that puts each row of a hot key into one of its slices, and is ``others`` for the rest."""
         hashable = [
             field.name
             for field in rows.schema
             if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
         ]
         chosen = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_slices")).cast("int")
-        return self._salted(rows, salt, F.coalesce(chosen, F.lit(0)))
+        return self._salted(rows, salt, F.coalesce(chosen, F.lit(others)))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row for every slice of its key, so that it meets all scattered rows of that key."""
         return self._salted(rows, salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices") - 1, F.lit(0)))))
 
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of the hot keys."""
+        if self.slices is None:
+            return rows.limit(0)
+        return self._salted(rows, "_is_hot", F.col("_slices").isNotNull()).where("_is_hot").drop("_is_hot")
+
     def _salted(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
         if self.slices is None:
             return rows

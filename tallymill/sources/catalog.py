@@ -1,4 +1,4 @@
-"""Named tables in the session's catalog, with their bucket layout and their statistics.
+"""Named tables in the session's catalog, with their statistics.
 
 Spark's built-in catalog is enough within a session; a metastore makes the tables last beyond it.
 """
@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.layout import gather_buckets
 from tallymill.sources.records import table_from_list
-from tallymill.workspace import require_replaceable
+from tallymill.workspace import qualified, require_replaceable
 
 COLUMN_STATISTICS = (
     "column_name string, min_value string, max_value string, n_nulls bigint, distinct_estimate bigint"
@@ -24,14 +23,15 @@ def save_table(rows: DataFrame, name: str, folder: str) -> None:
     the catalog has never heard of them.
     """
     require_replaceable(rows.sparkSession, folder)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=qualified(rows.sparkSession, folder))
 
 
-def save_bucketed_table(rows: DataFrame, name: str, folder: str, key: str, buckets: int) -> None:
-    """Like `save_table`, with the rows in hash buckets of the key and sorted by it within each file."""
-    require_replaceable(rows.sparkSession, folder)
-    writer = gather_buckets(rows, key, buckets).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there. One whose files would go with it is refused."""
+    if spark.catalog.tableExists(name):
+        if describe_table(spark, name)["type"] != "EXTERNAL":
+            raise ValueError(f"the name {name} is taken by a view, or by a table that the catalog manages")
+        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
 
 
 def describe_table(spark: SparkSession, name: str) -> dict:

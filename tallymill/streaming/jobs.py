@@ -15,11 +15,14 @@ from tallymill.functions.orders import is_order_line, order_fields, order_record
 from tallymill.jobs.order_files import ORDER_FIELDS_SQL
 from tallymill.jobs.revenue import apply_tax, customer_listings, revenue_by_country
 from tallymill.jobs.words import count_words, words_of
+from tallymill.operators.buckets import temporary_buckets
+from tallymill.operators.skew import HotKeys
+from tallymill.session import shuffle_partitions
 from tallymill.sources.columnar import read_or_empty
 from tallymill.streaming.running import run
 from tallymill.streaming.sinks import KeyedTable, RunningTotals, append_to_console, append_to_folder
 from tallymill.streaming.sources import table_stream, text_stream, topic_stream
-from tallymill.workspace import materialize, scratch_folder
+from tallymill.workspace import scratch_folder
 
 _MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 
@@ -71,8 +74,7 @@ def stream_taxed_orders(
 ) -> DataFrame:
     """Append arriving orders above 50 to ``orders``, taxed by the same rule as in the batch jobs."""
     output = output or scratch_folder(spark, "taxed-stream")
-    orders = table_stream(spark, data_dir, "shop_orders", batch_limit)
-    taxed = apply_tax(orders.select("order_id", "customer_id", "amount"))
+    taxed = apply_tax(table_stream(spark, data_dir, "shop_orders", batch_limit, ["order_id", "customer_id", "amount"]))
     run(spark, {"orders": append_to_folder(taxed, f"{output}/orders")}, output, follow)
     return read_or_empty(spark, f"{output}/orders", taxed.schema)
 
@@ -83,7 +85,6 @@ def stream_word_counts(
     output: str | None = None,
     *,
     text_files: bool = False,
-    buckets: int = 16,
     batch_limit: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
@@ -95,8 +96,8 @@ def stream_word_counts(
     if text_files:
         lines = text_stream(spark, source, batch_limit)
     else:
-        lines = table_stream(spark, source, "text_lines", batch_limit)
-    counts = KeyedTable(f"{output}/counts", "word string, n bigint", "word", buckets)
+        lines = table_stream(spark, source, "text_lines", batch_limit, ["line"])
+    counts = word_counts_table(output)
     run(spark, {"counts": counts.writer(count_words(words_of(lines, "line")))}, output, follow)
     return counts.read(spark)
 
@@ -106,16 +107,14 @@ def stream_customer_totals(
     data_dir: str,
     output: str | None = None,
     *,
-    buckets: int = 16,
     batch_limit: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep the table ``totals`` of orders and amount per customer current while orders keep arriving."""
     output = output or scratch_folder(spark, "customer-stream")
-    orders = table_stream(spark, data_dir, "shop_orders", batch_limit)
+    orders = table_stream(spark, data_dir, "shop_orders", batch_limit, ["customer_id", "amount"])
     totals = orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"), F.sum("amount").alias("total_amount"))
-    schema = "customer_id bigint, n_orders bigint, total_amount double"
-    table = KeyedTable(f"{output}/totals", schema, "customer_id", buckets)
+    table = customer_totals_table(output)
     run(spark, {"totals": table.writer(totals)}, output, follow)
     return table.read(spark)
 
@@ -130,15 +129,31 @@ def stream_revenue_by_country(
 ) -> DataFrame:
     """Keep the report ``revenue`` per country current, highest first, while orders keep arriving.
 
-    The customers are read once, when the run starts.
+    The customers are stored in buckets once, when the run starts, so that no batch shuffles them.
     """
     output = output or scratch_folder(spark, "revenue-stream")
-    revenue = partial(revenue_by_country, listings=materialize(customer_listings(spark, data_dir), "listings"))
-    report = RunningTotals(f"{output}/revenue", "country", "total_amount", revenue)
-    orders = table_stream(spark, data_dir, "shop_orders", batch_limit).select("customer_id", "amount")
-    run(spark, {"revenue": report.writer(orders)}, output, follow)
-    totals = read_or_empty(spark, report.folder, "country string, total_amount double")
-    return totals.orderBy(F.desc("total_amount"))
+    orders = table_stream(spark, data_dir, "shop_orders", batch_limit, ["customer_id", "amount"])
+    report = revenue_table(output)
+    listings, none_hot = customer_listings(spark, data_dir), HotKeys(["customer_id"], None)
+    with temporary_buckets(listings, "customer_id", shuffle_partitions(spark), none_hot) as bucketed:
+        revenue = partial(revenue_by_country, listings=spark.table(bucketed))
+        run(spark, {"revenue": report.writer(orders, revenue)}, output, follow)
+    return report.read(spark)
+
+
+def word_counts_table(output: str) -> KeyedTable:
+    """What `stream_word_counts` keeps under an output; it can be read while the job runs."""
+    return KeyedTable(f"{output}/counts", "word string, n bigint", "word")
+
+
+def customer_totals_table(output: str) -> KeyedTable:
+    """What `stream_customer_totals` keeps under an output; it can be read while the job runs."""
+    return KeyedTable(f"{output}/totals", "customer_id bigint, n_orders bigint, total_amount double", "customer_id")
+
+
+def revenue_table(output: str) -> RunningTotals:
+    """What `stream_revenue_by_country` keeps under an output; it can be read while the job runs."""
+    return RunningTotals(f"{output}/revenue", "country string, total_amount double")
 
 
 ALL_MESSAGES_SQL = "SELECT topic, msg_partition, msg_offset, msg_time, msg_key, msg_value FROM order_topic"

@@ -1,18 +1,17 @@
-"""Streaming outputs. After a stop Spark replays the unfinished batch; none of these applies it twice."""
+"""Streaming outputs. After a stop Spark replays the unfinished batch; none of the stored ones applies it twice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.operators.layout import bucket_of
 from tallymill.session import ADAPTIVE, settings
-from tallymill.sources.columnar import read_or_empty, store
-from tallymill.workspace import exists
+from tallymill.streaming.versions import Versions
+from tallymill.workspace import stored_bytes
 
-_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MAX_PARTS = 8
 
 
 def append_to_folder(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -21,28 +20,31 @@ def append_to_folder(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def append_to_console(rows: DataFrame) -> DataStreamWriter:
-    """Print the leading rows of each batch, untruncated."""
-    return rows.writeStream.outputMode("append").format("console").option("truncate", False)
+    """Print every row as a line of JSON, bytes in base 64. A batch is fetched one partition at a time."""
+
+    def print_all(batch: DataFrame, batch_id: int) -> None:
+        for (line,) in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+
+    return rows.writeStream.outputMode("append").foreachBatch(print_all)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain Parquet table with one row per key, which a streaming aggregate keeps up to date.
+    """A table with one row per key, which a streaming aggregate keeps up to date; null is a key like any other.
 
-    The table is partitioned by a hash ``bucket`` of the key, and a batch rewrites only the buckets that
-    it changes. The number of buckets must stay the same for the table's life.
+    A batch writes only the rows that it changes, as one more part, and `read` takes each key from its newest
+    part. Above ``max_parts`` the newest parts are merged. An older part joins in only once it is no larger than
+    they are, so the whole table is rewritten only after about as many rows have changed as it holds.
     """
 
     folder: str
     schema: str
     key: str
-    buckets: int
+    max_parts: int = MAX_PARTS
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """Apply the aggregate's new and changed rows after each batch."""
-        stored = self._read(aggregate.sparkSession, self.folder)
-        if not stored.where(F.col("bucket") != bucket_of([self.key], self.buckets)).isEmpty():
-            raise ValueError(f"{self.folder} was not written with {self.buckets} buckets")
 
         def apply(changes: DataFrame, batch_id: int) -> None:
             # A stateful query turns adaptive execution off, and Spark then ignores a request to rebalance.
@@ -52,66 +54,61 @@ class KeyedTable:
         return aggregate.writeStream.outputMode("update").foreachBatch(apply)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._read(spark, self.folder).drop("bucket")
+        """The rows after the last finished batch. They stay the same while the next few batches run."""
+        versions = Versions.of(spark, self.folder)
+        return self._newest_rows(versions, versions.latest).drop("_batch")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the rows with new keys and replace those with known ones; null is a key like any other."""
-        changes = changes.withColumn("bucket", bucket_of([self.key], self.buckets)).persist()
-        try:
-            touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-            rows = changes
-            if touched and exists(changes.sparkSession, self.folder):
-                rows = changes.unionByName(self._unchanged_rows(changes, touched, batch_id))
-            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
-        finally:
-            changes.unpersist()
-
-    def _unchanged_rows(self, changes: DataFrame, touched: Sequence[int], batch_id: int) -> DataFrame:
-        """The other rows of the touched buckets, from a copy that is made before the table is changed.
-
-        Spark swaps buckets by removing the old one first. Should the run stop just then, the replayed
-        batch finds its finished copy and restores the bucket from there.
-        """
-        spark, backup = changes.sparkSession, f"{self.folder}-backup"
-        own_backup = f"{backup}/batch={batch_id}"
-        if not (exists(spark, f"{backup}/_SUCCESS") and exists(spark, own_backup)):
-            stored = self._read(spark, self.folder).where(F.col("bucket").isin(touched))
-            others = stored.join(changes, stored[self.key].eqNullSafe(changes[self.key]), "anti")
-            writer = others.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-            writer.options(**_WHOLE_AND_MARKED).parquet(backup, mode="overwrite")
-        return self._read(spark, own_backup)
-
-    def _read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_or_empty(spark, folder, f"{self.schema}, bucket int")
+        """Add the rows with new keys and replace those with known ones."""
+        versions = Versions.of(changes.sparkSession, self.folder)
+        if versions.holds(batch_id):
+            # The aggregate's state only moves on if its rows are computed.
+            changes.write.format("noop").mode("append").save()
+            return
+        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint")).hint("rebalance")
+        parts = [*versions.latest, versions.add_part(stamped, [])]
+        if len(parts) > self.max_parts:
+            sizes = [stored_bytes(versions.spark, versions.path(part)) for part in parts]
+            first = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+            parts[first:] = [versions.add_part(self._newest_rows(versions, parts[first:]), parts)]
+        versions.publish(batch_id, parts)
+
+    def _newest_rows(self, versions: Versions, parts: list[int]) -> DataFrame:
+        rows = versions.read(parts, f"{self.schema}, _batch bigint")
+        if len(parts) < 2:
+            return rows
+        newest = [F.max_by(name, "_batch").alias(name) for name in rows.columns if name != self.key]
+        return rows.groupBy(self.key).agg(*newest).select(rows.columns)
 
 
 @dataclass(frozen=True)
 class RunningTotals:
     """Totals over few keys, to which each batch adds its own, published whole and highest first.
 
-    ``of_batch`` is any batch computation, so it may group before it joins, which a streaming plan may
-    not. Totals alternate between two folders: a batch reads those of the batch before and replaces the
-    older ones, so a replay starts from the same figures.
+    The ``schema`` has two columns, the key and the total.
     """
 
     folder: str
-    key: str
-    total: str
-    of_batch: Callable[[DataFrame], DataFrame]
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """Add up and publish after each batch of the rows."""
-        return rows.writeStream.foreachBatch(self.add)
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch to the totals of the batch before."""
-        totals = self.of_batch(batch).select(self.key, self.total)
-        if batch_id > 0:
-            earlier = batch.sparkSession.read.schema(totals.schema).parquet(self._state(batch_id - 1))
-            totals = totals.union(earlier).groupBy(self.key).agg(F.sum(self.total).alias(self.total))
-        store(store(totals, self._state(batch_id)).orderBy(F.desc(self.total)), self.folder)
-
-    def _state(self, batch_id: int) -> str:
-        return f"{self.folder}-state/{batch_id % 2}"
+    schema: str
+
+    def writer(self, rows: DataFrame, totals_of: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        """Add up and publish after each batch of the rows.
+
+        ``totals_of`` is any batch computation, so it may group before it joins, which a streaming plan may not.
+        """
+        return rows.writeStream.foreachBatch(lambda batch, batch_id: self.add(totals_of(batch), batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The totals after the last finished batch. They stay the same while the next few batches run."""
+        versions = Versions.of(spark, self.folder)
+        totals = versions.read(versions.latest, self.schema)
+        return totals.orderBy(totals[1].desc())
+
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Add one batch's totals to those of the batch before."""
+        versions = Versions.of(totals.sparkSession, self.folder)
+        if not versions.holds(batch_id):
+            earlier = versions.read(versions.latest, self.schema)
+            key, total = earlier.columns
+            summed = totals.select(key, total).union(earlier).groupBy(key).agg(F.sum(total).alias(total))
+            versions.publish(batch_id, [versions.add_part(summed.orderBy(F.desc(total)), [])])

@@ -4,13 +4,18 @@
 Without it, a backlog of files is worked off a terabyte at a time, so that a stop never undoes more.
 """
 
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.operators.schemas import conform
-from tallymill.sources.tables import KEEP_NAN, SCHEMAS
+from tallymill.sources.tables import KEEP_NAN, SCHEMAS, read_table, table_path
+from tallymill.workspace import exists
+
+# A busy shard of a topic is read by several tasks, none of which takes more messages than this.
+_MESSAGES_PER_TASK = 1_000_000
 
 _BROKER_COLUMNS = {
     "partition": "msg_partition",
@@ -21,16 +26,20 @@ _BROKER_COLUMNS = {
 }
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, batch_limit: int | None = None) -> DataFrame:
-    """The rows of a table, and those of every file that is added to it later."""
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, batch_limit: int | None = None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a table and of every file that is added to it later. A column that it lacks now fails by name."""
+    if exists(spark, table_path(data_dir, name)):
+        read_table(spark, data_dir, name, *columns)
     reader = _file_reader(spark, batch_limit).options(**KEEP_NAN).schema(SCHEMAS[name])
     # Streams refuse a path that is a single file, unless it is written as a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").select(*columns or "*")
 
 
 def text_stream(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
-    """Each ``line`` of the text files that are in a folder or appear there later."""
-    return _file_reader(spark, batch_limit).text(folder).withColumnRenamed("value", "line")
+    """Each ``line`` of the text files that are under a folder or appear there later."""
+    return _file_reader(spark, batch_limit).text(folder, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
 def topic_stream(spark: SparkSession, source: str, batch_limit: int | None = None) -> DataFrame:
@@ -40,7 +49,8 @@ def topic_stream(spark: SparkSession, source: str, batch_limit: int | None = Non
     """
     if not is_broker(source):
         return table_stream(spark, source, "order_topic", batch_limit)
-    return as_messages(spark.readStream.format("kafka").options(**broker_options(source, batch_limit)).load())
+    reader = spark.readStream.format("kafka").option("maxRecordsPerPartition", _MESSAGES_PER_TASK)
+    return as_messages(reader.options(**broker_options(source, batch_limit)).load())
 
 
 def is_broker(source: str) -> bool:

@@ -1,18 +1,31 @@
 """Catalog tables: buckets, the joins and groupings over them, and statistics."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import product_joins, table_checks
-from tallymill.operators.buckets import bucket_sizes, bucketed_aggregate, bucketed_join, oversized_buckets
+from tallymill.operators.buckets import (
+    adopt_bucketed_table,
+    bucket_sizes,
+    bucketed_aggregate,
+    bucketed_join,
+    oversized_buckets,
+    save_bucketed_table,
+)
+from tallymill.operators.skew import MIN_SLICE_ROWS
 from tallymill.plans.summary import summarize
 from tallymill.session import settings, tuned
-from tallymill.sources.catalog import describe_table, save_bucketed_table, save_table
+from tallymill.sources.catalog import describe_table, forget_table, save_table
 from tests.support import AS_IF_HUGE, ask, assert_matches_sql, assert_rows, largest_share, rows_of
 
 
-def test_bucketed_tables_are_recorded_and_join_without_a_shuffle(spark, shop_dir, report):
-    plan = summarize(product_joins.order_product_join_bucketed(spark, shop_dir))
+@pytest.mark.parametrize("split_size", ["128MB", "1kb"])
+def test_bucketed_tables_are_recorded_and_join_without_a_shuffle_or_sort(spark, shop_dir, report, split_size):
+    with tuned(spark, split_size=split_size):
+        plan = summarize(product_joins.order_product_join_bucketed(spark, shop_dir))
+    assert plan.sorts == 0 and ("8 buckets are too few" in report.text) == (split_size == "1kb")
     assert (plan.joins, plan.shuffles, plan.broadcasts, plan.bucketed_scans) == (["SortMergeJoin"], 0, 0, 2)
     assert "== Physical Plan ==" in report.text
     for table in (product_joins.BUCKETED_ORDERS, product_joins.BUCKETED_PRODUCTS):
@@ -34,26 +47,59 @@ def test_product_totals_need_no_shuffle_and_name_the_stored_bucket(spark, shop_d
     totals = product_joins.bucketed_product_totals(spark, shop_dir)
     assert summarize(totals).shuffles == 0
     in_file_name = F.regexp_extract(F.input_file_name(), r"_(\d{5})\.c000", 1).cast("int")
-    stored = spark.table(product_joins.BUCKETED_ORDERS).select("product_id", in_file_name).distinct()
-    assert_rows(totals.select("product_id", "bucket_no"), rows_of(stored))
+    stored = spark.table(product_joins.BUCKETED_WHOLE_ORDERS)
+    assert_matches_sql(stored, shop_dir, "SELECT * FROM shop_orders")
+    assert_rows(totals.select("product_id", "bucket_no"), rows_of(stored.select("product_id", in_file_name).distinct()))
 
 
-def test_a_hot_bucket_is_split_while_the_others_stay_in_place(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{MIN_SLICE_ROWS: 20}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_a_hot_key_is_split_while_all_others_stay_in_place(spark, tmp_path, limits):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 1, id % 500) AS key", "xxhash64(id) AS v")
-    lookup = spark.range(500).selectExpr("id AS key", "-id AS name")
-    save_bucketed_table(facts, "hot_facts", str(tmp_path / "facts"), "key", 8)
-    save_bucketed_table(lookup, "hot_lookup", str(tmp_path / "lookup"), "key", 8)
-    assert oversized_buckets(spark, "hot_facts") == set()
-
-    with settings(spark, AS_IF_HUGE), tuned(spark, split_size="64kb"):
-        assert len(oversized_buckets(spark, "hot_facts")) == 1
+    lookup = spark.range(600).selectExpr("if(id < 500, id, 2) AS key", "-id AS name")
+    with settings(spark, limits), tuned(spark, split_size="64kb"):
+        save_bucketed_table(facts, "hot_facts", str(tmp_path / "facts"), "key", 8)
+        save_bucketed_table(lookup, "hot_lookup", str(tmp_path / "lookup"), "key", 8)
         joined = bucketed_join(spark, "hot_facts", "hot_lookup")
-        assert summarize(joined).bucketed_scans == 2
+        plan = summarize(joined)
+        assert plan.bucketed_scans == 2 and (limits is AS_IF_HUGE or plan.shuffles == plan.sorts == 0)
         assert largest_share(joined) < 0.2
         assert_rows(joined, rows_of(facts.join(lookup, "key")))
         assert_rows(bucketed_aggregate(spark, "hot_facts", F.max("v")), rows_of(facts.groupBy("key").max("v")))
 
 
+def test_buckets_that_another_program_wrote_are_joined_too(spark, tmp_path):
+    spark.range(100, numPartitions=5).write.bucketBy(2, "id").saveAsTable("foreign_buckets", path=str(tmp_path / "a"))
+    save_bucketed_table(spark.range(50, 150), "own_buckets", str(tmp_path / "b"), "id", 2)
+    joined = bucketed_join(spark, "foreign_buckets", "own_buckets")
+    assert summarize(joined).shuffles == 0
+    assert_rows(joined, [(number,) for number in range(50, 100)])
+
+
+def test_a_later_session_joins_stored_buckets_as_they_are(spark, shop_dir, tmp_path, report):
+    def files():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*")}
+
+    product_joins.store_product_buckets(spark, shop_dir, str(tmp_path), buckets=5)
+    forget_table(spark, product_joins.STORED_ORDERS)
+    stored = files()
+    for _ in range(2):
+        answers = product_joins.stored_buckets_joins(spark.newSession(), str(tmp_path))
+        assert_matches_sql(answers, shop_dir, product_joins.LIST_VALUE_PER_REQUEST_SQL)
+    plan = summarize(answers)
+    # Each request shuffles nothing but its totals per category.
+    assert (plan.joins, plan.bucketed_scans, plan.sorts, plan.shuffles) == (["SortMergeJoin"] * 2, 4, 0, 2)
+    assert files() == stored and describe_table(spark, product_joins.STORED_ORDERS)["num_buckets"] == 5
+    assert "Join for the request returned" in report.text
+
+
+def test_a_managed_table_is_not_given_up_for_an_adopted_one(spark, tmp_path):
+    spark.range(3).write.saveAsTable("managed")
+    save_bucketed_table(spark.range(5), "adopted", str(tmp_path), "id", 2)
+    with pytest.raises(ValueError, match="name managed is taken"):
+        adopt_bucketed_table(spark, "managed", str(tmp_path))
+    assert spark.table("managed").count() == 3
+
+
 def test_a_bucket_of_copies_is_oversized_although_its_files_are_not(spark, tmp_path):
     rows = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 1, xxhash64(id)) AS key")
     save_bucketed_table(rows, "copies", str(tmp_path), "key", 8)
@@ -86,12 +132,34 @@ def test_execution_report_compares_the_layouts_and_leaves_no_table(spark, shop_d
         ("as_is", "BroadcastHashJoin", 0, 1, 0, 0, 0, products, 0),
         ("as_is_large", "SortMergeJoin", 2, 0, 2, 0, both, 0, both),
         ("copartitioned", "SortMergeJoin", 2, 0, 2, 0, both, 0, both),
-        ("bucketed", "SortMergeJoin", 0, 0, 2, 2, 0, 0, both),
+        ("bucketed", "SortMergeJoin", 0, 0, 0, 2, 0, 0, 0),
     ]
     assert_rows(product_joins.join_execution_report(spark, shop_dir), expected)
     assert_rows(spark.sql("SHOW TABLES"), tables)
 
 
+@pytest.mark.parametrize("limits", [{MIN_SLICE_ROWS: 20}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_with_hot_keys_the_execution_report_is_that_of_the_real_jobs(spark, shop_dir, limits):
+    jobs = {"as_is": product_joins.order_product_join, "bucketed": product_joins.order_product_join_bucketed}
+    with settings(spark, limits):
+        report = product_joins.join_execution_report(spark, shop_dir)
+        reported = {layout: figures for layout, *figures in rows_of(report)}
+        for layout, job in jobs.items():
+            plan = summarize(job(spark, shop_dir))
+            assert reported[layout][:4] == [", ".join(plan.joins), plan.shuffles, plan.broadcasts, plan.sorts]
+    assert len(plan.joins) > 1 and 0 < max(reported["bucketed"][5:]) < reported["copartitioned"][5] / 4
+
+
+def test_recorded_statistics_change_the_plan_and_predict_the_join(spark, shop_dir, report):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5kb"}):
+        answer = table_checks.statistics_planned_join(spark, shop_dir).collect()
+    # The plans name the last join first. Only the statistics tell that the customers cut the orders down.
+    joins = [re.findall(r"Join \[(\w+)#", plan) for plan in report.text.split("With statistics")]
+    assert joins == [["customer_id", "product_id"], ["product_id", "customer_id"]]
+    [estimate] = {row.estimated_rows for row in answer}
+    assert 0 < estimate < 20_000
+
+
 def test_bucket_size_report(spark, shop_dir):
     sizes = product_joins.bucket_size_report(spark, shop_dir, buckets=4).collect()
     assert_rows([(size.bucket_no, size.n_files, size.oversized) for size in sizes], [(no, 1, False) for no in range(4)])

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.jobs.product_joins import order_product_join
+from tallymill.jobs.reviews import review_customer_join
 from tallymill.operators.joins import Strategy, copartitioned_join, join
-from tallymill.operators.skew import HotKeys, salted_join, salted_sums
+from tallymill.operators.schemas import SchemaError
+from tallymill.operators.skew import MIN_SLICE_ROWS, HotKeys, salted_join, salted_sums
 from tallymill.plans.sizes import BROADCAST_LIMIT, HASH_PARTITION_LIMIT, fits_broadcast, measured_bytes
 from tallymill.plans.summary import summarize
 from tallymill.session import settings, tuned
@@ -77,6 +80,31 @@ def test_a_side_that_measures_too_large_is_not_held_in_memory(spark, sides, stra
         assert summarize(join(*sides, ["key"], strategy=strategy)).joins == ["SortMergeJoin"]
 
 
+@pytest.mark.parametrize("strategy", ["auto", "salted"])
+def test_differently_named_keys_both_stay(sides, huge, strategy):
+    left, right = sides[0], sides[1].withColumnRenamed("key", "code")
+    joined = join(left, right, {"key": "code"}, "left", strategy)
+    assert joined.dtypes == left.dtypes + right.dtypes
+    assert_rows(joined, [(key, a, None if b is None else key, b) for key, a, b in nested_loop_join("left")])
+    with pytest.raises(SchemaError, match="right side has no column key"):
+        join(left, right, {"key": "key"})
+
+
+@pytest.mark.parametrize("broadcast_limit", ["32MB", 0])
+def test_the_usual_joins_spread_a_third_of_the_rows_that_are_copies_of_one(spark, tmp_path, broadcast_limit):
+    keys = spark.range(36_000, numPartitions=24).selectExpr("if(id % 3 = 0, 1, id) AS id")
+    ids = [f"id AS {name}" for name in ("order_id", "review_id", "product_id", "customer_id", "category_id")]
+    others = ["1 AS quantity", "1D AS price", "1D AS star_rating", "'' AS product_title", "'US' AS country"]
+    once = keys.distinct()
+    tables = {"shop_orders": keys, "product_reviews": keys, "products": once, "shop_customers": once}
+    for name, rows in tables.items():
+        rows.selectExpr(*ids, *others).write.parquet(str(tmp_path / f"{name}.parquet"))
+    limits = AS_IF_HUGE | {BROADCAST_LIMIT: broadcast_limit, HASH_PARTITION_LIMIT: "128MB", MIN_SLICE_ROWS: 100}
+    with settings(spark, limits), tuned(spark, partitions=16, split_size="1MB"):
+        for job in (order_product_join, review_customer_join):
+            assert largest_share(job(spark, str(tmp_path))) < 0.15
+
+
 def test_a_side_with_one_overfull_partition_is_not_hashed(spark):
     even, uneven = skewed(spark, "'key', id, 'value', id"), skewed(spark, "'key', 1L, 'value', id")
     with settings(spark, {HASH_PARTITION_LIMIT: measured_bytes(even) // 4}):

@@ -1,7 +1,7 @@
 """Streams give the batch result, wherever batches end and however a run is stopped."""
 
+import json
 import os
-import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.jobs import revenue, words
+from tallymill.plans.summary import summarize
+from tallymill.session import settings
 from tallymill.sources.records import table_from_list
 from tallymill.streaming import jobs
 from tallymill.streaming.running import run
 from tallymill.streaming.sinks import KeyedTable, RunningTotals, append_to_folder
 from tallymill.streaming.sources import as_messages, broker_options, table_stream
 from tests.awkward import TABLES, write_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, write_files
+from tests.support import ask, assert_matches_sql, assert_rows, rows_of, write_files
 
 STREAMS = {
     jobs.stream_topic_append: ("order_topic", jobs.ALL_MESSAGES_SQL),
@@ -96,9 +98,12 @@ def test_appending_never_rewrites_earlier_output(spark, inbox, output):
     assert set() < earlier < files()
 
 
-def test_console_output_writes_no_messages(spark, awkward_dir, output):
-    assert jobs.stream_topic_append(spark, awkward_dir, str(output), sink="console").isEmpty()
-    assert (output / "checkpoints/console/commits/0").exists()
+def test_console_output_prints_every_message_once_and_stores_none(spark, shop_dir, output, capsys):
+    for _ in range(2):
+        assert jobs.stream_topic_append(spark, shop_dir, str(output), sink="console").isEmpty()
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    expected = rows_of(ask(shop_dir, "SELECT msg_partition, msg_offset, to_base64(msg_value) FROM order_topic"))
+    assert_rows([(each["msg_partition"], each["msg_offset"], each["msg_value"]) for each in printed], expected)
 
 
 def test_bad_messages_are_kept_for_repair(spark, awkward_dir, output):
@@ -110,7 +115,7 @@ def test_bad_messages_are_kept_for_repair(spark, awkward_dir, output):
 
 def test_a_followed_folder_is_counted_as_files_appear(spark, tmp_path, output):
     folder = write_files(tmp_path / "text", {"first.txt": ["To be, or"]})
-    counts = KeyedTable(str(output / "counts"), "word string, n bigint", "word", 16)
+    counts = jobs.word_counts_table(str(output))
     with ThreadPoolExecutor() as background:
         running = background.submit(jobs.stream_word_counts, spark, folder, str(output), text_files=True, follow=True)
         try:
@@ -134,40 +139,59 @@ def test_a_failing_query_stops_the_others(spark, awkward_dir, output):
     assert spark.streams.active == []
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_restores_one_lost_in_the_swap(spark, output):
-    table = KeyedTable(str(output), "key int, n int", "key", buckets=4)
-    everyone = [(key, 0) for key in [None, *range(20)]]
-    table.upsert(table_from_list(spark, everyone, table.schema), 0)
-    before = set(output.glob("*/part-*"))
-
-    change = table_from_list(spark, [(None, 1)], table.schema)
-    table.upsert(change, 1)
-    [replaced] = before - set(output.glob("*/part-*"))
-    assert_rows(table.read(spark), [(None, 1), *everyone[1:]])
-
-    shutil.rmtree(replaced.parent)
-    assert len(rows_of(table.read(spark))) < 20
-    table.upsert(change, 1)
-    assert_rows(table.read(spark), [(None, 1), *everyone[1:]])
-
-
-def test_a_batch_writes_one_file_per_bucket_not_one_per_task_and_bucket(spark, shop_dir, output):
-    assert len(jobs.stream_customer_totals(spark, shop_dir, str(output), buckets=5).inputFiles()) == 5
-
-
-def test_a_table_is_not_resumed_with_another_number_of_buckets(spark, awkward_dir, output):
-    jobs.stream_customer_totals(spark, awkward_dir, str(output), buckets=2)
-    with pytest.raises(ValueError, match="not written with 7 buckets"):
-        jobs.stream_customer_totals(spark, awkward_dir, str(output), buckets=7)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, output):
+    table = KeyedTable(str(output), "key bigint, n int", "key")
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "0 AS n"), 0)
+    before = {(file, file.stat().st_mtime_ns) for file in output.rglob("*.parquet")}
+    table.upsert(spark.range(199_950, 200_050).selectExpr("id AS key", "1 AS n"), 1)
+    [(written, _)] = {(file, file.stat().st_mtime_ns) for file in output.rglob("*.parquet")} ^ before
+    assert spark.read.parquet(str(written)).count() == 100
+    assert_rows(table.read(spark).groupBy("n").count(), [(0, 199_950), (1, 100)])
+
+
+def test_a_reader_keeps_its_version_while_later_batches_merge_parts_and_reuse_folders(spark, output):
+    table, state, readers = KeyedTable(str(output), "key int, n int", "key", max_parts=2), {}, []
+    for batch_id in range(9):
+        changes = {None: batch_id, batch_id % 4: None if batch_id % 3 else batch_id}
+        table.upsert(table_from_list(spark, list(changes.items()), table.schema), batch_id)
+        state = state | changes
+        readers.append((table.read(spark), state))
+        reader, expected = readers[max(batch_id - 3, 0)]
+        assert_rows(reader, expected.items())
+    assert_rows(table.read(spark), state.items())
+    assert len(list(output.glob("part-*"))) < 9
+
+
+def test_a_stop_before_a_version_is_complete_leaves_the_one_before(spark, output):
+    table = KeyedTable(str(output), "key int, n int", "key")
+    for batch_id in (0, 1):
+        table.upsert(table_from_list(spark, [(7, batch_id)], table.schema), batch_id)
+    (output / "_version-1.json").write_text('{"batch": 1, "par')
+    assert_rows(table.read(spark), [(7, 0)])
+    with pytest.raises(ValueError, match="batch 2 does not follow batch 0"):
+        table.upsert(table_from_list(spark, [], table.schema), 2)
+    table.upsert(table_from_list(spark, [(7, 1)], table.schema), 1)
+    assert_rows(table.read(spark), [(7, 1)])
 
 
 def test_running_totals_are_published_highest_first_after_each_batch(spark, output):
-    totals = RunningTotals(str(output), "key", "total", lambda batch: batch)
+    totals, readers = RunningTotals(str(output), "key string, total bigint"), []
     batches = [[("a", 1), ("b", 2)], [("a", 5)], [], [(None, 3)]]
     published = [[("b", 2), ("a", 1)], [("a", 6), ("b", 2)], [("a", 6), ("b", 2)], [("a", 6), (None, 3), ("b", 2)]]
-    for batch_id, (batch, expected) in enumerate(zip(batches, published)):
-        totals.add(table_from_list(spark, batch, "key string, total bigint"), batch_id)
-        assert_rows(spark.read.parquet(str(output)), expected, ordered=True)
+    for batch_id, batch in enumerate(batches):
+        totals.add(table_from_list(spark, batch, totals.schema), batch_id)
+        readers.append(totals.read(spark))
+    for reader, expected in zip(readers, published):
+        assert_rows(reader, expected, ordered=True)
+
+
+def test_no_batch_shuffles_the_customers(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(RunningTotals, "add", lambda _, totals, batch_id: plans.append(summarize(totals)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        jobs.stream_revenue_by_country(spark, awkward_dir)
+    # The batch's subtotals move by customer, and then by country.
+    assert [(plan.bucketed_scans, plan.shuffles) for plan in plans] == [(1, 2)]
 
 
 def test_a_broker_address_becomes_connector_options():
