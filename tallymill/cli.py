@@ -19,6 +19,7 @@ from tallymill.jobs import (
     csv_exports,
     custom_rules,
     customers,
+    deliveries,
     key_profiles,
     models,
     order_files,
@@ -29,8 +30,10 @@ from tallymill.jobs import (
     purchase_graph,
     revenue,
     reviews,
+    run_reports,
     sql_requests,
     store_sales,
+    suppliers,
     table_checks,
     words,
 )
@@ -41,7 +44,7 @@ from tallymill.streaming import jobs as streams
 from tallymill.streaming.sources import is_broker
 from tallymill.workspace import overlap, remove_scratch, stored_bytes
 
-Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame | None]
 
 JOBS: tuple[Job, ...] = (
     revenue.taxed_revenue_by_country,
@@ -52,6 +55,7 @@ JOBS: tuple[Job, ...] = (
     revenue.order_amount_bands,
     words.word_count,
     words.words_by_frequency,
+    words.word_frequency_parts,
     words.text_files_copy,
     words.text_files_archive,
     words.non_blank_lines,
@@ -70,6 +74,7 @@ JOBS: tuple[Job, ...] = (
     csv_exports.csv_declared_schema_load,
     csv_exports.dept_salary_summary,
     csv_exports.csv_schema_inference,
+    deliveries.drifted_deliveries_load,
     orders.typed_order_records,
     orders.distinct_orders,
     orders.payment_due_dates,
@@ -86,10 +91,14 @@ JOBS: tuple[Job, ...] = (
     product_joins.order_product_join_copartitioned,
     product_joins.order_product_join_bucketed,
     product_joins.bucketed_product_totals,
+    product_joins.store_product_buckets,
+    product_joins.stored_buckets_joins,
+    product_joins.stored_buckets_repeated_joins,
     product_joins.bucket_size_report,
     product_joins.join_execution_report,
     products.product_category_left_join,
     products.product_scorecard,
+    suppliers.differently_named_key_join,
     reviews.well_rated_reviews_with_category,
     reviews.review_order_join,
     reviews.review_customer_join,
@@ -123,6 +132,9 @@ JOBS: tuple[Job, ...] = (
     table_checks.required_fields_check,
     table_checks.catalog_table_statistics,
     table_checks.catalog_column_statistics,
+    table_checks.statistics_planned_join,
+    run_reports.scan_pruning_report,
+    run_reports.stage_task_metrics_report,
     models.review_rating_classifier,
     models.order_return_forest,
     models.return_model_comparison,
@@ -202,6 +214,8 @@ def _option(parameter: inspect.Parameter) -> dict | None:
         option = {"help": f"default: {parameter.default}"}
     if get_origin(kind) is Literal:
         return option | {"choices": get_args(kind)}
+    if kind == Sequence[str]:
+        return option | {"nargs": "+"}
     if inspect.isclass(kind) and issubclass(kind, Enum):
         return option | {"choices": [member.value for member in kind]}
     if get_origin(kind) is UnionType and get_args(kind)[0] in _PARSERS:

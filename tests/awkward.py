@@ -160,6 +160,9 @@ TABLES = {
     "order_csv_lines": _lines(ORDER_FILES),
     "payment_csv_lines": _lines(PAYMENT_FILES),
     "employee_csv_lines": _lines(STAFF_FILES),
+    "lineitem": [(1, 1, 9.5, 7), (1, 1, 9.5, 7), (1, 2, nan, 8), (2, None, None, 9), (3, 1, 1.0, 404), (4, 1, 2.0)],
+    "supplier": [(7, "Seven", 1), (8, None, 404), (9, "Nine", None), (10, "Unused", 2)],
+    "nation": [(1, "One"), (2, "Two")],
     "documents": [(1, "Café,\r\ncaf\rCAF\n\nx　y"), (2, None), (3, " \n "), (4, "x y"), (5, "x y")],
     "embeddings": [
         (1, [1.0] + [0.0] * 63, -5),

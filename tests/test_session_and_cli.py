@@ -114,6 +114,7 @@ def test_every_job_is_a_command():
         (["top_words", "--count", "3"], {"count": 3}),
         (["partition_by_customer", "--partitions", "none"], {"partitions": None}),
         (["customer_totals_from_lines", "--strict"], {"strict": True}),
+        (["drifted_deliveries_load", "--needed", "dt", "amount"], {"needed": ["dt", "amount"]}),
         (["review_order_join", "--strategy", "salted"], {"strategy": "salted"}),
         (["order_return_forest", "--cut-off", "2024-06-01"], {"cut_off": date(2024, 6, 1)}),
         (["stream_topic_append", "--sink", "console", "--batch-limit", "2"], {"sink": "console", "batch_limit": 2}),
@@ -147,15 +148,34 @@ def test_output_never_replaces_files_of_another_kind(spark, awkward_dir, tmp_pat
     assert notes.read_text() == "keep me"
 
 
+def test_one_foreign_file_among_hundreds_of_parts_is_noticed(spark, tmp_path):
+    parts = {f"part-{number:05d}": [] for number in range(300)}
+    for name in ("a, part-1", "notes.txt", "zebra"):
+        folder = write_files(tmp_path / name[0], parts)
+        workspace.require_replaceable(spark, folder)
+        with pytest.raises(FileExistsError, match=name):
+            workspace.require_replaceable(spark, write_files(Path(folder), {name: []}))
+
+
+def test_only_a_scratch_table_of_this_run_can_be_discarded(spark, awkward_dir):
+    table = workspace.materialize(spark.range(3), "numbers")
+    workspace.discard(table)
+    assert not any(workspace.exists(spark, file) for file in table.inputFiles())
+    with pytest.raises(ValueError, match="no scratch table"):
+        workspace.discard(spark.read.parquet(f"{awkward_dir}/products.parquet"))
+
+
 def test_a_whole_run_writes_its_output_and_removes_only_its_own_scratch_space(spark, awkward_dir, tmp_path):
     shared = tmp_path / "shared"
     (shared / "tallymill-of-another-run").mkdir(parents=True)
-    command = ["-m", "tallymill", "bucket_size_report", awkward_dir, "out", "--conf", f"spark.checkpoint.dir={shared}"]
+    command = ["-m", "tallymill", "orders_sorted_by_amount", awkward_dir, "out"]
+    command += ["--conf", f"spark.checkpoint.dir={shared}"]
     environment = os.environ | {"PYTHONPATH": str(Path(tallymill.__file__).parent.parent)}
     finished = subprocess.run(
         [sys.executable, *command], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300
     )
     assert finished.returncode == 0, finished.stderr
-    assert "|bucket_no|" in finished.stdout
+    assert "|position|" in finished.stdout
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
     assert [folder.name for folder in shared.glob("tallymill-*")] == ["tallymill-of-another-run"]
+    assert not [file for file in shared.rglob("*") if file.is_file()]
