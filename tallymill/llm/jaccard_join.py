@@ -1,30 +1,27 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets become one set, so copies are never compared.
-2. One shuffle of all shingles finds those that several sets hold. The others cannot add to an overlap.
-   Shingles with the very same holders merge into one weighted token, which shrinks a set to a few of them.
+2. `shingle_tokens` shrinks each set to the weighted tokens that it shares with others.
 3. Two linked sets share a token among their rarest ones, their prefixes. A set is sent to the home of each
-   prefix token. Tokens with much the same holders have the same home, so a set has few.
-4. A crowded home is cut into slices. Each pair of slices is a tile of bounded size for `set_skipping`.
-5. Tiles report link counts and a spanning forest, from which the components follow.
-
-Shingles, tokens and sets are known by 64-bit hashes; nothing else is approximate.
+   prefix token, and has few such homes.
+4. In a crowded home, the sets that are very near to its typical set must all link to each other. They form a
+   clique whose answers follow from that alone, so a flood of near copies costs no comparisons among them.
+5. What remains is cut into slices. Each pair of slices is a tile of bounded size for `set_skipping`.
+6. Tiles and cliques report link counts and a spanning forest, from which the components follow.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import as_lists, flat, groups, owners, pieces, ranges, run_bounds
+from tallymill.llm.batches import groups
 from tallymill.llm.corpus import document_key, read_corpus, running_totals
 from tallymill.llm.set_skipping import linked_rows
-from tallymill.llm.words import NON_SPACE, Words, shingle_hashes
+from tallymill.llm.shingle_tokens import shared_tokens, shingle_sets
 from tallymill.operators.graphs import component_labels
 from tallymill.operators.joins import look_up
 from tallymill.session import shuffle_partitions
@@ -35,8 +32,6 @@ MIN_PERCENT = 75
 SLICE_SETS = 1024
 
 _SLICE_TOKENS = 500_000
-_SHINGLES_PER_FLUSH = 1_000_000
-_SHINGLES_PER_BUCKET = 3_000_000
 _TILE = ["home", "low_slice", "high_slice"]
 
 
@@ -60,16 +55,16 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or slice_sets < 1 or not 0 < min_percent <= 100:
             raise ValueError("shingle_words and slice_sets must be positive, and min_percent from 1 to 100")
-        self._documents, self._percent = documents, min_percent
+        self._documents, self._percent, self._slice_sets = documents, min_percent, slice_sets
         self._members = materialize(_members(documents, shingle_words), "members")
         self._sets = (
             self._members.where(F.col("set").isNotNull())
             .groupBy("set", "size")
             .agg(F.count("*").alias("copies"), F.min("key").alias("first"))
         )
-        n_shingles = self._members.agg(F.sum("size")).first()[0] or 0
-        tokens = _shared_tokens(documents.where(F.col("doc_id").isNotNull()), shingle_words, n_shingles)
-        self._tiles = _tiles(materialize(_prefixed(tokens, self._sets, min_percent), "sets"), slice_sets)
+        counts = self._members.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        tokens = shared_tokens(documents.where(F.col("doc_id").isNotNull()).select("text"), shingle_words, *counts)
+        self._prefixed = materialize(_prefixed(tokens, self._sets, min_percent), "sets")
 
     def components(self) -> DataFrame:
         """Per document: ``n_shingles``, the lowest id that links lead to as ``component_id``, and ``n_links``."""
@@ -89,8 +84,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two representatives, once: ``low_id``, ``high_id`` and ``similarity``."""
-        schema = "low_id long, high_id long, similarity double"
-        return self._tiles.mapInArrow(partial(_tile_links, self._percent), schema)
+        tiles = _tiles(self._prefixed, _crowded_homes(self._prefixed, self._slice_sets))
+        return tiles.mapInArrow(partial(_tile_links, self._percent), "low_id long, high_id long, similarity double")
 
     def deduplicated(self) -> DataFrame:
         """The documents with all their columns, of each component only the row with the lowest id."""
@@ -106,10 +101,20 @@ class JaccardJoin:
             kept = kept.union(rows.groupBy("key").agg(F.min_by("document", F.to_json("document"))))
         return kept.select("document.*")
 
+    def _forests(self) -> DataFrame:
+        """Rows of a ``set``, a ``root`` that links lead to from it, and some of its ``n_links``."""
+        sets, schema = self._prefixed, "set long, root long, n_links long"
+        crowded, search = _crowded_homes(sets, self._slice_sets), partial(_tile_forests, self._percent)
+        if crowded.isEmpty():
+            return _tiles(sets, crowded).mapInArrow(search, schema)
+        cliques = materialize(_cliques(sets, crowded, self._percent), "cliques")
+        sets = look_up(sets, cliques.select("set", "root"), ["set"], "left")
+        sets = sets.withColumn("clique", F.coalesce("root", "clique")).drop("root")
+        return _tiles(sets, _crowded_homes(sets, self._slice_sets)).mapInArrow(search, schema).union(cliques)
+
     def _placed(self) -> DataFrame:
         """The members, those with any link having ``n_links`` and the key of their component's ``keeper``."""
-        forests = self._tiles.mapInArrow(partial(_tile_forests, self._percent), "set long, root long, n_links long")
-        forests = materialize(forests, "forests")
+        forests = materialize(self._forests(), "forests")
         sets = (
             self._sets.join(forests.groupBy("set").agg(F.sum("n_links").alias("n_links")), "set", "left")
             .join(component_labels(forests, "set", "root").toDF("set", "label"), "set", "left")
@@ -127,25 +132,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_corpus(spark, data_dir, "documents", "doc_id", "text")).components()
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text, the name of its set and its distinct shingles in ascending order."""
-    for piece in pieces(texts):
-        words = Words.of(texts[piece], NON_SPACE)
-        hashes = words.hashes()
-        shingles = shingle_hashes(hashes, width)
-        for start, stop in pairwise(words.bounds.tolist()):
-            if stop - start >= width:
-                own = np.sort(shingles[start : stop - width + 1])
-                own = own[run_bounds(own)[:-1]]
-            else:
-                own = shingle_hashes(hashes[start:stop], max(stop - start, 1))
-            yield xxhash.xxh3_64_intdigest(own) - 2**63, own
-
-
 def _members(documents: DataFrame, width: int) -> DataFrame:
     @F.arrow_udf("struct<set: long, size: long>")
     def summary(texts: pa.Array) -> pa.Array:
-        summaries = [(name, len(shingles)) for name, shingles in _shingle_sets(texts, width)]
+        summaries = [(name, len(shingles)) for name, shingles in shingle_sets(texts, width)]
         return pa.array(summaries, pa.struct({"set": pa.int64(), "size": pa.int64()}))
 
     summarised = documents.select(document_key().alias("key"), summary("text").alias("summary"))
@@ -153,90 +143,11 @@ def _members(documents: DataFrame, width: int) -> DataFrame:
     return summarised.select("key", F.when(can_link, F.col("summary.set")).alias("set"), "summary.size")
 
 
-def _shared_tokens(documents: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """Each set's ``token``s that other sets hold too, with their ``weight``, ``holders`` and ``home``."""
-    partitions = shuffle_partitions(documents.sparkSession)
-    buckets = partitions * (n_shingles // (partitions * _SHINGLES_PER_BUCKET) + 1)
-    packed = "bucket int, sets array<long>, counts array<int>, shingles array<long>"
-    return (
-        documents.select("text")
-        .mapInArrow(partial(_pack_shingles, width, buckets), packed)
-        .repartitionById(partitions, F.col("bucket") % partitions)
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_merge_shingles, "set long, holders int, token long, home int, weight int")
-        .repartition("set")
-        .groupBy("set", "holders", "token", "home")
-        .agg(F.sum("weight").cast("int").alias("weight"))
-    )
-
-
-def _pack_shingles(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of a task's distinct sets, in one row per bucket for every million of them."""
-    seen, waiting, n_waiting = set(), {}, 0
-    for batch in batches:
-        for name, shingles in _shingle_sets(batch["text"], width):
-            if name not in seen:
-                seen.add(name)
-                waiting[name] = shingles
-                n_waiting += len(shingles)
-            if n_waiting >= _SHINGLES_PER_FLUSH:
-                yield _by_bucket(waiting, buckets)
-                waiting, n_waiting = {}, 0
-    if n_waiting:
-        yield _by_bucket(waiting, buckets)
-
-
-def _by_bucket(sets: dict[int, np.ndarray], n_buckets: int) -> pa.RecordBatch:
-    shingles = np.concatenate(list(sets.values()))
-    buckets = (shingles % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    buckets, names = buckets[order], np.repeat(list(sets), [len(each) for each in sets.values()])[order]
-    rows, runs = run_bounds(buckets), run_bounds(buckets, names)
-    return pa.record_batch(
-        {
-            "bucket": buckets[rows[:-1]].astype(np.int32),
-            "sets": as_lists(runs.searchsorted(rows), names[runs[:-1]]),
-            "counts": as_lists(runs.searchsorted(rows), np.diff(runs).astype(np.int32)),
-            "shingles": as_lists(rows, shingles[order].view(np.int64)),
-        }
-    )
-
-
-def _merge_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each bucket's shared shingles into tokens, named by the sum of their holders and at home with the least."""
-    for bucket in groups(batches, ["bucket"]):
-        shingles, sets = _repeated_shingles(bucket)
-        if len(shingles):
-            bounds = run_bounds(shingles)
-            starts, holders = bounds[:-1], np.diff(bounds)
-            tokens, firsts, weights = np.unique(np.add.reduceat(sets, starts), return_index=True, return_counts=True)
-            starts, holders = starts[firsts], np.where(holders[firsts] > 1, holders[firsts], 0)
-            token = owners(holders)
-            yield pa.record_batch(
-                {
-                    "set": sets[ranges(starts, holders)],
-                    "holders": holders.astype(np.int32)[token],
-                    "token": tokens[token],
-                    "home": sets[starts].astype(np.int32)[token],
-                    "weight": weights.astype(np.int32)[token],
-                }
-            )
-
-
-def _repeated_shingles(bucket: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct, sorted pairs of shingle and set, for the shingles that a bucket holds more than once."""
-    shingles = flat(bucket["shingles"])
-    order = np.argsort(shingles)
-    equals_next = np.diff(shingles[order]) == 0
-    order = order[np.append(equals_next, False) | np.append(False, equals_next)]
-    shingles, sets = shingles[order], np.repeat(flat(bucket["sets"]), flat(bucket["counts"]))[order]
-    order = np.lexsort((sets, shingles))
-    order = order[run_bounds(shingles[order], sets[order])[:-1]]
-    return shingles[order], sets[order]
-
-
 def _prefixed(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough for a link, with ``tokens`` and ``weights``, and the ``homes`` of their prefix."""
+    """The sets that share enough for a link, with ``tokens`` and ``weights``, and the ``homes`` of their prefix.
+
+    Each starts out as a ``clique`` of its own.
+    """
     held = tokens.groupBy("set").agg(
         F.sum("weight").alias("shared"), F.collect_list(F.struct("holders", "token", "home", "weight")).alias("held")
     )
@@ -248,24 +159,70 @@ def _prefixed(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "size",
         "copies",
         "first.doc_id",
+        F.col("set").alias("clique"),
         F.col("held.token").alias("tokens"),
         F.col("held.weight").alias("weights"),
         F.slice("held.home", 1, prefix_length).alias("homes"),
     )
 
 
-def _tiles(sets: DataFrame, slice_sets: int) -> DataFrame:
-    """Every set once in each tile that it takes part in, tile by tile in ascending order of size."""
-    visits = sets.withColumn("home", F.explode(F.array_distinct("homes")))
-    load = F.greatest(F.count("*") / slice_sets, F.sum(F.size("tokens")) / _SLICE_TOKENS)
-    crowded = visits.groupBy("home").agg(F.ceil(load).cast("int").alias("slices")).where(F.col("slices") > 1)
-    slices = F.coalesce("slices", F.lit(1))
+def _visits(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("home", F.explode(F.array_distinct("homes")))
+
+
+def _crowded_homes(sets: DataFrame, slice_sets: int) -> DataFrame:
+    """The homes with more ``visitors`` than one slice takes.
+
+    Their ``main`` clique, the largest there, gets ``main_slices`` to itself, and the other sets ``slices``.
+    """
+    load = F.sum(F.greatest(F.size("tokens"), F.lit(_SLICE_TOKENS // slice_sets))).alias("load")
+    homes = _visits(sets).groupBy("home", "clique").agg(F.count("*").alias("visitors"), load).groupBy("home")
+    sliced = homes.agg(
+        F.sum("visitors").alias("visitors"),
+        F.sum("load").alias("load"),
+        F.max_by("clique", "load").alias("main"),
+        F.ceil(F.max("load") / _SLICE_TOKENS).alias("main_slices"),
+        F.ceil((F.sum("load") - F.max("load")) / _SLICE_TOKENS).alias("slices"),
+    )
+    return materialize(sliced.where(F.col("load") > _SLICE_TOKENS).drop("load"), "crowded")
+
+
+def _cliques(sets: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """The sets that lie near a crowded home's pivot, each with its clique's ``root`` and its ``n_links`` in it.
+
+    The pivot ``p`` has the tokens that most visitors hold. Two sets overlap in at least ``|p & x| + |p & y| - |p|``,
+    so they link if each alone brings its half of the overlap that is needed.
+    """
+    visits = look_up(_visits(sets), crowded.select("home", "visitors"), ["home"])
+    held = visits.select("home", "visitors", "set", "size", "copies", F.inline(F.arrays_zip("tokens", "weights")))
+    usual = held.groupBy("home", "visitors", "tokens", "weights").count().where(2 * F.col("count") > F.col("visitors"))
+    pivots = usual.select("home", "tokens", F.sum("weights").over(Window.partitionBy("home")).alias("pivot_size"))
+    near = (
+        look_up(held, materialize(pivots, "pivots"), ["home", "tokens"])
+        .groupBy("set", "size", "copies", "home", "visitors", "pivot_size")
+        .agg(F.sum("weights").alias("overlap"))
+        .where((100 + percent) * (2 * F.col("overlap") - F.col("pivot_size")) >= 2 * percent * F.col("size"))
+    )
+    busiest = F.max_by("home", F.struct("visitors", "home")).alias("home")
+    members = materialize(near.groupBy("set", "copies").agg(busiest), "near-pivots")
+    totals = members.groupBy("home").agg(F.min("set").alias("root"), F.sum("copies").alias("n_documents"))
+    n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
+    return look_up(members, totals, ["home"]).select("set", "root", n_links)
+
+
+def _tiles(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Every set once in each tile that it takes part in, tile by tile in ascending order of size.
+
+    The slices of a main clique come last, and make no tiles with each other.
+    """
+    slices, in_main = F.coalesce("slices", F.lit(1)), F.col("clique").eqNullSafe(F.col("main"))
+    own = F.when(in_main, slices + F.pmod("set", "main_slices")).otherwise(F.pmod("set", slices))
+    partners = F.when(in_main, slices).otherwise(slices + F.zeroifnull("main_slices"))
     return (
-        look_up(visits, crowded, ["home"], "left")
-        .withColumn("slice", F.pmod("set", slices).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        look_up(_visits(sets), crowded, ["home"], "left")
+        .where(partners > 0)
+        .select(*sets.columns, "home", own.alias("slice"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .withColumns({"low_slice": F.least("slice", "other"), "high_slice": F.greatest("slice", "other")})
-        .drop("slices", "other")
         .repartition(shuffle_partitions(sets.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "size", "set")
     )

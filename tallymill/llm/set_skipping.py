@@ -19,8 +19,9 @@ def linked_rows(tile: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.nd
     """For rows in ascending order of size: each row that links to earlier ones, these rows, and the overlaps.
 
     A pair belongs to the tile of its first common token and its two slices, so it is found exactly once.
+    Pairs within one clique are known to link, and are left out.
     """
-    sizes, slices = tile["size"].to_numpy(), tile["slice"].to_numpy()
+    sizes, slices, cliques = (tile[name].to_numpy() for name in ("size", "slice", "clique"))
     within_slice = tile["low_slice"][0] == tile["high_slice"][0]
     vocabulary, tokens = np.unique(flat(tile["tokens"]), return_inverse=True)
     sets = _Sets(lengths_of(tile["tokens"]), tokens, flat(tile["weights"]), len(vocabulary))
@@ -29,7 +30,8 @@ def linked_rows(tile: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.nd
 
     for row in range(1, len(tile)):
         candidates, first_common = index.probe(row)
-        candidates = candidates[is_home[first_common] & (within_slice | (slices[candidates] != slices[row]))]
+        is_own = is_home[first_common] & (within_slice | (slices[candidates] != slices[row]))
+        candidates = candidates[is_own & (cliques[candidates] != cliques[row])]
         if len(candidates):
             overlaps = answers.overlaps(row, candidates)
             linked = overlaps >= _least_overlap(sizes[row], sizes[candidates], percent)

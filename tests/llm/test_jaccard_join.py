@@ -72,10 +72,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(joined.components().where("doc_id IS NULL OR doc_id = 1"), [(None, 56, None, 0), *[(1, 56, 1, 3)] * 2])
 
 
-def test_a_flood_of_near_copies_is_spread_over_bounded_tiles(spark):
-    text = F.concat(F.lit(" ".join(made_up_words(1, 50)) + " "), F.col("id") % 600)
-    joined = JaccardJoin(spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text")), slice_sets=100)
-    assert_rows(joined.components(), [(doc_id, 47, 0, 2999) for doc_id in range(3000)])
+def test_a_flood_of_near_copies_is_answered_without_comparing_them(spark):
+    text = F.concat(F.lit(" ".join(made_up_words(1, 50)) + " "), F.col("id") % 30_000)
+    joined = JaccardJoin(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")), slice_sets=100)
+    assert_rows(joined.components().drop("doc_id").distinct(), [(47, 0, 59_999)])
 
 
 def test_no_documents(spark):
