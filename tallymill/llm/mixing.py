@@ -184,6 +184,8 @@ class _Dual:
             if np.all(np.abs(point.gradient) <= _TOLERANCE * self.targets):
                 log.info("Balanced %d token targets in %d passes", len(self.targets), passes)
                 return multipliers
+            if point.value < self.targets.sum() * min(0.0, 1 - math.log(self.cap)):
+                break  # By duality, no rates that meet the targets let the value fall this low.
             step = np.log(np.clip(1 + damping * self._newton_step(point), 1 / _MAX_FACTOR, _MAX_FACTOR))
             tried = self._at(multipliers + step)
             if tried.value <= point.value + 1e-12 * self.targets.sum():

@@ -16,21 +16,22 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm.batches import as_lists, bounds_of, flat, lengths_of, owners, pieces
 from tallymill.llm.corpus import read_corpus
 from tallymill.llm.task_files import new_folder, open_file, partition_file_name, published
-from tallymill.operators.layout import fitting_partitions
+from tallymill.operators.layout import fitting_partitions, planned_partitions
+from tallymill.sources.records import table_from_list
 from tallymill.workspace import qualified, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -102,7 +103,8 @@ def write_token_files(
     # Repeated rows are told apart by where they come from, so that a flood of them spans several shards.
     keyed = documents.select("doc_id", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin"), "text")
     order = keyed.columns[:-1]
-    ordered = keyed.repartitionByRange(fitting_partitions(documents), *order).sortWithinPartitions(*order)
+    shards = max(planned_partitions(documents), fitting_partitions(documents))
+    ordered = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     write = partial(_write_shard, folder, shared, end_id, sequence_length, sequences_per_batch)
     ordered.select("doc_id", "text").mapInArrow(write, _SHARDS).repartition(1).write.parquet(f"{folder}/{_MANIFEST}")
 
@@ -112,9 +114,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
     The checksum is that of the ids as little-endian unsigned 32-bit numbers.
     """
-    shards = spark.read.schema(_SHARDS).parquet(f"{folder}/{_MANIFEST}/part-*")
-    start = F.sum("n_tokens").over(Window.partitionBy(F.length("file")).orderBy("file")) - F.col("n_tokens")
-    placed = shards.select("file", start.alias("start")).repartition(max(shards.count(), 1))
+    manifest = spark.read.schema(_SHARDS).parquet(f"{folder}/{_MANIFEST}/part-*")
+    sizes = dict(sorted(manifest.select("file", "n_tokens").collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
+    placed = table_from_list(spark, starts, "file string, start long").coalesce(1).repartition(max(len(starts), 1))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return placed.mapInArrow(partial(_read_shards, qualified(spark, folder), with_ids), schema)
 
