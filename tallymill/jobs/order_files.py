@@ -4,6 +4,8 @@ A file's first line is its header, and every line equal to it is skipped. The ot
 `functions.orders.order_fields`.
 """
 
+import logging
+
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -133,15 +135,16 @@ def _records_of_sound_files(spark: SparkSession, folder: str, output: str | None
     parsed, malformed = screen_order_files(read_lines(spark, folder))
     first_faults = malformed.groupBy("file_name").agg(F.min(F.struct("line_no", "line", "reason")).alias("fault"))
     failed = first_faults.select("file_name", "fault.*")
-    if strict and (fault := failed.orderBy("file_name").first()):
-        raise MalformedLineError(_described(fault))
-
-    listing = f"{output or scratch_folder(spark, 'order-files')}/failed_files"
-    failed = store(failed, listing)
     faults = failed.orderBy("file_name").take(_MANY_FAULTS)
+    if strict and faults:
+        raise MalformedLineError(_described(faults[0]))
+
     if faults:
-        leading = "\n".join(map(_described, faults[:_FAULTS_LOGGED]))
-        log.warning("Files are left out; %s lists them all:\n%s", listing, leading)
+        log.warning("Files are left out:\n%s", "\n".join(map(_described, faults[:_FAULTS_LOGGED])))
+    if output or len(faults) > _FAULTS_LOGGED:
+        listing = f"{output or scratch_folder(spark, 'order-files')}/failed_files"
+        failed = store(failed, listing)
+        log.log(logging.WARNING if faults else logging.INFO, "%s lists all files that are left out", listing)
     if len(faults) < _MANY_FAULTS:
         return _as_records(parsed.where(~F.col("file_name").isin([fault.file_name for fault in faults])))
     return _as_records(look_up(parsed, failed.select("file_name"), ["file_name"], "anti"))
