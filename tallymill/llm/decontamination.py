@@ -81,7 +81,7 @@ class Benchmark:
         min_similarity: float = MIN_SIMILARITY,
         max_bytes: int = MAX_BENCHMARK_BYTES,
     ):
-        items = items.select("item_id", "text")
+        items = items.select("item_id", F.make_valid_utf8("text").alias("text"))
         if measured_bytes(items) > max_bytes:
             raise ValueError(f"the benchmark holds more than {max_bytes} bytes; apply it in several parts")
         table = items.toArrow().group_by(items.columns).aggregate([]).sort_by("item_id")
@@ -108,7 +108,7 @@ class Benchmark:
                 listed = pa.array([match for matches in found for match in matches], _MATCH)
                 yield as_lists(bounds_of([len(matches) for matches in found]), listed)
 
-        return benchmark_matches(text)
+        return benchmark_matches(F.make_valid_utf8(text))
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)

@@ -86,7 +86,7 @@ class LanguageModel:
 
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_VERDICT)
-        return identified(text)
+        return identified(F.make_valid_utf8(text))
 
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         words = _words(texts)
@@ -216,5 +216,5 @@ def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     chances = [F.when(F.col("lang") == lang, max_documents / len(counts) / count) for lang, count in counts.items()]
     start = 1 + F.floor(draw("excerpt", "doc_id") * F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)))
-    excerpts = known.withColumn("text", F.substring("text", start.cast("int"), EXCERPT_CHARS))
+    excerpts = known.withColumn("text", F.make_valid_utf8(F.substring("text", start.cast("int"), EXCERPT_CHARS)))
     return bounded_sample(excerpts, max_documents, F.coalesce(*chances, F.lit(1.0))).toArrow()

@@ -106,7 +106,8 @@ def write_token_files(
     shards = max(planned_partitions(documents), fitting_partitions(documents))
     ordered = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     write = partial(_write_shard, folder, shared, end_id, sequence_length, sequences_per_batch)
-    ordered.select("doc_id", "text").mapInArrow(write, _SHARDS).repartition(1).write.parquet(f"{folder}/{_MANIFEST}")
+    texts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts.mapInArrow(write, _SHARDS).repartition(1).write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

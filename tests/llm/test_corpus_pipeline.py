@@ -47,3 +47,10 @@ def test_a_run_leaves_token_files_where_it_is_told(spark, shop_dir, tmp_path):
 def test_no_rows_and_a_row_of_nulls(spark, shop_dir, name, stage):
     assert stage(spark, table(spark, [], SCHEMAS["documents"]), shop_dir).isEmpty()
     assert stage(spark, table(spark, [[None] * 5], SCHEMAS["documents"]), shop_dir).count() == (name != "language_id")
+
+
+def test_bytes_that_are_no_utf8_stop_no_stage(spark, shop_dir):
+    # Deliberately corrupted text, made up for the test.
+    text = F.concat(F.lit("the end "), F.lit(b"\xff\xc3").cast("string"))
+    docs = table(spark, [(1, None, "en", None, None)], SCHEMAS["documents"]).withColumn("text", text)
+    assert all(stage(spark, docs, shop_dir).count() == 1 for _, stage in corpus_pipeline.STAGES)
