@@ -6,6 +6,7 @@ Each stage takes the documents that the one before has kept, and its result is s
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tallymill.llm.mixing import Mixer, source_targets
 from tallymill.llm.token_files import stored_token_digests
 from tallymill.session import size_shuffles, start_session
 from tallymill.sources.tables import table_path
-from tallymill.workspace import materialize, remove_scratch, scratch_folder, stored_bytes
+from tallymill.workspace import discard, materialize, remove_scratch, scratch_folder, stored_bytes
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +62,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the documents of a data folder. The token files go to scratch space unless placed."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    *cleaning, (last_name, last) = STAGES
-    for name, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return materialize(last(spark, docs, sf_dir, token_folder), last_name)
+    stages = dict(STAGES)
+    if token_folder:
+        stages["token_files"] = partial(write_tokens, folder=token_folder)
+    docs = documents = read_corpus(spark, sf_dir, "documents")
+    for name, stage in stages.items():
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        if spent is not documents:
+            discard(spent)
+    return docs
 
 
 def main() -> None:
