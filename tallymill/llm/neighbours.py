@@ -33,6 +33,7 @@ TABLES = 3
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 64
 CELL_ROWS = 16_384
+MAX_PROBES = 2**18
 
 _ROUNDS = 3
 _LEAST_BUCKET_ROWS = 2
@@ -134,9 +135,11 @@ class NeighbourIndex:
         """Each query's ``count`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and distance ``score``.
 
         Unless ``probes`` says how many buckets to look into per table, `probes_for` the target recall are used.
-        A query that finds fewer rows than it asks for is searched again, in all buckets.
+        If no number of probes reaches it, the search is exact. So it is for a query that finds too few rows.
         """
         probes = probes or self.probes_for(queries, count, target_recall)
+        if probes is None:
+            return self.search_exactly(queries, count)
         asking = self._fitting(queries)
         visits = asking.mapInArrow(partial(_probing, self._hashes, self._cells, probes), self._schema)
         found = materialize(self._nearest(visits, count), "neighbours")
@@ -152,8 +155,11 @@ class NeighbourIndex:
 
     def probes_for(
         self, queries: DataFrame, count: int, target_recall: float, sample_size: int = CALIBRATION_QUERIES
-    ) -> int:
-        """The fewest probes per table with which a sample of the queries finds that share of its true neighbours."""
+    ) -> int | None:
+        """The fewest probes per table with which a sample of the queries finds that share of its true neighbours.
+
+        None if even `MAX_PROBES` are too few.
+        """
         asking = self._fitting(queries).distinct()
         sample = materialize(asking.orderBy(draw("calibration", "id"), "vector").limit(sample_size), "queries")
         truth = self._nearest(self._everywhere(sample), count, with_vectors=True)
@@ -164,6 +170,8 @@ class NeighbourIndex:
         depth, needed = 64, math.inf
         while math.isinf(needed):
             depth *= 8
+            if depth > MAX_PROBES:
+                return None
             depths = _depths(self._hashes, asked, wanted, depth)
             needed = np.quantile(depths, target_recall, method="higher")
         log.info(
