@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 3000
 EXCERPT_CHARS = 300
 MAX_LANGUAGES = 64
-MIN_SCORE = 0.6
+MIN_SCORE = 0.5
 FOLDS = 5
 
 _FEATURE_BITS = 17
@@ -44,11 +44,15 @@ _VERDICT = "struct<lang: string, score: double, spans: array<struct<start: long,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained field: ``weights`` per language and hashed feature, ``transitions`` from language to language."""
+    """A trained field: ``weights`` per language and hashed feature, ``transitions`` from language to language.
+
+    ``scripts`` marks the writing systems that it has met, each known by the first UTF-8 byte of its letters.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    scripts: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, seed: int = 0) -> "LanguageModel":
@@ -63,7 +67,8 @@ class LanguageModel:
         worded = np.flatnonzero(np.diff(words.bounds))
         languages, labels = np.unique(sample["lang"].to_numpy()[worded], return_inverse=True)
         count = len(languages)
-        model = cls(tuple(languages), np.zeros((count, 2**_FEATURE_BITS), np.float32), np.zeros((count, count)))
+        weights, scripts = np.zeros((count, 2**_FEATURE_BITS), np.float32), np.isin(range(256), _scripts(words))
+        model = cls(tuple(languages), weights, np.zeros((count, count)), scripts)
         if count > 1:
             model._train(words, worded, labels, np.random.default_rng(seed))
         return model
@@ -71,6 +76,7 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A text's main ``lang``, that language's expected share of its words as ``score``, and its ``spans``.
 
+        Words in a script that the model has never met count against the score.
         A span is a run of words with the same likeliest language, from ``start`` up to ``end`` in code points.
         Ties go to the language that sorts first. Each text, however long, is one chain. A null text or one
         without a letter is `UNDETERMINED` with score 0 and no spans, as is every text if no language is known.
@@ -93,7 +99,8 @@ class LanguageModel:
         lengths, names = np.diff(words.bounds), pa.array([*self.languages, UNDETERMINED])
         chances = Chains(_Features(words).scores(self.weights), lengths, self.transitions).marginals()
         rows = owners(lengths)
-        shares = np.round([np.bincount(rows, each, len(texts)) / np.maximum(lengths, 1) for each in chances], 6)
+        counted = chances * self.scripts[_scripts(words)]
+        shares = np.round([np.bincount(rows, each, len(texts)) / np.maximum(lengths, 1) for each in counted], 6)
 
         labels = chances.argmax(axis=0)
         runs = run_bounds(rows, labels)
@@ -139,7 +146,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns and repeats, in which one language has at least that share of the words.
 
-    A model that knows no language cannot reject any, and keeps every text that has a letter.
+    So a text stays if it quotes another language, and goes if it has no letters, is in an unknown script or is a
+    medley. A model that knows no language cannot reject any, and keeps every text that has a letter.
     """
     if not model.languages:
         log.warning("No language has been learned, so only texts without a letter are rejected")
@@ -205,6 +213,11 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), pc.utf8_lower(texts), None), LETTERS)
 
 
+def _scripts(words: Words) -> np.ndarray:
+    """The first byte of each word, and 127 for any in ASCII."""
+    return np.maximum(np.frombuffer(words.data, np.uint8)[words.starts], 127)
+
+
 def _continuation_bytes(words: Words) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
 

@@ -195,7 +195,7 @@ class _Dual:
         raise ValueError("the token targets contradict each other")
 
     def _at(self, multipliers: np.ndarray) -> _Point:
-        """One distributed pass. The driver gets a row for each two constraints that meet in a cell."""
+        """One distributed pass, which brings back a row for each two constraints that meet in a cell."""
         beyond_cap = F.greatest(F.col("tilt") - math.log(self.cap), F.lit(0.0))
         taken = F.col("tokens") * F.col("rate")
         sums = (

@@ -61,7 +61,7 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> "RandomnessModel":
         """Learn both chains from any number of rows with ``token`` and ``is_random``; nulls are skipped.
 
-        Only the counts, a few thousand per chain, reach the driver. Rare states lean on the chain's plain
+        Only the counts, a few thousand per chain, are collected. Rare states lean on the chain's plain
         character frequencies. Without samples the chains are equal, and no token looks random.
         """
         steps = samples.dropna().select("is_random", F.explode(_transitions(F.col("token"))).alias("step"))

@@ -69,16 +69,17 @@ def test_a_very_long_text_is_read_to_its_end(spark, model):
     assert (lang, score) == ("ze", pytest.approx(0.75, abs=0.01))
 
 
-def test_texts_without_a_letter_are_undetermined_and_mixed_ones_rejected(spark, model):
+def test_texts_without_a_letter_are_undetermined_and_medleys_and_unknown_scripts_rejected(spark, model):
     letterless = [(None, None), (2, ""), (3, "12 + 3 — 😀 ²")]
     assert_rows(identify_languages(table(spark, letterless), model), [(row[0], "und", 0.0, []) for row in letterless])
-    clear = [(4, sentence("ka", 300))] * 2
-    documents = table(spark, [*letterless, *clear, (5, f"{sentence('ka', 301)} {sentence('ze', 302)}")])
+    clear = [(4, f"{sentence('ka', 300)} {sentence('ze', 301, 25)}")] * 2
+    unclear = [(5, " ".join(sentence(lang, 302) for lang in SYLLABLES)), (6, "αβγ δεζ 文字 karito")]
+    documents = table(spark, [*letterless, *clear, *unclear])
     assert_rows(keep_identified(documents, model), [(*row, *"x" * len(CLASHING)) for row in clear])
 
 
 def test_ties_go_to_the_first_language(spark, model):
-    blank = LanguageModel(model.languages, 0 * model.weights, 0 * model.transitions)
+    blank = LanguageModel(model.languages, 0 * model.weights, 0 * model.transitions, model.scripts)
     assert_rows(identify_languages(table(spark, [(1, "жу")]), blank).drop("spans"), [(1, "ka", 0.333333)])
 
 
