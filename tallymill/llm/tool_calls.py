@@ -9,17 +9,19 @@ a ``name`` and the JSON Schema of their ``parameters``.
 import heapq
 import re
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.json_values import canonical, parse, violations
-from tallymill.operators.joins import look_up
+from tallymill.operators.joins import Strategy, join, look_up
+from tallymill.workspace import materialize
 
 TURNS_PER_PART = 1000
 
-_COLUMNS = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
+_NO_CALL = dict.fromkeys(["id", "name", "arguments", "depends_on"])
 _WRITTEN = pa.struct({"json": pa.string(), "problems": pa.list_(pa.string())})
 
 
@@ -38,30 +40,41 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Repeated rows count once. Null roles and texts are written as null, and texts of any length are kept whole.
     Messages without a conversation are linked to nothing. Other columns play no role.
+
+    Calls and results are linked by their identifiers alone, and only then do the texts travel to their exchange.
     """
-    rows = messages.select(_COLUMNS).withColumn("message", F.md5(F.to_json(F.struct(*_COLUMNS)))).distinct()
-    calls = rows.select("conv_id", "turn", "message", F.posexplode("tool_calls").alias("position", "call"))
-    calls = calls.withColumn("id", F.col("call.id"))
-    results = rows.where(F.col("role") == "tool").select(
-        "conv_id", "turn", "message", F.col("tool_call_id").alias("id"), F.struct("text").alias("result")
+    content = F.struct("role", "text", "tool_calls", "tool_call_id")
+    rows = messages.select(
+        F.struct("conv_id", "turn", F.xxhash64(F.to_json(content)).alias("hash")).alias("message"),
+        content.alias("content"),
+        (F.col("role").eqNullSafe("tool") & (F.zeroifnull(F.array_size("tool_calls")) == 0)).alias("is_result"),
+    )
+    events = materialize(_numbered_events(rows), "tool-events")
+    calls = events.where(F.col("position").isNotNull())
+    answers = events.where("is_answer").select("identifier", "use", "message")
+    owners = calls.select("identifier", "use", F.col("message").alias("owner"), "position")
+    links = join(owners, answers, ["identifier", "use"], strategy=Strategy.SHUFFLE_HASH)
+
+    is_linked = F.col("owner").isNotNull()
+    results = rows.where("is_result").join(links, "message", "left").select(
+        F.coalesce("owner", "message").alias("message"),
+        F.when(~is_linked, F.col("content")).alias("content"),
+        F.when(is_linked, F.struct("position", "content.text")).alias("result"),
     )
-    calls, results = _numbered(calls, results)
-    linked = calls.join(results.hint("shuffle_hash"), ["conv_id", "id", "use", "salt"], "left")
-
-    schemas = tools.groupBy("name").agg(F.min("parameters").alias("schema"))
-    described = look_up(linked.withColumn("name", F.col("call.name")), schemas, ["name"], "left")
-    step = F.struct("position", "id", "name", "call.arguments", "call.depends_on", "schema", "result")
-    steps = described.groupBy("message").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-
-    exchanges = (
-        rows.join(linked.select(F.col("answer").alias("message")).dropna(), "message", "anti")
-        .join(steps, "message", "left")
-        .join(_unmet_dependencies(calls), "message", "left")
-        .withColumn("steps", F.coalesce("steps", F.array()))
-        .withColumn("written", _written(F.struct("role", "text", "tool_call_id", "steps", "unmet")))
+    schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
+    used = look_up(calls, schemas, ["name"]).select("message", F.struct("name", "parameters").alias("tool"))
+    parts = [rows.where(~F.col("is_result")).drop("is_result"), results, used, _unmet_dependencies(calls)]
+    exchanges = reduce(lambda some, more: some.unionByName(more, True), parts).groupBy("message").agg(
+        F.any_value("content", True).alias("content"),
+        *(F.collect_set(name).alias(f"{name}s") for name in ("result", "tool", "unmet_id")),
+    )
+    return exchanges.withColumn("written", _written(F.struct(exchanges.columns[1:]))).select(
+        "message.conv_id",
+        "message.turn",
+        F.zeroifnull(F.array_size("content.tool_calls")).alias("n_calls"),
+        F.size("results").alias("n_results"),
+        "written.*",
     )
-    n_results = F.size(F.array_compact("steps.result")).alias("n_results")
-    return exchanges.select("conv_id", "turn", F.size("steps").alias("n_calls"), n_results, "written.*")
 
 
 def transcripts(exchanges: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -99,27 +112,29 @@ def topological_order(needs: list[set[int]]) -> list[int]:
     return order
 
 
-def _numbered(calls: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each call the number of its id's ``use``, and keep the first result after it, as its ``answer``.
+def _numbered_events(rows: DataFrame) -> DataFrame:
+    """Every call, with its ``position``, and every result, each with the number of its identifier's ``use``.
 
-    Rows with a null in their key can meet nothing, so a ``salt`` of their own spreads them.
+    A result ``is_answer`` if it directly follows a call. Without a conversation or an id nothing can be met, so
+    the identifier is then made one of the message's own.
     """
-    unlinkable = F.col("conv_id").isNull() | F.col("id").isNull()
-    events = calls.unionByName(results, allowMissingColumns=True)
-    events = events.withColumn("salt", F.when(unlinkable, F.col("message")).otherwise(""))
-    is_call = F.col("position").isNotNull()
-    in_order = Window.partitionBy("conv_id", "id", "salt").orderBy("turn", ~is_call, "message", "position")
-    events = events.withColumn("use", F.count_if(is_call).over(in_order))
-    events = events.withColumn("follows_call", F.lag(is_call).over(in_order))
-    answers = events.where(~is_call & F.col("follows_call")).withColumnRenamed("message", "answer")
-    return events.where(is_call).drop("result"), answers.select("conv_id", "id", "use", "salt", "answer", "result")
+    event = F.posexplode_outer("content.tool_calls").alias("position", "call")
+    events = rows.select("*", event).where(F.col("is_result") | F.col("position").isNotNull())
+    call_id = F.when(F.col("is_result"), F.col("content.tool_call_id")).otherwise(F.col("call.id"))
+    alone = F.when(F.col("message.conv_id").isNull() | call_id.isNull(), F.xxhash64("message"))
+    identifier = F.struct("message.conv_id", call_id.alias("id"), alone.alias("alone")).alias("identifier")
+    distinct = events.select(identifier, "message", "is_result", "position", "call.name", "call.depends_on").distinct()
+
+    in_order = Window.partitionBy("identifier").orderBy("message.turn", "is_result", "message.hash", "position")
+    is_answer = F.col("is_result") & ~F.lag("is_result", default=True).over(in_order)
+    return distinct.withColumns({"use": F.count("position").over(in_order), "is_answer": is_answer})
 
 
 def _unmet_dependencies(calls: DataFrame) -> DataFrame:
-    made = calls.groupBy("conv_id", "id").agg(F.min("turn").alias("made_in"))
-    needs = calls.select("conv_id", "turn", "message", F.explode("call.depends_on").alias("id"))
-    unmet = needs.join(made, ["conv_id", "id"], "left").where(~(F.col("made_in") <= F.col("turn")).eqNullSafe(True))
-    return unmet.groupBy("message").agg(F.collect_set("id").alias("unmet"))
+    made = calls.groupBy("identifier.conv_id", "identifier.id").agg(F.min("message.turn").alias("made_in"))
+    needs = calls.select("message.conv_id", "message", F.explode("depends_on").alias("id"))
+    is_met = (F.col("made_in") <= F.col("message.turn")).eqNullSafe(True)
+    return needs.join(made, ["conv_id", "id"], "left").where(~is_met).select("message", F.col("id").alias("unmet_id"))
 
 
 def _written(exchange: Column) -> Column:
@@ -131,29 +146,32 @@ def _written(exchange: Column) -> Column:
 
 
 def _write_exchange(
-    role: str | None, text: str | None, tool_call_id: str | None, steps: list[dict], unmet: list[str] | None
+    content: dict, results: list[dict], tools: list[dict], unmet_ids: list[str]
 ) -> tuple[str, list[str]]:
-    opening, problems = {"role": role, "content": text}, []
-    if role == "tool":
-        opening["tool_call_id"] = tool_call_id
-        problems.append(f"orphan_result {canonical(tool_call_id)}")
-
-    places = {step["id"]: index for index, step in reversed(list(enumerate(steps))) if step["id"] is not None}
-    problems += [f"unmet_dependency {canonical(needed)}" for needed in sorted(unmet or ()) if needed not in places]
-    order = topological_order([{places[id_] for id_ in step["depends_on"] or () if id_ in places} for step in steps])
-    stuck = sorted(set(range(len(steps))) - set(order))
-    problems += [f"dependency_cycle {canonical(steps[index]['id'])}" for index in stuck]
-
-    results = []
-    for step in (steps[index] for index in order + stuck):
-        arguments, faults = _checked_arguments(step["arguments"], step["schema"])
-        opening.setdefault("tool_calls", []).append({"id": step["id"], "name": step["name"], "arguments": arguments})
-        if step["result"]:
-            results.append({"role": "tool", "tool_call_id": step["id"], "content": step["result"]["text"]})
+    opening, problems = {"role": content["role"], "content": content["text"]}, []
+    if content["role"] == "tool":
+        opening["tool_call_id"] = content["tool_call_id"]
+        problems.append(f"orphan_result {canonical(content['tool_call_id'])}")
+
+    calls = [call or _NO_CALL for call in content["tool_calls"] or ()]
+    places = {call["id"]: index for index, call in reversed(list(enumerate(calls))) if call["id"] is not None}
+    problems += [f"unmet_dependency {canonical(needed)}" for needed in sorted(unmet_ids) if needed not in places]
+    order = topological_order([{places[id_] for id_ in call["depends_on"] or () if id_ in places} for call in calls])
+    stuck = sorted(set(range(len(calls))) - set(order))
+    problems += [f"dependency_cycle {canonical(calls[index]['id'])}" for index in stuck]
+
+    texts = {result["position"]: result["text"] for result in results}
+    schemas, written = {tool["name"]: tool["parameters"] for tool in tools}, [opening]
+    for index in order + stuck:
+        call = calls[index]
+        arguments, faults = _checked_arguments(call["arguments"], schemas.get(call["name"]))
+        opening.setdefault("tool_calls", []).append({"id": call["id"], "name": call["name"], "arguments": arguments})
+        if index in texts:
+            written.append({"role": "tool", "tool_call_id": call["id"], "content": texts[index]})
         else:
             faults.append(("missing_result", ""))
-        problems += [f"{kind} {canonical(step['id'])} {detail}".rstrip() for kind, detail in faults]
-    return canonical([opening, *results]), problems
+        problems += [f"{kind} {canonical(call['id'])} {detail}".rstrip() for kind, detail in faults]
+    return canonical(written), problems
 
 
 def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, list[tuple[str, str]]]:
