@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import look_up
 from tallymill.operators.layout import bucket_of
@@ -52,7 +53,8 @@ def save_bucketed_table(
         task = F.when(F.col("_slice").isNull(), task).otherwise(buckets + bucket_of([key, "_slice"], tasks - buckets))
     writer = sliced.repartitionById(tasks, task).drop("_slice").write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=qualified(spark, folder), maxRecordsPerFile=0)
-    write_note(spark, f"{folder}/{_LAYOUT_NOTE}", json.dumps({"key": key, "buckets": buckets}))
+    layout = {"key": key, "buckets": buckets, "schema": spark.table(name).schema.jsonValue()}
+    write_note(spark, f"{folder}/{_LAYOUT_NOTE}", json.dumps(layout))
 
     if (fitting := -(-estimated_bytes(spark.table(name)) // _max_bucket_bytes(spark))) > buckets:
         log.warning("%d buckets are too few for %s, as one task reads each; %d would fit", buckets, name, fitting)
@@ -65,7 +67,7 @@ def adopt_bucketed_table(spark: SparkSession, name: str, folder: str) -> None:
     forget_table(spark, name)
     spark.sql(
         f"""
-        CREATE TABLE IDENTIFIER(:name) ({spark.read.parquet(folder).schema.toDDL()}) USING parquet
+        CREATE TABLE IDENTIFIER(:name) ({StructType.fromJson(layout["schema"]).toDDL()}) USING parquet
         CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(layout["buckets"])} BUCKETS LOCATION :folder
         """,
         {"name": name, "folder": qualified(spark, folder)},
