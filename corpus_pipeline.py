@@ -40,7 +40,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row not at all, once or twice, so that every source, null included, comes near its target."""
+    """Take each row not at all, once or twice, so that every source, null included, comes near its target.
+
+    A source without any word has the target 0, and nothing of it is taken.
+    """
     mixer = Mixer(docs)
     return mixer.mix(mixer.plan({"source": source_targets(mixer.group_sizes("source"))}))
 
