@@ -46,7 +46,9 @@ def test_a_run_leaves_token_files_where_it_is_told(spark, shop_dir, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_rows_and_a_row_of_nulls(spark, shop_dir, name, stage):
     assert stage(spark, table(spark, [], SCHEMAS["documents"]), shop_dir).isEmpty()
-    assert stage(spark, table(spark, [[None] * 5], SCHEMAS["documents"]), shop_dir).count() == (name != "language_id")
+    kept = stage(spark, table(spark, [[None] * 5], SCHEMAS["documents"]), shop_dir)
+    # The row has no language, and its source has no words.
+    assert kept.count() == (name not in ("language_id", "source_mix"))
 
 
 def test_bytes_that_are_no_utf8_stop_no_stage(spark, shop_dir):
