@@ -60,12 +60,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def discard(table: DataFrame) -> None:
     """Remove a table that `materialize` has made in this run, once nothing will read it again."""
-    spark = table.sparkSession
-    for file in table._jdf.inputFiles():
-        run, name = file.split("/")[-3:-1]
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if len(files):
+        run, name = files[0].split("/")[-3:-1]
         if run != _RUN_FOLDER:
-            raise ValueError(f"{file} is no scratch table of this run")
-        return _remove(spark, f"{_run_folder(spark)}/{name}")
+            raise ValueError(f"{files[0]} is no scratch table of this run")
+        _remove(spark, f"{_run_folder(spark)}/{name}")
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
