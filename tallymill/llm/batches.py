@@ -15,6 +15,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     for start, stop in pairwise(run_bounds(ends // limit).tolist()):
         yield slice(start, stop)
+    release_memory()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -25,13 +26,17 @@ def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
         for start, stop in pairwise(run_bounds(*columns).tolist()):
             key = [column[start] for column in columns]
             if held and key != held_key:
-                group, held = pa.concat_batches(held), []
-                yield group
+                yield _taken_together(held)
             held.append(batch[start:stop])
             held_key = key
     if held:
-        group, held = pa.concat_batches(held), []
-        yield group
+        yield _taken_together(held)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Otherwise a worker, even an idle one, keeps the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -74,3 +79,10 @@ def flat(lists: pa.Array) -> np.ndarray:
 def lengths_of(lists: pa.Array) -> np.ndarray:
     """The length of each list; a null has none."""
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def _taken_together(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that the rows are not held twice."""
+    together = pa.concat_batches(batches)
+    batches.clear()
+    return together

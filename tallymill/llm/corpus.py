@@ -13,6 +13,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DRAW_BITS = 53
 
 
@@ -21,6 +23,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return read_declared(spark, table_path(data_dir, name), SCHEMAS[name], *columns)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time from now on, unless the session has a setting for it.
+
+    A batch is held several times over outside the executor's heap, and Spark's own limit is eight times that.
+    """
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "8MB"))
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Only repeated rows share a key."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

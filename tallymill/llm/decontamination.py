@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import as_lists, bounds_of, pieces, ranges
-from tallymill.llm.corpus import read_corpus
+from tallymill.llm.corpus import read_corpus, use_small_batches
 from tallymill.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from tallymill.plans.sizes import measured_bytes
 
@@ -81,6 +81,7 @@ class Benchmark:
         min_similarity: float = MIN_SIMILARITY,
         max_bytes: int = MAX_BENCHMARK_BYTES,
     ):
+        use_small_batches(items.sparkSession)
         items = items.select("item_id", F.make_valid_utf8("text").alias("text"))
         if measured_bytes(items) > max_bytes:
             raise ValueError(f"the benchmark holds more than {max_bytes} bytes; apply it in several parts")

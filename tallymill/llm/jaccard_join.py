@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import groups
-from tallymill.llm.corpus import document_key, read_corpus, running_totals
+from tallymill.llm.corpus import document_key, read_corpus, running_totals, use_small_batches
 from tallymill.llm.set_skipping import linked_rows
 from tallymill.llm.shingle_tokens import shared_tokens, shingle_sets
 from tallymill.operators.graphs import component_labels
@@ -55,6 +55,7 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or slice_sets < 1 or not 0 < min_percent <= 100:
             raise ValueError("shingle_words and slice_sets must be positive, and min_percent from 1 to 100")
+        use_small_batches(documents.sparkSession)
         self._documents, self._percent, self._slice_sets = documents, min_percent, slice_sets
         self._members = materialize(_members(documents, shingle_words), "members")
         self._sets = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import as_lists, owners, pieces, ranges, run_bounds
 from tallymill.llm.chain_crf import Chains
-from tallymill.llm.corpus import bounded_sample, draw, read_corpus
+from tallymill.llm.corpus import bounded_sample, draw, read_corpus, use_small_batches
 from tallymill.llm.words import LETTERS, Words, scramble
 from tallymill.reporting import log
 
@@ -62,6 +62,7 @@ class LanguageModel:
         taken from somewhere in each. Rows without a language or without words teach nothing. If no row is left,
         the model knows no language. More than `MAX_LANGUAGES` are refused.
         """
+        use_small_batches(labelled.sparkSession)
         sample = _excerpts(labelled, max_documents)
         words = _words(sample["text"].combine_chunks())
         worded = np.flatnonzero(np.diff(words.bounds))

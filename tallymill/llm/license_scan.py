@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import as_lists, pieces
-from tallymill.llm.corpus import document_key, read_corpus
+from tallymill.llm.corpus import document_key, read_corpus, use_small_batches
 from tallymill.llm.license_texts import NOTICES, PHRASES
 from tallymill.llm.words import ALPHANUMERIC, Words
 from tallymill.operators.joins import look_up
@@ -53,6 +53,7 @@ def find_licenses(
     Texts of any length are scanned whole, and no text is shuffled. Null and empty ones have no words and no
     spans. Other columns play no role. A template of fewer than ``gram_words`` words matches nothing.
     """
+    use_small_batches(documents.sparkSession)
     wordings = materialize(_wordings(templates), "templates")
     places = wordings.select("template", "exact", "length", "words", F.posexplode("words").alias("offset", "word"))
     places = places.where(F.col("offset") + gram_words <= F.col("length"))

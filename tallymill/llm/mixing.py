@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import pieces
-from tallymill.llm.corpus import draw, read_corpus
+from tallymill.llm.corpus import draw, read_corpus, use_small_batches
 from tallymill.llm.words import NON_SPACE, Words
 from tallymill.operators.joins import look_up
 from tallymill.reporting import log
@@ -63,6 +63,7 @@ class Mixer:
     def __init__(
         self, documents: DataFrame, facets: Sequence[str] = ("source",), max_copies: int = MAX_COPIES, seed: int = 0
     ):
+        use_small_batches(documents.sparkSession)
         self._documents, self._facets, self._max_copies = documents, list(facets), max_copies
         groups = [F.col(facet).cast("string").alias(f"group_{index}") for index, facet in enumerate(facets)]
         self._placing = [F.struct(*groups).alias("cell"), draw(seed, "doc_id").alias("lot")]

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import as_lists, flat, groups, owners, pieces, ranges, run_bounds
+from tallymill.llm.batches import as_lists, flat, groups, owners, pieces, ranges, release_memory, run_bounds
 from tallymill.llm.words import NON_SPACE, Words, shingle_hashes
 from tallymill.operators.skew import min_slice_rows
 from tallymill.session import shuffle_partitions
@@ -120,8 +120,8 @@ def _packed(width: int, n_buckets: int, hot: pa.Table, batches: Iterable[pa.Reco
 
 
 def _tokens(hot: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in groups(batches, ["bucket"]):
-        shingles, sets = _repeated_or_hot(bucket, hot)
+    for shingles, sets in map(partial(_repeated_or_hot, hot), groups(batches, ["bucket"])):
+        release_memory()
         is_hot = _is_hot(shingles, hot)
         if is_hot.any():
             tokens = hot.take(pc.index_in(shingles[is_hot], hot["token"])).add_column(0, "set", [sets[is_hot]])
@@ -130,14 +130,15 @@ def _tokens(hot: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             yield _merged(shingles[~is_hot], sets[~is_hot])
 
 
-def _repeated_or_hot(bucket: pa.RecordBatch, hot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_or_hot(hot: pa.Table, bucket: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The distinct, sorted pairs of shingle and set, without the ordinary shingles that come only once."""
     shingles = flat(bucket["shingles"])
     order = np.argsort(shingles)
     shingles = shingles[order]
     equals_next = shingles[1:] == shingles[:-1]
     wanted = np.append(equals_next, False) | np.append(False, equals_next) | _is_hot(shingles, hot)
-    shingles, sets = shingles[wanted], np.repeat(flat(bucket["sets"]), flat(bucket["counts"]))[order[wanted]]
+    shingles, order = shingles[wanted], order[wanted]
+    sets = np.repeat(flat(bucket["sets"]), flat(bucket["counts"]))[order]
     order = np.lexsort((sets, shingles))
     order = order[run_bounds(shingles[order], sets[order])[:-1]]
     return shingles[order], sets[order]

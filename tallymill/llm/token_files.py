@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm.batches import as_lists, bounds_of, flat, lengths_of, owners, pieces
-from tallymill.llm.corpus import read_corpus
+from tallymill.llm.corpus import read_corpus, use_small_batches
 from tallymill.llm.task_files import new_folder, open_file, partition_file_name, published
 from tallymill.operators.layout import fitting_partitions, planned_partitions
 from tallymill.sources.records import table_from_list
@@ -41,7 +41,7 @@ SEQUENCES_PER_BATCH = 256
 
 _MANIFEST = "_manifest"
 _SHARDS = "file string, n_sequences long, n_tokens long, n_documents long"
-_TEXT_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 10 * 2**20
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 200
 _DIVIDER = "\x01"
@@ -95,6 +95,7 @@ def write_token_files(
     no rows give no shards.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text("utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast({"definition": definition})
