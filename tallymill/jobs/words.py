@@ -11,7 +11,7 @@ from tallymill.reporting import log, show_rows
 from tallymill.session import size_in_bytes
 from tallymill.sources.columnar import store
 from tallymill.sources.tables import read_table
-from tallymill.sources.text_files import archive_lines, read_lines, write_lines
+from tallymill.sources.text_files import archive_lines, read_text, write_lines
 from tallymill.workspace import materialize, scratch_folder
 
 
@@ -31,10 +31,10 @@ def word_count(spark: SparkSession, folder: str, output: str | None = None) -> D
     Returns the counts as read back from these lines.
     """
     output = output or scratch_folder(spark, "word-count")
-    words = read_lines(spark, folder).select(F.explode(split_at_spaces(F.col("line"))).alias("word"))
+    words = read_text(spark, folder).select(F.explode(split_at_spaces(F.col("line"))).alias("word"))
     write_lines(count_words(words), F.concat_ws(" => ", "word", "n"), output)
     word, n = F.substring_index("line", " ", 1), F.substring_index("line", " ", -1)
-    return read_lines(spark, output).select(word.alias("word"), n.cast("bigint").alias("n"))
+    return read_text(spark, output).select(word.alias("word"), n.cast("bigint").alias("n"))
 
 
 def words_by_frequency(
@@ -53,7 +53,7 @@ def words_by_frequency(
     the words would have when spread by a shuffle and then merged without one; neither step is run.
     """
     output = output or scratch_folder(spark, "words-by-frequency")
-    words, vocabulary = words_of(read_lines(spark, folder), "line"), Observation()
+    words, vocabulary = words_of(read_text(spark, folder), "line"), Observation()
     counts = store(count_words(words).observe(vocabulary, listed_bytes("word").alias("bytes")), f"{output}/counts")
     frequencies = counts.withColumnRenamed("n", "frequency")
     if (vocabulary.get.get("bytes") or 0) > size_in_bytes(max_row_size):
@@ -72,15 +72,15 @@ def words_by_frequency(
 
 def word_frequency_parts(spark: SparkSession, folder: str, *, words_per_part: int = 1000) -> DataFrame:
     """List the normalised words of text files by frequency, in byte order and in numbered parts of bounded length."""
-    counts = materialize(count_words(words_of(read_lines(spark, folder), "line")), "counts")
+    counts = materialize(count_words(words_of(read_text(spark, folder), "line")), "counts")
     return sorted_parts(counts.withColumnRenamed("n", "frequency"), "frequency", "word", "words", words_per_part)
 
 
 def text_files_copy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Copy the lines of text files to another folder without loss, and return them as read back."""
     output = output or scratch_folder(spark, "text-copy")
-    write_lines(read_lines(spark, folder), F.col("line"), output)
-    return read_lines(spark, output).select("line")
+    write_lines(read_text(spark, folder), F.col("line"), output)
+    return read_text(spark, output)
 
 
 def text_files_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

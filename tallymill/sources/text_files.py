@@ -31,6 +31,11 @@ def load_files(reader: DataFrameReader, folder: str) -> DataFrame:
     return rows.withColumn("file_name", _logical_name(path))
 
 
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of all files, for jobs to which files and order mean nothing."""
+    return spark.read.text(folder, recursiveFileLookup=True).withColumnRenamed("value", "line")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files as ``file_name``, ``place`` and ``line``. LF, CR and CR LF end a line.
 
