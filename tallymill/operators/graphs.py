@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # A right vertex merges into its lowest neighbour, which leaves a graph over left vertices only.
     anchors = materialize(edges.groupBy("right").agg(F.min("left").alias("anchor")), "anchors")
-    labels = _merge_linked(_links(look_up(edges, anchors, ["right"]), "left", "anchor"))
+    labels = _merge_linked(materialize(_links(look_up(edges, anchors, ["right"]), "left", "anchor"), "links"))
 
     left = edges.select(F.lit(True), "left", "left").distinct()
     vertices = left.union(anchors.select(F.lit(False), "right", "anchor")).toDF(*_VERTEX, "label")
@@ -48,7 +48,7 @@ def component_labels(links: DataFrame, one: str, other: str) -> DataFrame:
 
     The label is one of the component's vertices. Repeated links and links of a vertex to itself do no harm.
     """
-    return _merge_linked(_links(links, one, other)).names.toDF("vertex", "label")
+    return _merge_linked(materialize(_links(links, one, other), "links", like=links)).names.toDF("vertex", "label")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -129,7 +129,7 @@ class _Renaming:
 
 
 def _merge_linked(links: DataFrame) -> _Renaming:
-    """Give all linked vertices of a component the name of one of them.
+    """Give all linked vertices of a component the name of one of them. The scratch table of links is used up.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex takes the name of
     the first of itself and its neighbours in a hashed order. On average a new order removes a fixed share
@@ -137,14 +137,13 @@ def _merge_linked(links: DataFrame) -> _Renaming:
     Keeping an order for a few steps lets a large component swallow everything next to it at once.
     """
     steps: list[_Renaming] = []
-    links = materialize(links, "links")
     while not steps or not links.isEmpty():
-        names = materialize(_first_neighbours(links, len(steps) // _STEPS_PER_ORDER), "renaming")
+        names = materialize(_first_neighbours(links, len(steps) // _STEPS_PER_ORDER), "renaming", like=links)
         # No step adds vertices, so after one small table all later ones are small.
         step = _Renaming(names, any(earlier.is_small for earlier in steps) or fits_broadcast(names))
-        contracted = materialize(_links(step.apply(step.apply(links, "low"), "high"), "low", "high"), "links")
-        discard(links)
-        links = contracted
+        renamed = step.apply(step.apply(links, "low"), "high")
+        spent, links = links, materialize(_links(renamed, "low", "high"), "links", like=links)
+        discard(spent)
         steps.append(step)
     return reduce(lambda later, earlier: earlier.then(later), reversed(steps))
 

@@ -13,9 +13,12 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.plans.sizes import estimated_bytes
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tallymill-{uuid4().hex}"
+_STORED_BYTES_PER_TASK = 2**23
 
 # What Spark, its committers and this library leave in an output folder, finished or interrupted.
 _WRITTEN_BY_A_JOB = re.compile(
@@ -43,9 +46,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage and gives them a known size."""
+def materialize(rows: DataFrame, label: str, like: DataFrame | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table, which cuts their lineage and gives them a known size.
+
+    If they are about as many as in a stored table, ``like``, they get no more tasks and files than that one fills.
+    """
     folder = scratch_folder(rows.sparkSession, label)
+    if like is not None:
+        filled = min(estimated_bytes(like) // _STORED_BYTES_PER_TASK, 2**30)
+        rows = rows.coalesce(max(filled, rows.sparkSession.sparkContext.defaultParallelism))
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
