@@ -122,7 +122,8 @@ class JaccardJoin:
             .withColumn("label", F.coalesce("label", "set"))
             .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
         )
-        linked = materialize(sets.where(F.col("n_links") > 0).select("set", "label", "first", "n_links"), "linked")
+        linked = sets.where(F.col("n_links") > 0).select("set", "label", "first", "n_links")
+        linked = materialize(linked, "linked", like=self._members)
         keepers = linked.groupBy("label").agg(F.min("first").alias("keeper"))
         outcomes = look_up(linked, keepers, ["label"]).select("set", "keeper", "n_links")
         return look_up(self._members, materialize(outcomes, "outcomes"), ["set"], "left")
@@ -185,7 +186,7 @@ def _crowded_homes(sets: DataFrame, slice_sets: int) -> DataFrame:
         F.ceil(F.max("load") / _SLICE_TOKENS).alias("main_slices"),
         F.ceil((F.sum("load") - F.max("load")) / _SLICE_TOKENS).alias("slices"),
     )
-    return materialize(sliced.where(F.col("load") > _SLICE_TOKENS).drop("load"), "crowded")
+    return materialize(sliced.where(F.col("load") > _SLICE_TOKENS).drop("load"), "crowded", like=sets)
 
 
 def _cliques(sets: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
@@ -199,13 +200,13 @@ def _cliques(sets: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
     usual = held.groupBy("home", "visitors", "tokens", "weights").count().where(2 * F.col("count") > F.col("visitors"))
     pivots = usual.select("home", "tokens", F.sum("weights").over(Window.partitionBy("home")).alias("pivot_size"))
     near = (
-        look_up(held, materialize(pivots, "pivots"), ["home", "tokens"])
+        look_up(held, materialize(pivots, "pivots", like=sets), ["home", "tokens"])
         .groupBy("set", "size", "copies", "home", "visitors", "pivot_size")
         .agg(F.sum("weights").alias("overlap"))
         .where((100 + percent) * (2 * F.col("overlap") - F.col("pivot_size")) >= 2 * percent * F.col("size"))
     )
     busiest = F.max_by("home", F.struct("visitors", "home")).alias("home")
-    members = materialize(near.groupBy("set", "copies").agg(busiest), "near-pivots")
+    members = materialize(near.groupBy("set", "copies").agg(busiest), "near-pivots", like=sets)
     totals = members.groupBy("home").agg(F.min("set").alias("root"), F.sum("copies").alias("n_documents"))
     n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
     return look_up(members, totals, ["home"]).select("set", "root", n_links)
