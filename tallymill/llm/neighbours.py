@@ -120,10 +120,9 @@ class NeighbourIndex:
         centre = np.array([mean for _, mean in sorted(means)] or [0.0])
 
         self._hashes, self._cells = CrossPolytopes.drawn(centre, n_rows, tables, seed), 2 * n_rows // cell_rows + 1
-        schema = f"cell long, id long, vector {dict(rows.dtypes)['vector']}, buckets array<long>"
-        self._entries, self._schema = rows.mapInArrow(partial(_probing, self._hashes, self._cells, 1), schema), schema
+        self._rows, self._tables = rows, tables
         slices = F.ceil(F.count("*") / cell_rows).cast("int").alias("slices")
-        self._slices = materialize(self._entries.groupBy("cell").agg(slices), "cells")
+        self._slices = materialize(self._placed(rows, tables).groupBy("cell").agg(slices), "cells")
 
     def search(
         self,
@@ -141,17 +140,17 @@ class NeighbourIndex:
         if probes is None:
             return self.search_exactly(queries, count)
         asking = self._fitting(queries)
-        visits = asking.mapInArrow(partial(_probing, self._hashes, self._cells, probes), self._schema)
-        found = materialize(self._nearest(visits, count), "neighbours")
+        visits = self._placed(asking, self._tables, probes)
+        found = materialize(self._nearest(visits, self._tables, count), "neighbours")
         content = found.where(F.col("rank") == count).select("query_id")
         wanting = asking.join(content, F.col("id") == F.col("query_id"), "anti")
         if wanting.isEmpty():
             return found
-        return found.join(content, "query_id", "semi").union(self._nearest(self._everywhere(wanting), count))
+        return found.join(content, "query_id", "semi").union(self._exactly(wanting, count))
 
     def search_exactly(self, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
         """Like `search`, but every query is compared with every row."""
-        return self._nearest(self._everywhere(self._fitting(queries)), count)
+        return self._exactly(self._fitting(queries), count)
 
     def probes_for(
         self, queries: DataFrame, count: int, target_recall: float, sample_size: int = CALIBRATION_QUERIES
@@ -162,7 +161,7 @@ class NeighbourIndex:
         """
         asking = self._fitting(queries).distinct()
         sample = materialize(asking.orderBy(draw("calibration", "id"), "vector").limit(sample_size), "queries")
-        truth = self._nearest(self._everywhere(sample), count, with_vectors=True)
+        truth = self._exactly(sample, count, with_vectors=True)
         pairs = truth.join(F.broadcast(sample.toDF("query_id", "query")), "query_id").orderBy("query_id").toArrow()
         if not len(pairs):
             return 1
@@ -183,14 +182,20 @@ class NeighbourIndex:
     def _fitting(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("vector") == self._length)
 
-    def _everywhere(self, queries: DataFrame) -> DataFrame:
-        """Visits to all cells of the first table. Without a list of buckets, a visit reads the whole cell."""
+    def _placed(self, vectors: DataFrame, tables: int, probes: int = 1) -> DataFrame:
+        schema = f"cell long, id long, vector {dict(vectors.dtypes)['vector']}, buckets array<long>"
+        return vectors.mapInArrow(partial(_probing, self._hashes, tables, self._cells, probes), schema)
+
+    def _exactly(self, queries: DataFrame, count: int, with_vectors: bool = False) -> DataFrame:
+        """Visit all cells of the first table. Without a list of buckets, a visit reads the whole cell."""
         cells = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self._cells - 1))).alias("cell")
-        return queries.select(cells, "id", "vector", F.lit(None).cast("array<long>").alias("buckets"))
+        visits = queries.select(cells, "id", "vector", F.lit(None).cast("array<long>").alias("buckets"))
+        return self._nearest(visits, 1, count, with_vectors)
 
-    def _nearest(self, visits: DataFrame, count: int, with_vectors: bool = False) -> DataFrame:
+    def _nearest(self, visits: DataFrame, tables: int, count: int, with_vectors: bool = False) -> DataFrame:
         """Bring rows and visits together cell by cell. An overfull cell's rows are sliced, and its visits repeated."""
-        rows = look_up(self._entries, self._slices, ["cell"]).withColumn("slice", F.pmod(F.hash("id"), F.col("slices")))
+        rows = look_up(self._placed(self._rows, tables), self._slices, ["cell"])
+        rows = rows.withColumn("slice", F.pmod(F.hash("id", F.spark_partition_id()), F.col("slices")))
         visits = look_up(visits, self._slices, ["cell"])
         visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         met = (
@@ -245,13 +250,13 @@ def _depths(hashes: CrossPolytopes, queries: np.ndarray, neighbours: np.ndarray,
 
 
 def _probing(
-    hashes: CrossPolytopes, n_cells: int, probes: int, batches: Iterable[pa.RecordBatch]
+    hashes: CrossPolytopes, tables: int, n_cells: int, probes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each vector once for every cell that it probes, with its buckets there. One probe finds its own bucket."""
     step = max(_PROBES_AT_ONCE // max(probes, 4 * hashes.signs.shape[-1]), 1)
     for part in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
         vectors = _matrix(part["vector"])
-        for table in range(len(hashes.signs)):
+        for table in range(tables):
             probed = hashes.buckets(vectors, table)[:, None] if probes == 1 else hashes.probes(vectors, table, probes)
             rows, buckets = np.arange(len(part)).repeat(probed.shape[1]), probed.ravel()
             cells = table * n_cells + (scramble(buckets.view(np.uint64)) % np.uint64(n_cells)).view(np.int64)
