@@ -4,10 +4,13 @@ A window of each item's size slides over every text, a word at a time, and gets
 shingles. An index over the four 16-bit blocks of the items' fingerprints returns every one within a Hamming
 radius (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012).
 The exact weighted Jaccard similarity of item and passage then decides.
+
+Tasks hold one part of the benchmark at a time, and the texts are scanned once for each part.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -16,18 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import as_lists, bounds_of, pieces, ranges
-from tallymill.llm.corpus import read_corpus, use_small_batches
+from tallymill.llm.batches import as_lists, bounds_of, flat, lengths_of, pieces, ranges
+from tallymill.llm.corpus import document_key, read_corpus, use_small_batches
 from tallymill.llm.words import ALPHANUMERIC, Words, shingle_hashes
-from tallymill.plans.sizes import measured_bytes
+from tallymill.operators.joins import look_up
+from tallymill.operators.sets import stack
+from tallymill.workspace import materialize
 
 SHINGLE_WORDS = 2
 RADIUS = 11
 MIN_SIMILARITY = 0.6
-MAX_BENCHMARK_BYTES = 32 * 2**20
+PART_BYTES = 128 * 2**20
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _SIZE_BITS = 3
+_WINDOWS_PER_ITEM = 2
+# A shingle is held in its item and, at worst, once more with its weight.
+_SHINGLE_BYTES = 24
 _WINDOWS_AT_ONCE = 2**13
 _MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
 
@@ -41,15 +49,18 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self.tables = []
+        self.tables, flips = [], _flips(radius)
         for stored in _blocks(fingerprints):
             near = (stored[:, None] ^ flips).ravel()
             counts = np.bincount(near, minlength=_BLOCK_VALUES)
             holders = (np.argsort(near, kind="stable") // len(flips)).astype(np.min_scalar_type(len(stored)))
             self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), holders))
 
+    @staticmethod
+    def entry_bytes(radius: int) -> int:
+        """The most that one stored fingerprint adds to the tables."""
+        return _BLOCKS * len(_flips(radius)) * np.dtype(np.uint32).itemsize
+
     def search(self, fingerprints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a given and a stored fingerprint's index; a pair comes once for each block that finds it."""
         for values, (is_near, bounds, holders) in zip(_blocks(fingerprints), self.tables):
@@ -62,15 +73,15 @@ class HammingIndex:
 
 
 class Benchmark:
-    """The items that must not be trained on, from a table with ``item_id`` and ``text``.
+    """The items that must not be trained on, from a table of any size with ``item_id`` and ``text``.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case. A shingle weighs the less, the
-    more items hold it, so the phrases of a question template count little. A passage of an item's length
+    Words are runs of letters, digits and non-ASCII characters, in lower case. An item's shingle weighs the less,
+    the more items hold it, so the phrases of a question template count little. A passage of an item's length
     matches if their weighted Jaccard similarity is ``min_similarity`` or more.
 
     A verbatim copy is always found. An edited one is found if a window of it stays within ``radius`` bits.
     Items that are null or shorter than a shingle match nothing, and repeated items count once. The items are
-    copied to every executor, so more than ``max_bytes`` of them are refused: apply those in several parts.
+    dealt into parts that take about ``part_bytes`` in a task, index included. That never changes the result.
     """
 
     def __init__(
@@ -79,28 +90,72 @@ class Benchmark:
         shingle_words: int = SHINGLE_WORDS,
         radius: int = RADIUS,
         min_similarity: float = MIN_SIMILARITY,
-        max_bytes: int = MAX_BENCHMARK_BYTES,
+        part_bytes: int = PART_BYTES,
     ):
+        if shingle_words < 1 or part_bytes < 1 or radius < 0:
+            raise ValueError("shingle_words and part_bytes must be positive, and radius not negative")
         use_small_batches(items.sparkSession)
-        items = items.select("item_id", F.make_valid_utf8("text").alias("text"))
-        if measured_bytes(items) > max_bytes:
-            raise ValueError(f"the benchmark holds more than {max_bytes} bytes; apply it in several parts")
-        table = items.toArrow().group_by(items.columns).aggregate([]).sort_by("item_id")
-        self.width, self.radius, self.min_similarity = shingle_words, radius, min_similarity
-        self.ids = table["item_id"].to_pylist()
-
-        shingles, bounds = self._shingles(table["text"].combine_chunks())
-        self.items = [shingles[start : max(start, stop - self.width + 1)] for start, stop in pairwise(bounds)]
-        self.known, holders = np.unique(np.concatenate([shingles[:0], *map(np.unique, self.items)]), return_counts=True)
-        self.weights = np.log1p(len(self.items) / holders)
-
-    def matches(self, text: Column | str) -> Column:
-        """For each item in the text its most similar passage, the earliest if tied: best first, then by item.
-
-        A match has ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``. Null and empty texts
-        have none.
+        self._width, self._radius, self._min_similarity = shingle_words, radius, min_similarity
+        distinct = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+        shingles = _shingle_lists("text", shingle_words).alias("shingles")
+        self._items = materialize(distinct.select("item_id", shingles, F.xxhash64("*").alias("lot")), "items")
+
+        self._n_items, n_shingles = self._items.agg(F.count("*"), F.zeroifnull(F.sum(F.size("shingles")))).first()
+        held_bytes = self._n_items * _WINDOWS_PER_ITEM * HammingIndex.entry_bytes(radius) + n_shingles * _SHINGLE_BYTES
+        self.n_parts = held_bytes // part_bytes + 1
+        shared = _held_shingles(self._items).groupBy("shingle").count().where(F.col("count") > 1)
+        self._shared = materialize(shared, "shared-shingles", like=self._items)
+
+    def search(self, documents: DataFrame, *columns: str) -> DataFrame:
+        """These columns of each row as ``document``, with its ``matches``: best first, then by item.
+
+        For each item in the text, the match is its most similar passage, the earliest if tied. It has ``item_id``,
+        ``first_word`` (from 0), ``n_words`` and ``similarity``. Null and empty texts have none.
+        With one part nothing is shuffled; with more, their matches are gathered and joined to the rows.
         """
+        rows = documents.select(F.struct(*columns).alias("document"), document_key().alias("key"), "text")
+        if self.n_parts == 1:
+            return rows.select("document", _best_first(self._part(0).matches("text")).alias("matches"))
+        found = (rows.select("key", F.explode(self._part(part).matches("text"))) for part in range(self.n_parts))
+        hits = stack(materialize(each, "benchmark-hits") for each in found).toDF("key", "match")
+        gathered = hits.groupBy("key").agg(_best_first(F.collect_set("match")).alias("matches"))
+        matched = look_up(rows.drop("text"), materialize(gathered, "matches"), ["key"], "left")
+        return matched.select("document", F.coalesce("matches", F.array()).alias("matches"))
+
+    def _part(self, number: int) -> "_Part":
+        own = self._items.where(F.pmod("lot", self.n_parts) == number)
+        items = own.toArrow()
+        shared = self._shared.join(_held_shingles(own), "shingle", "semi").toArrow().sort_by("shingle")
+        return _Part(
+            ids=items["item_id"].to_pylist(),
+            shingles=flat(items["shingles"].combine_chunks()),
+            bounds=bounds_of(lengths_of(items["shingles"].combine_chunks())),
+            shared=shared["shingle"].to_numpy(),
+            weights=np.log1p(self._n_items / np.append(shared["count"].to_numpy(), 1)),
+            width=self._width,
+            radius=self._radius,
+            min_similarity=self._min_similarity,
+        )
+
+
+@dataclass(frozen=True)
+class _Part:
+    """The items that a task holds at once, their ``shingles`` laid end to end.
+
+    ``weights`` has those of the ``shared`` shingles, which several items of the whole benchmark hold, and then
+    that of any other.
+    """
+
+    ids: list[int | None]
+    shingles: np.ndarray
+    bounds: np.ndarray
+    shared: np.ndarray
+    weights: np.ndarray
+    width: int
+    radius: int
+    min_similarity: float
 
+    def matches(self, text: str) -> Column:
         @F.arrow_udf("array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>")
         def benchmark_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             indexes = self._indexes()
@@ -111,10 +166,6 @@ class Benchmark:
 
         return benchmark_matches(F.make_valid_utf8(text))
 
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
-        return shingle_hashes(words.hashes(), self.width), words.bounds
-
     def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[int, int]]]]:
         """Per window size, an index of fingerprints and the item and offset that each one stands for.
 
@@ -122,7 +173,8 @@ class Benchmark:
         An item is entered with the first and the last window that fit into it.
         """
         fingerprints, places = defaultdict(list), defaultdict(list)
-        for item, shingles in enumerate(self.items):
+        for item, (start, stop) in enumerate(pairwise(self.bounds)):
+            shingles = self.shingles[start:stop]
             spare_bits = max(len(shingles).bit_length() - _SIZE_BITS, 0)
             if size := len(shingles) >> spare_bits << spare_bits:
                 windows = simhashes(bit_totals(shingles, size), size)
@@ -132,7 +184,7 @@ class Benchmark:
         return {size: (HammingIndex(np.array(fingerprints[size]), self.radius), places[size]) for size in places}
 
     def _search(self, texts: pa.Array, indexes: dict) -> list[list[tuple]]:
-        shingles, bounds = self._shingles(texts)
+        shingles, bounds = _shingles(texts, self.width)
         candidates = set()
         for window, size, item, offset in _near_windows(shingles, indexes):
             row = int(bounds.searchsorted(window, "right")) - 1
@@ -141,31 +193,31 @@ class Benchmark:
 
         best = [{} for _ in range(len(texts))]
         for row, item, aligned in sorted(candidates):
-            start = max(aligned, bounds[row])
-            stop = min(aligned + len(self.items[item]), bounds[row + 1] - self.width + 1)
-            similarity = self._similarity(self.items[item], shingles[start:stop])
+            wanted = self.shingles[self.bounds[item] : self.bounds[item + 1]]
+            start, stop = max(aligned, bounds[row]), min(aligned + len(wanted), bounds[row + 1] - self.width + 1)
+            similarity = self._similarity(wanted, shingles[start:stop])
             if similarity >= self.min_similarity and (item not in best[row] or similarity > best[row][item][-1]):
                 best[row][item] = (self.ids[item], start - bounds[row], stop - start + self.width - 1, similarity)
-        return [sorted(matches.values(), key=lambda match: -match[-1]) for matches in best]
+        return [list(matches.values()) for matches in best]
 
     def _similarity(self, item: np.ndarray, passage: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two bags of shingles. One that no item holds weighs like the rarest."""
+        """Weighted Jaccard similarity of two bags of shingles. One that the item lacks weighs like the rarest."""
         shingles, places = np.unique(np.concatenate([item, passage]), return_inverse=True)
         counts = [np.bincount(part, minlength=len(shingles)) for part in (places[: len(item)], places[len(item) :])]
-        nearest = np.minimum(self.known.searchsorted(shingles), len(self.known) - 1)
-        weights = np.where(self.known[nearest] == shingles, self.weights[nearest], np.log1p(len(self.items)))
+        first, after = (self.shared.searchsorted(shingles, side) for side in ("left", "right"))
+        weights = self.weights[np.where((first < after) & (counts[0] > 0), first, -1)]
         return float((weights * np.minimum(*counts)).sum() / (weights * np.maximum(*counts)).sum())
 
 
 def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """One row for each row of the documents: ``doc_id``, whether it is ``contaminated``, and its ``matches``."""
-    matched = documents.select("doc_id", benchmark.matches("text").alias("matches"))
-    return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    matched = benchmark.search(documents, "doc_id")
+    return matched.select("document.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def decontaminate(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """The rows, with all their columns and repeats, whose text holds no item. Nothing is shuffled."""
-    return documents.where(F.size(benchmark.matches("text")) == 0)
+    """The rows, with all their columns and repeats, whose text holds no item."""
+    return benchmark.search(documents, "*").where(F.size("matches") == 0).select("document.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +244,31 @@ def simhashes(totals: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(counts.ravel() > size // 2).view(np.uint64)
 
 
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle that starts at each word of the texts, laid end to end, and where each text's words start."""
+    words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+    return shingle_hashes(words.hashes(), width).view(np.int64), words.bounds
+
+
+def _shingle_lists(text: str, width: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        shingles, bounds = _shingles(texts, width)
+        counts = np.maximum(np.diff(bounds) - width + 1, 0)
+        return as_lists(bounds_of(counts), shingles[ranges(bounds[:-1], counts)])
+
+    return shingle_lists(text)
+
+
+def _held_shingles(items: DataFrame) -> DataFrame:
+    return items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+
+
+def _best_first(matches: Column) -> Column:
+    ranked = F.transform(matches, lambda match: F.struct(-match.similarity, match.alias("match")))
+    return F.sort_array(ranked)["match"]
+
+
 def _near_windows(shingles: np.ndarray, indexes: dict) -> Iterator[tuple[int, int, int, int]]:
     """Start and size of every window near a stored fingerprint, with that one's item and offset."""
     largest = max(indexes, default=1)
@@ -202,5 +279,11 @@ def _near_windows(shingles: np.ndarray, indexes: dict) -> Iterator[tuple[int, in
                 yield first + window, size, *places[stored]
 
 
+def _flips(radius: int) -> np.ndarray:
+    """The patterns of bits in which the nearest block of a fingerprint within the radius may differ."""
+    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= radius // _BLOCKS]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

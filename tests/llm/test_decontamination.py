@@ -88,9 +88,24 @@ def test_empty_tables(spark, benchmark):
     assert matches_by_id(table(spark, [(1, "some words")]), benchmark_of(spark, [])) == {1: []}
 
 
-def test_a_benchmark_too_large_to_copy_is_refused(spark):
-    with pytest.raises(ValueError, match="several parts"):
-        benchmark_of(spark, [(1, "x" * 200)], max_bytes=100)
+def test_a_benchmark_in_parts_gives_the_same_matches(spark):
+    template = made_up_words(1, 30)
+    items = [(item_id, " ".join(template + made_up_words(100 + item_id, 2))) for item_id in range(12)]
+    items += [items[0], (None, " ".join(ITEMS[4])), (20, None)]
+    clean = [(5, None), (6, ""), *[(7, "nothing of note")] * 2]
+    leaks = [(1, items[2][1]), (1, items[2][1]), (None, f"{items[5][1]} and {items[-2][1]}"), (7, items[9][1])]
+    documents = table(spark, leaks + clean)
+    whole, parted = benchmark_of(spark, items), benchmark_of(spark, items, part_bytes=25_000)
+    assert (whole.n_parts, parted.n_parts) == (1, 3)
+
+    expected, found = (sorted(map(repr, find_contamination(documents, each).collect())) for each in (whole, parted))
+    assert found == expected and sum(row.count("item_id") for row in found) > 2 * len(leaks)
+    assert_rows(decontaminate(documents, parted), [(*row, *"x" * len(CLASHING)) for row in clean])
+
+
+def test_filtering_scans_each_text_once(spark, benchmark, capsys):
+    decontaminate(table(spark, [(1, "some words")]), benchmark).explain()
+    assert capsys.readouterr().out.count("benchmark_matches(") == 1
 
 
 def test_the_generated_documents(spark, shop_dir):
