@@ -21,6 +21,8 @@ from tallymill.workspace import materialize
 
 TURNS_PER_PART = 1000
 
+_TURNS_PER_STRETCH = 1000
+_EVENT_ORDER = ["message.turn", "is_result", "message.hash", "position"]
 _NO_CALL = dict.fromkeys(["id", "name", "arguments", "depends_on"])
 _WRITTEN = pa.struct({"json": pa.string(), "problems": pa.list_(pa.string())})
 
@@ -51,12 +53,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
     events = materialize(_numbered_events(rows), "tool-events")
     calls = events.where(F.col("position").isNotNull())
-    answers = events.where("is_answer").select("identifier", "use", "message")
     owners = calls.select("identifier", "use", F.col("message").alias("owner"), "position")
-    links = join(owners, answers, ["identifier", "use"], strategy=Strategy.SHUFFLE_HASH)
+    links = join(owners, _answers(events), ["identifier", "use"], strategy=Strategy.SHUFFLE_HASH)
 
     is_linked = F.col("owner").isNotNull()
-    results = rows.where("is_result").join(links, "message", "left").select(
+    results = rows.where("is_result").dropDuplicates(["message"]).join(links, "message", "left").select(
         F.coalesce("owner", "message").alias("message"),
         F.when(~is_linked, F.col("content")).alias("content"),
         F.when(is_linked, F.struct("position", "content.text")).alias("result"),
@@ -113,10 +114,11 @@ def topological_order(needs: list[set[int]]) -> list[int]:
 
 
 def _numbered_events(rows: DataFrame) -> DataFrame:
-    """Every call, with its ``position``, and every result, each with the number of its identifier's ``use``.
+    """Every call, with its ``position``, and every result, each with the ``use`` of its identifier that it is part of.
 
-    A result ``is_answer`` if it directly follows a call. Without a conversation or an id nothing can be met, so
-    the identifier is then made one of the message's own.
+    An id may be reused without end, so its events are ordered in stretches of turns, which an event ``opens``
+    or ``closes``. A result ``is_answer`` if it directly follows a call there. Without a conversation or an id
+    nothing can be met, so the identifier is then made one of the message's own.
     """
     event = F.posexplode_outer("content.tool_calls").alias("position", "call")
     events = rows.select("*", event).where(F.col("is_result") | F.col("position").isNotNull())
@@ -125,16 +127,32 @@ def _numbered_events(rows: DataFrame) -> DataFrame:
     identifier = F.struct("message.conv_id", call_id.alias("id"), alone.alias("alone")).alias("identifier")
     distinct = events.select(identifier, "message", "is_result", "position", "call.name", "call.depends_on").distinct()
 
-    in_order = Window.partitionBy("identifier").orderBy("message.turn", "is_result", "message.hash", "position")
-    is_answer = F.col("is_result") & ~F.lag("is_result", default=True).over(in_order)
-    return distinct.withColumns({"use": F.count("position").over(in_order), "is_answer": is_answer})
+    in_order = Window.partitionBy("identifier", "stretch").orderBy(*_EVENT_ORDER)
+    return distinct.withColumn("stretch", F.floor(F.col("message.turn") / _TURNS_PER_STRETCH)).withColumns(
+        {
+            "use": F.struct("stretch", F.count("position").over(in_order).alias("number")),
+            "is_answer": F.col("is_result") & ~F.lag("is_result", default=True).over(in_order),
+            "opens": F.lag("is_result").over(in_order).isNull(),
+            "closes": F.lead("is_result").over(in_order).isNull(),
+        }
+    )
+
+
+def _answers(events: DataFrame) -> DataFrame:
+    """The first result of each call. One that opens a stretch answers a call that closes the stretch before."""
+    is_late = F.col("is_result") & F.col("opens")
+    edges = events.where("opens OR closes").join(events.where(is_late).select("identifier"), "identifier", "semi")
+    call_before = F.lag(F.when(~F.col("is_result"), F.col("use")))
+    carried = edges.withColumn("use", call_before.over(Window.partitionBy("identifier").orderBy(*_EVENT_ORDER)))
+    return events.where("is_answer").unionByName(carried.where(is_late)).select("identifier", "use", "message")
 
 
 def _unmet_dependencies(calls: DataFrame) -> DataFrame:
     made = calls.groupBy("identifier.conv_id", "identifier.id").agg(F.min("message.turn").alias("made_in"))
     needs = calls.select("message.conv_id", "message", F.explode("depends_on").alias("id"))
     is_met = (F.col("made_in") <= F.col("message.turn")).eqNullSafe(True)
-    return needs.join(made, ["conv_id", "id"], "left").where(~is_met).select("message", F.col("id").alias("unmet_id"))
+    unmet = join(needs, made, ["conv_id", "id"], "left", Strategy.SALTED).where(~is_met)
+    return unmet.select("message", F.col("id").alias("unmet_id"))
 
 
 def _written(exchange: Column) -> Column:

@@ -1,6 +1,8 @@
 """Linking, ordering, validating and writing tool calls. All chats and tools are made up."""
 
 import json
+import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -120,6 +122,18 @@ def test_long_conversations_continue_and_unplaced_messages_stand_alone(spark):
     assert [message["content"] for message in first] == list("0123")
 
 
+def test_an_id_reused_throughout_a_long_conversation_links_as_if_read_in_order(spark):
+    chance = random.Random(0)
+    events = [(turn, chance.random() < 0.5) for turn in sorted(chance.sample(range(-50_000, 150_000), 400))]
+    events.insert(0, (None, True))
+    rows = [(1, *(calling(turn, call("a")) if calls else result(turn, "a", str(turn)))) for turn, calls in events]
+    exchanges = rows_of(linked(spark, rows + rows[::3]).select("turn", "n_results", "json"))
+
+    expected = {turn: str(later) for (turn, calls), (later, calls_too) in pairwise(events) if calls and not calls_too}
+    assert {turn: json.loads(text)[1]["content"] for turn, n_results, text in exchanges if n_results} == expected
+    assert len(exchanges) + len(expected) == len(events)
+
+
 def test_no_messages(spark):
     assert transcripts(linked(spark, [])).isEmpty()
 
