@@ -6,7 +6,9 @@ import operator
 import re
 from collections.abc import Iterator
 from decimal import Decimal
+from fractions import Fraction
 from typing import Any
+from urllib.parse import unquote
 
 _TYPE_NAMES = {
     type(None): {"null"},
@@ -27,7 +29,14 @@ _LIMITS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
+# JSON Schema's keywords that make demands which are not checked here.
+_UNSUPPORTED = frozenset(
+    """$dynamicRef $recursiveRef additionalItems dependencies dependentSchemas maxContains minContains
+    unevaluatedItems unevaluatedProperties""".split()
+)
 
 
 def parse(text: str) -> Any:
@@ -66,38 +75,80 @@ def canonical(value: Any) -> str:
     return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
 
 
-def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str]:
+def violations(value: Any, schema: dict | bool, path: str = "$", root: dict | None = None) -> Iterator[str]:
     """Each place and keyword at which a parsed value breaks a schema, such as ``$.days: maximum``.
 
-    Checked are type, enum, const, pattern, required, properties, additionalProperties, items, allOf, anyOf,
-    oneOf and the limits on numbers and lengths. Other keywords are taken as annotations.
+    A ``$ref`` is followed within ``root``, which is the schema itself at first. One that leads elsewhere raises a
+    ValueError, as does an unsupported keyword, so no demand is passed over. Unknown keywords are annotations.
     """
     if isinstance(schema, bool):
         yield from () if schema else [f"{path}: not allowed"]
         return
-    yield from (f"{path}: {keyword}" for keyword in sorted(schema) if not _holds(value, keyword, schema[keyword]))
+    if unsupported := _UNSUPPORTED & schema.keys():
+        raise ValueError(f"{min(unsupported)} is not supported")
+    root = root or schema
+    yield from (f"{path}: {keyword}" for keyword in sorted(schema) if not _holds(value, keyword, schema[keyword], root))
     if isinstance(value, dict):
         yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+    for part, own, step in _governed(value, schema, root):
+        yield from violations(part, own, path + step, root)
+
+
+def _governed(value: Any, schema: dict, root: dict) -> Iterator[tuple[Any, dict | bool, str]]:
+    """The value or parts of it, each with a further schema that it has to meet and the step that leads to it."""
+    if "$ref" in schema:
+        yield value, _referred(root, schema["$ref"]), ""
+    if "if" in schema:
+        yield value, schema.get("then" if _meets(value, schema["if"], root) else "else", True), ""
+    if isinstance(value, dict):
+        named, patterned = schema.get("properties", {}), schema.get("patternProperties", {})
         for key in sorted(value):
-            own = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], own, f"{path}.{key}")
+            own = [named[key]] if key in named else []
+            own += [each for pattern, each in patterned.items() if re.search(pattern, key)]
+            yield from ((value[key], each, f".{key}") for each in own or [schema.get("additionalProperties", True)])
     elif isinstance(value, list):
+        leading = schema.get("prefixItems", ())
         for index, element in enumerate(value):
-            yield from violations(element, schema.get("items", True), f"{path}[{index}]")
+            yield element, leading[index] if index < len(leading) else schema.get("items", True), f"[{index}]"
+
+
+def _referred(root: dict, reference: str) -> dict | bool:
+    origin, *steps = unquote(reference).split("/")
+    if origin != "#":
+        raise ValueError(f"{reference} lies outside the schema")
+    for step in steps:
+        root = root[int(step) if isinstance(root, list) else step.replace("~1", "/").replace("~0", "~")]
+    return root
+
+
+def _meets(value: Any, schema: dict | bool, root: dict) -> bool:
+    return not any(violations(value, schema, root=root))
 
 
-def _holds(value: Any, keyword: str, demand: Any) -> bool:
+def _holds(value: Any, keyword: str, demand: Any, root: dict) -> bool:
     types = _TYPE_NAMES[type(value)]
     match keyword:
         case "type":
             return not types.isdisjoint([demand] if isinstance(demand, str) else demand)
         case "enum" | "const":
             return canonical(value) in map(canonical, demand if keyword == "enum" else [demand])
-        case "pattern":
-            return "string" not in types or re.search(demand, value) is not None
         case "allOf" | "anyOf" | "oneOf":
-            met = sum(not any(violations(value, option)) for option in demand)
+            met = sum(_meets(value, option, root) for option in demand)
             return {"allOf": met == len(demand), "anyOf": met > 0, "oneOf": met == 1}[keyword]
+        case "not":
+            return not _meets(value, demand, root)
+        case "pattern" if "string" in types:
+            return re.search(demand, value) is not None
+        case "multipleOf" if "number" in types:
+            return Fraction(repr(value)) % Fraction(repr(demand)) == 0
+        case "uniqueItems" if "array" in types:
+            return not demand or len(set(map(canonical, value))) == len(value)
+        case "contains" if "array" in types:
+            return any(_meets(element, demand, root) for element in value)
+        case "propertyNames" if "object" in types:
+            return all(_meets(key, demand, root) for key in value)
+        case "dependentRequired" if "object" in types:
+            return all(needed in value for key in value for needed in demand.get(key, ()))
         case _ if keyword in _LIMITS:
             kind, compare = _LIMITS[keyword]
             return kind not in types or compare(value if kind == "number" else len(value), demand)

@@ -201,5 +201,5 @@ def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, li
         return arguments, [("unknown_tool", "")]
     try:
         return arguments, [("invalid_arguments", violation) for violation in violations(arguments, parse(schema))]
-    except (ValueError, TypeError, AttributeError, IndexError, re.error):
+    except (ValueError, TypeError, AttributeError, LookupError, ZeroDivisionError, RecursionError, re.error):
         return arguments, [("broken_schema", "")]

@@ -161,6 +161,42 @@ def test_violations(arguments, expected):
     assert list(violations(parse(arguments), WEATHER)) == expected
 
 
+TREE = {
+    "$ref": "#/$defs/a~1node",
+    "$defs": {"a/node": {"properties": {"size": {"type": "integer"}, "below": {"items": {"$ref": "#"}}}}},
+}
+
+
+@pytest.mark.parametrize(
+    ("schema", "sound", "faulty", "violation"),
+    [
+        (TREE, {"below": [{"size": 1}]}, {"below": [{"below": [{"size": "1"}]}]}, "$.below[0].below[0].size: type"),
+        ({"anyOf": [{"$ref": "#/$defs/no"}], "$defs": {"no": {"const": False}}}, False, 0, "$: anyOf"),
+        ({"not": {"type": "null"}}, 0, None, "$: not"),
+        ({"if": {"type": "string"}, "then": {"minLength": 2}, "else": {"minimum": 2}}, "ab", 1, "$: minimum"),
+        ({"multipleOf": 0.01}, 19.99, 0.005, "$: multipleOf"),
+        ({"uniqueItems": True}, [1, True, "1"], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$: uniqueItems"),
+        ({"contains": {"const": 2}}, [1, 2], [], "$: contains"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1]: not allowed"),
+        ({"patternProperties": {"^x-": {}}, "additionalProperties": False}, {"x-a": 1}, {"a": 1}, "$.a: not allowed"),
+        ({"propertyNames": {"maxLength": 1}}, {"a": 1}, {"ab": 1}, "$: propertyNames"),
+        ({"dependentRequired": {"from": ["to"]}}, {"to": 1}, {"from": 1}, "$: dependentRequired"),
+        ({"minProperties": 1}, [], {}, "$: minProperties"),
+    ],
+)
+def test_references_and_further_keywords(schema, sound, faulty, violation):
+    assert (list(violations(sound, schema)), list(violations(faulty, schema))) == ([], [violation])
+
+
+def test_a_schema_that_cannot_be_applied_lets_no_call_pass(spark):
+    schemas = [{"$ref": "#"}, {"$ref": "#/absent"}, {"$ref": "other.json#/a"}, {"unevaluatedProperties": False}, []]
+    tools = [(f"t{number}", json.dumps(schema)) for number, schema in enumerate(schemas)]
+    rows = [calling(0, *(call(name, name=name) for name, _ in tools)), *(result(1, name) for name, _ in tools)]
+    messages = table(spark, [(1, *row) for row in rows], MESSAGES)
+    [exchange] = link_tool_calls(messages, table(spark, tools, "name string, parameters string")).collect()
+    assert exchange.problems == [f'broken_schema "{name}"' for name, _ in tools]
+
+
 def test_canonical_numbers_and_key_order():
     text = '{"\\ufb33": 0, "😀": [1E30, 4.50, 2e-3, 1e-7, 0.000001, -0.0, 1e20, 12345678901234567891]}'
     expected = '{"😀":[1e+30,4.5,0.002,1e-7,0.000001,0,100000000000000000000,12345678901234567891],"דּ":0}'
