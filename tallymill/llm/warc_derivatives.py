@@ -8,6 +8,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +38,19 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # HTML has to declare its character set within this many bytes.
 _PRESCAN_BYTES = 1024
+# Character sets, by Python's names, and the larger ones that browsers read them as (WHATWG Encoding Standard).
+_READ_AS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "euc_kr": "cp949",
+    "shift_jis": "cp932",
+}
+# HTTP content codings that Arrow unpacks, with its names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_UNPACKED_AT_ONCE = 2**18
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -95,7 +110,7 @@ def _derivatives(header: str, block: bytes) -> Iterator[tuple[str, bytes]]:
     }
     try:
         page = _page(entity, described)
-    except (zlib.error, ValueError) as error:
+    except (zlib.error, OSError, ValueError) as error:
         page, metadata["Conversion-Error"] = None, str(error)
     if page:
         metadata["HTML-Metadata"] = {"Title": page.title, "Metas": page.metas, "Links": page.links}
@@ -151,16 +166,31 @@ def _page(entity: bytes, described: dict[str, str]) -> Page | None:
     return read_page(text) if media_type in _HTML_TYPES else Page(text)
 
 
-def _inflated(entity: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
-        return entity
+def _inflated(entity: bytes, codings: str) -> bytes:
+    """A body without its content codings, which are listed in the order in which they were applied."""
+    for coding in reversed(codings.replace(",", " ").split()):
+        if len(entity := _unpacked(entity, coding)) > MAX_INFLATED_BYTES:
+            raise ValueError(f"the body unpacks to more than {MAX_INFLATED_BYTES} bytes")
+    return entity
+
+
+def _unpacked(packed: bytes, coding: str) -> bytes:
+    """Undo one coding, but stop soon after `MAX_INFLATED_BYTES`."""
+    if coding == "identity":
+        return packed
+    if coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(packed), _ARROW_CODECS[coding])
+        parts = iter(partial(stream.read, _UNPACKED_AT_ONCE), b"")
+        return b"".join(islice(parts, MAX_INFLATED_BYTES // _UNPACKED_AT_ONCE + 1))
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"the content coding {coding} is not supported")
-    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-    body = inflater.decompress(entity, MAX_INFLATED_BYTES)
-    if inflater.unconsumed_tail:
-        raise ValueError(f"the body unpacks to more than {MAX_INFLATED_BYTES} bytes")
-    return body
+    try:
+        return zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(packed, MAX_INFLATED_BYTES + 1)
+    except zlib.error:
+        if coding != "deflate":
+            raise
+        # Many servers send deflated data without its wrapper.
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(packed, MAX_INFLATED_BYTES + 1)
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -168,9 +198,12 @@ def _decoded(body: bytes, content_type: str) -> str:
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
     if not body.startswith(codecs.BOM_UTF8):
-        for declared in _CHARSET.finditer(f"{content_type} {body[:_PRESCAN_BYTES].decode('latin-1')}"):
+        # A page whose declaration can be read byte by byte is not in UTF-16, whatever it says.
+        in_page = _CHARSET.findall(body[:_PRESCAN_BYTES].decode("latin-1"))
+        for label in _CHARSET.findall(content_type) + [each for each in in_page if "utf-16" not in each.lower()]:
             try:
-                return body.decode(declared[1], "replace")
+                name = codecs.lookup(label).name
+                return body.decode(_READ_AS.get(name, name), "replace")
             except (LookupError, UnicodeError):
                 continue
     return body.decode("utf-8-sig", "replace")
