@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -50,6 +51,12 @@ def open_file(location: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def read_small_table(folder: str) -> pa.Table:
+    """All rows of a Parquet folder, read without Spark."""
+    file_system, path = _resolved(folder)
+    return pq.read_table(path, filesystem=file_system)
+
+
 def _resolved(location: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = location.partition(":")
     if scheme == "file" or not colon or "/" in scheme:

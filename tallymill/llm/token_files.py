@@ -15,7 +15,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.batches import as_lists, bounds_of, flat, lengths_of, owners, pieces
 from tallymill.llm.corpus import read_corpus, use_small_batches
-from tallymill.llm.task_files import new_folder, open_file, partition_file_name, published
+from tallymill.llm.task_files import new_folder, open_file, partition_file_name, published, read_small_table
 from tallymill.operators.layout import fitting_partitions, planned_partitions
 from tallymill.sources.records import table_from_list
 from tallymill.workspace import qualified, scratch_folder
@@ -40,6 +40,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
 _MANIFEST = "_manifest"
+_OPEN_SHARDS = 256
 _SHARDS = "file string, n_sequences long, n_tokens long, n_documents long"
 _TEXT_BYTES_AT_ONCE = 10 * 2**20
 _REMEMBERED_WORDS = 1_500_000
@@ -62,10 +63,14 @@ class TokenShard:
 
     def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the mask of a sequence, both as views of the file."""
-        batch_no, row = divmod(range(len(self))[index], self._rows_per_batch)
-        batch = self._reader.get_batch(batch_no)
+        batch, row = self._place(index)
         return batch["input_ids"][row].values.to_numpy(zero_copy_only=True), batch["attention_mask"][row].values
 
+    def document_ends(self, index: int) -> np.ndarray:
+        """The offsets at which documents end in a sequence, so that attention can be kept within each."""
+        batch, row = self._place(index)
+        return batch["doc_ends"][row].values.to_numpy(zero_copy_only=True)
+
     def documents(self) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         """Batch by batch, the documents that end in it: their ids, and their token ids."""
         unfinished = []
@@ -78,6 +83,36 @@ class TokenShard:
                 unfinished = [ids[ends[-1] :]]
                 yield batch["doc_ids"].flatten(), as_lists(np.append(0, ends), ids[: ends[-1]])
 
+    def _place(self, index: int) -> tuple[pa.RecordBatch, int]:
+        batch_no, row = divmod(range(len(self))[index], self._rows_per_batch)
+        return self._reader.get_batch(batch_no), row
+
+
+class TokenSequences:
+    """Like `TokenShard`, for all shards of a folder under one running index. A shard is opened when it is asked for."""
+
+    def __init__(self, folder: str):
+        shards = read_small_table(f"{folder}/{_MANIFEST}").sort_by("file")
+        self._files = [f"{folder}/{name}" for name in shards["file"].to_pylist()]
+        self._bounds, self._opened = bounds_of(shards["n_sequences"].to_numpy()), lru_cache(_OPEN_SHARDS)(TokenShard)
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        shard, own_index = self._place(index)
+        return shard[own_index]
+
+    def document_ends(self, index: int) -> np.ndarray:
+        """The offsets at which documents end in a sequence."""
+        shard, own_index = self._place(index)
+        return shard.document_ends(own_index)
+
+    def _place(self, index: int) -> tuple[TokenShard, int]:
+        index = range(len(self))[index]
+        number = self._bounds.searchsorted(index, "right") - 1
+        return self._opened(self._files[number]), index - self._bounds[number]
+
 
 def write_token_files(
     documents: DataFrame,

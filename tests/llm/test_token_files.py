@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallymill.llm.token_files import TokenShard, read_token_files, token_file_digests, write_token_files
+from tallymill.llm.token_files import (
+    TokenSequences,
+    TokenShard,
+    read_token_files,
+    token_file_digests,
+    write_token_files,
+)
 from tests.llm.support import made_up_words, table
 from tests.support import ask, assert_rows, rows_of
 
@@ -62,6 +68,18 @@ def test_sequences_and_masks_are_read_in_place(spark, tmp_path):
     assert len(files) > 1 and unmasked == [token for *_, ids in expected_rows(rows, tokenizer_file()) for token in ids]
 
 
+def test_one_index_reaches_the_sequences_and_document_ends_of_all_shards(spark, tmp_path):
+    rows, folder = [(doc_id, " ".join(made_up_words(doc_id, doc_id))) for doc_id in range(60)], str(tmp_path / "tokens")
+    write_token_files(table(spark, rows), folder, sequence_length=32, sequences_per_batch=3)
+    sequences, unmasked, ends = TokenSequences(folder), [], []
+    for index, (ids, mask) in enumerate(sequences):
+        ends += [len(unmasked) + end for end in sequences.document_ends(index)]
+        unmasked += list(ids[mask.to_pylist()])
+    documents = [unmasked[start:end] for start, end in pairwise([0, *ends])]
+    assert documents == [ids for *_, ids in expected_rows(rows, tokenizer_file())]
+    assert index == len(sequences) - 1 and np.array_equal(sequences[-1][0], ids)
+
+
 def test_a_flood_of_one_row_spans_several_shards(spark, tmp_path):
     write_token_files(spark.range(0, 4000, 1, 8).selectExpr("1L AS doc_id", "'a' AS text"), str(tmp_path / "tokens"))
     assert len(list(tmp_path.glob("tokens/*.arrow"))) > 4
@@ -71,5 +89,6 @@ def test_a_flood_of_one_row_spans_several_shards(spark, tmp_path):
 def test_no_documents_give_no_shards_and_no_folder_is_replaced(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path / "tokens"))
     assert read_token_files(spark, str(tmp_path / "tokens")).isEmpty()
+    assert len(TokenSequences(str(tmp_path / "tokens"))) == 0
     with pytest.raises(FileExistsError):
         write_token_files(table(spark, []), str(tmp_path / "tokens"))
