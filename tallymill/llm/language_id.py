@@ -22,7 +22,7 @@ from tallymill.reporting import log
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 3000
 EXCERPT_CHARS = 300
-MAX_LANGUAGES = 64
+MAX_LANGUAGES = 256
 MIN_SCORE = 0.5
 FOLDS = 5
 
@@ -55,15 +55,22 @@ class LanguageModel:
     scripts: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, seed: int = 0) -> "LanguageModel":
+    def fit(
+        cls,
+        labelled: DataFrame,
+        max_documents: int = MAX_TRAINING_DOCUMENTS,
+        seed: int = 0,
+        max_languages: int = MAX_LANGUAGES,
+    ) -> "LanguageModel":
         """Learn from rows with ``doc_id``, ``text`` and ``lang``, by gradient ascent on the likelihood.
 
         At most ``max_documents`` rows are drawn, equally many per language, and `EXCERPT_CHARS` characters are
         taken from somewhere in each. Rows without a language or without words teach nothing. If no row is left,
-        the model knows no language. More than `MAX_LANGUAGES` are refused.
+        the model knows no language. Each language adds half a megabyte to the model that every task holds, so
+        more than ``max_languages`` are refused.
         """
         use_small_batches(labelled.sparkSession)
-        sample = _excerpts(labelled, max_documents)
+        sample = _excerpts(labelled, max_documents, max_languages)
         words = _words(sample["text"].combine_chunks())
         worded = np.flatnonzero(np.diff(words.bounds))
         languages, labels = np.unique(sample["lang"].to_numpy()[worded], return_inverse=True)
@@ -223,11 +230,11 @@ def _continuation_bytes(words: Words) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
 
 
-def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
+def _excerpts(labelled: DataFrame, max_documents: int, max_languages: int) -> pa.Table:
     known = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    counts = dict(known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    counts = dict(known.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
     chances = [F.when(F.col("lang") == lang, max_documents / len(counts) / count) for lang, count in counts.items()]
     start = 1 + F.floor(draw("excerpt", "doc_id") * F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)))
     excerpts = known.withColumn("text", F.make_valid_utf8(F.substring("text", start.cast("int"), EXCERPT_CHARS)))

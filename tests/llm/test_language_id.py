@@ -92,6 +92,14 @@ def test_one_language_or_none(spark):
     assert identify_languages(table(spark, []), only).isEmpty()
 
 
+def test_many_languages_are_learned_up_to_the_stated_number(spark):
+    langs = ["".join(letters) for letters in product("bdfgklmnp", "aeiou", "st")]
+    rows = labelled(spark, [(number, f"{lang} {lang}{lang} " * 10, lang) for number, lang in enumerate(langs)])
+    assert_rows(identify_languages(rows, LanguageModel.fit(rows)).select("doc_id", "lang_pred"), enumerate(langs))
+    with pytest.raises(ValueError, match="more than 89 languages"):
+        LanguageModel.fit(rows, max_languages=89)
+
+
 def test_held_out_documents_are_recognised_and_their_labels_unused(spark, shop_dir, tmp_path):
     found = rows_of(document_languages(spark, shop_dir))
     langs = dict(rows_of(ask(shop_dir, "SELECT doc_id, lang FROM documents")))
