@@ -6,7 +6,6 @@ table does not grow with the number of batches.
 """
 
 import json
-from contextlib import suppress
 from dataclasses import dataclass
 from itertools import count
 
@@ -18,6 +17,9 @@ from tallymill.workspace import exists, read_note, write_note
 
 KEPT_VERSIONS = 4
 
+# What Hadoop's file systems raise for a file that is being replaced, or whose writer was stopped.
+_HALF_WRITTEN = ("ChecksumException", "EOFException", "FileNotFoundException", "RemoteFileChangedException")
+
 
 @dataclass
 class Versions:
@@ -29,13 +31,14 @@ class Versions:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Versions":
-        """Read the notes. One that is half written, which can only be in the oldest's place, is passed over."""
+        """Read the notes. One that is half written, which can only be in the oldest's place, is passed over.
+
+        Any other failure to read one is raised, as its parts would else be taken for free and written over.
+        """
         versions = cls(spark, folder, {})
         for note in map(versions._note, range(KEPT_VERSIONS)):
-            if exists(spark, note):
-                with suppress(json.JSONDecodeError, Py4JJavaError):
-                    version = json.loads(read_note(spark, note))
-                    versions.parts[version["batch"]] = version["parts"]
+            if exists(spark, note) and (version := _whole_note(spark, note)):
+                versions.parts[version["batch"]] = version["parts"]
         return versions
 
     @property
@@ -73,3 +76,14 @@ class Versions:
 
     def _note(self, batch_id: int) -> str:
         return f"{self.folder}/_version-{batch_id % KEPT_VERSIONS}.json"
+
+
+def _whole_note(spark: SparkSession, location: str) -> dict | None:
+    try:
+        return json.loads(read_note(spark, location))
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _HALF_WRITTEN:
+            raise
+        return None

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tallymill.jobs import revenue, words
 from tallymill.plans.summary import summarize
 from tallymill.session import settings
 from tallymill.sources.records import table_from_list
-from tallymill.streaming import jobs
+from tallymill.streaming import jobs, versions
 from tallymill.streaming.running import run
 from tallymill.streaming.sinks import KeyedTable, RunningTotals, append_to_folder
 from tallymill.streaming.sources import as_messages, broker_options, table_stream
@@ -174,6 +175,24 @@ def test_a_stop_before_a_version_is_complete_leaves_the_one_before(spark, output
     assert_rows(table.read(spark), [(7, 1)])
 
 
+def test_a_version_that_storage_fails_to_deliver_is_not_written_over(spark, output, monkeypatch):
+    totals, read_note = RunningTotals(str(output), "key string, total bigint"), versions.read_note
+    batch = table_from_list(spark, [("a", 1)], totals.schema)
+    totals.add(batch, 0)
+    reader = totals.read(spark)
+    totals.add(batch, 1)
+
+    def failing_on_the_first(spark, location):
+        closed = getattr(spark._jvm, "java.io.InputStream").nullInputStream()
+        closed.close()
+        return closed.read() if location.endswith("-0.json") else read_note(spark, location)
+
+    monkeypatch.setattr(versions, "read_note", failing_on_the_first)
+    with pytest.raises(Py4JJavaError, match="IOException"):
+        totals.add(batch, 2)
+    assert_rows(reader, [("a", 1)])
+
+
 def test_running_totals_are_published_highest_first_after_each_batch(spark, output):
     totals, readers = RunningTotals(str(output), "key string, total bigint"), []
     batches = [[("a", 1), ("b", 2)], [("a", 5)], [], [(None, 3)]]
