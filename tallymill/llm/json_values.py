@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from decimal import Decimal
 from fractions import Fraction
+from json.encoder import encode_basestring
 from typing import Any
 from urllib.parse import unquote
 
@@ -65,14 +66,16 @@ def canonical(value: Any) -> str:
 
     Unlike in RFC 8785, whole numbers beyond 2^53 keep all their digits.
     """
+    if isinstance(value, str):
+        return encode_basestring(value)
     if isinstance(value, dict):
-        keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
-        return "{" + ",".join([f"{canonical(key)}:{canonical(value[key])}" for key in keys]) + "}"
+        keys = sorted(value, key=None if "".join(value).isascii() else lambda key: key.encode("utf-16-be"))
+        return "{" + ",".join([f"{encode_basestring(key)}:{canonical(value[key])}" for key in keys]) + "}"
     if isinstance(value, list):
         return "[" + ",".join([canonical(element) for element in value]) + "]"
     if isinstance(value, float):
         return format(Decimal(repr(value)).normalize(), "f" if 1e-6 <= abs(value) < 1e21 else "e") if value else "0"
-    return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
+    return json.dumps(value)
 
 
 def violations(value: Any, schema: dict | bool, path: str = "$", root: dict | None = None) -> Iterator[str]:

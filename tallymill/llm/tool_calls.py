@@ -9,7 +9,8 @@ a ``name`` and the JSON Schema of their ``parameters``.
 import heapq
 import re
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -144,7 +145,8 @@ def _answers(events: DataFrame) -> DataFrame:
     edges = events.where("opens OR closes").join(events.where(is_late).select("identifier"), "identifier", "semi")
     call_before = F.lag(F.when(~F.col("is_result"), F.col("use")))
     carried = edges.withColumn("use", call_before.over(Window.partitionBy("identifier").orderBy(*_EVENT_ORDER)))
-    return events.where("is_answer").unionByName(carried.where(is_late)).select("identifier", "use", "message")
+    late = materialize(carried.where(is_late & F.col("use").isNotNull()), "late-answers")
+    return events.where("is_answer").unionByName(late).select("identifier", "use", "message")
 
 
 def _unmet_dependencies(calls: DataFrame) -> DataFrame:
@@ -158,13 +160,14 @@ def _unmet_dependencies(calls: DataFrame) -> DataFrame:
 def _written(exchange: Column) -> Column:
     @F.arrow_udf("struct<json: string, problems: array<string>>")
     def written(exchanges: pa.Array) -> pa.Array:
-        return pa.array([_write_exchange(**each) for each in exchanges.to_pylist()], _WRITTEN)
+        parse_schema = cache(parse)
+        return pa.array([_write_exchange(parse_schema, **each) for each in exchanges.to_pylist()], _WRITTEN)
 
     return written(exchange)
 
 
 def _write_exchange(
-    content: dict, results: list[dict], tools: list[dict], unmet_ids: list[str]
+    parse_schema: Callable, content: dict, results: list[dict], tools: list[dict], unmet_ids: list[str]
 ) -> tuple[str, list[str]]:
     opening, problems = {"role": content["role"], "content": content["text"]}, []
     if content["role"] == "tool":
@@ -182,7 +185,7 @@ def _write_exchange(
     schemas, written = {tool["name"]: tool["parameters"] for tool in tools}, [opening]
     for index in order + stuck:
         call = calls[index]
-        arguments, faults = _checked_arguments(call["arguments"], schemas.get(call["name"]))
+        arguments, faults = _checked_arguments(call["arguments"], schemas.get(call["name"]), parse_schema)
         opening.setdefault("tool_calls", []).append({"id": call["id"], "name": call["name"], "arguments": arguments})
         if index in texts:
             written.append({"role": "tool", "tool_call_id": call["id"], "content": texts[index]})
@@ -192,7 +195,9 @@ def _write_exchange(
     return canonical(written), problems
 
 
-def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, list[tuple[str, str]]]:
+def _checked_arguments(
+    text: str | None, schema: str | None, parse_schema: Callable
+) -> tuple[object, list[tuple[str, str]]]:
     try:
         arguments = parse(text or "")
     except ValueError:
@@ -200,6 +205,6 @@ def _checked_arguments(text: str | None, schema: str | None) -> tuple[object, li
     if schema is None:
         return arguments, [("unknown_tool", "")]
     try:
-        return arguments, [("invalid_arguments", violation) for violation in violations(arguments, parse(schema))]
+        return arguments, [("invalid_arguments", each) for each in violations(arguments, parse_schema(schema))]
     except (ValueError, TypeError, AttributeError, LookupError, ZeroDivisionError, RecursionError, re.error):
         return arguments, [("broken_schema", "")]
