@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import PIECE_BYTES
+from tallymill.llm.corpus import use_small_batches
 from tallymill.llm.task_files import new_folder, open_file, partition_file_name, published
 
 RECORDS = "header string, block binary"
@@ -83,6 +84,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
 
     Every partition gives one file for its metadata records, one for its conversions and one for the rest.
     """
+    use_small_batches(records.sparkSession)
     write = partial(_write_files, new_folder(records.sparkSession, folder), compression_level)
     records.select("header", "block").mapInArrow(write, "file string").write.format("noop").mode("append").save()
 

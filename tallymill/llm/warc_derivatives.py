@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.corpus import use_small_batches
 from tallymill.llm.html_text import Page, read_page
 from tallymill.llm.warc import (
     RECORDS,
@@ -69,6 +70,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     def derived(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return record_batches(each for header, block in records_in(batches) for each in _derivatives(header, block))
 
+    use_small_batches(records.sparkSession)
     return records.select("header", "block").mapInArrow(derived, RECORDS)
 
 
